@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.numbers import total_or_zero
 from ledgerflow.functions.times import epoch_micros, month_start, transaction_date
+from ledgerflow.operators.rows import not_null
 from ledgerflow.operators.windows import over_groups, row_number, running_sum
 from ledgerflow.schemas import MONEY, MONEY_TOTAL, TRANSACTION_TYPES
 
@@ -25,7 +26,7 @@ def signed_amount() -> Column:
 
 def running_flow(transactions: DataFrame) -> DataFrame:
     """Each dated transaction with its number within the account and the account's net after it."""
-    entries = transactions.dropna(subset=["account_id", "transaction_ts"]).select(
+    entries = transactions.where(not_null("account_id", "transaction_ts")).select(
         "transaction_id", "account_id", "transaction_ts", signed_amount().alias("signed_amount")
     )
     flow = over_groups(
@@ -44,7 +45,7 @@ def monthly_statements(transactions: DataFrame, accounts: DataFrame) -> DataFram
     headings = {f"{name}s": kind == name for name in TRANSACTION_TYPES}
     headings["other_amount"] = kind.isNull() | ~kind.isin(*TRANSACTION_TYPES)
     active = (
-        transactions.dropna(subset=["transaction_ts"])
+        transactions.where(not_null("transaction_ts"))
         .groupBy("account_id", month_start(F.col("transaction_ts")).alias("active_month"))
         .agg(
             F.count("*").alias("transaction_count"),
@@ -83,14 +84,14 @@ def dormant_accounts(accounts: DataFrame, transactions: DataFrame, idle_days: in
     return (
         accounts.join(last_use, "account_id", "left")
         .withColumns({"idle_days": idle, "status": status})
-        .dropna(subset=["status"])
+        .where(not_null("status"))
         .select("account_id", "customer_id", "balance", "last_transaction_date", "idle_days", "status")
     )
 
 
 def cohort_activity(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     """For the accounts opened in each month, the share that is active in that and every later month."""
-    cohorts = accounts.select("account_id", month_start(F.col("opened_at")).alias("cohort_month")).dropna()
+    cohorts = accounts.select("account_id", month_start(F.col("opened_at")).alias("cohort_month"))
     sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
     activity = transactions.select("account_id", month_start(F.col("transaction_ts")).alias("month")).distinct()
     active = (

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.numbers import total_or_zero
 from ledgerflow.functions.times import month_of_key, transaction_date, year_of_key
+from ledgerflow.operators.rows import not_null
 from ledgerflow.schemas import DOUBLE, MONEY_TOTAL
-from ledgerflow.sources.storage import materialize
+from ledgerflow.sources.storage import materialize, materialize_observed
 
 _CUBE_ATTRIBUTES = ("year", "account_type", "transaction_type", "device_type")
 
@@ -55,22 +56,26 @@ def dashboard_cube(fact: DataFrame, dim_accounts: DataFrame) -> DataFrame:
     """Facts, money and distinct customers for all combinations of year, account type, type and device.
 
     ``rolled_up`` has one bit for each attribute that a row sums over, from 8 for the year down to 1
-    for the device, which tells a subtotal from a null value. The facts are summed per customer first,
-    so that only those sums are repeated for the sixteen combinations.
+    for the device, which tells a subtotal from a null value.
+
+    ``cube`` with a distinct count would shuffle every customer's rows sixteen times. Here they are
+    summed and shuffled once, by customer, and are repeated and made distinct where they then lie.
     """
-    per_customer = (
+    bits = dict(zip(_CUBE_ATTRIBUTES, (8, 4, 2, 1), strict=True))
+    sums = [F.sum("fact_count").alias("fact_count"), F.sum("total_amount").cast(MONEY_TOTAL).alias("total_amount")]
+    return (
         join_dimension(fact, dim_accounts, "account_key")
         .withColumn("year", year_of_key(F.col("date_key")))
         .groupBy(*_CUBE_ATTRIBUTES, "customer_key")
-        .agg(F.count("*").alias("facts"), F.sum("amount").alias("amount"))
+        .agg(F.count("*").alias("fact_count"), F.sum("amount").alias("total_amount"))
+        .repartition("customer_key")
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(15))))
+        .withColumns({name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()})
+        .groupBy("rolled_up", *_CUBE_ATTRIBUTES, "customer_key")
+        .agg(*sums)
+        .groupBy("rolled_up", *_CUBE_ATTRIBUTES)
+        .agg(*sums, F.count("customer_key").alias("customer_count"))
     )
-    cube = per_customer.cube(*_CUBE_ATTRIBUTES).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("facts").alias("fact_count"),
-        F.sum("amount").cast(MONEY_TOTAL).alias("total_amount"),
-        F.count_distinct("customer_key").alias("customer_count"),
-    )
-    return cube.select("rolled_up", *_CUBE_ATTRIBUTES, "fact_count", "total_amount", "customer_count")
 
 
 def top_customers_by_month(fact: DataFrame, dim_customers: DataFrame, places: int = 10) -> DataFrame:
@@ -80,7 +85,7 @@ def top_customers_by_month(fact: DataFrame, dim_customers: DataFrame, places: in
     rows from each task and not all of the month's customers.
     """
     per_customer = (
-        fact.dropna(subset=["date_key", "amount"])
+        fact.where(not_null("date_key", "amount"))
         .groupBy(month_of_key(F.col("date_key")).alias("month_start"), "customer_key")
         .agg(F.sum("amount").alias("total_amount"))
     )
@@ -98,16 +103,27 @@ def top_customers_by_month(fact: DataFrame, dim_customers: DataFrame, places: in
     )
 
 
+def daily_totals(transactions: DataFrame, *groups: str) -> tuple[DataFrame, range]:
+    """Count and sum per ``booking_date`` and group, stored, and the days they span, counted from the epoch."""
+    totals = (
+        transactions.where(not_null("transaction_ts"))
+        .groupBy(transaction_date(F.col("transaction_ts")).alias("booking_date"), *groups)
+        .agg(F.count("*").alias("transaction_count"), F.sum("amount").alias("amount"))
+    )
+    day = F.unix_date("booking_date")
+    stored, span = materialize_observed(totals, "daily-totals", start=F.min(day), stop=F.max(day) + 1)
+    return stored, range(span["start"] or 0, span["stop"] or 0)
+
+
+def calendar(spark: SparkSession, days: range) -> DataFrame:
+    """One ``booking_date`` for each of the days, which are counted from the epoch."""
+    return spark.range(days.start, days.stop).select(F.date_from_unix_date(F.col("id").cast("int")).alias("booking_date"))
+
+
 def daily_trend(transactions: DataFrame) -> DataFrame:
     """Count and sum per day on a calendar without gaps, with seven-day and year-to-date totals."""
     day = F.col("booking_date")
-    daily = materialize(
-        transactions.dropna(subset=["transaction_ts"])
-        .groupBy(transaction_date(F.col("transaction_ts")).alias("booking_date"))
-        .agg(F.count("*").alias("transaction_count"), F.sum("amount").alias("amount")),
-        "daily-totals",
-    )
-    calendar = daily.select(F.explode(F.sequence(F.min(day), F.max(day))).alias("booking_date"))
+    daily, days = daily_totals(transactions)
     weekly = (
         daily.select(F.explode(F.sequence(day, F.date_add(day, 6))).alias("booking_date"), "amount")
         .groupBy(day)
@@ -115,7 +131,8 @@ def daily_trend(transactions: DataFrame) -> DataFrame:
     )
     year_to_date = Window.partitionBy(F.year(day)).orderBy(day)
     return (
-        calendar.join(daily, "booking_date", "left")
+        calendar(transactions.sparkSession, days)
+        .join(daily, "booking_date", "left")
         .join(weekly, "booking_date", "left")
         .select(
             day,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.numbers import cents
 from ledgerflow.functions.times import transaction_date
+from ledgerflow.operators.rows import not_null
 from ledgerflow.plans.star import join_accounts
 from ledgerflow.schemas import MONEY, TEXT
 from ledgerflow.session import parallelism
@@ -32,7 +33,7 @@ def daily_customer_sketches(transactions: DataFrame, accounts: DataFrame) -> Dat
     """One small row per day: its number of transactions and a summary of the customers behind them."""
     return (
         join_accounts(transactions, accounts)
-        .dropna(subset=["transaction_ts", "customer_id"])
+        .where(not_null("transaction_ts", "customer_id"))
         .groupBy(transaction_date(F.col("transaction_ts")).alias("day"))
         .agg(F.count("*").alias("transaction_count"), distinct_sketch(F.col("customer_id")).alias("customers"))
     )
@@ -62,7 +63,7 @@ def amount_quantiles(
     # Spark's summary holds doubles, in which whole cents are exact.
     estimates = F.percentile_approx(cents(F.col("amount")), [p / 100 for p in percentiles], QUANTILE_ACCURACY)
     groups = (
-        transactions.dropna(subset=["amount"])
+        transactions.where(not_null("amount"))
         .join(accounts.select("account_id", "account_type"), "account_id")
         .groupBy("account_type", "transaction_type")
         .agg(F.count("*").alias("amount_count"), estimates.alias("estimates"))
@@ -85,7 +86,7 @@ def heavy_hitters(rows: DataFrame, column: str, share: float = 0.002) -> DataFra
     combined in two steps, so that no task receives all of them.
     """
     tracked, reported = math.ceil(16 / share), math.ceil(2 / share)
-    values = rows.select(F.col(column).cast(TEXT).alias("value")).dropna()
+    values = rows.where(not_null(column)).select(F.col(column).cast(TEXT).alias("value"))
     partial = values.groupBy((F.spark_partition_id() % parallelism(rows.sparkSession)).alias("lane")).agg(
         F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("summary")
     )

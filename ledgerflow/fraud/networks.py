@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.numbers import total_or_zero
 from ledgerflow.functions.risk import HIGH_RISK_SCORE, is_high_risk, is_ip_address, valid_score
 from ledgerflow.operators.graph import connected_components, nearest_origins
+from ledgerflow.operators.rows import not_null
 from ledgerflow.operators.skew import spread_join
 from ledgerflow.plans.star import join_accounts
 from ledgerflow.sources.storage import materialize
@@ -67,7 +68,7 @@ def shared_addresses(events: DataFrame, transactions: DataFrame, accounts: DataF
     )
     transaction_count = F.sum("transaction_count").alias("transaction_count")
     return (
-        join_accounts(per_account, accounts.dropna(subset=["customer_id"]))
+        join_accounts(per_account, accounts.where(not_null("customer_id")))
         .groupBy("ip_address", "customer_id")
         .agg(F.count("*").alias("account_count"), transaction_count, *extremes)
         .groupBy("ip_address")
@@ -95,7 +96,7 @@ def fraud_rings(events: DataFrame, transactions: DataFrame, threshold: float = H
         suspicious.select("transaction_id", "ip_address")
         .distinct()
         .join(transactions.select("transaction_id", "account_id", "amount"), "transaction_id")
-        .dropna(subset=["account_id"]),
+        .where(not_null("account_id")),
         "suspicious",
     )
     accounts = uses.drop("ip_address").distinct().groupBy("account_id").agg(F.sum("amount").alias("amount"))
@@ -118,7 +119,7 @@ def risk_distance(events: DataFrame, transactions: DataFrame, threshold: float =
         is_high_risk(F.col("fraud_score"), threshold).alias("is_origin"),
     )
     uses = materialize(
-        signals.join(transactions.dropna(subset=["account_id"]), "transaction_id")
+        signals.join(transactions.where(not_null("account_id")), "transaction_id")
         .groupBy("account_id", "ip_address")
         .agg(F.bool_or("is_origin").alias("is_origin")),
         "address-uses",

@@ -10,12 +10,13 @@ from collections.abc import Mapping
 from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.numbers import cents
 from ledgerflow.functions.times import epoch_micros, micros
-from ledgerflow.operators.skew import spread_join
+from ledgerflow.operators.rows import not_null
+from ledgerflow.operators.skew import HotKeys, spread_join
 from ledgerflow.operators.windows import group_size, lag, over_groups, row_number, running_sum
 from ledgerflow.schemas import MONEY_TOTAL
 from ledgerflow.sources.storage import materialize
@@ -25,7 +26,7 @@ VELOCITY_SPANS = {"1h": timedelta(hours=1), "24h": timedelta(hours=24)}
 
 def _timed(transactions: DataFrame) -> DataFrame:
     """The transactions that have an account and a time, with that time in microseconds as ``at``."""
-    placed = transactions.dropna(subset=["account_id", "transaction_ts"])
+    placed = transactions.where(not_null("account_id", "transaction_ts"))
     return placed.withColumn("at", epoch_micros(F.col("transaction_ts"))).drop("transaction_ts")
 
 
@@ -44,7 +45,7 @@ def _soon_after_previous(timed: DataFrame, keys: list[str], within: timedelta, *
 def double_postings(transactions: DataFrame, within: timedelta = timedelta(seconds=60)) -> DataFrame:
     """Transactions that repeat the account, type and amount of one booked just before them."""
     alike = ["account_id", "transaction_type", "amount"]
-    repeats = _soon_after_previous(_timed(transactions.dropna(subset=["amount"])), alike, within)
+    repeats = _soon_after_previous(_timed(transactions.where(not_null("amount"))), alike, within)
     return repeats.select("transaction_id", "previous_transaction_id", *alike, "gap_microseconds")
 
 
@@ -78,9 +79,37 @@ def country_hops(transactions: DataFrame, events: DataFrame, within: timedelta =
 def account_velocity(transactions: DataFrame, spans: Mapping[str, timedelta] = VELOCITY_SPANS) -> DataFrame:
     """For each transaction, its account's count and sum over each span that ends at its time.
 
-    Spark adds up a sliding range frame anew for every row, which is quadratic for a busy account.
-    Here a transaction enters all spans at its time, leaves each one when that has passed, and takes
-    its reading after all moves of its own microsecond. The answers are then plain running sums.
+    Spark adds up a sliding range frame anew for every row, which is quadratic for a busy account, so
+    the figures are taken from running sums instead.
+    """
+    timed = _timed(transactions)
+    hot = HotKeys.find(timed, "account_id")
+    totals = _velocity_in_one_window(timed.where(~hot.is_hot), spans)
+    if hot.values:
+        totals = totals.unionByName(_velocity_in_slices(timed.where(hot.is_hot), spans))
+    return totals.withColumns({f"amount_{name}": F.col(f"amount_{name}").cast(MONEY_TOTAL) for name in spans})
+
+
+def _velocity_in_one_window(timed: DataFrame, spans: Mapping[str, timedelta]) -> DataFrame:
+    """Each figure is the running total now, minus what it was when the span began."""
+    history = Window.partitionBy("account_id").orderBy("at")
+
+    def total_until(ago: timedelta, total: Column) -> Column:
+        return F.coalesce(total.over(history.rangeBetween(Window.unboundedPreceding, -micros(ago))), F.lit(0))
+
+    figures = [
+        (total_until(timedelta(0), total) - total_until(length, total)).alias(f"{kind}_{name}")
+        for name, length in spans.items()
+        for kind, total in {"count": F.count("*"), "amount": F.sum("amount")}.items()
+    ]
+    return timed.select("transaction_id", "account_id", *figures)
+
+
+def _velocity_in_slices(timed: DataFrame, spans: Mapping[str, timedelta]) -> DataFrame:
+    """The same figures for accounts too large for one task, where a span may reach into other slices.
+
+    A transaction enters all spans at its time, leaves each one when that has passed, and takes its
+    reading after all moves of its own microsecond. A reading is then the sum of the moves before it.
     """
 
     def move(delay: timedelta, signs: Mapping[str, int], is_reading: bool = False) -> Column:
@@ -95,16 +124,15 @@ def account_velocity(transactions: DataFrame, spans: Mapping[str, timedelta] = V
         *[move(length, {name: -1}) for name, length in spans.items()],
         move(timedelta(0), {}, is_reading=True),
     )
-    timeline = _timed(transactions).select("transaction_id", "account_id", "amount", F.inline(moves))
+    timeline = timed.select("transaction_id", "account_id", "amount", F.inline(moves))
 
-    measures, results = {}, []
+    measures = {}
     for name in spans:
         sign = F.col(f"sign_{name}")
         measures[f"count_{name}"] = running_sum(sign)
-        measures[f"amount_{name}"] = running_sum(sign * F.col("amount"))
-        results += [F.col(f"count_{name}"), F.col(f"amount_{name}").cast(MONEY_TOTAL)]
+        measures[f"amount_{name}"] = running_sum(F.when(sign > 0, F.col("amount")).when(sign < 0, -F.col("amount")))
     totals = over_groups(timeline, ["account_id"], ["moved_at", "is_reading", "transaction_id"], **measures)
-    return totals.where(F.col("is_reading") == 1).select("transaction_id", "account_id", *results)
+    return totals.where(F.col("is_reading") == 1).select("transaction_id", "account_id", *measures)
 
 
 def amount_outliers(transactions: DataFrame, min_amounts: int = 8, fence: int | Decimal = 3) -> DataFrame:
@@ -114,7 +142,7 @@ def amount_outliers(transactions: DataFrame, min_amounts: int = 8, fence: int |
     amounts, rounded up. Accounts with fewer than ``min_amounts`` are not judged.
     """
     amount, count = F.col("amount"), F.col("amount_count")
-    amounts = transactions.select("transaction_id", "account_id", amount).dropna()
+    amounts = transactions.select("transaction_id", "account_id", amount).where(not_null("account_id", "amount"))
     ranked = over_groups(
         amounts, ["account_id"], [cents(amount), "transaction_id"], place=row_number(), amount_count=group_size()
     )

@@ -7,32 +7,26 @@ anything after the first value, and it rounds numbers with an exponent or over 3
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.schemas import DOUBLE, EXACT_NUMBER, ID, TEXT, record
+from ledgerflow.schemas import DOUBLE, EXACT_NUMBER, FLAG, ID, TEXT
 
-# A number too wide for a variant travels through it as a string with this prefix. U+FDD0 is one of
-# the code points that Unicode reserves for such internal markers.
-_WIDE_MARK = "\ufdd0number:"
+# A number too wide for a variant travels through it as {"<this name>": "<its digits>"}. U+FDD0 is one
+# of the code points that Unicode reserves for such internal markers.
+_WIDE = chr(0xFDD0) + "number"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
 _LOOKS_WIDE = r"-?(?:[\d.]{39}|[\d.]++[eE])"
-_WIDE_NUMBER = rf"(?={_LOOKS_WIDE}){_NUMBER}(?=\s*[,\]}}])"
+_WIDE_NUMBER = rf"(?={_LOOKS_WIDE}){_NUMBER}"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 # JSON type names by the first letters of a variant's schema.
-_TYPE_NAMES = {
-    "OBJ": "object",
-    "ARR": "array",
-    "STR": "string",
-    "BIG": "number",
-    "DEC": "number",
-    "BOO": "boolean",
-    "VOI": "null",
-}
+_TYPE_NAMES = """map(
+    'OBJ', 'object', 'ARR', 'array', 'STR', 'string', 'BIG', 'number', 'DEC', 'number', 'BOO', 'boolean', 'VOI', 'null'
+)"""
 
 
 def with_json(rows: DataFrame, text_column: str, target: str) -> DataFrame:
@@ -43,60 +37,47 @@ def with_json(rows: DataFrame, text_column: str, target: str) -> DataFrame:
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The text is one complete value exactly if its checksum is the second element of `[text, checksum]`.
     checksum = F.xxhash64(text_column)
-    framed = F.concat(F.lit("["), F.col(text_column), F.lit(","), checksum.cast(TEXT), F.lit("]"))
-    parsed = rows.withColumn("_framed", F.try_parse_json(_mark_wide_numbers(framed)))
-    complete = F.try_variant_get("_framed", "$[1]", "bigint") == checksum
-    value = F.when(complete, F.variant_get("_framed", "$[0]", "variant"))
-    return with_computed(parsed, target, value).drop("_framed")
+    framed = F.concat(F.lit("["), F.col(text_column), F.lit(","), checksum.cast("string"), F.lit("]"))
+    parsed = rows.withColumn("_framed", F.try_parse_json(_wrap_wide_numbers(framed)))
+    is_complete = F.try_variant_get("_framed", "$[1]", "bigint") == checksum
+    value = F.when(is_complete, F.variant_get("_framed", "$[0]", "variant"))
+    # Spark would copy a plain column's expression into each later filter, and parse the text again there.
+    return parsed.select(*rows.columns, F.explode_outer(F.array(value)).alias(target))
 
 
-def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a new column that is computed once per row.
-
-    After ``withColumn``, Spark copies the expression into every later filter that mentions it. It
-    does not look through a generator in that way.
-    """
-    return rows.select("*", F.explode_outer(F.array(value)).alias(name))
-
-
-def _may_hold_wide_number(text: Column) -> Column:
-    return text.rlike(rf"[:,\[]\s*+{_LOOKS_WIDE}")
-
-
-def _mark_wide_numbers(text: Column) -> Column:
+def _wrap_wide_numbers(text: Column) -> Column:
     up_to_next_wide_number = rf'\G((?:{_STRING}|(?!{_WIDE_NUMBER})[^"])*+)({_WIDE_NUMBER})'
-    marked = F.regexp_replace(text, up_to_next_wide_number, f'$1"{_WIDE_MARK}$2"')
-    return F.when(_may_hold_wide_number(text), marked).otherwise(text)
+    wrapped = F.regexp_replace(text, up_to_next_wide_number, f'$1{{"{_WIDE}":"$2"}}')
+    return F.when(text.rlike(rf"[:,\[]\s*+{_LOOKS_WIDE}"), wrapped).otherwise(text)
 
 
-def _is_wide_number(value: Column) -> Column:
-    return value.cast(TEXT).startswith(_WIDE_MARK)
+def _wide_digits(value: Column) -> Column:
+    return F.variant_get(value, f"$['{_WIDE}']", "string")
 
 
-def _digits(number: Column) -> Column:
-    return F.replace(number.cast(TEXT), F.lit(_WIDE_MARK))
+def _is_narrow_number(value: Column) -> Column:
+    return F.schema_of_variant(value).substr(1, 3).isin("BIG", "DEC")
 
 
 def json_type(value: Column) -> Column:
     """One of object, array, string, number, boolean and null; SQL null for an absent value."""
-    names = F.create_map(*[F.lit(part) for entry in _TYPE_NAMES.items() for part in entry])
-    return F.when(_is_wide_number(value), "number").otherwise(names[F.schema_of_variant(value).substr(1, 3)])
+    by_schema = F.expr(_TYPE_NAMES)[F.schema_of_variant(value).substr(1, 3)]
+    return F.when(_wide_digits(value).isNotNull(), "number").otherwise(by_schema)
 
 
-def json_shape(text: Column, value: Column) -> Column:
-    """A digest that two objects share only if they have the same fields, of the same types, at all depths."""
-    unmarked = F.when(value.isNotNull() & _may_hold_wide_number(text), F.try_parse_json(text)).otherwise(value)
-    return F.sha2(F.schema_of_variant(unmarked), 256)
+def is_json_object(value: Column) -> Column:
+    """Whether a value is an object. Unlike :func:`json_type`, this does not look inside it."""
+    return value.try_cast("struct<>").isNotNull() & _wide_digits(value).isNull()
 
 
-def json_fields(value: Column, names: Iterable[str]) -> Column:
-    """The named fields of an object as a struct of JSON values; null if the value is no object."""
-    return value.try_cast(record(**dict.fromkeys(names, T.VariantType())))
+def json_field(value: Column, name: str) -> Column:
+    """The JSON value of an object's field; SQL null if there is no such field."""
+    return F.variant_get(value, f"$['{name}']", "variant")
 
 
 def json_entries(value: Column) -> Column:
     """All fields of an object as a map of JSON values; null if the value is no object."""
-    return value.try_cast("map<string,variant>")
+    return F.when(_wide_digits(value).isNull(), value.try_cast("map<string,variant>"))
 
 
 def json_size(value: Column) -> Column:
@@ -104,42 +85,52 @@ def json_size(value: Column) -> Column:
     return F.array_size(F.coalesce(value.try_cast("array<variant>"), F.map_values(json_entries(value))))
 
 
-def json_string(value: Column) -> Column:
-    """The unescaped text of a JSON string; null for every other type."""
-    return F.when((F.schema_of_variant(value) == "STRING") & ~_is_wide_number(value), value.cast(TEXT))
+def json_string(value: Column, name: str) -> Column:
+    """The unescaped text of an object's field; null unless that field is a JSON string."""
+    return json_as(value, TEXT, f"$['{name}']")
 
 
 def json_decimal(value: Column) -> Column:
     """A JSON number to 18 places; null for magnitudes from 1e20 and for every other type."""
-    digits = _digits(value)
+    digits = _wide_digits(value)
     # Rescaling a number such as 1e-999999999 digit by digit would stall the task.
-    wide = F.when(F.abs(digits.try_cast(DOUBLE)) < 1e-19, "0").otherwise(digits).try_cast(EXACT_NUMBER)
-    is_number = F.schema_of_variant(value).substr(1, 3).isin("BIG", "DEC")
-    return F.when(is_number, value.try_cast(EXACT_NUMBER)).when(_is_wide_number(value), wide)
+    wide = F.when(F.abs(digits.try_cast("double")) < 1e-19, "0").otherwise(digits)
+    return F.when(_is_narrow_number(value), value.try_cast(EXACT_NUMBER)).otherwise(wide.try_cast(EXACT_NUMBER))
 
 
-def json_as(value: Column, data_type: T.DataType) -> Column:
-    """Read a JSON value under a declared type. A part of another JSON type becomes null by itself."""
-    if isinstance(data_type, T.StructType):
-        found = json_fields(value, data_type.names)
-        members = [json_as(found[member.name], member.dataType).alias(member.name) for member in data_type]
-        return F.when(found.isNotNull(), F.struct(*members))
-    if isinstance(data_type, T.ArrayType):
-        return F.transform(value.try_cast("array<variant>"), lambda x: json_as(x, data_type.elementType))
-    if isinstance(data_type, T.DecimalType):
-        return json_decimal(value).try_cast(data_type)
-    if data_type == TEXT:
-        return json_string(value)
+def json_as(value: Column, data_type: T.DataType, path: str = "$") -> Column:
+    """Read what lies at a JSON path under a declared type. A part of another JSON type becomes null by itself."""
+    part = value if path == "$" else F.variant_get(value, path, "variant")
+    if data_type in (TEXT, ID, FLAG):
+        type_name = data_type.simpleString()
+        return F.when(F.schema_of_variant(part) == type_name.upper(), F.variant_get(value, path, type_name))
     if data_type == DOUBLE:
-        return F.when(json_type(value) == "number", _digits(value).try_cast(DOUBLE))
-    if data_type in (ID, T.BooleanType()):
-        return F.when(F.schema_of_variant(value) == data_type.simpleString().upper(), value.try_cast(data_type))
+        digits = F.when(_is_narrow_number(part), F.variant_get(value, path, "string")).otherwise(_wide_digits(part))
+        return digits.try_cast("double")
+    if isinstance(data_type, T.DecimalType):
+        return json_decimal(part).try_cast(data_type)
+    if isinstance(data_type, T.ArrayType):
+        return F.transform(part.try_cast("array<variant>"), lambda item: json_as(item, data_type.elementType))
+    if isinstance(data_type, T.StructType):
+        members = [json_as(value, each.dataType, f"{path}['{each.name}']").alias(each.name) for each in data_type]
+        return F.when(is_json_object(part), F.struct(*members))
     raise TypeError(f"JSON has no counterpart of {data_type.simpleString()}")
 
 
-def json_with_fields(document: Column, fields: Mapping[str, Column]) -> Column:
-    """The text of a JSON object with ``fields`` added or replaced, and all of its numbers exact."""
-    kept = F.map_filter(json_entries(document), lambda name, _: ~name.isin(*fields))
-    added = F.map_from_arrays(F.lit(list(fields)), F.array(*[value.cast("variant") for value in fields.values()]))
-    text = F.to_json(F.to_variant_object(F.map_concat(kept, added)))
-    return F.regexp_replace(text, rf'"{_WIDE_MARK}({_NUMBER})"(?=[,\]}}])', "$1")
+def json_with_fields(text: Column, value: Column, fields: Mapping[str, Column]) -> Column:
+    """The text of a JSON object with scalar ``fields`` added or replaced, and all of its numbers exact.
+
+    ``value`` is the parsed ``text``. It is only written out anew if a name would otherwise occur twice;
+    usually the new fields are just spliced into the text, which is several times faster.
+    """
+    added = F.map_from_arrays(F.lit(list(fields)), F.array(*[field.cast("variant") for field in fields.values()]))
+    kept = F.map_filter(json_entries(value), lambda name, _: ~name.isin(*fields))
+    rewritten = F.regexp_replace(F.to_json(F.map_concat(kept, added)), rf'\{{"{_WIDE}":"({_NUMBER})"\}}', "$1")
+
+    head = F.to_json(F.struct(*[field.alias(name) for name, field in fields.items()]), {"ignoreNullFields": "false"})
+    spliced = F.concat(F.rtrim(head, F.lit("}")), F.lit(","), F.substr(text, F.instr(text, "{") + 1))
+
+    def can_splice(names: Column) -> Column:
+        return (F.size(names) > 0) & (F.size(F.array_except(names, F.lit(list(fields)))) == F.size(names))
+
+    return F.when(F.exists(F.array(F.json_object_keys(text)), can_splice), spliced).otherwise(rewritten)

@@ -22,6 +22,7 @@ ISO_FORMATS = {
 }
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d(\.\d{1,6})?"
 
@@ -63,13 +64,12 @@ def month_start(clock_time: Column) -> Column:
 
 def epoch_micros(clock_time: Column) -> Column:
     """Microseconds from the epoch to a clock time."""
-    seconds = (clock_time - F.expr(_EPOCH)).cast("decimal(19,6)")
-    return (seconds * 1_000_000).cast("long")
+    return F.call_function("div", clock_time - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
 
 def utc_clock_time(instant: Column) -> Column:
     """What a UTC clock shows at an instant."""
-    return F.expr(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+    return F.expr(_EPOCH) + F.unix_micros(instant) * F.expr(_MICROSECOND)
 
 
 def iso_text(instant: Column) -> Column:

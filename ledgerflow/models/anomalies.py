@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import epoch_micros, micros, utc_clock_time
 from ledgerflow.models.features import normalised
-from ledgerflow.operators.rows import latest_per_key
+from ledgerflow.operators.rows import latest_per_key, not_null
 from ledgerflow.operators.windows import over_groups, row_number
 from ledgerflow.schemas import DOUBLE
 from ledgerflow.session import run_concurrently
@@ -36,7 +36,7 @@ def _current_payments(deliveries: DataFrame) -> DataFrame:
         "hours": F.floor(F.hour(utc_clock_time(F.col(EVENT_TIME))) / _HOURS_PER_BAND),
         "arrival": epoch_micros(F.col("received_at")),
     }
-    return latest_per_key(payments, ["transaction_id"], ["seq"]).dropna(subset=["user_id"]).withColumns(measures)
+    return latest_per_key(payments, ["transaction_id"], ["seq"]).where(not_null("user_id")).withColumns(measures)
 
 
 def _with_habits(new: DataFrame, history: DataFrame) -> DataFrame:

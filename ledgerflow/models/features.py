@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import transaction_date
-from ledgerflow.operators.skew import spread_join
+from ledgerflow.operators.skew import HotKeys, spread_join
 from ledgerflow.schemas import DOUBLE, TRANSACTION_TYPES
 
 FOLDS = 5
@@ -59,8 +59,7 @@ def booking_features() -> dict[str, Column]:
 
 def with_vector(rows: DataFrame, features: dict[str, Column]) -> DataFrame:
     """Add the given expressions as the vector column ``features``."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return assembler.transform(rows.withColumns(features)).select(*rows.columns, "features")
+    return rows.withColumn("features", array_to_vector(F.array(*features.values())))
 
 
 def linear_score(model: LinearRegressionModel | LogisticRegressionModel, features: dict[str, Column]) -> Column:
@@ -69,21 +68,23 @@ def linear_score(model: LinearRegressionModel | LogisticRegressionModel, feature
     return sum(terms, F.lit(model.intercept))
 
 
-def track_record(rows: DataFrame, key: str, label: str, overall_rate: float) -> DataFrame:
-    """``<key>_risk`` per transaction: the logarithm of how much likelier ``label`` has been for its key.
+def with_track_records(examples: DataFrame, keys: Iterable[str], label: str, overall_rate: float) -> DataFrame:
+    """Add ``<key>_risk`` for each key: the logarithm of how much likelier ``label`` has been for its value.
 
-    The rate comes from the training folds other than the row's own. A row's own label, and those of
+    The rates come from the training folds other than the row's own. A row's own label, and those of
     the test fold, therefore never reach its features.
     """
-    is_training = fold() != TEST_FOLD
-    records = (
-        rows.where(is_training & F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(
-            F.array(*[F.count_if(fold() != own) for own in range(FOLDS)]).alias("_rows"),
-            F.array(*[F.count_if((fold() != own) & F.col(label)) for own in range(FOLDS)]).alias("_hits"),
-        )
-    )
-    rate = (F.col("_hits")[fold()] + _PRIOR_ROWS * overall_rate) / (F.col("_rows")[fold()] + _PRIOR_ROWS)
+    own_fold = fold()
+    outside_each_fold = [
+        F.array(*[F.count_if(own_fold != other) for other in range(FOLDS)]).alias("_rows"),
+        F.array(*[F.count_if((own_fold != other) & F.col(label)) for other in range(FOLDS)]).alias("_hits"),
+    ]
+    rate = (F.col("_hits")[own_fold] + _PRIOR_ROWS * overall_rate) / (F.col("_rows")[own_fold] + _PRIOR_ROWS)
     risk = F.coalesce(F.log(rate / overall_rate), F.lit(0.0))
-    return spread_join(rows, records, key, "left").select("transaction_id", risk.alias(f"{key}_risk"))
+
+    described = examples
+    for key in keys:
+        records = examples.where(own_fold != TEST_FOLD).groupBy(key).agg(*outside_each_fold)
+        described = spread_join(described, records, key, "left", HotKeys.find(examples, key))
+        described = described.withColumn(f"{key}_risk", risk).drop("_rows", "_hits")
+    return described

@@ -2,48 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.times import transaction_date
+from ledgerflow.analytics.reports import calendar, daily_totals
 from ledgerflow.schemas import TRANSACTION_TYPES
-from ledgerflow.sources.storage import materialize
 
 
-def _daily_counts(transactions: DataFrame) -> DataFrame:
+def _series(transactions: DataFrame, horizon_days: int) -> DataFrame:
+    """The count of each type on every day, 0 included. ``day`` is 1 on the first day of the horizon."""
     typed = transactions.where(F.col("transaction_type").isin(*TRANSACTION_TYPES))
-    days = typed.groupBy("transaction_type", transaction_date(F.col("transaction_ts")).alias("forecast_date"))
-    return materialize(days.agg(F.count("*").alias("actual_count")), "daily-counts")
+    counts, days = daily_totals(typed, "transaction_type")
+    horizon_start = days.stop - horizon_days
+    return (
+        calendar(transactions.sparkSession, days and range(min(days.start, horizon_start), days.stop))
+        .withColumn("transaction_type", F.explode(F.lit(list(TRANSACTION_TYPES))))
+        .join(counts, ["transaction_type", "booking_date"], "left")
+        .select(
+            "transaction_type",
+            F.col("booking_date").alias("forecast_date"),
+            F.coalesce("transaction_count", F.lit(0)).alias("actual_count"),
+            (F.unix_date("booking_date") - horizon_start + 1.0).alias("day"),
+        )
+    )
 
 
-def forecast_daily_volume(transactions: DataFrame, horizon_days: int = 28) -> DataFrame:
-    """Predict the table's last ``horizon_days`` per type from the days before, beside what happened.
+def forecast_daily_volume(transactions: DataFrame, horizon_days: int = 28, half_life_days: float = 56) -> DataFrame:
+    """Predict the table's last ``horizon_days`` per type from all days before, beside what happened.
 
-    The model is a straight trend times a factor for each day of the week. The transactions are first
+    The model is a straight trend times a factor for each day of the week, fitted by least squares in
+    which a day's weight halves with every ``half_life_days`` of its age. The transactions are first
     reduced to one count per type and day, so the fit works on a series no longer than the calendar.
     """
-    date, day = F.col("forecast_date"), F.col("day")
-    counts = _daily_counts(transactions)
-    first = F.least(F.min(date), F.date_sub(F.max(date), horizon_days - 1))
-    series = (
-        counts.agg(first.alias("first"), F.max(date).alias("last"))
-        .withColumn("forecast_date", F.explode(F.sequence("first", "last")))
-        .withColumn("transaction_type", F.explode(F.lit(list(TRANSACTION_TYPES))))
-        .withColumn("day", F.datediff(date, "last") + horizon_days)
-        .join(counts, ["transaction_type", "forecast_date"], "left")
-        .fillna({"actual_count": 0})
-    )
-
-    of_type = Window.partitionBy("transaction_type")
-    of_weekday = Window.partitionBy("transaction_type", F.dayofweek(date))
-    history, factor = F.when(day <= 0, F.col("actual_count")), F.col("weekday_factor")
-    weekday_factor = F.try_divide(F.avg(history).over(of_weekday), F.avg(history).over(of_type))
-    level = F.try_divide(history, factor)
-    line = F.regr_intercept(level, day).over(of_type) + F.regr_slope(level, day).over(of_type) * day
-    trend = F.coalesce(line, F.avg(level).over(of_type))
+    day, count, factor = F.col("day"), F.col("actual_count"), F.col("weekday_factor")
+    weight = F.when(day <= 0, F.pow(2.0, day / half_life_days))
+
+    def mean(value: Column, weight: Column, *within: Column) -> Column:
+        history = Window.partitionBy("transaction_type", *within)
+        return F.try_divide(F.sum(value * weight).over(history), F.sum(weight).over(history))
+
+    weekday_factor = F.try_divide(mean(count, weight, F.dayofweek("forecast_date")), mean(count, weight))
+    # A busy weekday says more about the level than a quiet one, and a day that is always empty says nothing.
+    level, trust = F.try_divide(count, factor), weight * factor
+    offset = F.col("offset")
+    slope = F.coalesce(F.try_divide(mean(offset * level, trust), mean(offset * offset, trust)), F.lit(0.0))
     return (
-        series.withColumn("weekday_factor", F.coalesce(weekday_factor, F.lit(1.0)))
-        .withColumn("predicted_count", F.greatest(trend * factor, F.lit(0.0)))
+        _series(transactions, horizon_days)
+        .withColumn("weekday_factor", F.coalesce(weekday_factor, F.lit(1.0)))
+        .withColumn("offset", F.round(day - mean(day, trust), 9))
+        .withColumn("predicted_count", F.greatest((mean(level, trust) + slope * offset) * factor, F.lit(0.0)))
         .where(day > 0)
         .select("transaction_type", "forecast_date", "actual_count", "predicted_count")
     )

@@ -23,9 +23,10 @@ from ledgerflow.models.features import (
     linear_score,
     normalised,
     one_hot,
-    track_record,
+    with_track_records,
     with_vector,
 )
+from ledgerflow.operators.rows import not_null
 from ledgerflow.schemas import DEVICE_TYPES, DOUBLE
 from ledgerflow.sources.storage import materialize, materialize_observed
 
@@ -107,7 +108,7 @@ def classify_high_risk(
     )
     labelled = (
         _with_opening(transactions, accounts)
-        .join(circumstances.dropna(subset=["known_score"]), "transaction_id")
+        .join(circumstances.where(not_null("known_score")), "transaction_id")
         .withColumns({"is_high_risk": F.col("known_score") >= threshold, "data_split": _split()})
         .withColumn("label", label)
     )
@@ -120,7 +121,7 @@ def classify_high_risk(
 
     model, probability = None, F.lit(rates["train"])
     if 0 < rates["train"] < 1:
-        examples = _with_track_records(examples, rates["train"])
+        examples = materialize(with_track_records(examples, _TRACKED_KEYS, "is_high_risk", rates["train"]), "described")
         records = {f"{key}_risk": F.col(f"{key}_risk") for key in _TRACKED_KEYS}
         features = {**booking_features(), **one_hot("device_type", DEVICE_TYPES), **records}
         learner = LogisticRegression(regParam=_REGULARISATION, maxIter=30, tol=1e-4)
@@ -134,10 +135,3 @@ def classify_high_risk(
         quality["area_under_roc"] = BinaryClassificationEvaluator(rawPredictionCol="risk_probability").evaluate(held_out)
     _LOG.info("high-risk classifier on the test rows: %s", quality)
     return Learned(predictions, quality, model)
-
-
-def _with_track_records(examples: DataFrame, overall_rate: float) -> DataFrame:
-    described = examples
-    for key in _TRACKED_KEYS:
-        described = described.join(track_record(examples, key, "is_high_risk", overall_rate), "transaction_id")
-    return materialize(described, "described")

@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.models.features import with_vector
+from ledgerflow.operators.rows import not_null
 from ledgerflow.plans.star import join_accounts
 from ledgerflow.schemas import DOUBLE
-from ledgerflow.sources.storage import materialize_counted
+from ledgerflow.sources.storage import materialize_observed
 
 
 def customer_behaviour(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """How often, how much and in what way each customer transacts, over the rows that have an amount."""
     kind = F.col("transaction_type")
     per_account = (
-        transactions.dropna(subset=["amount"])
+        transactions.where(not_null("amount"))
         .groupBy("account_id")
         .agg(
             F.count("*").alias("rows"),
@@ -29,7 +30,7 @@ def customer_behaviour(transactions: DataFrame, accounts: DataFrame) -> DataFram
     )
     count = F.sum("rows")
     return (
-        join_accounts(per_account, accounts.dropna(subset=["customer_id"]))
+        join_accounts(per_account, accounts.where(not_null("customer_id")))
         .groupBy("customer_id")
         .agg(
             count.alias("transaction_count"),
@@ -46,18 +47,18 @@ def segment_customers(transactions: DataFrame, accounts: DataFrame, segments: in
     Counts and amounts enter as logarithms, so that a few very large customers don't claim a segment
     each, and all four measures are standardised to weigh the same.
     """
-    behaviour, customers = materialize_counted(customer_behaviour(transactions, accounts), "behaviour")
-    if not customers:
+    measures = {
+        "frequency": F.log1p("transaction_count"),
+        "size": F.log1p("mean_amount"),
+        "withdrawing": F.col("withdrawal_share"),
+        "transferring": F.col("transfer_share"),
+    }
+    any_spread = F.greatest(*[F.max(measure) > F.min(measure) for measure in measures.values()])
+    behaviour, customers = materialize_observed(customer_behaviour(transactions, accounts), "behaviour", differ=any_spread)
+    if not customers["differ"]:
         return behaviour.withColumn("segment", F.lit(0))
-    points = with_vector(
-        behaviour,
-        {
-            "frequency": F.log1p("transaction_count"),
-            "size": F.log1p("mean_amount"),
-            "withdrawing": F.col("withdrawal_share"),
-            "transferring": F.col("transfer_share"),
-        },
-    )
+
+    points = with_vector(behaviour, measures)
     stages = [
         StandardScaler(inputCol="features", outputCol="standardised", withMean=True),
         KMeans(featuresCol="standardised", predictionCol="segment", k=segments, seed=seed, maxIter=50, tol=0.01),

@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.rows import cached, union_all
+from ledgerflow.operators.rows import cached, not_null, union_all
 from ledgerflow.operators.skew import SALT, HotKeys, spread_join
 from ledgerflow.session import parallelism
 from ledgerflow.sources.files import overwrite_parquet
@@ -28,7 +28,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     nodes with their neighbours and goes on with the smaller graph that is left, so the number of
     passes grows with the logarithm of the largest component, even if it is one long chain.
     """
-    memberships = materialize(memberships.select("node", "link").dropna(), "memberships")
+    memberships = materialize(memberships.select("node", "link").where(not_null("node", "link")), "memberships")
     hubs = memberships.groupBy("link").agg(F.min("node").alias("other"), F.max("node").alias("_last"))
     spokes = spread_join(memberships, hubs.where(F.col("other") != F.col("_last")), "link")
     edges, remaining = materialize_counted(_distinct_edges(spokes), "edges")
@@ -43,7 +43,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         components = merger.join(components.toDF("merged", "component"), "merged", "left").select(
             "node", F.coalesce("component", "merged").alias("component")
         )
-    return components
+    return materialize(components, "components")
 
 
 def _distinct_edges(pairs: DataFrame) -> DataFrame:
@@ -81,10 +81,10 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     """
     spark = memberships.sparkSession
     folder = scratch_folder(spark, "distances")
-    memberships = materialize(memberships.select("node", "link").dropna().distinct(), "memberships")
-    hot = HotKeys.find(memberships, "link")
-    by_node = memberships.repartition(parallelism(spark), "node")
-    by_link = hot.spread(memberships).repartition(parallelism(spark), "link", SALT)
+    memberships = materialize(memberships.select("node", "link").where(not_null("node", "link")).distinct(), "memberships")
+    hot_nodes, hot_links = HotKeys.find(memberships, "node"), HotKeys.find(memberships, "link")
+    by_node = hot_nodes.spread(memberships).repartition(parallelism(spark), "node", SALT)
+    by_link = hot_links.spread(memberships).repartition(parallelism(spark), "link", SALT)
 
     frontier = origins.select("node", F.col("node").alias("origin")).distinct()
     levels: list[DataFrame] = []
@@ -96,8 +96,12 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
             levels = [*levels[-1:], overwrite_parquet(counted, f"{folder}/hops={hops}")]
             if not size.get["nodes"]:
                 break
-            links = by_node.join(levels[-1], "node").groupBy("link").agg(F.min("origin").alias("origin"))
-            reached = by_link.join(hot.replicate(links), ["link", SALT])
-            nearest = reached.groupBy("node").agg(F.min("origin").alias("origin"))
-            frontier = nearest.join(union_all(levels), "node", "left_anti")
+            links = _pass_on(levels[-1], by_node, hot_nodes, to="link")
+            frontier = _pass_on(links, by_link, hot_links, to="node").join(union_all(levels), "node", "left_anti")
     return spark.read.schema("node bigint, origin bigint, hops int").parquet(folder)
+
+
+def _pass_on(holders: DataFrame, memberships: DataFrame, hot: HotKeys, to: str) -> DataFrame:
+    """Hand the holders' origins along their memberships. Each receiver keeps the smallest."""
+    handed = memberships.join(hot.replicate(holders), [hot.column, SALT])
+    return handed.groupBy(to).agg(F.min("origin").alias("origin"))

@@ -5,11 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def not_null(*columns: str) -> Column:
+    """Whether all the columns have a value. Unlike ``dropna``, this filter reaches the Parquet reader."""
+    return reduce(and_, [F.col(name).isNotNull() for name in columns])
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

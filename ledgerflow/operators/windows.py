@@ -105,16 +105,16 @@ def over_groups(
     it is costly to compute.
     """
     order_columns = {f"_order_{i}": F.col(c) if isinstance(c, str) else c for i, c in enumerate(order)}
-    grouped = rows.withColumns({"_group": F.xxhash64(F.lit(0), *keys), **order_columns})
-    position = F.array("_group", *order_columns).cast("array<bigint>")
-    cuts = _choose_cuts(grouped.select(position))
+    placed = rows.withColumns({"_group": F.xxhash64(F.lit(0), *keys), **order_columns})
+    placed = placed.withColumn("_position", F.array("_group", *order_columns))
+    cuts = _choose_cuts(placed.select("_position"))
 
     if cuts:
-        sliced = _slice_and_carry(grouped, keys, position, cuts, measures)
+        sliced = _with_carries(_with_slices(placed, cuts), keys, measures)
     else:
-        sliced = grouped.withColumns({"_slice": F.lit(0), **{f"_carry_{n}": F.lit(None) for n in measures}})
+        sliced = placed.withColumns({"_slice": F.lit(0), **{f"_carry_{name}": F.lit(None) for name in measures}})
     window = Window.partitionBy(*keys, "_slice").orderBy(*order_columns)
-    results = [measure.finish(window, F.col(f"_carry_{n}")).alias(n) for n, measure in measures.items()]
+    results = [measure.finish(window, F.col(f"_carry_{name}")).alias(name) for name, measure in measures.items()]
     return sliced.select(*rows.columns, *results)
 
 
@@ -122,46 +122,42 @@ def _choose_cuts(positions: DataFrame) -> list[list[int]]:
     """The sorted positions at which new slices begin. Groups that fit one slice get none."""
     spark = positions.sparkSession
     total = positions.count()
-    slice_rows = max(hot_key_rows(spark) / 4, total / min(_MOST_SLICES, 16 * parallelism(spark)))
     if total <= hot_key_rows(spark):
         return []
+    slice_rows = max(hot_key_rows(spark) / 4, total / min(_MOST_SLICES, 16 * parallelism(spark)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
     step = max(1, round(slice_rows * fraction))
     sample = sorted(row[0] for row in positions.sample(fraction, seed=0).collect())
     return [cut for _, group in groupby(sample, key=itemgetter(0)) for cut in list(group)[step::step]]
 
 
-def _count_cuts_up_to(position: Column, cuts: list[list[int]]) -> Column:
-    """Binary search for a position among the cuts."""
-    sorted_cuts = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(sorted_cuts, count + stride - 1) <= position, count + stride).otherwise(count)
+def _with_slices(placed: DataFrame, cuts: list[list[int]]) -> DataFrame:
+    """Add ``_is_cut`` and ``_slice``: in a group that is cut, the number of cuts up to the row.
 
-    return F.aggregate(strides, F.lit(0), advance)
+    That is a binary search, unrolled into one projection per bit so that it runs as generated code.
+    """
+    so_far = F.col("_slice")
+    sliced = placed.withColumn("_slice", F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        pivots = F.from_json(F.lit(json.dumps(cuts[2**bit - 1 :: 2 ** (bit + 1)])), "array<array<bigint>>")
+        is_beyond = F.get(pivots, so_far) <= F.col("_position")
+        sliced = sliced.withColumn("_slice", so_far * 2 + F.when(is_beyond, 1).otherwise(0))
+    is_cut = F.expr(f"_group IN ({', '.join(sorted({str(cut[0]) for cut in cuts}))})")
+    return sliced.withColumns({"_is_cut": is_cut, "_slice": F.when(is_cut, so_far).otherwise(0)})
 
 
-def _slice_and_carry(
-    grouped: DataFrame,
-    keys: Sequence[str],
-    position: Column,
-    cuts: list[list[int]],
-    measures: dict[str, Measure],
-) -> DataFrame:
-    """Add ``_slice``, and for each measure ``_carry_<name>``: what the group's other slices contribute."""
-    is_cut = F.expr(f"_group IN ({', '.join(sorted({str(cut[0]) for cut in cuts}))})")
-    sliced = grouped.withColumn("_slice", F.when(is_cut, _count_cuts_up_to(position, cuts)).otherwise(-1))
+def _with_carries(sliced: DataFrame, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+    """Add ``_carry_<name>`` for each measure: what the other slices of the row's group contribute."""
+    identity = [*keys, "_slice"]
     summaries = (
-        sliced.where(is_cut)
-        .groupBy(*keys, "_slice")
-        .agg(*[measure.summarise(position).alias(f"_summary_{n}") for n, measure in measures.items()])
+        sliced.where("_is_cut")
+        .groupBy(*identity)
+        .agg(*[measure.summarise(F.col("_position")).alias(name) for name, measure in measures.items()])
     )
-    slices = Window.partitionBy(F.lit(0), *keys).orderBy("_slice")
-    identity = [*keys, "_slice"]
+    slices = Window.partitionBy(*keys).orderBy("_slice")
     carries = summaries.select(
         *[F.col(name).alias(f"_of_{name}") for name in identity],
-        *[measure.carry(F.col(f"_summary_{n}"), slices).alias(f"_carry_{n}") for n, measure in measures.items()],
+        *[measure.carry(F.col(name), slices).alias(f"_carry_{name}") for name, measure in measures.items()],
     )
     same_slice = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in identity]
     # There are at most two summaries per cut, and about _MOST_SLICES cuts at most.

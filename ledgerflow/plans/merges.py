@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.rows import latest_per_key, union_all
@@ -10,7 +10,7 @@ from ledgerflow.plans.star import DIM_CUSTOMERS, FACT, customer_dimension, trans
 from ledgerflow.quality.conform import conform
 from ledgerflow.schemas import CUSTOMERS, INTEGER, TRANSACTIONS, TableSpec, extended
 from ledgerflow.sources.files import overwrite_parquet, read_parquet
-from ledgerflow.sources.storage import is_complete, materialize
+from ledgerflow.sources.storage import empty_table, is_complete, materialize
 
 MONTH = "month_key"
 UNDATED_MONTH = 0
@@ -65,41 +65,36 @@ def read_monthly_fact(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_transactions(
-    staged: DataFrame, accounts: DataFrame, events: DataFrame, fact_path: str, journal_root: str
+    staged: DataFrame, accounts: DataFrame, events: DataFrame, fact_path: str, quarantine_path: str
 ) -> list[int]:
     """Merge late and corrected transactions into the monthly fact, and return the months rewritten.
 
-    A month is rewritten only if its rows really change, so merging the same rows again writes
-    nothing. Unusable rows go to ``<journal_root>/quarantine``. The new contents of the months are
-    complete in ``<journal_root>/months`` before the first of them is replaced.
+    A month is rewritten only if its rows really change. Merging the same rows again therefore writes
+    nothing, and a rerun after a failure finishes the months that are still open.
     """
-    spark = staged.sparkSession
-    changes = materialize(_winning_rows(staged, TRANSACTIONS, f"{journal_root}/quarantine"), "changes")
-    their_events = events.join(changes, "transaction_id", "left_semi")
+    changes = materialize(_winning_rows(staged, TRANSACTIONS, quarantine_path), "changes")
+    their_events = materialize(events.join(changes, "transaction_id", "left_semi"), "events")
     gained = materialize(transaction_fact(changes, accounts, their_events).withColumn(MONTH, _month()), "gained")
-    stored = read_monthly_fact(spark, fact_path)
+    stored = read_monthly_fact(staged.sparkSession, fact_path)
 
     months = _months_that_differ(stored.join(changes, "transaction_id", "left_semi"), gained)
     if months:
         merged = stored.join(changes, "transaction_id", "left_anti").unionByName(gained)
-        contents = merged.where(F.col(MONTH).isin(months)).hint("rebalance", MONTH)
-        _replace_months(overwrite_parquet(contents, f"{journal_root}/months", [MONTH]), months, fact_path)
+        _replace_months(merged.where(F.col(MONTH).isin(months)), months, fact_path)
     return months
 
 
-def _months_of(rows: DataFrame) -> list[int]:
-    """The months that occur in the rows; the calendar keeps this list short."""
-    return sorted(row[MONTH] for row in rows.select(MONTH).distinct().collect())
-
-
 def _months_that_differ(lost: DataFrame, gained: DataFrame) -> list[int]:
+    """The months in which the two hold different rows. The calendar keeps this list short."""
     signed = union_all([lost.withColumn("sign", F.lit(-1)), gained.withColumn("sign", F.lit(1))])
-    return _months_of(signed.groupBy(*gained.columns).agg(F.sum("sign").alias("net")).where("net <> 0"))
+    differences = signed.groupBy(*gained.columns).agg(F.sum("sign").alias("net")).where(F.col("net") != 0)
+    return sorted(row[MONTH] for row in differences.select(MONTH).distinct().collect())
 
 
 def _replace_months(contents: DataFrame, months: list[int], fact_path: str) -> None:
-    writer = contents.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(MONTH).parquet(fact_path)
+    written = Observation()
+    rows = contents.hint("rebalance", MONTH).observe(written, F.collect_set(MONTH).alias("months"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(fact_path)
     # A dynamic overwrite leaves a month alone if it has no rows for it.
-    for month in set(months) - set(_months_of(contents)):
-        overwrite_parquet(contents.drop(MONTH).limit(0), f"{fact_path}/{MONTH}={month}")
+    for month in set(months) - set(written.get["months"]):
+        overwrite_parquet(empty_table(contents.sparkSession, FACT), f"{fact_path}/{MONTH}={month}")

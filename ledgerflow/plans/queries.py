@@ -37,7 +37,7 @@ def _raw_zone(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return database, table_path(data_dir, EVENTS_TABLE)
 
 
-def read_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def _fact_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction fact of a data folder, computed on the fly."""
     names = (TRANSACTIONS.name, ACCOUNTS.name, EVENTS_TABLE)
     return star.transaction_fact(*[read_table(spark, data_dir, name) for name in names])
@@ -114,7 +114,7 @@ FACT_SQL = _FACT_OF.format(transactions="bank_transactions")
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the transaction fact and return it."""
-    return _write("fact_transactions", read_fact(spark, data_dir))
+    return _write("fact_transactions", _fact_of(spark, data_dir))
 
 
 SINGLE_EVENT_FACT_SQL = """
@@ -190,7 +190,7 @@ CUSTOMER_TOTALS_SQL = f"""
 def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the total transaction amount per customer name and email, largest first."""
     customers = star.customer_dimension(read_table(spark, data_dir, CUSTOMERS.name))
-    return reports.customer_totals(read_fact(spark, data_dir), customers)
+    return reports.customer_totals(_fact_of(spark, data_dir), customers)
 
 
 HASHED_CUSTOMER_TOTALS_SQL = f"""
@@ -238,7 +238,7 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and register the fact, and show any ten of its rows."""
     path, database = f"{scratch_folder(spark, 'analytics')}/fact", catalog.scratch_database(spark)
-    overwrite_parquet(read_fact(spark, data_dir), path)
+    overwrite_parquet(_fact_of(spark, data_dir), path)
     catalog.register_table(spark, database, "fact_transactions", path, star.FACT)
     return catalog.preview(spark, database, "fact_transactions", limit=10)
 
@@ -288,7 +288,7 @@ def dim_customers_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the customer dimension, upsert the staged customers, and return what became of each row."""
     root = scratch_folder(spark, "analytics")
     overwrite_parquet(star.customer_dimension(read_table(spark, data_dir, CUSTOMERS.name)), f"{root}/dim_customers")
-    staged = read_table(spark, data_dir, "staged_customers")
+    staged = read_table(spark, data_dir, CUSTOMERS.staged_name)
     return merges.merge_customers(staged, f"{root}/dim_customers", f"{root}/_journal")
 
 
@@ -305,7 +305,7 @@ MERGED_FACT_SQL = f"""
 def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact by month, merge the staged transactions into it, and return the merged fact."""
     bank, root = read_bank(spark, data_dir), scratch_folder(spark, "analytics")
-    path, staged = f"{root}/fact_transactions", read_table(spark, data_dir, "staged_transactions")
+    path, staged = f"{root}/fact_transactions", read_table(spark, data_dir, TRANSACTIONS.staged_name)
     merges.write_monthly_fact(star.transaction_fact(bank.transactions, bank.accounts, bank.events), path)
-    merges.merge_transactions(staged, bank.accounts, bank.events, path, f"{root}/_journal")
+    merges.merge_transactions(staged, bank.accounts, bank.events, path, f"{root}/_quarantine")
     return merges.read_monthly_fact(spark, path).drop(merges.MONTH)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.numbers import total_or_zero
 from ledgerflow.functions.times import ISO_FORMATS
 from ledgerflow.operators.rows import union_all
+from ledgerflow.operators.skew import spread_join
 from ledgerflow.operators.windows import over_groups, row_number
 from ledgerflow.schemas import MONEY_TOTAL
 from ledgerflow.sources.storage import materialize
@@ -21,8 +22,8 @@ def export_customer_data(requests: DataFrame, bank: Bank, path: str, part_size:
     """Write JSON Lines with the record, accounts, transactions and events of all who asked for access.
 
     A customer gets one nested document. If it would hold more than ``part_size`` entries, it is cut
-    into numbered parts, so that no document outgrows a task. An account or transaction whose contents
-    go on in a later part appears there again with only its id, marked ``continued``. Returns the
+    into numbered parts, so that no document outgrows a task. A customer, account or transaction whose
+    contents go on in a later part appears there with only its id, marked ``continued``. Returns the
     documents as written.
     """
     asked = (
@@ -30,34 +31,32 @@ def export_customer_data(requests: DataFrame, bank: Bank, path: str, part_size:
         .groupBy("customer_id")
         .agg(F.count("*").alias("request_count"), F.min("requested_at").alias("first_requested_at"))
     )
-    asked = materialize(asked.join(bank.customers, "customer_id", "left_semi"), "requesters")
-
+    entries = materialize(_entries(bank.customers.join(asked, "customer_id"), bank), "entries")
     order = [F.coalesce(name, F.lit(_BEFORE_ALL_IDS)) for name in ("account_id", "transaction_id")]
-    entries = materialize(_entries(asked.select("customer_id"), bank), "entries")
     numbered = over_groups(entries, ["customer_id"], [*order, "entry_id"], number=row_number())
-    parts = _nest(numbered.withColumn("part", F.ceil(F.col("number") / part_size)))
 
-    documents = bank.customers.join(asked, "customer_id").join(parts, "customer_id")
+    documents = _nest(numbered.withColumn("part", F.ceil(F.col("number") / part_size)))
     documents.write.mode("overwrite").options(**_JSON_OPTIONS).json(path)
     reader = requests.sparkSession.read.schema(documents.schema)
     return reader.options(**_JSON_OPTIONS, mode="FAILFAST").json(path)
 
 
-def _entries(customer_ids: DataFrame, bank: Bank) -> DataFrame:
+def _entries(requesters: DataFrame, bank: Bank) -> DataFrame:
     """One flat row per customer, account, transaction and event, with the ids of what it belongs to."""
 
     def details(table: DataFrame) -> Column:
         return F.struct(*[name for name in table.columns if not name.endswith("_id")])
 
     ids = ["customer_id", "account_id", "transaction_id"]
-    accounts = bank.accounts.join(customer_ids, "customer_id")
-    transactions = bank.transactions.join(accounts.select(*ids[:2]), "account_id")
-    events = bank.events.join(transactions.select(*ids), "transaction_id")
+    # Each level is read several times, and is usually small enough to be broadcast once its size is known.
+    accounts = materialize(spread_join(bank.accounts, requesters.select(*ids[:1]), "customer_id"), "accounts")
+    transactions = materialize(bank.transactions.join(accounts.select(*ids[:2]), "account_id"), "transactions")
+    events = spread_join(bank.events, transactions.select(*ids), "transaction_id")
     entries = [
-        customer_ids,
-        accounts.select(*ids[:2], details(bank.accounts).alias("account")),
-        transactions.select(*ids, details(bank.transactions).alias("transaction")),
-        events.select(*ids, details(bank.events).alias("event")),
+        requesters.select(*ids[:1], details(requesters).alias("customer")),
+        accounts.select(*ids[:2], details(accounts).alias("account")),
+        transactions.select(*ids, details(transactions).alias("transaction")),
+        events.select(*ids, details(events).alias("event")),
     ]
     return union_all(entries).withColumn("entry_id", F.monotonically_increasing_id())
 
@@ -65,22 +64,26 @@ def _entries(customer_ids: DataFrame, bank: Bank) -> DataFrame:
 def _nest(entries: DataFrame) -> DataFrame:
     """Fold the entries of each part into ``accounts[].transactions[].events[]``, with a single shuffle."""
 
-    def own(kind: str) -> Column:
-        return F.first(kind, ignorenulls=True).alias(kind)
+    def own(*kinds: str) -> list[Column]:
+        return [F.first(kind, ignorenulls=True).alias(kind) for kind in kinds]
+
+    def described(kind: str) -> list[Column | str]:
+        return [f"{kind}_id", F.col(kind).isNull().alias("continued"), f"{kind}.*"]
 
     def listed(kind: str, children: str) -> Column:
-        member = F.struct(f"{kind}_id", F.col(kind).isNull().alias("continued"), f"{kind}.*", children)
-        return F.sort_array(F.collect_list(F.when(F.col(f"{kind}_id").isNotNull(), member))).alias(f"{kind}s")
+        member = F.when(F.col(f"{kind}_id").isNotNull(), F.struct(*described(kind), children))
+        return F.sort_array(F.collect_list(member)).alias(f"{kind}s")
 
     part = ["customer_id", "part"]
     return (
         entries.repartition(*part)
         .groupBy(*part, "account_id", "transaction_id")
-        .agg(own("account"), own("transaction"), F.collect_list("event").alias("events"))
+        .agg(*own("customer", "account", "transaction"), F.collect_list("event").alias("events"))
         .groupBy(*part, "account_id")
-        .agg(own("account"), listed("transaction", "events"))
+        .agg(*own("customer", "account"), listed("transaction", "events"))
         .groupBy(*part)
-        .agg(listed("account", "transactions"))
+        .agg(*own("customer"), listed("account", "transactions"))
+        .select(*described("customer"), "part", "accounts")
     )
 
 
@@ -96,7 +99,8 @@ def summarise_export(documents: DataFrame) -> DataFrame:
         F.lit(0).cast(MONEY_TOTAL),
         lambda total, term: (total + term).cast(MONEY_TOTAL),
     )
-    return documents.groupBy("customer_id", "request_count", "first_requested_at", "name", "email").agg(
+    return documents.groupBy("customer_id").agg(
+        *[F.max(name).alias(name) for name in ("request_count", "first_requested_at", "name", "email")],
         count_new(F.col("accounts")).alias("account_count"),
         count_new(transactions).alias("transaction_count"),
         F.sum(F.size(F.flatten(transactions["events"]))).alias("event_count"),

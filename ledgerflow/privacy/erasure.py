@@ -45,7 +45,11 @@ def erase_customers(requests: DataFrame, bank: Bank, vault: DataFrame, output_ro
     abandoned_emails = customers.groupBy("email").agg(F.bool_and(erased).alias("abandoned")).where("abandoned")
     token_counts = vault.groupBy("email").agg(F.count("*").alias("tokens_removed"))
     removed = token_counts.join(abandoned_emails, "email", "left_semi")
-    event_counts = events.where(scrubbed).groupBy("customer_id").agg(F.count("*").alias("events_scrubbed"))
+    event_counts = (
+        theirs.join(bank.events.groupBy("transaction_id").count(), "transaction_id")
+        .groupBy("customer_id")
+        .agg(F.sum("count").alias("events_scrubbed"))
+    )
 
     after = Erasure(
         customers=_blank(customers, PERSONAL_COLUMNS, erased).select(*bank.customers.columns),

@@ -7,15 +7,17 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Unicode classes and their stand-ins. Spark's own `mask` leaves scripts without case readable.
+# Unicode classes and their stand-ins. Spark's own `mask` is faster, but leaves caseless scripts readable.
 _MASKS = ((r"[\p{L}\p{M}&&[^\p{Lu}]]", "x"), (r"\p{Lu}", "X"), (r"\p{Nd}", "n"))
 
 
 def masked(text: Column) -> Column:
     """Hide the letters and digits of any script and keep the rest, so that ``Ab-7`` becomes ``Xx-n``."""
+    hidden = text
     for characters, stand_in in _MASKS:
-        text = F.regexp_replace(text, characters, stand_in)
-    return text
+        hidden = F.regexp_replace(hidden, characters, stand_in)
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.mask(text)).otherwise(hidden)
 
 
 def salted_digest(text: Column, salt: str) -> Column:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.rows import not_null
 from ledgerflow.operators.serial import highest_id
 from ledgerflow.operators.skew import spread_join
 from ledgerflow.operators.windows import lead, over_groups, row_number
@@ -38,7 +39,7 @@ class Vault:
     def extend(self, rows: DataFrame) -> range:
         """Issue a token for each value in ``rows`` that has none yet, and return the new tokens."""
         entries = self.entries()
-        values = rows.select(self.column).dropna().distinct()
+        values = rows.select(self.column).where(not_null(self.column)).distinct()
         known = entries.select(self.column).distinct()
         unseen, needed = materialize_counted(values.join(known, self.column, "left_anti"), "unseen")
         if not needed:
@@ -66,4 +67,5 @@ class Vault:
 
     def restore(self, rows: DataFrame) -> DataFrame:
         """Add back the value that each row's token stands for."""
-        return rows.join(self.entries().withColumnRenamed("token", self.token_column), self.token_column, "left")
+        values = self.entries().withColumnRenamed("token", self.token_column)
+        return spread_join(rows, values, self.token_column, "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.numbers import total_or_zero
 from ledgerflow.functions.times import date_key, transaction_date
-from ledgerflow.operators.rows import union_all
+from ledgerflow.operators.rows import not_null, union_all
 from ledgerflow.schemas import DEVICE_TYPES, TRANSACTION_TYPES
 
 
@@ -55,7 +55,7 @@ def transaction_value_violations(transactions: DataFrame, accounts: DataFrame, e
         transactions.join(accounts.select("account_id", "opened_at"), "account_id", "left")
         .join(event_faults, "transaction_id", "left")
         .select("transaction_id", F.explode(verdicts).alias("rule_name"), "account_id")
-        .dropna(subset=["rule_name"])
+        .where(not_null("rule_name"))
     )
 
 

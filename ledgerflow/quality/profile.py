@@ -8,14 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.functions.json_values import (
-    json_decimal,
-    json_entries,
-    json_shape,
-    json_size,
-    json_type,
-    with_json,
-)
+from ledgerflow.functions.json_values import json_decimal, json_entries, json_size, json_type, with_json
 from ledgerflow.operators.rows import union_all
 from ledgerflow.schemas import COUNT, INTEGER, TEXT
 from ledgerflow.sources.catalog import qualified
@@ -90,7 +83,7 @@ def discover_fields(documents: DataFrame, text_column: str, declared: T.StructTy
     """
     shapes = (
         with_json(documents.select(text_column), text_column, "_json")
-        .groupBy(json_shape(F.col(text_column), F.col("_json")).alias("shape"))
+        .groupBy(F.sha2(F.schema_of_variant("_json"), 256).alias("shape"))
         .agg(F.count("*").alias("documents"), F.first("_json").alias("value"))
     )
     objects, remaining = materialize_counted(shapes.withColumn("path", F.lit(None).cast(TEXT)), "shapes")

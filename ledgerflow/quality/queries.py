@@ -12,14 +12,14 @@ from ledgerflow.operators.rows import union_all, union_labelled
 from ledgerflow.plans.star import transaction_fact
 from ledgerflow.quality import checks, profile
 from ledgerflow.quality.conform import Conformed, conform, typed_columns
-from ledgerflow.schemas import ACCOUNTS, CUSTOMERS, EVENT, EVENTS_TABLE, TRANSACTIONS, TableSpec
+from ledgerflow.schemas import ACCOUNTS, CUSTOMERS, EVENT, EVENTS_TABLE, RELATIONAL_TABLES, TRANSACTIONS, TableSpec
 from ledgerflow.sources.queries import JSON_FIELDS_SQL
 from ledgerflow.sources.storage import scratch_folder
-from ledgerflow.sources.tables import read_bank, read_table
+from ledgerflow.sources.tables import read_bank, read_json_table, read_table
 
 
-def _conform_and_write(spark: SparkSession, data_dir: str, staged_name: str, table: TableSpec) -> Conformed:
-    return conform(read_table(spark, data_dir, staged_name), table).write(scratch_folder(spark, "conformed"))
+def _conform_and_write(spark: SparkSession, data_dir: str, table: TableSpec) -> Conformed:
+    return conform(read_table(spark, data_dir, table.staged_name), table).write(scratch_folder(spark, "conformed"))
 
 
 CONFORMED_CUSTOMERS_SQL = """
@@ -32,7 +32,7 @@ CONFORMED_CUSTOMERS_SQL = """
 
 def conform_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staged customers that fit their table and quarantine the others; return both together."""
-    good, rejects = _conform_and_write(spark, data_dir, "staged_customers", CUSTOMERS)
+    good, rejects = _conform_and_write(spark, data_dir, CUSTOMERS)
     return union_all([good, rejects.select("line_no", *typed_columns(CUSTOMERS), "reject_reason")])
 
 
@@ -62,10 +62,10 @@ CONFORMED_MONEY_ROWS_SQL = r"""
 def conform_money_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert staged accounts and transactions to their types, quarantine misfits, and list all rows."""
     listings = {}
-    for name, table in {"staged_accounts": ACCOUNTS, "staged_transactions": TRANSACTIONS}.items():
+    for table in (ACCOUNTS, TRANSACTIONS):
         common = dict(zip(table.schema.names, ["row_id", "parent_id", "kind", "money", "happened_at"], strict=True))
-        good, rejects = [part.withColumnsRenamed(common) for part in _conform_and_write(spark, data_dir, name, table)]
-        listings[name] = union_all([good, rejects.drop("money", "happened_at")])
+        good, rejects = [part.withColumnsRenamed(common) for part in _conform_and_write(spark, data_dir, table)]
+        listings[table.staged_name] = union_all([good, rejects.drop("money", "happened_at")])
     return union_labelled(listings, "source_table")
 
 
@@ -86,12 +86,7 @@ KEY_VIOLATIONS_SQL = """
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find null and repeated keys in the staged tables and the events, where nothing has enforced them."""
-    keys = {
-        "staged_customers": CUSTOMERS.key,
-        "staged_accounts": ACCOUNTS.key,
-        "staged_transactions": TRANSACTIONS.key,
-        EVENTS_TABLE: TRANSACTIONS.key,
-    }
+    keys = {**{table.staged_name: table.key for table in RELATIONAL_TABLES}, EVENTS_TABLE: TRANSACTIONS.key}
     found = {
         name: checks.primary_key_violations(read_table(spark, data_dir, name).drop("line_no"), key)
         for name, key in keys.items()
@@ -134,7 +129,7 @@ SERIAL_IDS_SQL = """
 
 def assign_serial_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the staged transactions that have no id, in order of arrival, after all ids in use."""
-    staged = read_table(spark, data_dir, "staged_transactions").select("line_no", TRANSACTIONS.key)
+    staged = read_table(spark, data_dir, TRANSACTIONS.staged_name).select("line_no", TRANSACTIONS.key)
     highest = serial.highest_id(TRANSACTIONS.key, staged, read_table(spark, data_dir, TRANSACTIONS.name))
     return serial.assign_serial_ids(staged, TRANSACTIONS.key, "line_no", after=highest)
 
@@ -232,7 +227,7 @@ DOCUMENT_FIELDS_SQL = f"""
 
 def document_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields and JSON types that the event documents really hold, against the declared schema."""
-    return profile.discover_fields(read_table(spark, data_dir, "event_documents"), "doc", EVENT)
+    return profile.discover_fields(read_json_table(spark, data_dir, "event_documents"), "doc", EVENT)
 
 
 MESSAGE_FIELDS_SQL = f"""
@@ -248,4 +243,4 @@ MESSAGE_FIELDS_SQL = f"""
 
 def message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every top-level field of every queue message, known or not, with its type and exact value."""
-    return profile.top_level_fields(read_table(spark, data_dir, "queue_messages").select("seq", "body"), "body")
+    return profile.top_level_fields(read_json_table(spark, data_dir, "queue_messages").select("seq", "body"), "body")

@@ -46,6 +46,7 @@ class TableSpec:
     """
 
     name: str
+    staged_name: str
     schema: T.StructType
     key: str
     parent: TableSpec | None = None
@@ -64,6 +65,7 @@ class TableSpec:
 
 CUSTOMERS = TableSpec(
     name="bank_customers",
+    staged_name="staged_customers",
     schema=record(customer_id=ID, name=TEXT, email=TEXT, phone=TEXT, address=TEXT),
     key="customer_id",
     max_lengths={"name": 100, "email": 100},
@@ -71,6 +73,7 @@ CUSTOMERS = TableSpec(
 )
 ACCOUNTS = TableSpec(
     name="bank_accounts",
+    staged_name="staged_accounts",
     schema=record(account_id=ID, customer_id=ID, account_type=TEXT, balance=MONEY, opened_at=CLOCK_TIME),
     key="account_id",
     parent=CUSTOMERS,
@@ -78,6 +81,7 @@ ACCOUNTS = TableSpec(
 )
 TRANSACTIONS = TableSpec(
     name="bank_transactions",
+    staged_name="staged_transactions",
     schema=record(
         transaction_id=ID, account_id=ID, transaction_type=TEXT, amount=MONEY, transaction_ts=CLOCK_TIME
     ),
@@ -108,16 +112,12 @@ OUTBOUND_PAYMENT = record(
 )
 
 INPUT_SCHEMAS = {
-    CUSTOMERS.name: CUSTOMERS.schema,
-    ACCOUNTS.name: ACCOUNTS.schema,
-    TRANSACTIONS.name: TRANSACTIONS.schema,
+    **{table.name: table.schema for table in RELATIONAL_TABLES},
+    **{table.staged_name: table.staged_schema for table in RELATIONAL_TABLES},
     EVENTS_TABLE: EVENT,
     "event_documents": record(doc_id=TEXT, doc=TEXT),
     "outbound_payments": OUTBOUND_PAYMENT,
     "queue_messages": DELIVERY,
-    "staged_customers": CUSTOMERS.staged_schema,
-    "staged_accounts": ACCOUNTS.staged_schema,
-    "staged_transactions": TRANSACTIONS.staged_schema,
     "email_vault": record(token=ID, email=TEXT),
     "privacy_requests": record(request_id=ID, customer_id=ID, request_type=TEXT, requested_at=CLOCK_TIME),
 }

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.operators.rows import union_all
-from ledgerflow.schemas import COUNT, INTEGER, TEXT, record
+from ledgerflow.schemas import COUNT, INTEGER, TEXT, extended, record
 from ledgerflow.sources.files import require_schema
 from ledgerflow.sources.storage import empty_table, scratch_folder, subfolders
 
@@ -24,13 +24,13 @@ def qualified(*names: str) -> str:
     return ".".join("`" + name.replace("`", "``") + "`" for name in names)
 
 
+def _location(path: str) -> str:
+    return "LOCATION '" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database unless it exists."""
-    statement = f"CREATE DATABASE IF NOT EXISTS {qualified(database)}"
-    if location:
-        spark.sql(statement + " LOCATION {location}", location=location)
-    else:
-        spark.sql(statement)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(database)} {_location(location) if location else ''}")
 
 
 def scratch_database(spark: SparkSession) -> str:
@@ -64,12 +64,22 @@ def register_table(
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} is not an external table; replacing it would delete its contents")
         spark.sql(f"DROP TABLE {table}")
-    spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
-    if any("=" in folder for folder in subfolders(spark, path)):
+
+    partitions = _partition_columns(spark, path)
+    columns = extended(schema, **{column: TEXT for column in partitions if column not in schema.names})
+    layout = f"PARTITIONED BY ({', '.join(map(qualified, partitions))})" if partitions else ""
+    spark.sql(f"CREATE TABLE {table} ({columns.toDDL()}) USING parquet {layout} {_location(path)}")
+    if partitions:
         spark.catalog.recoverPartitions(table)
     return spark.table(table)
 
 
+def _partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """The names in the ``name=value`` folders under ``path``, outermost first."""
+    folder = next((name for name in subfolders(spark, path) if "=" in name), None)
+    return [folder.partition("=")[0], *_partition_columns(spark, f"{path}/{folder}")] if folder else []
+
+
 def crawl(spark: SparkSession, root: str, database: str) -> list[str]:
     """Register each folder under ``root`` as a table of the same name, and return the names."""
     create_database(spark, database)

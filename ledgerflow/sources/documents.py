@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerflow.functions.json_values import json_as, with_computed, with_json
+from ledgerflow.functions.json_values import json_as, with_json
 from ledgerflow.functions.numbers import convert_floats, is_finite
 from ledgerflow.operators.rows import cached
 from ledgerflow.sources.files import overwrite_parquet
@@ -21,8 +21,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_documents(documents: DataFrame, schema: StructType) -> DataFrame:
     """Add ``record``: the text in ``doc`` under the declared schema, or null if it is no JSON object."""
-    parsed = with_json(documents, "doc", "_json")
-    return with_computed(parsed, "record", json_as(F.col("_json"), schema)).drop("_json")
+    return with_json(documents, "doc", "record").withColumn("record", json_as(F.col("record"), schema))
 
 
 def land_documents(documents: DataFrame, schema: StructType, path: str, unreadable_path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from ledgerflow.functions.numbers import convert_floats, shortest_decimal
 from ledgerflow.schemas import EVENT, EVENTS_TABLE, TRANSACTIONS
 from ledgerflow.sources import catalog, documents, files
 from ledgerflow.sources.storage import scratch_folder
-from ledgerflow.sources.tables import read_bank, read_table, table_path
+from ledgerflow.sources.tables import read_bank, read_json_table, read_table, table_path
 
 
 def _flat_events(events: DataFrame, *leading: str) -> DataFrame:
@@ -57,7 +57,7 @@ LANDED_DOCUMENTS_SQL = f"""
 def document_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the exported event documents as nested Parquet, and return the snapshot, flattened."""
     raw = scratch_folder(spark, "raw")
-    export = read_table(spark, data_dir, "event_documents")
+    export = read_json_table(spark, data_dir, "event_documents")
     landed = documents.land_documents(export, EVENT, f"{raw}/events", f"{raw}/unreadable_events")
     return _flat_events(landed, "doc_id")
 
@@ -74,7 +74,7 @@ def document_write(spark: SparkSession, data_dir: str) -> DataFrame:
     collection = f"{scratch_folder(spark, 'collection')}/events"
     flat = _flat_events(read_table(spark, data_dir, EVENTS_TABLE)).drop("has_geolocation")
     documents.append_documents(flat, {"geolocation": ["country", "city"]}, collection)
-    stored = documents.parse_documents(documents.read_documents(spark, collection), EVENT)
+    stored = documents.read_documents(spark, collection).withColumn("record", F.from_json("doc", EVENT))
     return _flat_events(stored.select("doc", "record.*"), "doc").select(*flat.columns, "doc")
 
 

@@ -7,9 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.schemas import EVENTS_TABLE, INPUT_SCHEMAS, RELATIONAL_TABLES
+from ledgerflow.sources.storage import size_in_bytes
 
 BANK_TABLE_NAMES = (*(table.name for table in RELATIONAL_TABLES), EVENTS_TABLE)
 
+_LEAST_BYTES_PER_TASK = 256 * 1024
+_SPARK_LEAST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 class Bank(NamedTuple):
     """The four sources of the warehouse, in the order of ``BANK_TABLE_NAMES``."""
@@ -35,3 +39,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_bank(spark: SparkSession, data_dir: str) -> Bank:
     """Read the customers, accounts, transactions and events of a data folder."""
     return Bank(*(read_table(spark, data_dir, name) for name in BANK_TABLE_NAMES))
+
+
+def spread_small_input(rows: DataFrame, path: str) -> DataFrame:
+    """Give all cores a share of rows that are costly to process, such as JSON, if their files are small.
+
+    Spark reads a few megabytes with a single task. Larger inputs are split well enough as they are.
+    """
+    spark = rows.sparkSession
+    size, cores = size_in_bytes(spark, path), spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 + size // _SPARK_LEAST_SPLIT_BYTES else rows
+
+
+def read_json_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table whose rows are about to be parsed."""
+    return spread_small_input(read_table(spark, data_dir, name), table_path(data_dir, name))

@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType
 
 from ledgerflow.functions.tiers import DEFAULT_TIERS, HIGH_VALUE, Tiers, amount_category
 from ledgerflow.functions.times import micros, period_start
-from ledgerflow.operators.rows import cached, union_all
+from ledgerflow.operators.rows import cached, not_null, union_all
 from ledgerflow.schemas import COUNT, EXACT_NUMBER, ID, TEXT, record
 from ledgerflow.streaming.messages import EVENT_TIME, accepted_payments
 from ledgerflow.streaming.runtime import LiveView, MicroBatch
@@ -24,7 +24,7 @@ from ledgerflow.streaming.sinks import KeyedTable, WriteLog
 
 def _user_payments(deliveries: DataFrame) -> DataFrame:
     """The accepted deliveries that have a user and an event time, which is ``at``, in microseconds."""
-    payments = accepted_payments(deliveries).dropna(subset=["user_id", EVENT_TIME])
+    payments = accepted_payments(deliveries).where(not_null("user_id", EVENT_TIME))
     return payments.select("user_id", "transaction_id", "amount", F.unix_micros(EVENT_TIME).alias("at"))
 
 
@@ -69,7 +69,7 @@ class UserSessions(LiveView):
     def store(self, batch: MicroBatch) -> None:
         seen = self._activity.record(batch, F.min("at").alias("start"), F.max("at").alias("end"))
         fresh = seen.groupBy("user_id", "slot").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        stored = self._sessions.read(seen.select("user_id"), without=batch.name).dropna()
+        stored = self._sessions.read(seen.select("user_id"), without=batch.name).where(not_null("end"))
 
         with cached(self._merge(fresh, stored)) as changed:
             spans = changed.select("user_id", F.struct("start", "end").alias("span"))
@@ -102,7 +102,7 @@ class UserSessions(LiveView):
         )
 
     def read(self) -> DataFrame:
-        sessions = self._sessions.read().dropna()
+        sessions = self._sessions.read().where(not_null("end"))
         return sessions.select(
             "user_id",
             F.timestamp_micros("start").alias("session_start"),

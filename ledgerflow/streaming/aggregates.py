@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from ledgerflow.analytics.sketches import distinct_sketch
 from ledgerflow.functions.risk import HIGH_RISK_SCORE, is_high_risk
 from ledgerflow.functions.times import transaction_date, utc_clock_time
-from ledgerflow.operators.rows import union_all
+from ledgerflow.operators.rows import not_null, union_all
 from ledgerflow.schemas import CLOCK_TIME, COUNT, DATE, DOUBLE, ID, MONEY, TEXT, record
 from ledgerflow.streaming.messages import EVENT_TIME, accepted_payments
 from ledgerflow.streaming.runtime import LiveView, MicroBatch
@@ -65,7 +65,7 @@ class PayingUsers(StoredAggregate):
     def prepare(self, deliveries: DataFrame) -> DataFrame:
         return (
             accepted_payments(deliveries)
-            .dropna(subset=[EVENT_TIME, "user_id"])
+            .where(not_null(EVENT_TIME, "user_id"))
             .groupBy(transaction_date(utc_clock_time(F.col(EVENT_TIME))).alias("event_date"), "merchant")
             .agg(
                 F.count("*").alias("delivery_count"),
@@ -90,7 +90,7 @@ class FraudAlerts(StoredAggregate):
         self.threshold = threshold
 
     def prepare(self, transactions: DataFrame, events: DataFrame) -> DataFrame:
-        risky = events.where(is_high_risk(F.col("fraud_score"), self.threshold)).dropna(subset=["transaction_id"])
+        risky = events.where(is_high_risk(F.col("fraud_score"), self.threshold)).where(not_null("transaction_id"))
         return (
             union_all([transactions.withColumn("booked", F.lit(True)), risky])
             .groupBy("transaction_id")
@@ -98,5 +98,5 @@ class FraudAlerts(StoredAggregate):
                 *[F.max(name).alias(name) for name in ("account_id", "amount", "transaction_ts", "booked")],
                 F.max("fraud_score").alias("max_fraud_score"),
             )
-            .dropna(subset=["booked", "max_fraud_score"])
+            .where(not_null("booked", "max_fraud_score"))
         )

@@ -52,7 +52,7 @@ class PaymentStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.table = KeyedTable(spark, f"{root}/items", STORED_ITEM, ["transaction_id"], ["seq", "revision"])
-        self.rejected = WriteLog(spark, f"{root}/quarantine", QUARANTINED)
+        self.rejected = KeyedTable(spark, f"{root}/quarantine", QUARANTINED, ["seq"], ["received_at"])
         self.released = WriteLog(spark, f"{root}/released", record(seq=ID))
 
     def items(self, transaction_ids: DataFrame | None = None) -> DataFrame:
@@ -67,6 +67,13 @@ class PaymentStore:
         """The rejected deliveries that have not been repaired since."""
         return self.rejected.read().join(self.released.read(), "seq", "left_anti")
 
+    def export(self, path: str) -> DataFrame:
+        """Replace ``path`` by the current items as quoted CSV, and return the exported columns."""
+        items = self.items().select(*EXPORT_COLUMNS)
+        # A variant prints a decimal plainly and without trailing zeros: 998, not 998.000000000000000000.
+        export_csv(items.withColumn("amount", F.to_json(F.col("amount").cast("variant"))), path)
+        return items
+
 
 class BatchReport(NamedTuple):
     """A batch that is written but not yet acknowledged. ``rows`` can be read until the hook returns."""
@@ -138,7 +145,4 @@ def run_payments(payments: DataFrame, queue_path: str, store_root: str, export_p
     spark = payments.sparkSession
     publish(payments, queue_path, unsent_path=f"{store_root}/unsent")
     consume_queue(spark, queue_path, store_root, f"{store_root}/checkpoint", interval=UNTIL_DRAINED).awaitTermination()
-    items = PaymentStore(spark, store_root).items().select(*EXPORT_COLUMNS)
-    # A variant prints a decimal plainly and without trailing zeros: 998 rather than 998.000000000000000000.
-    export_csv(items.withColumn("amount", F.to_json(F.col("amount").cast("variant"))), export_path)
-    return items
+    return PaymentStore(spark, store_root).export(export_path)

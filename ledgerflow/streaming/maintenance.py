@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.json_values import json_fields, json_string, json_with_fields, with_json
+from ledgerflow.functions.json_values import json_string, json_with_fields, with_json
 from ledgerflow.functions.numbers import parse_plain_decimal
 from ledgerflow.functions.tiers import DEFAULT_TIERS, Tiers, amount_category
 from ledgerflow.schemas import DELIVERY, EXACT_NUMBER
@@ -24,11 +24,11 @@ def redrive_text_amounts(store: PaymentStore, tiers: Tiers = DEFAULT_TIERS) -> D
     payments, with ``is_current`` for those that the table now shows.
     """
     document = F.col("document")
-    amount = parse_plain_decimal(json_string(json_fields(document, ["amount"])["amount"]), EXACT_NUMBER)
+    amount = parse_plain_decimal(json_string(document, "amount"), EXACT_NUMBER)
     mended = (
         with_json(store.quarantine().where(F.col("reject_reason") == "bad_amount"), "body", "document")
         .where(amount.isNotNull())
-        .withColumn("body", json_with_fields(document, {"amount": amount}))
+        .withColumn("body", json_with_fields(F.col("body"), document, {"amount": amount}))
         .select(*DELIVERY.names)
     )
     repaired = materialize(enrich(accepted_payments(mended), tiers).select(*PAYMENT.names, "message_id"), "repaired")
@@ -54,7 +54,7 @@ def retier(store: PaymentStore, tiers: Tiers) -> DataFrame:
     )
     rewritten = with_json(moved, "payload", "document").withColumns(
         {
-            "payload": json_with_fields(F.col("document"), {"transaction_category": category}),
+            "payload": json_with_fields(F.col("payload"), F.col("document"), {"transaction_category": category}),
             "revision": F.col("revision") + 1,
         }
     )

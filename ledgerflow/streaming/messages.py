@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.json_values import (
+    is_json_object,
     json_decimal,
-    json_fields,
+    json_field,
     json_string,
     json_type,
     json_with_fields,
-    with_computed,
     with_json,
 )
 from ledgerflow.functions.tiers import DEFAULT_TIERS, Tiers, amount_category
@@ -44,23 +44,22 @@ def parse_messages(deliveries: DataFrame) -> DataFrame:
     that can be tiered: a number below 1e20, a boolean, or none at all. Any other field of an
     unexpected type only becomes null.
     """
-    parsed = with_json(deliveries, "body", "document")
-    parsed = with_computed(parsed, "_fields", json_fields(F.col("document"), [*_TEXT_FIELDS, "amount", EVENT_TIME]))
-    fields = F.col("_fields")
-    typed = parsed.withColumns(
+    document = F.col("document")
+    amount = json_field(document, "amount")
+    typed = with_json(deliveries, "body", "document").withColumns(
         {
-            **{name: json_string(fields[name]) for name in _TEXT_FIELDS},
-            "amount": json_decimal(fields["amount"]),
-            EVENT_TIME: parse_iso_instant(fields[EVENT_TIME].cast(TEXT)),
+            **{name: json_string(document, name) for name in _TEXT_FIELDS},
+            "amount": json_decimal(amount),
+            EVENT_TIME: parse_iso_instant(F.variant_get(document, f"$.{EVENT_TIME}", "string")),
         }
     )
     reason = (
-        F.when(F.col("document").isNull(), "bad_json")
-        .when(fields.isNull(), "not_object")
-        .when(F.col("amount").isNull() & (json_type(fields["amount"]) != "boolean"), "bad_amount")
+        F.when(document.isNull(), "bad_json")
+        .when(~is_json_object(document), "not_object")
+        .when(F.col("amount").isNull() & (json_type(amount) != "boolean"), "bad_amount")
         .when(F.coalesce("transaction_id", F.lit("")) == "", "bad_key")
     )
-    return typed.withColumn("reject_reason", reason).drop("_fields")
+    return typed.withColumn("reject_reason", reason)
 
 
 def is_accepted() -> Column:
@@ -88,7 +87,8 @@ def enrich(parsed: DataFrame, tiers: Tiers = DEFAULT_TIERS, clock: Column | None
         "transaction_category": F.col("transaction_category"),
         "processed_at_utc": iso_text(F.col("processed_at_utc")),
     }
-    return stamp_processed_at(tiered, clock).withColumn("payload", json_with_fields(F.col("document"), stamps))
+    payload = json_with_fields(F.col("body"), F.col("document"), stamps)
+    return stamp_processed_at(tiered, clock).withColumn("payload", payload)
 
 
 def outcome_counts() -> list[Column]:

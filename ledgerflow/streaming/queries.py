@@ -18,10 +18,11 @@ from ledgerflow.functions import tiers
 from ledgerflow.functions.times import ISO_FORMATS
 from ledgerflow.operators.rows import union_labelled
 from ledgerflow.schemas import EVENTS_TABLE, INPUT_SCHEMAS, INSTANT, OUTBOUND_PAYMENT, TRANSACTIONS, record
+from ledgerflow.session import parallelism
 from ledgerflow.sources.files import read_parquet
 from ledgerflow.sources.queries import JSON_FIELDS_SQL
 from ledgerflow.sources.storage import scratch_folder
-from ledgerflow.sources.tables import read_bank, read_table, table_path
+from ledgerflow.sources.tables import read_bank, read_json_table, read_table, spread_small_input, table_path
 from ledgerflow.streaming import audit, maintenance, messages, queue
 from ledgerflow.streaming.activity import HighValueBursts, UserSessions
 from ledgerflow.streaming.aggregates import FraudAlerts, MessageArchive, PayingUsers
@@ -40,10 +41,14 @@ class _PlannedFailure(Exception):
     """Fails the consumer on purpose, to rehearse the recovery."""
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str = _QUEUE, batches: int = 2) -> DataFrame:
+def _replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = 2) -> DataFrame:
     return queue.replay(spark, table_path(data_dir, table), INPUT_SCHEMAS[table], batches)
 
 
+def _replay(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    return spread_small_input(_replay_table(spark, data_dir, _QUEUE, batches), table_path(data_dir, _QUEUE))
+
+
 def _consume(deliveries: DataFrame, root: str | None = None, **options) -> PaymentStore:
     """Work off the deliveries into the store under ``root``, by default a new one."""
     root = root or scratch_folder(deliveries.sparkSession, "payments")
@@ -83,7 +88,7 @@ PARSED_MESSAGES_SQL = f"{_DELIVERIES} SELECT seq, transaction_id, {_PAYMENT_FIEL
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the typed fields of every archived delivery, and say why it would be rejected, if so."""
-    parsed = messages.parse_messages(read_table(spark, data_dir, _QUEUE))
+    parsed = messages.parse_messages(read_json_table(spark, data_dir, _QUEUE))
     fields = ["transaction_id", "user_id", "amount", "currency", "merchant", EVENT_TIME]
     return parsed.select("seq", *fields, "reject_reason")
 
@@ -96,7 +101,7 @@ TIERED_AMOUNTS_SQL = f"""
 def amount_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the value tier of every accepted delivery, and the amount that decided it."""
     amount = F.col("amount")
-    return messages.accepted_payments(read_table(spark, data_dir, _QUEUE)).select(
+    return messages.accepted_payments(read_json_table(spark, data_dir, _QUEUE)).select(
         "seq",
         amount,
         tiers.default_amount(amount).alias("tiered_amount"),
@@ -201,8 +206,9 @@ def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def _monitored_run(spark: SparkSession, data_dir: str, batches: int) -> tuple[BatchMonitor, int]:
     """Run the consumer on a timer until the queue is empty. Returns its monitor and the batch size limit."""
     archive, root = read_table(spark, data_dir, _QUEUE), scratch_folder(spark, "payments")
-    files_per_batch = max(1, archive.rdd.getNumPartitions())
-    messages_per_file = max(1, math.ceil(archive.count() / (batches * files_per_batch)))
+    batch_size = max(1, math.ceil(archive.count() / batches))
+    files_per_batch = min(parallelism(spark), math.ceil(batch_size / 2000))
+    messages_per_file = math.ceil(batch_size / files_per_batch)
     deliveries = queue.read_queue(spark, queue.spool(archive, messages_per_file), files_per_batch)
 
     store, monitor = PaymentStore(spark, root), BatchMonitor(spark, f"{root}/batches")
@@ -383,7 +389,7 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the bank's transactions into the star as a stream, and return the fact."""
     bank = read_bank(spark, data_dir)
     loader = StarLoader(spark, scratch_folder(spark, "analytics"), bank.accounts, bank.events)
-    return loader.catch_up(_replay(spark, data_dir, TRANSACTIONS.name))
+    return loader.catch_up(_replay_table(spark, data_dir, TRANSACTIONS.name))
 
 
 FRAUD_ALERTS_SQL = """
@@ -395,7 +401,7 @@ FRAUD_ALERTS_SQL = """
 
 def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the transaction stream with the event stream, and alert once per high-risk transaction."""
-    streams = [_replay(spark, data_dir, table) for table in (TRANSACTIONS.name, EVENTS_TABLE)]
+    streams = [_replay_table(spark, data_dir, table) for table in (TRANSACTIONS.name, EVENTS_TABLE)]
     return FraudAlerts(spark, scratch_folder(spark, "alerts")).catch_up(*streams)
 
 
@@ -414,7 +420,7 @@ PAYMENT_STATUS_SQL = f"""
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare what the producer sent with what arrived, to find lost, rejected and altered payments."""
-    return audit.reconcile_payments(read_table(spark, data_dir, _SENT), read_table(spark, data_dir, _QUEUE))
+    return audit.reconcile_payments(read_table(spark, data_dir, _SENT), read_json_table(spark, data_dir, _QUEUE))
 
 
 ITEM_HISTORY_SQL = f"""
@@ -430,9 +436,9 @@ ITEM_HISTORY_SQL = f"""
 
 def keyed_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every version of every stored payment, with the time it was in force."""
-    return audit.item_history(read_table(spark, data_dir, _QUEUE))
+    return audit.item_history(read_json_table(spark, data_dir, _QUEUE))
 
 
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate daily percentiles of the delay from a payment's event time to its delivery."""
-    return delivery_lag(read_table(spark, data_dir, _QUEUE))
+    return delivery_lag(read_json_table(spark, data_dir, _QUEUE))

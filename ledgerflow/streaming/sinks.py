@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerflow.operators.rows import latest_per_key, union_all
+from ledgerflow.operators.rows import latest_per_key, not_null, union_all
 from ledgerflow.sources.files import overwrite_parquet
 from ledgerflow.sources.storage import complete_folders, empty_table, size_in_bytes
 
@@ -99,7 +99,7 @@ class KeyedTable:
         return (
             outcomes.where(~F.col("before").eqNullSafe(F.col("after")))
             .select(F.explode(signed).alias("sign", "row"))
-            .dropna(subset=["row"])
+            .where(not_null("row"))
             .select("row.*", "sign")
         )
 

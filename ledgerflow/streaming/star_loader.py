@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.operators.rows import not_null
 from ledgerflow.operators.skew import HotKeys
 from ledgerflow.plans.star import DIM_DATES, FACT, date_dimension, transaction_fact
 from ledgerflow.streaming.runtime import LiveView, MicroBatch
@@ -19,7 +20,7 @@ class StarLoader(LiveView):
 
     def __init__(self, spark: SparkSession, root: str, accounts: DataFrame, events: DataFrame):
         super().__init__(spark, root)
-        self._accounts, self._events = accounts, events.dropna(subset=["transaction_id"])
+        self._accounts, self._events = accounts, events.where(not_null("transaction_id"))
         self._hot = HotKeys.find(self._events, "transaction_id")
         self._facts = WriteLog(spark, f"{root}/fact_transactions", FACT)
         self._dates = WriteLog(spark, f"{root}/dim_dates", DIM_DATES)

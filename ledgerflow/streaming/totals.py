@@ -14,7 +14,7 @@ from pyspark.sql.types import DecimalType, StructType
 
 from ledgerflow.functions.tiers import DEFAULT_TIERS, HIGH_VALUE, Tiers, amount_category
 from ledgerflow.functions.times import period_start
-from ledgerflow.operators.rows import union_all
+from ledgerflow.operators.rows import not_null, union_all
 from ledgerflow.schemas import COUNT, EXACT_NUMBER, ID, INSTANT, TEXT, extended, record
 from ledgerflow.streaming.messages import EVENT_TIME, accepted_payments
 from ledgerflow.streaming.runtime import LiveView, MicroBatch
@@ -110,4 +110,4 @@ class HourlyVolume(_RunningTotals):
         ).select(*self._counted.schema.names)
 
     def read(self) -> DataFrame:
-        return self._current_totals().dropna(subset=["window_start"])
+        return self._current_totals().where(not_null("window_start"))

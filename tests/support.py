@@ -2,13 +2,16 @@
 
 import json
 import os
+from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -75,6 +78,27 @@ def rows(df, *columns):
     return in_order(_tuples((df.select(*columns) if columns else df).toArrow()))
 
 
+def evaluate(spark, data_type, values, expression):
+    """What a column expression gives for each of the values."""
+    inputs = frame(spark, f"id int, value {data_type}", enumerate(values))
+    return [result for _, result in rows(inputs.select("id", expression(inputs["value"])))]
+
+
+def exact_json(text):
+    """Parse strict JSON with every number as a decimal. Anything else raises ValueError."""
+
+    def refuse(constant):
+        raise ValueError(constant)
+
+    return json.loads(text, parse_float=Decimal, parse_int=Decimal, parse_constant=refuse)
+
+
+def largest_task_share(df):
+    """The share of a result's rows that its busiest task produces."""
+    sizes = Counter(partition for (partition,) in rows(df.select(F.spark_partition_id())))
+    return max(sizes.values()) / sizes.total()
+
+
 def duckdb_result(data_dir, sql):
     with duckdb.connect() as connection:
         for name in INPUT_SCHEMAS:
