@@ -255,6 +255,13 @@ def audit_sample(spark: SparkSession, data_dir: str, label: str = "audit-1") ->
     return sampling.audit_sample(read_table(spark, data_dir, TRANSACTIONS.name), label, one_in=100)
 
 
+EXACT_ACTIVE_CUSTOMERS_SQL = """
+    SELECT grain, date_trunc(grain, transaction_ts)::DATE, count(*), count(DISTINCT customer_id)
+    FROM (SELECT *, unnest(['day', 'month', 'year']) AS grain FROM bank_transactions)
+    JOIN bank_accounts USING (account_id) WHERE transaction_ts IS NOT NULL AND customer_id IS NOT NULL GROUP BY ALL
+"""
+
+
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one summary of the active customers per day, and estimate days, months and years from them."""
     bank = read_bank(spark, data_dir)
@@ -262,12 +269,25 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.active_customers(overwrite_parquet(daily, f"{scratch_folder(spark, 'sketches')}/daily"))
 
 
+SORTED_AMOUNTS_SQL = """
+    SELECT account_type, transaction_type, unnest([25, 50, 75, 95, 99]), list(amount ORDER BY amount)
+    FROM bank_transactions JOIN bank_accounts USING (account_id) WHERE amount IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles and upper quantiles of amounts per account type and transaction type."""
     bank = read_bank(spark, data_dir)
     return sketches.amount_quantiles(bank.transactions, bank.accounts)
 
 
+EXACT_TRAFFIC_SQL = """
+    SELECT kind, value, count(*), sum(count(*)) OVER (PARTITION BY kind)::BIGINT
+    FROM (SELECT 'account' AS kind, account_id::VARCHAR AS value FROM bank_transactions
+          UNION ALL SELECT 'ip', ip_address FROM transaction_events) WHERE value IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the accounts and IP addresses that carry at least 0.2% of the traffic."""
     bank = read_bank(spark, data_dir)

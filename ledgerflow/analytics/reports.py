@@ -117,7 +117,9 @@ def daily_totals(transactions: DataFrame, *groups: str) -> tuple[DataFrame, rang
 
 def calendar(spark: SparkSession, days: range) -> DataFrame:
     """One ``booking_date`` for each of the days, which are counted from the epoch."""
-    return spark.range(days.start, days.stop).select(F.date_from_unix_date(F.col("id").cast("int")).alias("booking_date"))
+    return spark.range(days.start, days.stop).select(
+        F.date_from_unix_date(F.col("id").cast("int")).alias("booking_date")
+    )
 
 
 def daily_trend(transactions: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,21 +11,22 @@ from ledgerflow.functions.times import month_start
 from ledgerflow.schemas import TEXT
 from ledgerflow.sources.storage import materialize
 
-_PREFIX_DIGITS = 3
+_BUCKETS = 16**4
 
 
 def audit_sample(transactions: DataFrame, label: str, one_in: int = 100) -> DataFrame:
     """From each month and type, one in ``one_in`` rows, rounded up: those with the smallest digests.
 
     A row's digest is the SHA-256 of ``<label>:<transaction_id>``. Digests are spread evenly, so their
-    first digits cut any stratum into 4,096 buckets of similar size. Counting the buckets shows how many
-    rows each must give, and only the rows of those few buckets are ranked.
+    first four digits cut any stratum into buckets of similar size. Counting the buckets shows how many
+    rows each must give, and only the rows of those that give any are ranked.
     """
     digest = F.sha2(F.concat(F.lit(f"{label}:"), F.col("transaction_id").cast(TEXT)), 256)
     stratum = F.struct(month_start(F.col("transaction_ts")).alias("month_start"), "transaction_type")
-    rows = transactions.withColumns(
-        {"stratum": stratum, "digest": digest, "bucket": digest.substr(1, _PREFIX_DIGITS)}
-    )
+    # All digests beyond twice the sampled share form one bucket, which only small strata ever reach into.
+    last_bucket = f"{min(_BUCKETS - 1, math.ceil(2 * _BUCKETS / one_in)):04x}"
+    bucket = F.least(digest.substr(1, 4), F.lit(last_bucket))
+    rows = transactions.withColumns({"stratum": stratum, "digest": digest, "bucket": bucket})
 
     whole_stratum = Window.partitionBy("stratum")
     size = F.sum("count").over(whole_stratum)

@@ -13,12 +13,12 @@ from ledgerflow.functions.times import transaction_date
 from ledgerflow.operators.rows import not_null
 from ledgerflow.plans.star import join_accounts
 from ledgerflow.schemas import MONEY, TEXT
-from ledgerflow.session import parallelism
 
 # 2^14 registers take 8 KB and give a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
 # A quantile's rank is off by at most the number of rows divided by this.
 QUANTILE_ACCURACY = 10_000
+_COMBINING_LANES = 512
 
 
 def distinct_sketch(value: Column) -> Column:
@@ -87,7 +87,7 @@ def heavy_hitters(rows: DataFrame, column: str, share: float = 0.002) -> DataFra
     """
     tracked, reported = math.ceil(16 / share), math.ceil(2 / share)
     values = rows.where(not_null(column)).select(F.col(column).cast(TEXT).alias("value"))
-    partial = values.groupBy((F.spark_partition_id() % parallelism(rows.sparkSession)).alias("lane")).agg(
+    partial = values.groupBy((F.spark_partition_id() % _COMBINING_LANES).alias("lane")).agg(
         F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("summary")
     )
     # Grouping by a constant gives no row for no input, where a plain aggregate would have nothing to combine.

@@ -1,4 +1,7 @@
-"""The learning jobs, ready to run on a data folder."""
+"""The learning jobs, ready to run on a data folder.
+
+Each ``*_SQL`` constant states, in DuckDB's dialect, the columns of a result that no model decides.
+"""
 
 from __future__ import annotations
 
@@ -12,18 +15,41 @@ from ledgerflow.schemas import TRANSACTIONS
 from ledgerflow.sources.tables import read_bank, read_table
 
 
+KNOWN_SCORES_SQL = """
+    SELECT transaction_id, max(fraud_score) FILTER (fraud_score BETWEEN 0 AND 1) AS known_score,
+           CASE WHEN known_score IS NULL THEN 'unscored' WHEN transaction_id % 5 = 0 THEN 'test' ELSE 'train' END
+           AS data_split
+    FROM bank_transactions LEFT JOIN transaction_events USING (transaction_id) GROUP BY transaction_id
+"""
+
+
 def fraud_score_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn fraud scores from the scored transactions, and estimate one for every transaction."""
     bank = read_bank(spark, data_dir)
     return impute_fraud_scores(bank.transactions, bank.accounts, bank.events).predictions
 
 
+KNOWN_LABELS_SQL = f"""
+    SELECT transaction_id, known_score >= 0.8 AS is_high_risk, data_split FROM ({KNOWN_SCORES_SQL})
+    WHERE known_score IS NOT NULL
+"""
+
+
 def high_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to recognise high-risk transactions without the upstream score."""
     bank = read_bank(spark, data_dir)
     return classify_high_risk(bank.transactions, bank.accounts, bank.events).predictions
 
 
+BEHAVIOUR_SQL = """
+    SELECT customer_id, count(*) AS transaction_count, avg(abs(amount)) AS mean_amount,
+           count(*) FILTER (transaction_type = 'withdrawal') / count(*) AS withdrawal_share,
+           count(*) FILTER (transaction_type = 'transfer') / count(*) AS transfer_share
+    FROM bank_transactions JOIN bank_accounts USING (account_id)
+    WHERE amount IS NOT NULL AND customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the active customers into five segments by how often, how much and how they transact."""
     bank = read_bank(spark, data_dir)

@@ -132,6 +132,7 @@ def classify_high_risk(
     quality = {"area_under_roc": None}
     if 0 < rates["test"] < 1:
         held_out = predictions.where(F.col("data_split") == "test").withColumn("label", label)
-        quality["area_under_roc"] = BinaryClassificationEvaluator(rawPredictionCol="risk_probability").evaluate(held_out)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk_probability")
+        quality["area_under_roc"] = evaluator.evaluate(held_out)
     _LOG.info("high-risk classifier on the test rows: %s", quality)
     return Learned(predictions, quality, model)

@@ -54,7 +54,9 @@ def segment_customers(transactions: DataFrame, accounts: DataFrame, segments: in
         "transferring": F.col("transfer_share"),
     }
     any_spread = F.greatest(*[F.max(measure) > F.min(measure) for measure in measures.values()])
-    behaviour, customers = materialize_observed(customer_behaviour(transactions, accounts), "behaviour", differ=any_spread)
+    behaviour, customers = materialize_observed(
+        customer_behaviour(transactions, accounts), "behaviour", differ=any_spread
+    )
     if not customers["differ"]:
         return behaviour.withColumn("segment", F.lit(0))
 

@@ -28,7 +28,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     nodes with their neighbours and goes on with the smaller graph that is left, so the number of
     passes grows with the logarithm of the largest component, even if it is one long chain.
     """
-    memberships = materialize(memberships.select("node", "link").where(not_null("node", "link")), "memberships")
+    memberships = materialize(_usable(memberships), "memberships")
     hubs = memberships.groupBy("link").agg(F.min("node").alias("other"), F.max("node").alias("_last"))
     spokes = spread_join(memberships, hubs.where(F.col("other") != F.col("_last")), "link")
     edges, remaining = materialize_counted(_distinct_edges(spokes), "edges")
@@ -46,6 +46,10 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     return materialize(components, "components")
 
 
+def _usable(memberships: DataFrame) -> DataFrame:
+    return memberships.select("node", "link").where(not_null("node", "link"))
+
+
 def _distinct_edges(pairs: DataFrame) -> DataFrame:
     proper = pairs.where(F.col("node") != F.col("other"))
     return proper.select(F.least("node", "other"), F.greatest("node", "other")).toDF("node", "other").distinct()
@@ -81,7 +85,7 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     """
     spark = memberships.sparkSession
     folder = scratch_folder(spark, "distances")
-    memberships = materialize(memberships.select("node", "link").where(not_null("node", "link")).distinct(), "memberships")
+    memberships = materialize(_usable(memberships).distinct(), "memberships")
     hot_nodes, hot_links = HotKeys.find(memberships, "node"), HotKeys.find(memberships, "link")
     by_node = hot_nodes.spread(memberships).repartition(parallelism(spark), "node", SALT)
     by_link = hot_links.spread(memberships).repartition(parallelism(spark), "link", SALT)

@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.session import parallelism
+from ledgerflow.sources.storage import estimated_bytes
 
 SALT = "_salt"
 HOT_KEY_ROWS_SETTING = "spark.ledgerflow.hotKeyRows"
 
+_TYPICAL_ROW_BYTES = 32
 _SAMPLED_ROWS_PER_HOT_KEY = 32
 # A key outside the thousand most frequent holds under 0.1% of the rows, and joins in the usual way.
 _MOST_HOT_KEYS = 1000
@@ -37,13 +39,14 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, column: str) -> HotKeys:
-        """Find the frequent values, null included, from a thin sample of the column."""
-        threshold = hot_key_rows(rows.sparkSession)
+        """Find the frequent values, null included, from a thin sample. A table too small to matter has none."""
+        threshold, salts = hot_key_rows(rows.sparkSession), 4 * parallelism(rows.sparkSession)
+        if estimated_bytes(rows) <= threshold * _TYPICAL_ROW_BYTES:
+            return cls(column, (), salts)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
         counts = rows.select(column).sample(fraction, seed=0).groupBy(column).count()
         frequent = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-        values = tuple(row[column] for row in frequent.take(_MOST_HOT_KEYS))
-        return cls(column, values, 4 * parallelism(rows.sparkSession))
+        return cls(column, tuple(row[column] for row in frequent.take(_MOST_HOT_KEYS)), salts)
 
     @property
     def is_hot(self) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.rows import latest_per_key, union_all
-from ledgerflow.plans.star import DIM_CUSTOMERS, FACT, customer_dimension, transaction_fact
+from ledgerflow.plans.star import DIM_CUSTOMERS, FACT, customer_dimension, increment_fact
 from ledgerflow.quality.conform import conform
 from ledgerflow.schemas import CUSTOMERS, INTEGER, TRANSACTIONS, TableSpec, extended
 from ledgerflow.sources.files import overwrite_parquet, read_parquet
@@ -73,8 +73,7 @@ def merge_transactions(
     nothing, and a rerun after a failure finishes the months that are still open.
     """
     changes = materialize(_winning_rows(staged, TRANSACTIONS, quarantine_path), "changes")
-    their_events = materialize(events.join(changes, "transaction_id", "left_semi"), "events")
-    gained = materialize(transaction_fact(changes, accounts, their_events).withColumn(MONTH, _month()), "gained")
+    gained = materialize(increment_fact(changes, accounts, events).withColumn(MONTH, _month()), "gained")
     stored = read_monthly_fact(staged.sparkSession, fact_path)
 
     months = _months_that_differ(stored.join(changes, "transaction_id", "left_semi"), gained)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.risk import valid_score
 from ledgerflow.functions.times import date_key, date_parts, transaction_date
 from ledgerflow.operators.rows import union_labelled
-from ledgerflow.operators.skew import HotKeys, spread_join
+from ledgerflow.operators.skew import spread_join
 from ledgerflow.schemas import DATE, DOUBLE, ID, INTEGER, MONEY, MONEY_TOTAL, TEXT, record
+from ledgerflow.sources.storage import materialize
 from ledgerflow.sources.tables import Bank
 
 DIM_CUSTOMERS = record(customer_key=ID, name=TEXT, email=TEXT, address=TEXT, phone=TEXT)
@@ -27,6 +28,8 @@ FACT = record(
     fraud_score=DOUBLE,
 )
 
+_EVENT_COLUMNS = ("transaction_id", "device_type", "fraud_score")
+
 
 class Star(NamedTuple):
     """The four tables, under the names that their folders and catalogue entries have."""
@@ -74,9 +77,9 @@ def join_accounts(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     return transactions.join(accounts.select("account_id", "customer_id"), "account_id")
 
 
-def join_events(transactions: DataFrame, events: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def join_events(transactions: DataFrame, events: DataFrame) -> DataFrame:
     """Repeat each transaction for every one of its events, or keep it once, with nulls, if it has none."""
-    return spread_join(events, transactions, "transaction_id", "right", hot)
+    return spread_join(events, transactions, "transaction_id", "right")
 
 
 def _as_fact(joined: DataFrame, *more: Column) -> DataFrame:
@@ -88,15 +91,21 @@ def _as_fact(joined: DataFrame, *more: Column) -> DataFrame:
     return joined.withColumns(keys).select(*FACT.names, *more)
 
 
-def transaction_fact(
-    transactions: DataFrame, accounts: DataFrame, events: DataFrame, hot: HotKeys | None = None
-) -> DataFrame:
+def transaction_fact(transactions: DataFrame, accounts: DataFrame, events: DataFrame) -> DataFrame:
     """One row per event of a transaction on a known account, or one if the transaction has no event.
 
     An amount therefore counts as often as its transaction has events; see :func:`single_event_fact`.
     """
-    signals = events.select("transaction_id", "device_type", "fraud_score")
-    return _as_fact(join_events(join_accounts(transactions, accounts), signals, hot))
+    return _as_fact(join_events(join_accounts(transactions, accounts), events.select(*_EVENT_COLUMNS)))
+
+
+def increment_fact(transactions: DataFrame, accounts: DataFrame, events: DataFrame) -> DataFrame:
+    """:func:`transaction_fact` for transactions that are few compared with the events.
+
+    The outer join would shuffle all events. Picking out the matching ones first only has to scan them.
+    """
+    matching = events.select(*_EVENT_COLUMNS).join(transactions, "transaction_id", "left_semi")
+    return transaction_fact(transactions, accounts, materialize(matching, "events"))
 
 
 def single_event_fact(transactions: DataFrame, accounts: DataFrame, events: DataFrame) -> DataFrame:

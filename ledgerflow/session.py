@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,6 +14,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # These only affect speed and display: every job gives the same rows on a session without them.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -31,24 +34,39 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.Builder().appName("ledgerflow")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark):
+        # Local files are cheap to open, so even a small one is worth splitting over the cores.
+        _fill_in(spark, {SHUFFLE_PARTITIONS: str(parallelism(spark)), "spark.sql.files.openCostInBytes": "256k"})
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's work runs in one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle should be able to spread its rows."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    configured = spark.conf.get(SHUFFLE_PARTITIONS, "1") if is_local(spark) else spark.conf.get(SHUFFLE_PARTITIONS)
+    return max(int(configured), spark.sparkContext.defaultParallelism)
 
 
-@contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those ``defaults`` that the session has not set itself."""
+def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])
+    return unset
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those ``defaults`` that the session has not set itself."""
+    applied = _fill_in(spark, defaults)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,11 +14,10 @@ from pyspark.sql.types import StructType
 from ledgerflow.operators.rows import union_all
 from ledgerflow.schemas import COUNT, INTEGER, TEXT, extended, record
 from ledgerflow.sources.files import require_schema
-from ledgerflow.sources.storage import empty_table, scratch_folder, subfolders
+from ledgerflow.sources.storage import absolute, empty_table, scratch_folder, subfolders
 
-_DESCRIPTION = record(
-    table_name=TEXT, column_name=TEXT, column_position=INTEGER, data_type=TEXT, row_count=COUNT
-)
+_LOG = logging.getLogger(__name__)
+_DESCRIPTION = record(table_name=TEXT, column_name=TEXT, column_position=INTEGER, data_type=TEXT, row_count=COUNT)
 
 
 def qualified(*names: str) -> str:
@@ -24,13 +25,13 @@ def qualified(*names: str) -> str:
     return ".".join("`" + name.replace("`", "``") + "`" for name in names)
 
 
-def _location(path: str) -> str:
-    return "LOCATION '" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location(spark: SparkSession, path: str) -> str:
+    return "LOCATION '" + absolute(spark, path).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(database)} {_location(location) if location else ''}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(database)} {_location(spark, location) if location else ''}")
 
 
 def scratch_database(spark: SparkSession) -> str:
@@ -68,7 +69,7 @@ def register_table(
     partitions = _partition_columns(spark, path)
     columns = extended(schema, **{column: TEXT for column in partitions if column not in schema.names})
     layout = f"PARTITIONED BY ({', '.join(map(qualified, partitions))})" if partitions else ""
-    spark.sql(f"CREATE TABLE {table} ({columns.toDDL()}) USING parquet {layout} {_location(path)}")
+    spark.sql(f"CREATE TABLE {table} ({columns.toDDL()}) USING parquet {layout} {_location(spark, path)}")
     if partitions:
         spark.catalog.recoverPartitions(table)
     return spark.table(table)
@@ -81,12 +82,18 @@ def _partition_columns(spark: SparkSession, path: str) -> list[str]:
 
 
 def crawl(spark: SparkSession, root: str, database: str) -> list[str]:
-    """Register each folder under ``root`` as a table of the same name, and return the names."""
+    """Register each folder under ``root`` that holds files as a table of the same name; return the names."""
     create_database(spark, database)
-    names = subfolders(spark, root)
-    for name in names:
-        register_table(spark, database, name, f"{root}/{name}")
-    return names
+    registered = []
+    for name in subfolders(spark, root):
+        try:
+            register_table(spark, database, name, f"{root}/{name}")
+            registered.append(name)
+        except AnalysisException as failure:
+            if failure.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            _LOG.warning("%s/%s holds no data files and is not registered", root, name)
+    return registered
 
 
 def scan(spark: SparkSession, database: str, name: str) -> DataFrame:

@@ -136,14 +136,11 @@ def floats_to_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = read_table(spark, data_dir, "outbound_payments")
     files.overwrite_parquet(convert_floats(payments), f"{scratch_folder(spark, 'exact')}/payments")
 
-    def entry(path: Column, number: Column) -> Column:
-        return F.struct(path.alias("path"), number.alias("number"))
+    def entry(path: Column, box: Column) -> Column:
+        return F.struct(path.alias("path"), box.alias("box"))
 
+    boxed = convert_floats(payments, lambda number: F.when(number.isNotNull(), F.array(shortest_decimal(number))))
     single = F.array(*[entry(F.lit(path), F.col(path)) for path in ("amount", "details.fx_rate")])
     fees = F.transform("details.fees", lambda fee, at: entry(F.format_string("details.fees[%d]", at), fee))
-    floats = F.concat(single, F.coalesce(fees, F.array()))
-    return (
-        payments.select("transaction_id", F.inline(floats))
-        .where(F.col("number").isNotNull())
-        .select("transaction_id", "path", shortest_decimal(F.col("number")).alias("decimal_value"))
-    )
+    listed = boxed.select("transaction_id", F.inline(F.concat(single, F.coalesce(fees, F.array()))))
+    return listed.select("transaction_id", "path", F.explode("box").alias("decimal_value"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from typing import Any
@@ -11,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerflow.session import is_local
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path in that system's form."""
@@ -18,6 +19,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from that system's root."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def subfolders(spark: SparkSession, root: str) -> list[str]:
     """The names of the folders directly under ``root``, without those that Spark treats as hidden."""
     file_system, location = _locate(spark, root)
@@ -43,12 +50,17 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a table's size, which for a scan is that of its files. This runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-"))
     return context.getCheckpointDir()

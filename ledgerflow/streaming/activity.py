@@ -19,7 +19,7 @@ from ledgerflow.operators.rows import cached, not_null, union_all
 from ledgerflow.schemas import COUNT, EXACT_NUMBER, ID, TEXT, record
 from ledgerflow.streaming.messages import EVENT_TIME, accepted_payments
 from ledgerflow.streaming.runtime import LiveView, MicroBatch
-from ledgerflow.streaming.sinks import KeyedTable, WriteLog
+from ledgerflow.streaming.sinks import AppendTable, KeyedTable
 
 
 def _user_payments(deliveries: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ class _ActivityLog:
 
     def __init__(self, spark: SparkSession, path: str, slot: timedelta, **summaries: DataType):
         self._slot = slot
-        self._log = WriteLog(spark, path, record(day=ID, user_id=TEXT, slot=ID, transaction_id=TEXT, **summaries))
+        self._log = AppendTable(spark, path, record(day=ID, user_id=TEXT, slot=ID, transaction_id=TEXT, **summaries))
 
     def record(self, batch: MicroBatch, *summaries: Column) -> DataFrame:
         slot = period_start(F.col("at"), self._slot).alias("slot")
@@ -132,7 +132,9 @@ class HighValueBursts(LiveView):
         self.min_payments, self.length, self.slide, self.tiers = min_payments, length, slide, tiers
         self._activity = _ActivityLog(spark, f"{root}/activity", slide, amount=EXACT_NUMBER)
         alerts = record(user_id=TEXT, start=ID, payment_count=COUNT, max_amount=EXACT_NUMBER)
-        self._alerts = KeyedTable(spark, f"{root}/alerts", alerts, ["user_id", "start"], ["payment_count", "max_amount"])
+        self._alerts = KeyedTable(
+            spark, f"{root}/alerts", alerts, ["user_id", "start"], ["payment_count", "max_amount"]
+        )
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
         return _user_payments(deliveries).where(amount_category(F.col("amount"), self.tiers) == HIGH_VALUE)

@@ -138,8 +138,9 @@ class BatchMonitor:
     def against_targets(self, target_throughput: float = TARGET_THROUGHPUT) -> DataFrame:
         """Each batch's payments per second and delays from event to processing, and whether they suffice.
 
-        The delay target is met if 95% of the payments keep it. ``median_queue_lag_ms`` is the part of
-        the delay that had passed on delivery; when an archive is replayed, the rest is the archive's age.
+        The delay target is met if 95% of the payments keep it. A backlog, or the age of a replayed
+        archive, is part of the delay. ``caught_up_delay_ms`` leaves that wait out: it is the median lag
+        up to delivery plus the time that the batch took to store.
         """
         throughput = F.try_divide("stored", "seconds")
         return self._log.read().select(
@@ -151,6 +152,7 @@ class BatchMonitor:
             "median_delay_ms",
             "p95_delay_ms",
             "median_queue_lag_ms",
+            (F.col("median_queue_lag_ms") + F.col("seconds") * 1000).alias("caught_up_delay_ms"),
             (F.try_divide("within_target_delay", "timed_payments") >= 0.95).alias("meets_delay_target"),
         )
 

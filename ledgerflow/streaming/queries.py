@@ -380,6 +380,13 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return MessageArchive(spark, scratch_folder(spark, "archive")).catch_up(_replay(spark, data_dir))
 
 
+EXACT_PAYING_USERS_SQL = f"""
+    SELECT transaction_timestamp_utc::DATE, merchant, count(*), count(DISTINCT user_id)
+    FROM ({ENRICHED_PAYMENTS_SQL}) WHERE transaction_timestamp_utc IS NOT NULL AND user_id IS NOT NULL
+    GROUP BY ALL
+"""
+
+
 def stream_approx_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an estimate of the distinct paying users per merchant and day."""
     return PayingUsers(spark, scratch_folder(spark, "paying-users")).catch_up(_replay(spark, data_dir))
@@ -439,6 +446,13 @@ def keyed_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.item_history(read_json_table(spark, data_dir, _QUEUE))
 
 
+SORTED_LAGS_SQL = f"""
+    SELECT received_at::DATE, list_sort(list(epoch_us(received_at) - epoch_us(transaction_timestamp_utc)))
+    FROM ({ENRICHED_PAYMENTS_SQL}) JOIN queue_messages USING (seq)
+    WHERE transaction_timestamp_utc IS NOT NULL GROUP BY 1
+"""
+
+
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate daily percentiles of the delay from a payment's event time to its delivery."""
     return delivery_lag(read_json_table(spark, data_dir, _QUEUE))

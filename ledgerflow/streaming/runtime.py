@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerflow.session import default_settings
+from ledgerflow.session import SHUFFLE_PARTITIONS, default_settings, parallelism
 
 DEFAULT_INTERVAL = timedelta(seconds=5)
 UNTIL_DRAINED = None
@@ -59,7 +59,8 @@ def start_batches(
     def on_batch(rows: DataFrame, number: int) -> None:
         handle(MicroBatch(number, f"{query_id.result()}-{number:010d}", rows))
 
-    with default_settings(stream.sparkSession, _STATE_SETTINGS):
+    spark = stream.sparkSession
+    with default_settings(spark, {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(parallelism(spark))}):
         query = paced(stream, checkpoint, interval).outputMode("update").foreachBatch(on_batch).start()
     query_id.set_result(query.id)
     return query

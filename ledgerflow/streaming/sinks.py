@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,60 +48,29 @@ class WriteLog:
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table that shows, for each key, the whole row with the greatest ``version``.
+class AppendTable:
+    """A table of named writes that stays quick to read however long its stream runs.
 
-    A write only adds its own rows, so it costs the same however large the table is; readers pick the
-    winners. The result is thus the same in whatever order, and however often, writes are made.
-    Compaction folds all writes into the base of a new ``generation=<n>`` folder. Earlier generations
-    are no longer read and can be left to the storage's retention rules.
+    From time to time its writes are folded into the base of a new ``generation=<n>`` folder. Earlier
+    generations are no longer read and can be left to the storage's retention rules.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    keys: Sequence[str]
-    version: Sequence[str]
-    writes_per_compaction: int = 64
-
-    def upsert(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write rows that may repeat a key, and return those that were kept."""
-        return self.put(name, latest_per_key(rows.select(*self.schema.names), self.keys, self.version))
+    writes_per_compaction: int = field(default=64, kw_only=True)
 
     def put(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write rows whose keys are unique, and return them as written."""
+        """Store rows under a name, and return them as written. Only the latest write may be repeated."""
         log = self._log()
         if self._is_worth_compacting(log, name):
             log = self.compact(without=name)
         return log.put(name, rows)
 
-    def read(self, keys: DataFrame | None = None, without: str | None = None) -> DataFrame:
-        """The current rows, or what they would be ``without`` the write of that name.
-
-        ``keys`` holds some or all key columns. It may be large, and is applied before winners are picked.
-        """
+    def read(self, *, without: str | None = None) -> DataFrame:
+        """All rows, or what they would be ``without`` the write of that name."""
         log = self._log()
-        names = log.names(without)
-        rows = log.read(names)
-        if keys is not None:
-            rows = rows.join(keys.distinct(), keys.columns, "left_semi").select(*self.schema.names)
-        return latest_per_key(rows, self.keys, self.version) if len(names) > 1 else rows
-
-    def changes(self, name: str, written: DataFrame) -> DataFrame:
-        """The effect of a write: the rows it put in force, with ``sign`` 1, and those they displaced, with -1."""
-        row, version = F.struct(*self.schema.names), F.struct(*self.version)
-        earlier = self.read(written.select(*self.keys), without=name).withColumn("_earlier_version", version)
-        contests = union_all([earlier, written]).groupBy(*self.keys)
-        outcomes = contests.agg(
-            F.max_by(row, "_earlier_version").alias("before"), F.max_by(row, version).alias("after")
-        )
-        signed = F.create_map(F.lit(-1), F.col("before"), F.lit(1), F.col("after"))
-        return (
-            outcomes.where(~F.col("before").eqNullSafe(F.col("after")))
-            .select(F.explode(signed).alias("sign", "row"))
-            .where(not_null("row"))
-            .select("row.*", "sign")
-        )
+        return log.read(log.names(without))
 
     def compact(self, without: str | None = None) -> WriteLog:
         """Start a new generation from the current rows. Readers switch to it once it is complete."""
@@ -123,3 +92,47 @@ class KeyedTable:
     def _log(self, generation: int | None = None) -> WriteLog:
         generation = self._generation() if generation is None else generation
         return WriteLog(self.spark, f"{self.path}/generation={generation}", self.schema)
+
+
+@dataclass(frozen=True)
+class KeyedTable(AppendTable):
+    """A table that shows, for each key, the whole row with the greatest ``version``.
+
+    A write only adds its own rows, so it costs the same however large the table is; readers pick the
+    winners. The result is thus the same in whatever order, and however often, writes are made. Rows
+    for :meth:`put` must have unique keys, which :meth:`upsert` sees to itself.
+    """
+
+    keys: Sequence[str]
+    version: Sequence[str]
+
+    def upsert(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write rows that may repeat a key, and return those that were kept."""
+        return self.put(name, latest_per_key(rows.select(*self.schema.names), self.keys, self.version))
+
+    def read(self, keys: DataFrame | None = None, *, without: str | None = None) -> DataFrame:
+        """The current rows, or what they would be ``without`` the write of that name.
+
+        ``keys`` holds some or all key columns. It may be large, and is applied before winners are picked.
+        """
+        log = self._log()
+        names = log.names(without)
+        rows = log.read(names)
+        if keys is not None:
+            rows = rows.join(keys.distinct(), keys.columns, "left_semi").select(*self.schema.names)
+        return latest_per_key(rows, self.keys, self.version) if len(names) > 1 else rows
+
+    def changes(self, name: str, written: DataFrame) -> DataFrame:
+        """The effect of a write: the rows it put in force, with ``sign`` 1, and those they displaced, with -1."""
+        row, version = F.struct(*self.schema.names), F.struct(*self.version)
+        earlier = self.read(written.select(*self.keys), without=name).withColumn("_earlier_version", version)
+        signed = F.create_map(F.lit(-1), F.col("before"), F.lit(1), F.col("after"))
+        return (
+            union_all([earlier, written])
+            .groupBy(*self.keys)
+            .agg(F.max_by(row, "_earlier_version").alias("before"), F.max_by(row, version).alias("after"))
+            .where(~F.col("before").eqNullSafe(F.col("after")))
+            .select(F.explode(signed).alias("sign", "row"))
+            .where(not_null("row"))
+            .select("row.*", "sign")
+        )

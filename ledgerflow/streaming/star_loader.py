@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators.rows import not_null
-from ledgerflow.operators.skew import HotKeys
-from ledgerflow.plans.star import DIM_DATES, FACT, date_dimension, transaction_fact
+from ledgerflow.operators.rows import cached
+from ledgerflow.plans.star import DIM_DATES, FACT, date_dimension, increment_fact
 from ledgerflow.streaming.runtime import LiveView, MicroBatch
 from ledgerflow.streaming.sinks import WriteLog
 
@@ -20,8 +19,7 @@ class StarLoader(LiveView):
 
     def __init__(self, spark: SparkSession, root: str, accounts: DataFrame, events: DataFrame):
         super().__init__(spark, root)
-        self._accounts, self._events = accounts, events.where(not_null("transaction_id"))
-        self._hot = HotKeys.find(self._events, "transaction_id")
+        self._accounts, self._events = accounts, events
         self._facts = WriteLog(spark, f"{root}/fact_transactions", FACT)
         self._dates = WriteLog(spark, f"{root}/dim_dates", DIM_DATES)
 
@@ -30,9 +28,11 @@ class StarLoader(LiveView):
 
     def store(self, batch: MicroBatch) -> None:
         # Dates go first, so that a reader never meets a fact whose date is missing.
-        known = self._dates.read(self._dates.names(without=batch.name))
-        self._dates.put(batch.name, date_dimension(batch.rows).subtract(known))
-        self._facts.put(batch.name, transaction_fact(batch.rows, self._accounts, self._events, self._hot))
+        unseen = date_dimension(batch.rows).subtract(self._dates.read(self._dates.names(without=batch.name)))
+        with cached(unseen):
+            if unseen.count():
+                self._dates.put(batch.name, unseen.hint("rebalance"))
+        self._facts.put(batch.name, increment_fact(batch.rows, self._accounts, self._events))
 
     def read(self) -> DataFrame:
         return self._facts.read()

@@ -35,7 +35,19 @@ MONEY_TEXTS = [None, "", "1e3", "1,5", ".5", "5.", "9999999999.995", *["1.005",
 TIME_TEXTS = [None, "", "2024-02-30 00:00:00", "2024-01-01", "2024-01-01 24:00:00", "2024-01-01 00:00:00Z"]
 TIME_TEXTS += ["2024-03-10 02:30:00", " 2025-02-01T00:00:00.5 "] * 8
 
-BROKEN_JSON = [None, "", "{", '{"transaction_id": "a"} x', "{'a': 1}", '{"a": NaN}', '{"a": 1,}', "[]", "7", "null", "{}"]
+BROKEN_JSON = [
+    None,
+    "",
+    "{",
+    '{"transaction_id": "a"} x',
+    "{'a': 1}",
+    '{"a": NaN}',
+    '{"a": 1,}',
+    "[]",
+    "7",
+    "null",
+    "{}",
+]
 JSON_AMOUNTS = ["null", "true", '"700"', '" 20000.5 "', '"1e3"', "[1]", "{}", "1e20", "-1", "500", "500.001", "1e4"]
 JSON_AMOUNTS += ["10000.01", "12345.678"] * 8
 JSON_TIMES = ["null", "5", '"2024-02-30T00:00:00"', '"2024-03-10 02:30:00"', '"1969-12-31T23:59:59.5"']

@@ -65,7 +65,8 @@ def _tuples(arrow):
 
 def _sort_key(row):
     """Nulls first. Floats, which may differ in their last digits, are compared last."""
-    exact = [(0, 0) if v is None or isinstance(v, float) else (1, repr(v) if isinstance(v, (dict, list)) else v) for v in row]
+    comparable = [repr(value) if isinstance(value, (dict, list)) else value for value in row]
+    exact = [(0, 0) if value is None or isinstance(value, float) else (1, value) for value in comparable]
     return exact, [f"{value:.6e}" if isinstance(value, float) else "" for value in row]
 
 

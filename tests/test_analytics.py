@@ -18,14 +18,18 @@ def bookings(spark, records):
 
 def test_monthly_leaders_break_ties_by_id_and_have_no_share_of_nothing(spark):
     people = [(1, "Same"), (2, "Same"), (3, "Debtor")]
-    raw = bank(spark, people, [(n, n) for n in (1, 2, 3)], [(1, 2, None, 5, T0), (2, 1, None, 5, T0), (3, 3, None, -10, T0)])
+    raw = bank(
+        spark, people, [(n, n) for n in (1, 2, 3)], [(1, 2, None, 5, T0), (2, 1, None, 5, T0), (3, 3, None, -10, T0)]
+    )
     star = build_star(raw)
     leaders = reports.top_customers_by_month(star.fact_transactions, star.dim_customers, places=2)
     assert rows(leaders, "place", "customer_key", "month_share") == [(1, 1, None), (2, 2, None)]
 
 
 def test_the_weekly_total_crosses_the_new_year_and_the_yearly_one_does_not(spark):
-    trend = reports.daily_trend(bookings(spark, [(1, 1, None, 5, datetime(2023, 12, 26)), (2, 1, None, 2, datetime(2024, 1, 2))]))
+    trend = reports.daily_trend(
+        bookings(spark, [(1, 1, None, 5, datetime(2023, 12, 26)), (2, 1, None, 2, datetime(2024, 1, 2))])
+    )
     assert rows(trend)[-3:] == [
         (date(2023, 12, 31), 0, 0, 5, 5),
         (date(2024, 1, 1), 0, 0, 5, 0),
@@ -46,14 +50,25 @@ def test_statements_carry_the_net_through_quiet_months(spark):
 
 
 def test_an_account_is_dormant_only_beyond_the_limit(spark):
-    booked = [(1, None, None, None, T0), (2, 1, None, None, after(days=-30)), (3, 2, None, None, after(days=-31)), (4, 3)]
+    booked = [
+        (1, None, None, None, T0),
+        (2, 1, None, None, after(days=-30)),
+        (3, 2, None, None, after(days=-31)),
+        (4, 3),
+    ]
     raw = bank(spark, accounts=[(1,), (2,), (3,)], transactions=booked)
     found = accounts.dormant_accounts(raw.accounts, raw.transactions, idle_days=30)
     assert rows(found, "account_id", "idle_days", "status") == [(2, 31, "dormant"), (3, None, "never_used")]
 
 
 def test_an_email_never_links_with_a_phone_of_the_same_digits(spark):
-    people = [(5, None, " A@x ", "1-2"), (3, None, "a@x"), (9, None, "filler", "(12)"), (1, None, "12"), (2, None, "Filler")]
+    people = [
+        (5, None, " A@x ", "1-2"),
+        (3, None, "a@x"),
+        (9, None, "filler", "(12)"),
+        (1, None, "12"),
+        (2, None, "Filler"),
+    ]
     clusters = customers.identity_clusters(table(spark, "bank_customers", people), placeholders=["filler"])
     assert rows(clusters) == [(1, 1, 1), (2, 2, 1), (3, 3, 3), (5, 3, 3), (9, 3, 3)]
 
@@ -68,8 +83,13 @@ def test_a_sample_follows_its_label_and_not_the_partitioning(spark):
 
 def test_double_postings_chain_up_to_exactly_the_limit(spark):
     times = [T0, T0, after(seconds=5), after(seconds=10, microseconds=1)]
-    repeats = patterns.double_postings(bookings(spark, [(n, 1, None, 7, at) for n, at in enumerate(times)]), timedelta(seconds=5))
-    assert rows(repeats, "transaction_id", "previous_transaction_id", "gap_microseconds") == [(1, 0, 0), (2, 1, 5_000_000)]
+    repeats = patterns.double_postings(
+        bookings(spark, [(n, 1, None, 7, at) for n, at in enumerate(times)]), timedelta(seconds=5)
+    )
+    assert rows(repeats, "transaction_id", "previous_transaction_id", "gap_microseconds") == [
+        (1, 0, 0),
+        (2, 1, 5_000_000),
+    ]
 
 
 @pytest.mark.parametrize("hot_key_rows", ["8", "1000000"], ids=["sliced", "whole"])
@@ -86,13 +106,23 @@ def test_velocity_equals_comparing_all_pairs(spark, hot_key_rows):
 
 def test_an_outlier_lies_strictly_above_the_fence(spark):
     amounts = {1: [1, 2, 3, 5], 2: [1, 2, 3, Decimal("5.01")], 3: [1, 1, 999]}
-    records = [(account * 10 + n, account, None, amount) for account in amounts for n, amount in enumerate(amounts[account])]
+    records = [
+        (account * 10 + n, account, None, amount) for account in amounts for n, amount in enumerate(amounts[account])
+    ]
     outliers = patterns.amount_outliers(bookings(spark, records), min_amounts=4, fence=1)
     assert rows(outliers) == [(23, 2, Decimal("5.01"), 4, 1, 3)]
 
 
 def test_a_ring_counts_each_transaction_once_and_ignores_calm_events(spark):
-    uses = [(1, "240.0.0.1", 0.6), (1, "::2", 0.6), (2, "::2", 1.0), (3, "::2", 0.4), (3, "unknown", 0.9), (4, "::4", 0.5)]
-    raw = bank(spark, transactions=[(n, n, None, 10) for n in (1, 2, 3)] + [(4, 4)], events=[(n, None, ip, None, s) for n, ip, s in uses])
+    uses = [
+        (1, "240.0.0.1", 0.6),
+        (1, "::2", 0.6),
+        (2, "::2", 1.0),
+        (3, "::2", 0.4),
+        (3, "unknown", 0.9),
+        (4, "::4", 0.5),
+    ]
+    events = [(key, None, address, None, score) for key, address, score in uses]
+    raw = bank(spark, transactions=[(n, n, None, 10) for n in (1, 2, 3)] + [(4, 4)], events=events)
     rings = networks.fraud_rings(raw.events, raw.transactions, threshold=0.5)
     assert rows(rings) == [(1, 1, 2, 20), (2, 1, 2, 20), (4, 4, 1, 0)]

@@ -26,7 +26,8 @@ def test_the_warehouse_is_built_and_then_queried(spark, small_dir, database, tmp
     # The salt is made up for the test.
     (tmp_path / "salt").write_text("pepper\n")
     main(["warehouse", small_dir, str(tmp_path), database, "--salt-file", f"{tmp_path}/salt"])
-    main(["sql", f"{tmp_path}/analytics", "SELECT min(length(name)) AS n FROM dim_customers", "--csv", f"{tmp_path}/answer"])
+    question = "SELECT min(length(name)) AS n FROM dim_customers"
+    main(["sql", f"{tmp_path}/analytics", question, "--csv", f"{tmp_path}/answer"])
     assert rows(spark.read.csv(f"{tmp_path}/answer", header=True)) == [("64",)]
 
 

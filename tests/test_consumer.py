@@ -47,10 +47,16 @@ def test_each_message_gets_the_first_reject_reason_that_applies(spark):
         return [f'{{"transaction_id": "t", "amount": {text}}}' for text in texts]
 
     cases = {
-        None: [*with_amount("-1", "1e4", "true", "9" * 20, 'null, "amount": 1'), '{"transaction_id": " ", "Amount": "x"}'],
+        None: [
+            *with_amount("-1", "1e4", "true", "9" * 20, 'null, "amount": 1'),
+            '{"transaction_id": " ", "Amount": "x"}',
+        ],
         "bad_json": [None, "", "{'transaction_id': 't'}", *with_amount("NaN", "1} {")],
         "not_object": ["[]", '"text"', "1e4", "null"],
-        "bad_amount": [*with_amount("null", '"700"', "[1]", '{"value": 1}', "1e20", "-1" + "0" * 20), '{"amount": null}'],
+        "bad_amount": [
+            *with_amount("null", '"700"', "[1]", '{"value": 1}', "1e20", "-1" + "0" * 20),
+            '{"amount": null}',
+        ],
         "bad_key": ["{}", *[f'{{"transaction_id": {key}}}' for key in ('""', "7", "1e4", "null", '["t"]')]],
     }
     parsed = messages.parse_messages(deliveries_of(spark, [body for bodies in cases.values() for body in bodies]))
@@ -138,7 +144,9 @@ def test_lookup_compares_ids_exactly_and_answers_each_once(spark, inbox, store,
 
 def test_a_redrive_repairs_text_amounts_without_overwriting_later_writes(inbox, store, consume):
     stay = [payment(4, "c", "1e3"), payment(5, "", "5"), payment(6, "d", "1" + "0" * 20), BROKEN]
-    inbox.add([payment(0, "a"), payment(1, "a", " 600.50 ", note="kept"), payment(2, "b", "7"), payment(3, "b", 8), *stay])
+    inbox.add(
+        [payment(0, "a"), payment(1, "a", " 600.50 ", note="kept"), payment(2, "b", "7"), payment(3, "b", 8), *stay]
+    )
     consume()
 
     repaired = maintenance.redrive_text_amounts(store)
@@ -162,7 +170,9 @@ def test_a_change_of_tiers_rewrites_only_the_category_and_yields_to_later_delive
     assert rows(maintenance.retier(store, lowered), "seq", "old_category") == [(1, "medium_value")]
     assert rows(store.items().drop("transaction_category", "payload", "revision")) == before
     ((category, rewritten),) = rows(store.items().where("seq = 1"), "transaction_category", "payload")
-    assert (category, exact_json(rewritten)) == ("high_value", {**exact_json(payload), "transaction_category": "high_value"})
+    assert (category, exact_json(rewritten)) == (
+        "high_value", {**exact_json(payload), "transaction_category": "high_value"}
+    )
     assert maintenance.retier(store, lowered).isEmpty()
 
     inbox.add([payment(3, "a", 2)])
@@ -172,7 +182,10 @@ def test_a_change_of_tiers_rewrites_only_the_category_and_yields_to_later_delive
 
 def test_published_messages_are_complete_json_and_follow_those_before(spark, tmp_path):
     details = {"fx_rate": 1e-30, "fees": [None, 0.1 + 0.2, 1e300], "memo": 'é"\n'}
-    sent = [("t", None, 2.82879384806159e17, "", T0, None, details), ("u", None, 1.0, None, None, None, {"fees": [math.inf]})]
+    sent = [
+        ("t", None, 2.82879384806159e17, "", T0, None, details),
+        ("u", None, 1.0, None, None, None, {"fees": [math.inf]}),
+    ]
     for _ in range(2):
         queue.publish(table(spark, "outbound_payments", sent), f"{tmp_path}/queue", f"{tmp_path}/unsent")
 
@@ -200,7 +213,9 @@ def test_the_whole_flow_exports_the_table_and_a_second_run_continues_it(spark, t
     run_payments(table(spark, "outbound_payments", [("a", "u", 1.0), ("no amount",)]), *locations)
     run_payments(table(spark, "outbound_payments", [("a", "u", 998.0, "USD", T0, None, {"memo": "kept"})]), *locations)
 
-    (exported,) = [row for file in (tmp_path / "export").glob("*.csv") for row in csv.DictReader(file.read_text().splitlines())]
+    (exported,) = [
+        row for file in (tmp_path / "export").glob("*.csv") for row in csv.DictReader(file.read_text().splitlines())
+    ]
     assert (exported["amount"], exported["transaction_timestamp_utc"]) == ("998", "2024-03-10T02:30:00.000000")
     store = PaymentStore(spark, locations[1])
     assert json.loads(store.items().first().payload)["details"]["memo"] == "kept"

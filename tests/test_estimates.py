@@ -29,55 +29,36 @@ def assert_is_quantile(estimate, ordered, share):
 
 
 def test_active_customers(spark, data_dir):
-    exact = """
-        SELECT grain, date_trunc(grain, transaction_ts)::DATE, count(*), count(DISTINCT customer_id)
-        FROM (SELECT *, unnest(['day', 'month', 'year']) AS grain FROM bank_transactions)
-        JOIN bank_accounts USING (account_id) WHERE transaction_ts IS NOT NULL AND customer_id IS NOT NULL GROUP BY ALL
-    """
-    assert_distinct_counts_are_close(rows(queries.approx_active_customers(spark, data_dir)), sql_rows(data_dir, exact))
+    exact = sql_rows(data_dir, queries.EXACT_ACTIVE_CUSTOMERS_SQL)
+    assert_distinct_counts_are_close(rows(queries.approx_active_customers(spark, data_dir)), exact)
 
 
 def test_paying_users(spark, data_dir):
-    exact = f"""
-        SELECT transaction_timestamp_utc::DATE, merchant, count(*), count(DISTINCT user_id)
-        FROM ({streaming.ENRICHED_PAYMENTS_SQL}) WHERE transaction_timestamp_utc IS NOT NULL AND user_id IS NOT NULL
-        GROUP BY ALL
-    """
-    assert_distinct_counts_are_close(rows(streaming.stream_approx_users(spark, data_dir)), sql_rows(data_dir, exact))
+    exact = sql_rows(data_dir, streaming.EXACT_PAYING_USERS_SQL)
+    assert_distinct_counts_are_close(rows(streaming.stream_approx_users(spark, data_dir)), exact)
 
 
 def test_amount_quantiles(spark, data_dir):
-    exact = """
-        SELECT account_type, transaction_type, unnest([25, 50, 75, 95, 99]), list(amount ORDER BY amount)
-        FROM bank_transactions JOIN bank_accounts USING (account_id) WHERE amount IS NOT NULL GROUP BY 1, 2
-    """
+    exact = sql_rows(data_dir, queries.SORTED_AMOUNTS_SQL)
     estimated = rows(queries.approx_amount_quantiles(spark, data_dir))
-    for (*group, count, estimate), (*exact_group, amounts) in zip(estimated, sql_rows(data_dir, exact), strict=True):
+    for (*group, count, estimate), (*exact_group, amounts) in zip(estimated, exact, strict=True):
         assert (group, count) == (exact_group, len(amounts))
         assert_is_quantile(estimate, amounts, group[-1] / 100)
 
 
 def test_delivery_lag(spark, data_dir):
-    exact = f"""
-        SELECT received_at::DATE, list_sort(list(epoch_us(received_at) - epoch_us(transaction_timestamp_utc)))
-        FROM ({streaming.ENRICHED_PAYMENTS_SQL}) JOIN queue_messages USING (seq)
-        WHERE transaction_timestamp_utc IS NOT NULL GROUP BY 1
-    """
+    exact = sql_rows(data_dir, streaming.SORTED_LAGS_SQL)
     estimated = rows(streaming.approx_delivery_lag(spark, data_dir))
-    for row, (day, lags) in zip(estimated, sql_rows(data_dir, exact), strict=True):
+    for row, (day, lags) in zip(estimated, exact, strict=True):
         assert row[:3] == (day, len(lags), bisect_left(lags, 100_000))
         for estimate, share in zip(row[3:], (0.5, 0.95, 0.99), strict=True):
             assert_is_quantile(estimate, lags, share)
 
 
 def test_heavy_hitters(spark, data_dir):
-    exact = """
-        SELECT kind, value, count(*), sum(count(*)) OVER (PARTITION BY kind)::BIGINT
-        FROM (SELECT 'account' AS kind, account_id::VARCHAR AS value FROM bank_transactions
-              UNION ALL SELECT 'ip', ip_address FROM transaction_events) WHERE value IS NOT NULL GROUP BY 1, 2
-    """
+    exact = sql_rows(data_dir, queries.EXACT_TRAFFIC_SQL)
     reported = {row[:2]: row[2:] for row in rows(queries.approx_heavy_hitters(spark, data_dir))}
-    for kind, value, count, total in sql_rows(data_dir, exact):
+    for kind, value, count, total in exact:
         if count >= 0.002 * total or (kind, value) in reported:
             assert count >= 0.001 * total
             assert reported.pop((kind, value)) == (pytest.approx(count, abs=0.001 * total), total)

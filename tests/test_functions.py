@@ -17,7 +17,12 @@ from tests.support import T0, evaluate, frame, rows, settings
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kathmandu", "Pacific/Kiritimati"])
 def test_times_do_not_depend_on_the_session_zone(spark, zone):
-    clocks = [T0, datetime(2024, 2, 29, 23, 59, 59, 999999), datetime(1969, 12, 31, 23, 59, 59, 5), datetime(9999, 1, 1)]
+    clocks = [
+        T0,
+        datetime(2024, 2, 29, 23, 59, 59, 999999),
+        datetime(1969, 12, 31, 23, 59, 59, 5),
+        datetime(9999, 1, 1),
+    ]
     texts = [clock.isoformat(timespec="microseconds") for clock in clocks]
 
     def of_clock(expression):
@@ -92,9 +97,16 @@ def test_floats_are_converted_at_any_depth_and_all_else_stays(spark):
 
 
 def test_non_finite_floats_are_found_at_any_depth(spark):
-    records = [(1, math.nan), (2, 1.0, "NaN", {"m": [("k", [None, {"x": -math.inf}])]}), (3, 1.0, "NaN", {"m": []}), (4,)]
+    records = [
+        (1, math.nan),
+        (2, 1.0, "NaN", {"m": [("k", [None, {"x": -math.inf}])]}),
+        (3, 1.0, "NaN", {"m": []}),
+        (4,),
+    ]
     nested = frame(spark, NESTED, records)
-    found = nested.select("id", F.struct("*").alias("row")).select("id", numbers.has_non_finite(F.col("row"), nested.schema))
+    found = nested.select("id", F.struct("*").alias("row")).select(
+        "id", numbers.has_non_finite(F.col("row"), nested.schema)
+    )
     assert rows(found) == [(1, True), (2, True), (3, False), (4, False)]
 
 

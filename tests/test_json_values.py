@@ -30,7 +30,18 @@ def python_type(text):
 
 
 def test_only_complete_strict_json_is_parsed(spark):
-    texts = ['{"a": 1} x', "{}{}", "{},1", "{}]", "1,2", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}', '{"a": +1e4}']
+    texts = [
+        '{"a": 1} x',
+        "{}{}",
+        "{},1",
+        "{}]",
+        "1,2",
+        "{'a': 1}",
+        '{"a": NaN}',
+        '{"a": 1,}',
+        '{"a": 01}',
+        '{"a": +1e4}',
+    ]
     texts += ["{1e4: 2}", '{"a": 1.e4}', '{"a": 1e4e4}', '{"a": "\t"}', "{} // note", "", " ", "null", " {}\n", "1e4"]
     assert over_json(spark, texts, json_values.json_type) == [python_type(text) for text in texts]
     assert over_json(spark, [None], json_values.json_type) == [None]
@@ -43,7 +54,9 @@ def test_randomly_damaged_texts_are_judged_as_python_judges_them(spark):
         characters = list(r'{"a": [1e4, -0.5, "x\":1e4,\\"], "b": {"c": 2.5E-3, "d": null}, "e": true}')
         for _ in range(chance.randint(1, 2)):
             at = chance.randrange(len(characters))
-            characters[at : at + chance.randint(0, 2)] = chance.choice(['"', "\\", ",", "}", "]", "e", "0", "-", ".", ""])
+            characters[at : at + chance.randint(0, 2)] = chance.choice(
+                ['"', "\\", ",", "}", "]", "e", "0", "-", ".", ""]
+            )
         texts.append("".join(characters))
     assert over_json(spark, texts, json_values.json_type) == [python_type(text) for text in texts]
 
@@ -90,7 +103,14 @@ def stamped(spark, texts):
 def test_setting_a_field_keeps_numbers_exact_and_repeats_no_name(spark):
     wide = '"n": [1e400, 0.' + "7" * 50 + ', {"m": -1.0000000000000000001E+2}], "t": "1e4"'
     long_text = '"memo": "' + r"\"x" * 30_000 + '", "n": 1e4'
-    texts = ["{}", ' \n{ "s": 1 }', f"{{{wide}}}", f'{{"s": 1, {wide}}}', f'{{"n": 1, {wide}}}', f'{{"s": 1, {long_text}}}']
+    texts = [
+        "{}",
+        ' \n{ "s": 1 }',
+        f"{{{wide}}}",
+        f'{{"s": 1, {wide}}}',
+        f'{{"n": 1, {wide}}}',
+        f'{{"s": 1, {long_text}}}',
+    ]
     for text, result in zip(texts, stamped(spark, texts), strict=True):
         assert exact_json(result) == {**exact_json(text), "s": "}"}
         names = [name for name, _ in json.loads(result, object_pairs_hook=list)]

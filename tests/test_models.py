@@ -13,24 +13,6 @@ from ledgerflow.models.segments import segment_customers
 from ledgerflow.sources.tables import read_bank
 from tests.support import T0, after, assert_matches_sql, bank, payment, rows, sql_rows, table
 
-KNOWN_SCORES = """
-    SELECT transaction_id, max(fraud_score) FILTER (fraud_score BETWEEN 0 AND 1) AS known_score,
-           CASE WHEN known_score IS NULL THEN 'unscored' WHEN transaction_id % 5 = 0 THEN 'test' ELSE 'train' END
-           AS data_split
-    FROM bank_transactions LEFT JOIN transaction_events USING (transaction_id) GROUP BY transaction_id
-"""
-KNOWN_LABELS = f"""
-    SELECT transaction_id, known_score >= 0.8 AS is_high_risk, data_split FROM ({KNOWN_SCORES})
-    WHERE known_score IS NOT NULL
-"""
-BEHAVIOUR = """
-    SELECT customer_id, count(*) AS transaction_count, avg(abs(amount)) AS mean_amount,
-           count(*) FILTER (transaction_type = 'withdrawal') / count(*) AS withdrawal_share,
-           count(*) FILTER (transaction_type = 'transfer') / count(*) AS transfer_share
-    FROM bank_transactions JOIN bank_accounts USING (account_id)
-    WHERE amount IS NOT NULL AND customer_id IS NOT NULL GROUP BY customer_id
-"""
-
 
 def learn(job, sources):
     return job(sources.transactions, sources.accounts, sources.events)
@@ -44,7 +26,10 @@ def test_imputed_scores_beat_the_training_mean(spark, medium_dir):
     predictions, quality, _ = learn(risk.impute_fraud_scores, read_bank(spark, medium_dir))
     known, predicted = columns(predictions.where("data_split = 'test'"), "known_score", "predicted_score")
     mean = columns(predictions.where("data_split = 'train'"), "known_score").mean()
-    errors = {"rmse": np.sqrt(np.mean((known - predicted) ** 2)), "baseline_rmse": np.sqrt(np.mean((known - mean) ** 2))}
+    errors = {
+        "rmse": np.sqrt(np.mean((known - predicted) ** 2)),
+        "baseline_rmse": np.sqrt(np.mean((known - mean) ** 2)),
+    }
     assert quality == pytest.approx(errors)
     assert errors["rmse"] < 0.75 * errors["baseline_rmse"]
 
@@ -69,8 +54,8 @@ def test_held_out_scores_change_no_prediction(spark, small_dir, job):
 @pytest.mark.parametrize(
     ("query", "sql", "prediction"),
     [
-        (queries.fraud_score_imputation, KNOWN_SCORES, "predicted_score"),
-        (queries.high_risk_classifier, KNOWN_LABELS, "risk_probability"),
+        (queries.fraud_score_imputation, queries.KNOWN_SCORES_SQL, "predicted_score"),
+        (queries.high_risk_classifier, queries.KNOWN_LABELS_SQL, "risk_probability"),
     ],
     ids=["imputation", "classifier"],
 )
@@ -82,20 +67,24 @@ def test_every_awkward_transaction_gets_a_prediction(spark, awkward_dir, eager_s
 
 @pytest.mark.parametrize(("job", "constant"), [(risk.impute_fraud_scores, 0.3), (risk.classify_high_risk, 0.0)])
 def test_without_anything_to_learn_the_prediction_is_a_constant(spark, job, constant):
-    learned = learn(job, bank(spark, transactions=[(1,), (5,)], events=[(1, None, None, None, 0.3), (5, None, None, None, 0.9)]))
+    learned = learn(
+        job, bank(spark, transactions=[(1,), (5,)], events=[(1, None, None, None, 0.3), (5, None, None, None, 0.9)])
+    )
     assert learned.model is None
     assert [row[-1] for row in rows(learned.predictions)] == [constant] * 2
 
 
 @pytest.mark.parametrize("job", [risk.impute_fraud_scores, risk.classify_high_risk])
 def test_rows_that_cannot_be_told_apart_get_the_training_mean(spark, job):
-    learned = learn(job, bank(spark, transactions=[(1,), (2,)], events=[(1, None, None, None, 0.1), (2, None, None, None, 0.9)]))
+    learned = learn(
+        job, bank(spark, transactions=[(1,), (2,)], events=[(1, None, None, None, 0.1), (2, None, None, None, 0.9)])
+    )
     assert [row[-1] for row in rows(learned.predictions)] == pytest.approx([0.5, 0.5])
 
 
 def test_segments_are_compact_and_all_used(spark, medium_dir):
     segmented = queries.customer_segments(spark, medium_dir)
-    assert_matches_sql(segmented, medium_dir, BEHAVIOUR, ["segment"])
+    assert_matches_sql(segmented, medium_dir, queries.BEHAVIOUR_SQL, ["segment"])
 
     _, count, amount, *shares, segment = columns(segmented)
     points = np.array([np.log1p(count), np.log1p(amount), *shares]).T

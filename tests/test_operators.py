@@ -48,10 +48,9 @@ def test_spread_join_gives_no_task_the_whole_hot_key(spark):
 
 @pytest.mark.parametrize("keys", [[], ["a"], ["a", "b"]])
 def test_sliced_windows_equal_plain_windows(spark, eager_splitting, keys):
-    chance = random.Random(len(keys))
+    pick = random.Random(len(keys)).choice
     records = [
-        (n, chance.choice([None, 1, 1, 1, n]), chance.choice([None, "x"]), chance.randint(-3, 3), chance.choice([None, n]))
-        for n in range(900)
+        (n, pick([None, 1, 1, 1, n]), pick([None, "x"]), pick(range(-3, 4)), pick([None, n])) for n in range(900)
     ]
     data, value = frame(spark, "id bigint, a int, b string, at int, value int", records), F.col("value")
     sliced = windows.over_groups(

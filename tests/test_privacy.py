@@ -17,7 +17,14 @@ PORT = {"country": "Ur", "city": "Port"}
 
 
 def test_masks_hide_every_script_and_keep_the_length(spark):
-    cases = {"Ab-7 @\n": "Xx-n @\n", "Éß李ǅ": "Xxxx", "e\N{COMBINING ACUTE ACCENT}": "xx", "𝐀٣²": "Xn²", "": "", None: None}
+    cases = {
+        "Ab-7 @\n": "Xx-n @\n",
+        "Éß李ǅ": "Xxxx",
+        "e\N{COMBINING ACUTE ACCENT}": "xx",
+        "𝐀٣²": "Xn²",
+        "": "",
+        None: None,
+    }
     assert evaluate(spark, "string", cases, protection.masked) == list(cases.values())
 
 
@@ -62,7 +69,11 @@ def test_erasure_reaches_events_and_vault_but_spares_shared_emails(spark, tmp_pa
 
     after = erase_customers(table(spark, "privacy_requests", asked), raw, vault, str(tmp_path))
 
-    assert rows(after.customers, "customer_id", "name", "email") == [(1, None, None), (2, None, None), (3, "Cy", "shared@x")]
+    assert rows(after.customers, "customer_id", "name", "email") == [
+        (1, None, None),
+        (2, None, None),
+        (3, "Cy", "shared@x"),
+    ]
     assert rows(after.events.where("transaction_id = 100")) == [(100, "atm", None, None, 0.5)] * 2
     assert rows(after.events.where("geolocation.city = 'Port'"), "transaction_id") == [(None,), (300,), (400,)]
     assert rows(after.vault) == [(3, "shared@x"), (4, "former@x")]
@@ -78,7 +89,9 @@ def export(spark, tmp_path):
         transactions=[*[(n, 10, "deposit", 2, T0) for n in range(12)], (300, 30, "other")],
         events=[*[(5, "atm", None, PORT)] * 20, (6,), (300, "other")],
     )
-    asked = table(spark, "privacy_requests", [(1, 1, "access", T0), (2, 1, "access"), (3, 2, "access"), (4, 3, "erase")])
+    asked = table(
+        spark, "privacy_requests", [(1, 1, "access", T0), (2, 1, "access"), (3, 2, "access"), (4, 3, "erase")]
+    )
 
     def run(**options):
         summary = rows(summarise_export(export_customer_data(asked, raw, str(tmp_path), **options)))

@@ -17,7 +17,9 @@ def plan_of(spark, small_dir, capsys):
     """The plan that a job would have if no table were small enough to be broadcast."""
 
     def explain(query):
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+        with settings(
+            spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+        ):
             query(spark, small_dir).explain()
         return capsys.readouterr().out
 

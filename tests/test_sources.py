@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+import os
 from decimal import Decimal
 from pathlib import Path
 from unittest.mock import Mock
@@ -18,7 +19,9 @@ from tests.support import T0, frame, rows, sql_rows
 @pytest.mark.parametrize("partition_by", [[], ["part"]])
 def test_overwriting_with_fewer_rows_leaves_no_old_ones(spark, tmp_path, partition_by):
     files.overwrite_parquet(frame(spark, "id int, part int", [(1, 1), (2, 2)]), str(tmp_path), partition_by)
-    assert rows(files.overwrite_parquet(frame(spark, "id int, part int", [(3, 1)]), str(tmp_path), partition_by)) == [(3, 1)]
+    assert rows(
+        files.overwrite_parquet(frame(spark, "id int, part int", [(3, 1)]), str(tmp_path), partition_by)
+    ) == [(3, 1)]
 
 
 def test_csv_is_read_back_intact_by_spark_and_by_another_reader(spark, tmp_path):
@@ -58,7 +61,9 @@ def test_a_mistyped_column_is_reported_before_reading(spark, tmp_path):
 def test_a_second_crawl_follows_changed_and_new_datasets(spark, tmp_path):
     files.overwrite_parquet(frame(spark, "id int", [(1,)]), f"{tmp_path}/first")
     files.overwrite_parquet(frame(spark, "id int", [(1,)]), f"{tmp_path}/_journal")
-    assert catalog.crawl(spark, str(tmp_path), "crawled") == ["first"]
+    (tmp_path / "empty").mkdir()
+    assert catalog.crawl(spark, os.path.relpath(tmp_path), "crawled") == ["first"]
+    assert rows(catalog.scan(spark, "crawled", "first")) == [(1,)]
 
     files.overwrite_parquet(frame(spark, "name string", [("a",), ("a",)]), f"{tmp_path}/first")
     files.overwrite_parquet(frame(spark, "id int, part int", [(1, 1), (2, 2), (3, 2)]), f"{tmp_path}/second", ["part"])
@@ -89,7 +94,9 @@ def test_a_managed_table_is_never_replaced(spark, tmp_path, database):
 def test_sql_runs_in_the_given_database_and_leaves_the_current_one(spark, tmp_path, database):
     files.overwrite_parquet(spark.range(20), str(tmp_path))
     catalog.register_table(spark, database, "numbers", str(tmp_path))
-    assert rows(catalog.run_sql(spark, database, "SELECT count(*), '{x}' FROM numbers WHERE id < :n", {"n": 5})) == [(5, "{x}")]
+    assert rows(
+        catalog.run_sql(spark, database, "SELECT count(*), '{x}' FROM numbers WHERE id < :n", {"n": 5})
+    ) == [(5, "{x}")]
     assert spark.catalog.currentDatabase() == "default"
     assert [catalog.preview(spark, database, "numbers", limit).count() for limit in (3, 50)] == [3, 20]
 
@@ -115,7 +122,9 @@ def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):
     table, count = storage.materialize_counted(spark.range(5), "numbers")
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert count == 5
-    assert all(Path(file.removeprefix("file://")).is_relative_to(root.removeprefix("file:")) for file in table.inputFiles())
+    assert all(
+        Path(file.removeprefix("file://")).is_relative_to(root.removeprefix("file:")) for file in table.inputFiles()
+    )
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
