@@ -16,7 +16,7 @@ from ledgerflow.operators.rows import cached, not_null, union_all
 from ledgerflow.operators.skew import SALT, HotKeys, spread_join
 from ledgerflow.session import parallelism
 from ledgerflow.sources.files import overwrite_parquet
-from ledgerflow.sources.storage import materialize, materialize_counted, scratch_folder
+from ledgerflow.sources.storage import materialize, materialize_counted, scratch_folder, scratch_scope
 
 _POINTER_STEPS = 3
 
@@ -28,6 +28,12 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     nodes with their neighbours and goes on with the smaller graph that is left, so the number of
     passes grows with the logarithm of the largest component, even if it is one long chain.
     """
+    path = f"{scratch_folder(memberships.sparkSession, 'components')}/rows"
+    with scratch_scope():
+        return overwrite_parquet(_merge_until_no_edges(memberships), path)
+
+
+def _merge_until_no_edges(memberships: DataFrame) -> DataFrame:
     memberships = materialize(_usable(memberships), "memberships")
     hubs = memberships.groupBy("link").agg(F.min("node").alias("other"), F.max("node").alias("_last"))
     spokes = spread_join(memberships, hubs.where(F.col("other") != F.col("_last")), "link")
@@ -43,7 +49,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         components = merger.join(components.toDF("merged", "component"), "merged", "left").select(
             "node", F.coalesce("component", "merged").alias("component")
         )
-    return materialize(components, "components")
+    return components
 
 
 def _usable(memberships: DataFrame) -> DataFrame:

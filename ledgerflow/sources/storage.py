@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from ledgerflow.session import is_local
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path in that system's form."""
@@ -67,14 +72,29 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """Make a new, empty folder under ``spark.checkpoint.dir``.
+
+    It is removed when the enclosing :func:`scratch_scope` ends, or else when the application does.
+    """
     folder = f"{_shared_root(spark)}/ledgerflow-{label}-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    scope = _SCOPE.get()
+    if scope:
+        scope.callback(file_system.delete, location, True)
+    else:
+        file_system.deleteOnExit(location)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of the block, the scratch folders that this thread made within it."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a table on shared storage, and return that table.
 

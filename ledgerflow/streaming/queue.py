@@ -18,10 +18,12 @@ from ledgerflow.functions.numbers import has_non_finite, map_floats, shortest_de
 from ledgerflow.functions.times import ISO_FORMATS, utc_clock_time
 from ledgerflow.operators.serial import highest_id
 from ledgerflow.schemas import DELIVERY, DOUBLE, TEXT
+from ledgerflow.session import parallelism
 from ledgerflow.sources.files import read_parquet
-from ledgerflow.sources.storage import scratch_folder, size_in_bytes
+from ledgerflow.sources.storage import absolute, scratch_folder, size_in_bytes
 
 _KAFKA_PARTITION_BITS = 16
+_MOST_FILES_PER_TASK = 16
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
@@ -58,18 +60,19 @@ def spool(rows: DataFrame, rows_per_file: int) -> str:
 
 
 def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 1) -> DataFrame:
-    """Stream a stored table, be it a file or a folder, in about ``batches`` micro-batches.
+    """Stream a stored table, be it a file or a folder, in about ``batches`` micro-batches, or more if it is large.
 
     It is read where it lies, unless it has too few files to make that many batches.
     """
     table = read_parquet(spark, path, schema)
-    if len(table.inputFiles()) < batches:
+    files = len(table.inputFiles())
+    if files < batches:
         path = spool(table, math.ceil(table.count() / batches))
-        table = read_parquet(spark, path, schema)
+        files = len(read_parquet(spark, path, schema).inputFiles())
+    files_per_batch = min(files // batches or 1, _MOST_FILES_PER_TASK * parallelism(spark))
     # The file source refuses the path of a single file, but takes a pattern that matches it.
-    parent, _, name = path.rstrip("/").rpartition("/")
-    pattern = f"{parent or '.'}/{{{name}}}"
-    return stream_files(spark, pattern, schema, math.ceil(len(table.inputFiles()) / batches))
+    parent, _, name = absolute(spark, path).rpartition("/")
+    return stream_files(spark, f"{parent}/{{{name}}}", schema, files_per_batch)
 
 
 def _json_number(number: Column) -> Column:

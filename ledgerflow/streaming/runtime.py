@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerflow.session import SHUFFLE_PARTITIONS, default_settings, parallelism
+from ledgerflow.sources.storage import scratch_scope
 
 DEFAULT_INTERVAL = timedelta(seconds=5)
 UNTIL_DRAINED = None
@@ -57,7 +58,8 @@ def start_batches(
     query_id: Future[str] = Future()
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        handle(MicroBatch(number, f"{query_id.result()}-{number:010d}", rows))
+        with scratch_scope():
+            handle(MicroBatch(number, f"{query_id.result()}-{number:010d}", rows))
 
     spark = stream.sparkSession
     with default_settings(spark, {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(parallelism(spark))}):

@@ -132,3 +132,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.scratch_folder(cluster, "anything")
+
+
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    lasting = storage.materialize(spark.range(3), "lasting")
+    with storage.scratch_scope():
+        folder = storage.scratch_folder(spark, "passing")
+        files.overwrite_parquet(lasting, f"{folder}/copy")
+        assert storage.size_in_bytes(spark, folder) > 0
+    assert storage.size_in_bytes(spark, folder) == 0
+    assert storage.materialize(lasting, "later").count() == 3
