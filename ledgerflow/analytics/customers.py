@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.numbers import total_or_zero
 from ledgerflow.functions.risk import valid_score
+from ledgerflow.functions.text import normalised
 from ledgerflow.operators.graph import connected_components
 from ledgerflow.operators.skew import spread_join
 from ledgerflow.plans.star import join_accounts
@@ -84,7 +85,7 @@ def identity_clusters(customers: DataFrame, placeholders: Iterable[str] = ()) ->
     ``placeholders``, given in that form, are values that strangers share; they link nobody. A cluster
     is named after its smallest ``customer_id``.
     """
-    contacts = {"email": F.lower(F.trim("email")), "phone": F.regexp_replace("phone", "[^0-9]", "")}
+    contacts = {"email": normalised(F.col("email")), "phone": F.regexp_replace("phone", "[^0-9]", "")}
     ignored = ["", *placeholders]
     links = [F.when(~value.isin(ignored), F.concat(F.lit(f"{kind}:"), value)) for kind, value in contacts.items()]
     memberships = customers.select(F.col("customer_id").alias("node"), F.explode(F.array(*links)).alias("link"))

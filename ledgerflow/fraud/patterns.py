@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.numbers import cents
+from ledgerflow.functions.text import normalised
 from ledgerflow.functions.times import epoch_micros, micros
 from ledgerflow.operators.rows import not_null
 from ledgerflow.operators.skew import HotKeys, spread_join
@@ -56,7 +57,7 @@ def country_hops(transactions: DataFrame, events: DataFrame, within: timedelta =
     several, the first in text order stands for it.
     """
     countries = (
-        events.select("transaction_id", F.lower(F.trim("geolocation.country")).alias("country"))
+        events.select("transaction_id", normalised(F.col("geolocation.country")).alias("country"))
         .where(F.col("country") != "")
         .groupBy("transaction_id")
         .agg(F.min("country").alias("country"))

@@ -128,7 +128,7 @@ def json_with_fields(text: Column, value: Column, fields: Mapping[str, Column])
     rewritten = F.regexp_replace(F.to_json(F.map_concat(kept, added)), rf'\{{"{_WIDE}":"({_NUMBER})"\}}', "$1")
 
     head = F.to_json(F.struct(*[field.alias(name) for name, field in fields.items()]), {"ignoreNullFields": "false"})
-    spliced = F.concat(F.rtrim(head, F.lit("}")), F.lit(","), F.substr(text, F.instr(text, "{") + 1))
+    spliced = F.concat(F.regexp_replace(head, r"\}\z", ","), F.substr(text, F.instr(text, "{") + 1))
 
     def can_splice(names: Column) -> Column:
         return (F.size(names) > 0) & (F.size(F.array_except(names, F.lit(list(fields)))) == F.size(names))

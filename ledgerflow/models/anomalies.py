@@ -7,8 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.text import normalised
 from ledgerflow.functions.times import epoch_micros, micros, utc_clock_time
-from ledgerflow.models.features import normalised
 from ledgerflow.operators.rows import latest_per_key, not_null
 from ledgerflow.operators.windows import over_groups, row_number
 from ledgerflow.schemas import DOUBLE
@@ -19,7 +19,7 @@ from ledgerflow.streaming.messages import EVENT_TIME, accepted_payments
 # Every user starts with this many payments' worth of the population's habits, so that a short
 # history, or none, does not make everything look unusual.
 _PRIOR_PAYMENTS = 5
-_HABITS = ("shop", "hours")
+_HABITS = {"shop": "merchant_surprise", "hours": "hour_surprise"}
 _HOURS_PER_BAND = 4
 _LEAST_VARIANCE = 0.01
 
@@ -50,8 +50,8 @@ def _with_habits(new: DataFrame, history: DataFrame) -> DataFrame:
         ]
     }
     for habit in _HABITS:
-        summaries["user_id", habit] = [F.count("*").alias(f"user_{habit}")]
-        summaries[habit,] = [F.count("*").alias(f"all_{habit}")]
+        summaries[("user_id", habit)] = [F.count("*").alias(f"user_{habit}")]
+        summaries[(habit,)] = [F.count("*").alias(f"all_{habit}")]
 
     # Once stored, the small summaries are broadcast and the joins to the large ones can be split on skew.
     tables = run_concurrently(
@@ -83,7 +83,7 @@ def rank_unusual_payments(deliveries: DataFrame, new_period: timedelta = timedel
     mean = (F.col("user_size_sum") + _PRIOR_PAYMENTS * population.mean) / weight
     variance = (F.col("user_size_scatter") + _PRIOR_PAYMENTS * population.variance) / weight
     surprises = {"amount_surprise": F.coalesce((F.col("size") - mean) ** 2 / (2 * variance), F.lit(0.0))}
-    for habit, name in zip(_HABITS, ("merchant_surprise", "hour_surprise"), strict=True):
+    for habit, name in _HABITS.items():
         usual = (F.col(f"all_{habit}") + 1) / (population.payments + 1)
         likelihood = (F.col(f"user_{habit}") + _PRIOR_PAYMENTS * usual) / (F.col("user_payments") + _PRIOR_PAYMENTS)
         surprises[name] = F.when(F.col(habit).isNull(), 0.0).otherwise(-F.log(likelihood))

@@ -10,6 +10,7 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.text import normalised
 from ledgerflow.functions.times import transaction_date
 from ledgerflow.operators.skew import HotKeys, spread_join
 from ledgerflow.schemas import DOUBLE, TRANSACTION_TYPES
@@ -30,11 +31,6 @@ def indicator(condition: Column) -> Column:
     return F.when(condition, 1.0).otherwise(0.0)
 
 
-def normalised(text: Column) -> Column:
-    """Text without the differences of case and padding that the sources are prone to."""
-    return F.lower(F.trim(text))
-
-
 def one_hot(column: str, values: Iterable[str]) -> dict[str, Column]:
     """One indicator per expected value of a text column, in any spelling."""
     return {f"{column}_{value}": indicator(normalised(F.col(column)) == value) for value in values}

@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.risk import HIGH_RISK_SCORE, is_ip_address, valid_score
+from ledgerflow.functions.text import normalised
 from ledgerflow.models.features import (
     TEST_FOLD,
     booking_features,
     fold,
     linear_score,
-    normalised,
     one_hot,
     with_track_records,
     with_vector,

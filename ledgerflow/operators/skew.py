@@ -67,7 +67,7 @@ class HotKeys:
 def spread_join(
     many: DataFrame, one: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
-    """The rows of ``many.join(one, key, how)``, where ``many`` may repeat a key any number of times.
+    """The rows of ``many.join(one, key, how)``, where the key is unique in ``one`` but not in ``many``.
 
     ``how`` is inner, left or right. Finding the hot keys reads the key column of ``many`` at once;
     pass ``hot`` if they were found in the same table before.
@@ -79,8 +79,16 @@ def spread_join(
     hot = hot or HotKeys.find(many, key)
     if not hot.values:
         return many.join(one, key, how)
-    joined = hot.spread(many).withColumn("_matched", F.lit(True)).join(hot.replicate(one), [key, SALT], how)
     if how == "right":
-        # A hot key was seen in `many`, so its row has a match even if some of its replicas have none.
-        joined = joined.where(F.col("_matched").isNotNull() | ~hot.is_hot)
-    return joined.drop(SALT, "_matched")
+        return _join_hot_keys_in_place(many, one, hot)
+    return hot.spread(many).join(hot.replicate(one), [key, SALT], how).drop(SALT)
+
+
+def _join_hot_keys_in_place(many: DataFrame, one: DataFrame, hot: HotKeys) -> DataFrame:
+    """A right join in which the rows of hot keys are not shuffled at all.
+
+    A hot key was seen in ``many``, so an inner join does for it. What is broadcast is one row for each
+    of at most ``_MOST_HOT_KEYS`` keys.
+    """
+    crowded = many.where(hot.is_hot).join(F.broadcast(one.where(hot.is_hot)), hot.column)
+    return many.where(~hot.is_hot).join(one.where(~hot.is_hot), hot.column, "right").unionByName(crowded)

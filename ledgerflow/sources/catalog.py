@@ -101,9 +101,10 @@ def scan(spark: SparkSession, database: str, name: str) -> DataFrame:
     return spark.table(qualified(database, name))
 
 
-def preview(spark: SparkSession, database: str, name: str, limit: int = 10) -> DataFrame:
-    """Any ``limit`` rows of a registered table. Spark reads no more files than it needs for them."""
-    return scan(spark, database, name).limit(limit)
+def preview(spark: SparkSession, database: str, name: str, limit: int = 10, order_by: str | None = None) -> DataFrame:
+    """Any ``limit`` rows of a registered table, or, at the price of a full scan, the first by a column."""
+    table = scan(spark, database, name)
+    return (table.orderBy(order_by) if order_by else table).limit(limit)
 
 
 def describe(spark: SparkSession, database: str) -> DataFrame:

@@ -89,9 +89,8 @@ class TierTotals(_RunningTotals):
         super().__init__(spark, root, record(merchant=TEXT, currency=TEXT, transaction_category=TEXT), tiers)
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
-        return accepted_payments(deliveries).withColumns(
-            {"transaction_category": amount_category(F.col("amount"), self.tiers), "precedence": F.col("seq")}
-        ).select(*self._counted.schema.names)
+        added = {"transaction_category": amount_category(F.col("amount"), self.tiers), "precedence": F.col("seq")}
+        return accepted_payments(deliveries).withColumns(added).select(*self._counted.schema.names)
 
     def read(self) -> DataFrame:
         return self._current_totals().drop("high_value_count")
@@ -105,9 +104,8 @@ class HourlyVolume(_RunningTotals):
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
         hour = F.timestamp_micros(period_start(F.unix_micros(EVENT_TIME), timedelta(hours=1)))
-        return accepted_payments(deliveries).withColumns(
-            {"window_start": hour, "precedence": F.bitwise_not("seq")}
-        ).select(*self._counted.schema.names)
+        added = {"window_start": hour, "precedence": -1 - F.col("seq")}
+        return accepted_payments(deliveries).withColumns(added).select(*self._counted.schema.names)
 
     def read(self) -> DataFrame:
         return self._current_totals().where(not_null("window_start"))

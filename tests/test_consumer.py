@@ -135,6 +135,13 @@ def test_a_lost_checkpoint_neither_overwrites_items_nor_doubles_the_quarantine(i
     assert store.quarantine().count() == 1
 
 
+def test_batches_are_written_with_adaptive_execution(inbox, consume):
+    inbox.add([payment(1, "a")])
+    seen = []
+    consume(after_batch=lambda done: seen.append(done.batch.rows.sparkSession.conf.get("spark.sql.adaptive.enabled")))
+    assert seen == ["true"]
+
+
 def test_lookup_compares_ids_exactly_and_answers_each_once(spark, inbox, store, consume):
     inbox.add([payment(1, "a"), payment(2, "b")], [payment(3, "a")])
     consume()

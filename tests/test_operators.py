@@ -39,11 +39,12 @@ def test_spread_join_refuses_joins_that_it_would_get_wrong(spark):
         spread_join(spark.range(1), spark.range(1), "id", "full")
 
 
-def test_spread_join_gives_no_task_the_whole_hot_key(spark):
+@pytest.mark.parametrize("how", ["inner", "left", "right"])
+def test_spread_join_gives_no_task_the_whole_hot_key(spark, how):
     with settings(spark, MANY_SMALL_TASKS):
         many, one = third_on_one_key(spark), spark.range(300_000).toDF("key")
-        assert largest_task_share(many.join(one, "key", "right")) > 0.25
-        assert largest_task_share(spread_join(many, one, "key", "right")) < 0.12
+        assert largest_task_share(many.join(one, "key", how)) > 0.25
+        assert largest_task_share(spread_join(many, one, "key", how)) < 0.12
 
 
 @pytest.mark.parametrize("keys", [[], ["a"], ["a", "b"]])

@@ -99,6 +99,7 @@ def test_sql_runs_in_the_given_database_and_leaves_the_current_one(spark, tmp_pa
     ) == [(5, "{x}")]
     assert spark.catalog.currentDatabase() == "default"
     assert [catalog.preview(spark, database, "numbers", limit).count() for limit in (3, 50)] == [3, 20]
+    assert rows(catalog.preview(spark, database, "numbers", 2, order_by="id")) == [(0,), (1,)]
 
 
 def test_unreadable_documents_are_set_aside_and_a_reload_replaces_the_snapshot(spark, tmp_path):
