@@ -1 +1 @@
-"""Signals for fraud review: in an account's own history, and in what ties accounts together."""
+"""Signs of fraud: in an account's own history, and in what ties accounts together."""

@@ -42,7 +42,7 @@ def _merge_until_no_edges(memberships: DataFrame) -> DataFrame:
     mergers = []
     while remaining:
         mergers.append(_merge_neighbours(edges, seed=len(mergers)))
-        edges, remaining = materialize_counted(_contract(edges, mergers[-1]), "edges")
+        edges, remaining = materialize_counted(_edges_after(edges, mergers[-1]), "edges")
 
     components = edges.toDF("node", "component").limit(0)
     for merger in reversed(mergers):
@@ -76,7 +76,7 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return materialize(walks.select("node", F.least("at", "ahead").alias("merged")), "mergers")
 
 
-def _contract(edges: DataFrame, merger: DataFrame) -> DataFrame:
+def _edges_after(edges: DataFrame, merger: DataFrame) -> DataFrame:
     for end in ("node", "other"):
         edges = edges.join(merger.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
     return _distinct_edges(edges)

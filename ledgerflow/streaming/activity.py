@@ -44,6 +44,7 @@ class _ActivityLog:
         """Join spans of a user's time to the activity in their slots. Files of other days are skipped."""
         slots = F.sequence(period_start(first, self._slot), last, F.lit(micros(self._slot)))
         wanted = spans.withColumn("slot", F.explode(slots))
+        # The calendar keeps this list short.
         days = [row[0] for row in wanted.select(self._day()).distinct().collect()]
         return self._log.read().where(F.col("day").isin(days)).join(wanted, ["user_id", "slot"])
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +34,8 @@ _LOG = logging.getLogger(__name__)
 TARGET_DELAY = timedelta(milliseconds=100)
 TARGET_THROUGHPUT = 1000
 
+# With this many items per level, ranks are off by less than 0.04% of the rows.
+_LAG_SKETCH_SIZE = 8192
 _OUTCOMES = dict.fromkeys(("received", "stored", *REJECT_REASONS), COUNT)
 
 
@@ -157,9 +159,11 @@ class BatchMonitor:
         )
 
 
-def delivery_lag(deliveries: DataFrame) -> DataFrame:
-    """Per day of delivery, estimated percentiles of the microseconds from event time to delivery."""
-    percentiles = (50, 95, 99)
+def delivery_lag(deliveries: DataFrame, percentiles: Sequence[int] = (50, 95, 99)) -> DataFrame:
+    """Per day of delivery, estimated percentiles of the microseconds from event time to delivery.
+
+    A KLL sketch keeps whole 64-bit numbers, so each estimate is a lag that occurred, however absurd.
+    """
     days = (
         accepted_payments(deliveries)
         .select(transaction_date(F.col("received_at")).alias("received_date"), _queue_lag().alias("lag"))
@@ -167,8 +171,8 @@ def delivery_lag(deliveries: DataFrame) -> DataFrame:
         .agg(
             F.count("lag").alias("delivery_count"),
             F.count_if(F.col("lag") < micros(TARGET_DELAY)).alias("under_100ms"),
-            F.percentile_approx("lag", [p / 100 for p in percentiles], QUANTILE_ACCURACY).alias("lags"),
+            F.kll_sketch_agg_bigint("lag", _LAG_SKETCH_SIZE).alias("lags"),
         )
     )
-    estimates = {f"p{p}_lag": F.col("lags")[position] for position, p in enumerate(percentiles)}
+    estimates = {f"p{p}_lag": F.kll_sketch_get_quantile_bigint("lags", F.lit(p / 100)) for p in percentiles}
     return days.where(F.col("delivery_count") > 0).withColumns(estimates).drop("lags")

@@ -67,7 +67,8 @@ def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 1)
     table = read_parquet(spark, path, schema)
     files = len(table.inputFiles())
     if files < batches:
-        path = spool(table, math.ceil(table.count() / batches))
+        # Without rebalancing, a task that read no rows would add an empty file, and so an empty batch.
+        path = spool(table.hint("rebalance"), math.ceil(table.count() / batches))
         files = len(read_parquet(spark, path, schema).inputFiles())
     files_per_batch = min(files // batches or 1, _MOST_FILES_PER_TASK * parallelism(spark))
     # The file source refuses the path of a single file, but takes a pattern that matches it.
@@ -76,6 +77,7 @@ def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 1)
 
 
 def _json_number(number: Column) -> Column:
+    """A float as a value that prints its shortest decimal, or as itself where no decimal holds it exactly."""
     exact = shortest_decimal(number)
     fits = (exact.cast(DOUBLE) == number) & (number != 0)
     return F.when(fits, exact.cast("variant")).otherwise(number.cast("variant"))

@@ -1,13 +1,16 @@
 """The estimating jobs, against exact answers."""
 
 from bisect import bisect_left, bisect_right
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.analytics import queries, sketches
+from ledgerflow.functions.times import micros
 from ledgerflow.streaming import queries as streaming
-from tests.support import rows, sql_rows
+from ledgerflow.streaming.monitoring import delivery_lag
+from tests.support import T0, after, payment, rows, sql_rows, table
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
@@ -55,6 +58,20 @@ def test_delivery_lag(spark, data_dir):
             assert_is_quantile(estimate, lags, share)
 
 
+def test_a_lag_of_two_thousand_years_is_kept_to_the_microsecond(spark):
+    ancient = datetime(1, 1, 1, microsecond=3)
+    ((*_, p50, p95, p99),) = rows(delivery_lag(table(spark, "queue_messages", [payment(1, "a", at=ancient)])))
+    assert p50 == p95 == p99 == micros(T0 - ancient)
+
+
+def test_lags_are_estimated_well_from_more_than_the_summary_holds(spark):
+    lags = range(0, 700_000, 7)
+    deliveries = table(spark, "queue_messages", [payment(lag, "a", at=after(microseconds=-lag)) for lag in lags])
+    ((*_, p50, p95, p99),) = rows(delivery_lag(deliveries.repartition(4)))
+    for estimate, share in [(p50, 0.5), (p95, 0.95), (p99, 0.99)]:
+        assert_is_quantile(estimate, lags, share)
+
+
 def test_heavy_hitters(spark, data_dir):
     exact = sql_rows(data_dir, queries.EXACT_TRAFFIC_SQL)
     reported = {row[:2]: row[2:] for row in rows(queries.approx_heavy_hitters(spark, data_dir))}

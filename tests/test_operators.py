@@ -132,8 +132,8 @@ def test_components_equal_a_flood_fill(spark, eager_splitting):
 
 
 def test_a_long_chain_takes_few_passes(spark, monkeypatch):
-    passes, contract = [], graph._contract
-    monkeypatch.setattr(graph, "_contract", lambda *step: passes.append(step) or contract(*step))
+    passes, shrink = [], graph._edges_after
+    monkeypatch.setattr(graph, "_edges_after", lambda *step: passes.append(step) or shrink(*step))
     chain = spark.range(5000).select(F.col("id").alias("node"), F.explode(F.array("id", F.col("id") + 1)).alias("link"))
     assert [size for _, size in rows(graph.connected_components(chain).groupBy("component").count())] == [5000]
     assert len(passes) <= 9
