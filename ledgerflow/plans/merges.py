@@ -15,6 +15,8 @@ from ledgerflow.sources.storage import empty_table, is_complete, materialize
 MONTH = "month_key"
 UNDATED_MONTH = 0
 
+_LANES = 8
+
 
 def _winning_rows(staged: DataFrame, table: TableSpec, quarantine_path: str) -> DataFrame:
     """Quarantine the staged rows that cannot be used, and return the last usable one of each id."""
@@ -53,10 +55,17 @@ def _month() -> Column:
     return F.coalesce(F.floor(F.col("date_key") / 100), F.lit(UNDATED_MONTH)).cast(INTEGER)
 
 
+def _gathered_by_month(rows: DataFrame) -> DataFrame:
+    """Arrange rows so that a small month gets few files and a large one many tasks.
+
+    Rebalancing splits by compressed size, and so overlooks masses of equal rows. The lanes part those.
+    """
+    return rows.withColumn("lane", F.spark_partition_id() % _LANES).hint("rebalance", MONTH, "lane").drop("lane")
+
+
 def write_monthly_fact(fact: DataFrame, path: str) -> None:
     """Replace the table at ``path`` by the fact, in one ``month_key=yyyyMM`` folder per month."""
-    # Rebalancing gives a small month one file, and still splits a large one over many tasks.
-    overwrite_parquet(fact.withColumn(MONTH, _month()).hint("rebalance", MONTH), path, partition_by=[MONTH])
+    overwrite_parquet(_gathered_by_month(fact.withColumn(MONTH, _month())), path, partition_by=[MONTH])
 
 
 def read_monthly_fact(spark: SparkSession, path: str) -> DataFrame:
@@ -92,7 +101,7 @@ def _months_that_differ(lost: DataFrame, gained: DataFrame) -> list[int]:
 
 def _replace_months(contents: DataFrame, months: list[int], fact_path: str) -> None:
     written = Observation()
-    rows = contents.hint("rebalance", MONTH).observe(written, F.collect_set(MONTH).alias("months"))
+    rows = _gathered_by_month(contents).observe(written, F.collect_set(MONTH).alias("months"))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(fact_path)
     # A dynamic overwrite leaves a month alone if it has no rows for it.
     for month in set(months) - set(written.get["months"]):

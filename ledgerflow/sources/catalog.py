@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Mapping
 from typing import Any
 
@@ -17,6 +18,7 @@ from ledgerflow.sources.files import require_schema
 from ledgerflow.sources.storage import absolute, empty_table, scratch_folder, subfolders
 
 _LOG = logging.getLogger(__name__)
+_CURRENT_DATABASE = threading.Lock()
 _DESCRIPTION = record(table_name=TEXT, column_name=TEXT, column_position=INTEGER, data_type=TEXT, row_count=COUNT)
 
 
@@ -132,9 +134,10 @@ def run_sql(
     spark: SparkSession, database: str, text: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
     """Answer Spark SQL whose table names belong to ``database``; ``parameters`` fill ``:name`` markers."""
-    previous = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(qualified(database))
-    try:
-        return spark.sql(text, args=dict(parameters or {}))
-    finally:
-        spark.catalog.setCurrentDatabase(previous)
+    with _CURRENT_DATABASE:
+        previous = spark.catalog.currentDatabase()
+        spark.catalog.setCurrentDatabase(qualified(database))
+        try:
+            return spark.sql(text, args=dict(parameters or {}))
+        finally:
+            spark.catalog.setCurrentDatabase(previous)

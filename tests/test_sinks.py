@@ -3,7 +3,7 @@
 import pytest
 
 from ledgerflow.schemas import ID, TEXT, record
-from ledgerflow.streaming.sinks import KeyedTable, WriteLog
+from ledgerflow.streaming.sinks import AppendTable, KeyedTable, WriteLog
 from tests.support import frame, rows
 
 SCHEMA = record(key=TEXT, version=ID)
@@ -30,6 +30,14 @@ def test_compaction_happens_by_itself_and_changes_no_row(spark, keyed):
     assert {file.split("/")[-2] for file in keyed.read().inputFiles()} == {"write=base", "write=batch5"}
 
 
+def test_appended_rows_are_neither_lost_nor_doubled_by_repeats_around_a_compaction(spark, tmp_path):
+    appended = AppendTable(spark, str(tmp_path), SCHEMA, writes_per_compaction=2)
+    for number in (0, 1, 1, 2, 2, 3, 3):
+        appended.put(f"batch{number}", frame(spark, SCHEMA, [("a", number), ("copy", 0)]))
+    assert (tmp_path / "generation=2").exists()
+    assert rows(appended.read()) == [("a", number) for number in range(4)] + [("copy", 0)] * 4
+
+
 def test_an_unfinished_compaction_is_ignored(spark, keyed, tmp_path):
     keyed.put("first", frame(spark, SCHEMA, [("a", 1)]))
     keyed.compact()
