@@ -23,12 +23,25 @@ from ledgerflow.sources import catalog
 from ledgerflow.sources.files import export_csv, overwrite_parquet
 from ledgerflow.sources.relational import Database
 from ledgerflow.sources.tables import read_bank, read_table
+from ledgerflow.streaming.activity import HighValueBursts, UserSessions
+from ledgerflow.streaming.aggregates import MessageArchive, PayingUsers
 from ledgerflow.streaming.consumer import PaymentStore, consume_queue
 from ledgerflow.streaming.maintenance import redrive_text_amounts, retier
-from ledgerflow.streaming.queue import publish
+from ledgerflow.streaming.monitoring import DeliveryCounters
+from ledgerflow.streaming.queue import publish, read_queue
 from ledgerflow.streaming.runtime import DEFAULT_INTERVAL, UNTIL_DRAINED
+from ledgerflow.streaming.totals import HourlyVolume, TierTotals
 
 _AREAS = ("sources", "plans", "quality", "privacy", "analytics", "fraud", "streaming", "models")
+_VIEWS = {
+    "tier-totals": TierTotals,
+    "hourly-volume": HourlyVolume,
+    "sessions": UserSessions,
+    "bursts": HighValueBursts,
+    "archive": MessageArchive,
+    "paying-users": PayingUsers,
+    "counters": DeliveryCounters,
+}
 
 
 def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -63,6 +76,10 @@ def _tiers(args: argparse.Namespace) -> Tiers:
     return Tiers(args.high, args.medium, args.inclusive)
 
 
+def _interval(args: argparse.Namespace) -> timedelta | None:
+    return UNTIL_DRAINED if args.once else timedelta(seconds=args.interval)
+
+
 def _list(_: argparse.Namespace) -> None:
     """list the ready-made jobs"""
     for name, job in ready_made_jobs().items():
@@ -110,10 +127,20 @@ def _publish(args: argparse.Namespace) -> None:
 
 def _consume(args: argparse.Namespace) -> None:
     """store the payments that arrive in a queue folder"""
-    interval = UNTIL_DRAINED if args.once else timedelta(seconds=args.interval)
-    locations = args.queue, args.store, args.checkpoint
-    query = consume_queue(_session(), *locations, tiers=_tiers(args), max_files=args.max_files, interval=interval)
-    query.awaitTermination()
+    options = {"tiers": _tiers(args), "max_files": args.max_files, "interval": _interval(args)}
+    consume_queue(_session(), args.queue, args.store, args.checkpoint, **options).awaitTermination()
+
+
+def _view(args: argparse.Namespace) -> None:
+    """keep a live view of a queue folder up to date"""
+    view = _VIEWS[args.name](_session(), args.view_root)
+    view.start(read_queue(_session(), args.queue, args.max_files), interval=_interval(args)).awaitTermination()
+    _deliver(view.read(), args)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """fold the writes of a store's keyed table into one"""
+    PaymentStore(_session(), args.store).table.compact()
 
 
 def _export(args: argparse.Namespace) -> None:
@@ -142,6 +169,11 @@ def _parser() -> argparse.ArgumentParser:
     tiers.add_argument("--medium", type=Decimal, default=DEFAULT_TIERS.medium, help="threshold of medium value")
     tiers.add_argument("--inclusive", action="store_true", help="put an amount on a threshold in the upper tier")
 
+    pace = argparse.ArgumentParser(add_help=False)
+    pace.add_argument("--interval", type=float, default=DEFAULT_INTERVAL.total_seconds(), help="in seconds")
+    pace.add_argument("--max-files", type=int, help="most queue files per batch")
+    pace.add_argument("--once", action="store_true", help="stop when the queue is empty")
+
     parser = argparse.ArgumentParser(prog="ledgerflow", description="Data jobs for a bank's transactions.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -160,10 +192,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_snapshot, "connection_file", "raw_root")
     add(_load, "data_dir", "connection_file", "journal_root")
     add(_publish, "table", "queue", "unsent")
-    consume = add(_consume, "queue", "store", "checkpoint", shared=[tiers])
-    consume.add_argument("--interval", type=float, default=DEFAULT_INTERVAL.total_seconds(), help="in seconds")
-    consume.add_argument("--max-files", type=int, help="most queue files per batch")
-    consume.add_argument("--once", action="store_true", help="stop when the queue is empty")
+    add(_consume, "queue", "store", "checkpoint", shared=[tiers, pace])
+    add(_view, "queue", "view_root", shared=[pace, output]).add_argument("name", choices=_VIEWS)
+    add(_compact, "store")
     add(_export, "store", "path")
     add(_redrive, "store", shared=[tiers])
     add(_retier, "store", shared=[tiers])

@@ -15,6 +15,7 @@ from ledgerflow.schemas import DATE, DOUBLE, ID, INTEGER, MONEY, MONEY_TOTAL, TE
 from ledgerflow.sources.storage import materialize
 from ledgerflow.sources.tables import Bank
 
+# The columns of the stored tables, in order.
 DIM_CUSTOMERS = record(customer_key=ID, name=TEXT, email=TEXT, address=TEXT, phone=TEXT)
 DIM_DATES = record(date=DATE, date_key=INTEGER, year=INTEGER, month=INTEGER, day=INTEGER)
 FACT = record(

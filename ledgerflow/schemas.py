@@ -63,6 +63,7 @@ class TableSpec:
         return record(line_no=ID, **columns)
 
 
+# The columns, keys and text limits of the source database's tables.
 CUSTOMERS = TableSpec(
     name="bank_customers",
     staged_name="staged_customers",
@@ -91,6 +92,7 @@ TRANSACTIONS = TableSpec(
 )
 RELATIONAL_TABLES = (CUSTOMERS, ACCOUNTS, TRANSACTIONS)
 
+# The fields of a document in the event collection.
 EVENTS_TABLE = "transaction_events"
 EVENT = record(
     transaction_id=ID,

@@ -5,7 +5,7 @@ import pytest
 from ledgerflow.cli import main, ready_made_jobs
 from ledgerflow.plans.queries import DATE_DIMENSION_SQL
 from ledgerflow.streaming.queries import STORED_OUTBOUND_PAYMENTS_SQL
-from tests.support import assert_matches_sql, rows, sql_rows
+from tests.support import Inbox, assert_matches_sql, payment, rows, sql_rows
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -37,6 +37,13 @@ def test_payments_are_published_consumed_maintained_and_exported(spark, small_di
     main(["consume", queue, store, f"{tmp_path}/checkpoint", "--once", "--high", "1.5", "--medium", "1"])
     main(["redrive", store])
     main(["retier", store])
+    main(["compact", store])
     main(["export", store, export])
     expected = sql_rows(small_dir, f"SELECT transaction_id, transaction_category FROM ({STORED_OUTBOUND_PAYMENTS_SQL})")
     assert rows(spark.read.csv(export, header=True, escape='"'), "transaction_id", "transaction_category") == expected
+
+
+def test_a_live_view_catches_up_with_a_queue(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "queue").add([payment(1, "a", 600)], [payment(2, "a", 7)])
+    main(["view", inbox.path, f"{tmp_path}/view", "tier-totals", "--once", "--parquet", f"{tmp_path}/totals"])
+    assert rows(spark.read.parquet(f"{tmp_path}/totals")) == [(None, None, "standard_value", 1, 7)]
