@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import mixing, neighbours, packing, personal_data, quality
+from ledgerflow.llm import mixing, near_duplicates, neighbours, packing, personal_data, quality, repeats, toxicity
+from ledgerflow.llm.shingles import Similarity
 from ledgerflow.llm.tokens import read_vocabulary
 from ledgerflow.sources.tables import table_path
 
@@ -25,11 +26,41 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
+def is_held_out(doc_id: Column) -> Column:
+    """Whether a document is in the third whose labels no model may see."""
+    return (F.crc32(doc_id.cast("string")) % 3).eqNullSafe(1)
+
+
+def train_on_labels(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """A toxicity model, from the folder's labels of those documents that are not held out."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return toxicity.train_toxicity(docs, labels.where(~is_held_out(F.col("doc_id"))))
+
+
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 200-byte string that occurs twice in the documents, and report what is left of each."""
+    cleaned = repeats.remove_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), 200)
+    removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return cleaned.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences, and list where each piece of them went."""
     return pack_for_training(read_corpus_table(spark, data_dir, "documents")).drop("ids")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 85% of their five-word shingles, and keep the first of each group."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicates.near_duplicate_groups(docs, Similarity(threshold=0.85))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and list the personal data in every document."""
     base_kinds = [recognizer.kind for recognizer in personal_data.BASE_RECOGNIZERS]
@@ -66,3 +97,10 @@ def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its slot in a mix where no source outweighs the average one."""
     mixed = mixing.mix_sources(read_corpus_table(spark, data_dir, "documents"), mixing.capped_weights())
     return mixed.select("doc_id", "source", *mixing.SCHEDULE_COLUMNS)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from two thirds of the labels, and score every document."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = train_on_labels(spark, docs, data_dir).score(docs, threshold=0.7)
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
