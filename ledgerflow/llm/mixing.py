@@ -16,7 +16,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.columns import box_row, let, or_empty, quotient, unbox_row
+from ledgerflow.functions.binding import let
+from ledgerflow.llm.columns import box_row, or_empty, quotient, unbox_row
 from ledgerflow.session import parallelism
 from ledgerflow.sources.storage import materialize, materialize_counted
 

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.columns import let, or_empty, running_totals
+from ledgerflow.functions.binding import let
+from ledgerflow.llm.columns import or_empty, running_totals
 
 CONTEXT_CHARACTERS = 40
 HINT_POINTS = 30

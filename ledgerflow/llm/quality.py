@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.columns import let, or_empty
+from ledgerflow.functions.binding import let
+from ledgerflow.llm.columns import or_empty
 
 _WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 _PHRASE_WORDS = 3

@@ -22,7 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.columns import ROW, box_row, let, or_empty, unbox_row
+from ledgerflow.functions.binding import let
+from ledgerflow.llm.columns import ROW, box_row, or_empty, unbox_row
 from ledgerflow.llm.suffix_array import sort_suffixes
 from ledgerflow.llm.tasks import map_rows, run_step
 

@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.columns import box_row, let, quotient, unbox_row
+from ledgerflow.functions.binding import let
+from ledgerflow.functions.times import epoch_micros
+from ledgerflow.llm.columns import box_row, quotient, unbox_row
 from ledgerflow.operators.rows import not_null
 from ledgerflow.operators.windows import lag, lead, over_groups
+from ledgerflow.schemas import CLOCK_TIME, INSTANT
 from ledgerflow.sources.storage import materialize, materialize_observed
 
 VERDICT_COLUMNS = ("host", "matched_pattern", "action", "listed_at", "blocked")
@@ -44,10 +47,8 @@ def _pattern(labels: Column, segments: Column) -> Column:
 
 def _microseconds(rows: DataFrame, name: str) -> Column:
     """A time as a number. Dates and times without a zone are UTC."""
-    if dict(rows.dtypes)[name] == "timestamp":
-        return F.unix_micros(name)
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, F.col(name).cast("timestamp_ntz"))
+    is_instant = rows.schema[name].dataType == INSTANT
+    return F.unix_micros(name) if is_instant else epoch_micros(F.col(name).cast(CLOCK_TIME))
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
