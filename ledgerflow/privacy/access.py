@@ -1,4 +1,9 @@
-"""Answering customers' requests for a copy of their data."""
+"""Answering customers' requests for a copy of their data.
+
+Every customer gets one nested JSON document, ``accounts[].transactions[].events[]``, however much they
+have. No task ever holds a document: each record is one line of it, with the brackets and the comma that
+its place calls for, and the lines are written in order.
+"""
 
 from __future__ import annotations
 
@@ -9,22 +14,23 @@ from ledgerflow.functions.numbers import total_or_zero
 from ledgerflow.functions.times import ISO_FORMATS
 from ledgerflow.operators.rows import union_all
 from ledgerflow.operators.skew import spread_join
-from ledgerflow.operators.windows import over_groups, row_number
-from ledgerflow.schemas import MONEY_TOTAL
+from ledgerflow.operators.windows import lag, lead, over_groups
+from ledgerflow.schemas import CLOCK_TIME, COUNT, ID, MONEY, TEXT, extended, record
 from ledgerflow.sources.storage import materialize
 from ledgerflow.sources.tables import Bank
 
 _JSON_OPTIONS = {**ISO_FORMATS, "ignoreNullFields": "false"}
 _BEFORE_ALL_IDS = -(2**63)
+# The list that a record opens, by its depth. An event, one deeper, opens none.
+_LISTS = ("accounts", "transactions", "events")
+_CLOSE = "]}"
 
 
-def export_customer_data(requests: DataFrame, bank: Bank, path: str, part_size: int = 10_000) -> DataFrame:
-    """Write JSON Lines with the record, accounts, transactions and events of all who asked for access.
+def export_customer_data(requests: DataFrame, bank: Bank, path: str) -> DataFrame:
+    """Write the record, accounts, transactions and events of all who asked for access, and return the lines.
 
-    A customer gets one nested document. If it would hold more than ``part_size`` entries, it is cut
-    into numbered parts, so that no document outgrows a task. A customer, account or transaction whose
-    contents go on in a later part appears there with only its id, marked ``continued``. Returns the
-    documents as written.
+    A customer's document is the contents of ``<path>/customer_id=<id>``, its files taken in the order of
+    their names. The folder holds nothing of anyone else.
     """
     asked = (
         requests.where(F.col("request_type") == "access")
@@ -32,77 +38,47 @@ def export_customer_data(requests: DataFrame, bank: Bank, path: str, part_size:
         .agg(F.count("*").alias("request_count"), F.min("requested_at").alias("first_requested_at"))
     )
     entries = materialize(_entries(bank.customers.join(asked, "customer_id"), bank), "entries")
-    order = [F.coalesce(name, F.lit(_BEFORE_ALL_IDS)) for name in ("account_id", "transaction_id")]
-    numbered = over_groups(entries, ["customer_id"], [*order, "entry_id"], number=row_number())
+    order, depth = ["account_id", "transaction_id", "depth", "entry_id"], F.col("depth")
+    placed = over_groups(entries, ["customer_id"], order, previous_depth=lag(depth), next_depth=lead(depth))
 
-    documents = _nest(numbered.withColumn("part", F.ceil(F.col("number") / part_size)))
-    documents.write.mode("overwrite").options(**_JSON_OPTIONS).json(path)
-    reader = requests.sparkSession.read.schema(documents.schema)
-    return reader.options(**_JSON_OPTIONS, mode="FAILFAST").json(path)
+    comma = F.when(F.col("previous_depth") >= depth, ",")
+    lists_to_close = F.least(depth + 1, F.lit(len(_LISTS))) - F.zeroifnull("next_depth")
+    line = F.concat_ws("", comma, "text", F.repeat(F.lit(_CLOSE), lists_to_close)).alias("value")
+    writer = placed.orderBy("customer_id", *order).select(line, "customer_id").write.partitionBy("customer_id")
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(path)
+    return requests.sparkSession.read.schema(record(value=TEXT, customer_id=ID)).text(path)
 
 
 def _entries(requesters: DataFrame, bank: Bank) -> DataFrame:
-    """One flat row per customer, account, transaction and event, with the ids of what it belongs to."""
+    """One row per customer, account, transaction and event: its ``depth``, its ``text`` and the ids above it."""
+    ids = ["customer_id", "account_id", "transaction_id"]
 
-    def details(table: DataFrame) -> Column:
-        return F.struct(*[name for name in table.columns if not name.endswith("_id")])
+    def level(depth: int, table: DataFrame) -> DataFrame:
+        text = F.to_json(F.struct(*table.drop(*ids[:depth]).columns), _JSON_OPTIONS)
+        if depth < len(_LISTS):
+            text = F.regexp_replace(text, r"\}\z", f',"{_LISTS[depth]}":[')
+        return table.select(*ids[: depth + 1], F.lit(depth).alias("depth"), text.alias("text"))
 
-    ids = ["customer_id", "account_id", "transaction_id"]
     # Each level is read several times, and is usually small enough to be broadcast once its size is known.
     accounts = materialize(spread_join(bank.accounts, requesters.select(*ids[:1]), "customer_id"), "accounts")
     transactions = materialize(bank.transactions.join(accounts.select(*ids[:2]), "account_id"), "transactions")
     events = spread_join(bank.events, transactions.select(*ids), "transaction_id")
-    entries = [
-        requesters.select(*ids[:1], details(requesters).alias("customer")),
-        accounts.select(*ids[:2], details(accounts).alias("account")),
-        transactions.select(*ids, details(transactions).alias("transaction")),
-        events.select(*ids, details(events).alias("event")),
-    ]
-    return union_all(entries).withColumn("entry_id", F.monotonically_increasing_id())
-
-
-def _nest(entries: DataFrame) -> DataFrame:
-    """Fold the entries of each part into ``accounts[].transactions[].events[]``, with a single shuffle."""
-
-    def own(*kinds: str) -> list[Column]:
-        return [F.first(kind, ignorenulls=True).alias(kind) for kind in kinds]
-
-    def described(kind: str) -> list[Column | str]:
-        return [f"{kind}_id", F.col(kind).isNull().alias("continued"), f"{kind}.*"]
-
-    def listed(kind: str, children: str) -> Column:
-        member = F.when(F.col(f"{kind}_id").isNotNull(), F.struct(*described(kind), children))
-        return F.sort_array(F.collect_list(member)).alias(f"{kind}s")
-
-    part = ["customer_id", "part"]
-    return (
-        entries.repartition(*part)
-        .groupBy(*part, "account_id", "transaction_id")
-        .agg(*own("customer", "account", "transaction"), F.collect_list("event").alias("events"))
-        .groupBy(*part, "account_id")
-        .agg(*own("customer", "account"), listed("transaction", "events"))
-        .groupBy(*part)
-        .agg(*own("customer"), listed("account", "transactions"))
-        .select(*described("customer"), "part", "accounts")
-    )
-
-
-def summarise_export(documents: DataFrame) -> DataFrame:
-    """One row per exported customer, with what their documents hold: the export's control totals."""
-
-    def count_new(members: Column) -> Column:
-        return F.sum(F.size(F.filter(members, lambda member: ~member["continued"])))
-
-    transactions = F.flatten("accounts.transactions")
-    amount = F.aggregate(
-        F.array_compact(transactions["amount"]),
-        F.lit(0).cast(MONEY_TOTAL),
-        lambda total, term: (total + term).cast(MONEY_TOTAL),
-    )
-    return documents.groupBy("customer_id").agg(
-        *[F.max(name).alias(name) for name in ("request_count", "first_requested_at", "name", "email")],
-        count_new(F.col("accounts")).alias("account_count"),
-        count_new(transactions).alias("transaction_count"),
-        F.sum(F.size(F.flatten(transactions["events"]))).alias("event_count"),
-        total_or_zero(F.sum(amount)).alias("total_amount"),
+    entries = union_all(level(*each) for each in enumerate([requesters, accounts, transactions, events]))
+    positions = {name: F.coalesce(name, F.lit(_BEFORE_ALL_IDS)) for name in ids[1:]}
+    return entries.withColumns({**positions, "entry_id": F.monotonically_increasing_id()})
+
+
+def summarise_export(lines: DataFrame) -> DataFrame:
+    """One row per exported customer, with what their document holds: the export's control totals."""
+    customer = record(request_count=COUNT, first_requested_at=CLOCK_TIME, name=TEXT, email=TEXT)
+    fields = extended(customer, account_id=ID, transaction_id=ID, amount=MONEY)
+    # With one more closing, every line starts with a whole record. The parser ignores what follows that.
+    entry = F.from_json(F.concat(F.regexp_replace("value", "^,", ""), F.lit(_CLOSE)), fields, _JSON_OPTIONS)
+    is_event = F.coalesce("request_count", "account_id", "transaction_id").isNull()
+    return lines.select("customer_id", F.inline(F.array(entry))).groupBy("customer_id").agg(
+        *[F.max(name).alias(name) for name in customer.names],
+        F.count("account_id").alias("account_count"),
+        F.count("transaction_id").alias("transaction_count"),
+        F.count_if(is_event).alias("event_count"),
+        total_or_zero(F.sum("amount")).alias("total_amount"),
     )

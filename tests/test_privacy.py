@@ -6,12 +6,13 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.skew import HOT_KEY_ROWS_SETTING
 from ledgerflow.privacy import protection
 from ledgerflow.privacy.access import export_customer_data, summarise_export
 from ledgerflow.privacy.erasure import erase_customers
 from ledgerflow.privacy.vault import Vault
 from ledgerflow.sources.files import overwrite_parquet
-from tests.support import T0, bank, evaluate, rows, table
+from tests.support import T0, bank, evaluate, rows, settings, table
 
 PORT = {"country": "Ur", "city": "Port"}
 
@@ -93,24 +94,26 @@ def export(spark, tmp_path):
         spark, "privacy_requests", [(1, 1, "access", T0), (2, 1, "access"), (3, 2, "access"), (4, 3, "erase")]
     )
 
-    def run(**options):
-        summary = rows(summarise_export(export_customer_data(asked, raw, str(tmp_path), **options)))
+    def run():
+        summary = rows(summarise_export(export_customer_data(asked, raw, str(tmp_path))))
         assert summary == [(1, 2, T0, "Ana", None, 2, 12, 21, 24), (2, 1, None, "Bo", None, 0, 0, 0, 0)]
-        return [json.loads(line) for file in tmp_path.glob("*.json") for line in file.read_text().splitlines()]
+        folders = sorted(tmp_path.glob("customer_id=*"))
+        return [json.loads("".join(file.read_text() for file in sorted(each.glob("part-*")))) for each in folders]
 
     return run
 
 
 def test_a_customer_gets_one_nested_document_with_nothing_of_others(export):
-    ana, bo = sorted(export(), key=lambda document: document["customer_id"])
+    ana, bo = export()
     assert [account["account_id"] for account in ana["accounts"]] == [10, 11]
+    assert [len(booking["events"]) for booking in ana["accounts"][0]["transactions"]] == [*[0] * 5, 20, 1, *[0] * 5]
     assert ana["accounts"][0]["transactions"][5]["events"][0]["geolocation"] == PORT
-    assert bo["accounts"] == []
+    assert bo["accounts"] == [] and bo.keys() == ana.keys()
     assert "other" not in json.dumps([ana, bo]).lower()
 
 
-def test_a_large_customer_is_cut_into_bounded_parts_without_loss(export, eager_splitting):
-    parts = [document for document in export(part_size=5) if document["customer_id"] == 1]
-    assert sorted((part["part"], part["continued"]) for part in parts) == [(n, n > 1) for n in range(1, 9)]
-    for part in parts:
-        assert sum(len(booking["events"]) for account in part["accounts"] for booking in account["transactions"]) <= 5
+def test_a_document_that_several_tasks_write_is_the_same(spark, export, tmp_path):
+    whole = export()
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert export() == whole
+    assert len(list(tmp_path.glob("customer_id=1/part-*"))) > 2
