@@ -7,6 +7,7 @@ anything after the first value, and it rounds numbers with an exponent or over 3
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +16,9 @@ from pyspark.sql import types as T
 
 from ledgerflow.schemas import DOUBLE, EXACT_NUMBER, FLAG, ID, TEXT
 
-# A number too wide for a variant travels through it as {"<this name>": "<its digits>"}. U+FDD0 is one
-# of the code points that Unicode reserves for such internal markers.
-_WIDE = chr(0xFDD0) + "number"
+# A number too wide for a variant travels through it as {"<this name>": "<its digits>"}. The name is drawn
+# for each run and appears in no output, so no sender can pass an object off as a number.
+_WIDE = f"number{secrets.token_hex(16)}"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
 _LOOKS_WIDE = r"-?(?:[\d.]{39}|[\d.]++[eE])"
 _WIDE_NUMBER = rf"(?={_LOOKS_WIDE}){_NUMBER}"
