@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, datetime, time
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import normalised
-from ledgerflow.functions.times import epoch_micros, micros, utc_clock_time
-from ledgerflow.operators.rows import latest_per_key, not_null
+from ledgerflow.functions.times import transaction_date, utc_clock_time
+from ledgerflow.operators.rows import not_null
 from ledgerflow.operators.windows import over_groups, row_number
-from ledgerflow.schemas import DOUBLE
+from ledgerflow.schemas import CLOCK_TIME, DOUBLE
 from ledgerflow.session import run_concurrently
-from ledgerflow.sources.storage import materialize, materialize_observed
+from ledgerflow.sources.storage import materialize
 from ledgerflow.streaming.messages import EVENT_TIME, accepted_payments
 
 # Every user starts with this many payments' worth of the population's habits, so that a short
@@ -25,18 +26,36 @@ _LEAST_VARIANCE = 0.01
 
 
 def _current_payments(deliveries: DataFrame) -> DataFrame:
-    """The last delivery of each payment that has a user, with the measures that habits are made of."""
-    payments = accepted_payments(deliveries).select(
-        "transaction_id", "seq", "received_at", "user_id", "amount", "merchant", EVENT_TIME
+    """Each payment that has a user, as its latest message states it, with the measures that habits are made of.
+
+    A message counts from its first delivery, and a payment's ``arrival`` is that of its first message.
+    So a redelivery changes nothing.
+    """
+    stated = F.struct("user_id", "amount", "merchant", EVENT_TIME)
+    payments = (
+        accepted_payments(deliveries)
+        .groupBy("transaction_id", "message_id")
+        .agg(F.min("seq").alias("seq"), F.min("received_at").alias("arrival"), F.min_by(stated, "seq").alias("stated"))
+        .groupBy("transaction_id")
+        .agg(F.min("arrival").alias("arrival"), F.max_by("stated", "seq").alias("stated"))
+        .select("transaction_id", "arrival", "stated.*")
     )
     amount = F.col("amount").cast(DOUBLE)
     measures = {
         "size": F.signum(amount) * F.log1p(F.abs(amount)),
         "shop": normalised(F.col("merchant")),
         "hours": F.floor(F.hour(utc_clock_time(F.col(EVENT_TIME))) / _HOURS_PER_BAND),
-        "arrival": epoch_micros(F.col("received_at")),
     }
-    return latest_per_key(payments, ["transaction_id"], ["seq"]).where(not_null("user_id")).withColumns(measures)
+    return payments.where(not_null("user_id")).withColumns(measures)
+
+
+def _start_of_last_day(payments: DataFrame) -> datetime:
+    """The latest midnight since which a hundredth of the payments arrived. A few stragglers do not move it."""
+    # The calendar keeps this list short.
+    days = payments.groupBy(transaction_date(F.col("arrival")).alias("day")).count().orderBy(F.desc("day")).collect()
+    since = list(accumulate(count for _, count in days))
+    busy = (day for (day, _), count in zip(days, since, strict=True) if 100 * count >= since[-1])
+    return datetime.combine(next(busy, date.max), time.min)
 
 
 def _with_habits(new: DataFrame, history: DataFrame) -> DataFrame:
@@ -63,15 +82,17 @@ def _with_habits(new: DataFrame, history: DataFrame) -> DataFrame:
     return known.fillna(0, subset=[name for name in known.columns if name not in new.columns])
 
 
-def rank_unusual_payments(deliveries: DataFrame, new_period: timedelta = timedelta(days=1)) -> DataFrame:
-    """Score and rank the payments of the last ``new_period`` against the habits shown before it.
+def rank_unusual_payments(deliveries: DataFrame, new_since: datetime | None = None) -> DataFrame:
+    """Score and rank the payments that first arrived from ``new_since`` on, against the habits shown before.
+
+    ``new_since`` is a UTC clock time, by default the start of the last day that had a real share of arrivals.
 
     ``anomaly_score`` adds three surprises, each a negative log-likelihood: of the amount under the
     user's log-normal distribution, and of the merchant and the time of day under the user's own
     frequencies. A missing value surprises nobody. Rank 1 is the most unusual payment.
     """
-    payments, seen = materialize_observed(_current_payments(deliveries), "payments", latest=F.max("arrival"))
-    is_new = F.col("arrival") > (seen["latest"] or 0) - micros(new_period)
+    payments = materialize(_current_payments(deliveries), "payments")
+    is_new = F.col("arrival") >= F.lit((new_since or _start_of_last_day(payments)).isoformat()).cast(CLOCK_TIME)
     history = payments.where(~is_new)
     population = history.agg(
         F.count("*").alias("payments"),

@@ -5,16 +5,18 @@ Each ``*_SQL`` constant states, in DuckDB's dialect, the columns of a result tha
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.models.anomalies import rank_unusual_payments
 from ledgerflow.models.forecast import forecast_daily_volume
 from ledgerflow.models.risk import classify_high_risk, impute_fraud_scores
 from ledgerflow.models.segments import segment_customers
+from ledgerflow.operators.rows import with_report
 from ledgerflow.schemas import TRANSACTIONS
 from ledgerflow.sources.tables import read_bank, read_table
 
-
 KNOWN_SCORES_SQL = """
     SELECT transaction_id, max(fraud_score) FILTER (fraud_score BETWEEN 0 AND 1) AS known_score,
            CASE WHEN known_score IS NULL THEN 'unscored' WHEN transaction_id % 5 = 0 THEN 'test' ELSE 'train' END
@@ -26,7 +28,8 @@ KNOWN_SCORES_SQL = """
 def fraud_score_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn fraud scores from the scored transactions, and estimate one for every transaction."""
     bank = read_bank(spark, data_dir)
-    return impute_fraud_scores(bank.transactions, bank.accounts, bank.events).predictions
+    learned = impute_fraud_scores(bank.transactions, bank.accounts, bank.events)
+    return with_report(learned.predictions, "predicted_score", learned.quality)
 
 
 KNOWN_LABELS_SQL = f"""
@@ -38,7 +41,8 @@ KNOWN_LABELS_SQL = f"""
 def high_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to recognise high-risk transactions without the upstream score."""
     bank = read_bank(spark, data_dir)
-    return classify_high_risk(bank.transactions, bank.accounts, bank.events).predictions
+    learned = classify_high_risk(bank.transactions, bank.accounts, bank.events)
+    return with_report(learned.predictions, "risk_probability", learned.quality)
 
 
 BEHAVIOUR_SQL = """
@@ -61,6 +65,6 @@ def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_daily_volume(read_table(spark, data_dir, TRANSACTIONS.name), horizon_days=28)
 
 
-def payment_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the last day's payments by how unusual they are for their user."""
-    return rank_unusual_payments(read_table(spark, data_dir, "queue_messages"))
+def payment_anomalies(spark: SparkSession, data_dir: str, new_since: datetime | None = None) -> DataFrame:
+    """Rank the payments that first arrived since a UTC time, by default on the last day, by how unusual they are."""
+    return rank_unusual_payments(read_table(spark, data_dir, "queue_messages"), new_since)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -36,6 +38,15 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return latest.select(*keys, "_latest.*").select(*rows.columns)
 
 
+def with_report(rows: DataFrame, column: str, figures: Mapping[str, object]) -> DataFrame:
+    """Tell figures about a whole result: on the standard error stream, and in a column's metadata.
+
+    The metadata stays with the result when it is written as Parquet.
+    """
+    print(f"{column}: {json.dumps(figures)}", file=sys.stderr)
+    return rows.withMetadata(column, {"report": json.dumps(figures)})
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the cache for the length of the block. Lost partitions are computed again."""

@@ -154,8 +154,21 @@ def test_payments_rank_by_how_much_they_break_their_own_users_habits(spark):
     ranked = rank_unusual_payments(table(spark, "queue_messages", deliveries))
     assert rows(ranked, "anomaly_rank", "transaction_id") == list(enumerate(new, start=1))
 
+    _, message_id, _, body = deliveries[0]
+    redelivered = table(spark, "queue_messages", [*deliveries, (999, message_id, after(days=9), body)])
+    assert rows(rank_unusual_payments(redelivered)) == rows(ranked)
+    assert rank_unusual_payments(redelivered, new_since=T0).count() == len(history) + len(new)
+    straggler = payment(999, "straggler", received_at=after(days=9), user_id="thrifty")
+    assert rank_unusual_payments(table(spark, "queue_messages", [*deliveries, straggler])).count() == len(new) + 1
+
 
 def test_awkward_payments_get_finite_scores_and_gapless_ranks(spark, awkward_dir, eager_splitting):
     ranks, scores = columns(queries.payment_anomalies(spark, awkward_dir), "anomaly_rank", "anomaly_score")
     assert list(ranks) == list(range(1, len(ranks) + 1)) != []
     assert np.isfinite(scores).all() and (np.diff(scores) <= 0).all()
+
+
+def test_a_learning_job_reports_its_quality(spark, small_dir, capsys):
+    result = queries.fraud_score_imputation(spark, small_dir)
+    assert "baseline_rmse" in result.schema["predicted_score"].metadata["report"]
+    assert "baseline_rmse" in capsys.readouterr().err
