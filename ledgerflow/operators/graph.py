@@ -12,9 +12,8 @@ from itertools import count
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.rows import cached, not_null, union_all
-from ledgerflow.operators.skew import SALT, HotKeys, spread_join
-from ledgerflow.session import parallelism
+from ledgerflow.operators.rows import not_null
+from ledgerflow.operators.skew import HotKeys, spread_join
 from ledgerflow.sources.files import overwrite_parquet
 from ledgerflow.sources.storage import materialize, materialize_counted, scratch_folder, scratch_scope
 
@@ -30,15 +29,15 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     """
     path = f"{scratch_folder(memberships.sparkSession, 'components')}/rows"
     with scratch_scope():
-        return overwrite_parquet(_merge_until_no_edges(memberships), path)
+        memberships = materialize(_usable(memberships), "memberships")
+        hubs = memberships.groupBy("link").agg(F.min("node").alias("other"), F.max("node").alias("_last"))
+        spokes = spread_join(memberships, hubs.where(F.col("other") != F.col("_last")), "link")
+        return overwrite_parquet(components_of_pairs(spokes), path)
 
 
-def _merge_until_no_edges(memberships: DataFrame) -> DataFrame:
-    memberships = materialize(_usable(memberships), "memberships")
-    hubs = memberships.groupBy("link").agg(F.min("node").alias("other"), F.max("node").alias("_last"))
-    spokes = spread_join(memberships, hubs.where(F.col("other") != F.col("_last")), "link")
-    edges, remaining = materialize_counted(_distinct_edges(spokes), "edges")
-
+def components_of_pairs(pairs: DataFrame) -> DataFrame:
+    """:func:`connected_components` for edges ``(node, other)``, read from scratch tables in the caller's scope."""
+    edges, remaining = materialize_counted(_distinct_edges(pairs), "edges")
     mergers = []
     while remaining:
         mergers.append(_merge_neighbours(edges, seed=len(mergers)))
@@ -86,32 +85,32 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     """``(node, origin, hops)`` for every node that can be reached from a ``node`` of ``origins``.
 
     ``hops`` is the fewest steps from any origin, and ``origin`` the smallest origin that near. The
-    search is breadth first from all origins at once. The memberships are partitioned once by node
-    and once by link, so each step shuffles only what the frontier touches.
+    search is breadth first from all origins at once. Each hop uses up the links that it crosses and
+    the nodes that it leaves, so the next one reads only what is still unreached.
     """
     spark = memberships.sparkSession
     folder = scratch_folder(spark, "distances")
-    memberships = materialize(_usable(memberships).distinct(), "memberships")
-    hot_nodes, hot_links = HotKeys.find(memberships, "node"), HotKeys.find(memberships, "link")
-    by_node = hot_nodes.spread(memberships).repartition(parallelism(spark), "node", SALT)
-    by_link = hot_links.spread(memberships).repartition(parallelism(spark), "link", SALT)
-
-    frontier = origins.select("node", F.col("node").alias("origin")).distinct()
-    levels: list[DataFrame] = []
-    with cached(by_node), cached(by_link):
+    reached = origins.select("node", F.col("node").alias("origin"))
+    with scratch_scope():
+        unreached = materialize(_usable(memberships).distinct(), "memberships")
+        hot_links = HotKeys.find(unreached, "link")
         for hops in count():
             size = Observation()
-            counted = frontier.observe(size, F.count("*").alias("nodes"))
-            # Neighbours differ by at most one hop, so only the last two levels can be met again.
-            levels = [*levels[-1:], overwrite_parquet(counted, f"{folder}/hops={hops}")]
+            nearest = _least_origin(reached, "node").observe(size, F.count("*").alias("nodes"))
+            frontier = overwrite_parquet(nearest, f"{folder}/hops={hops}")
             if not size.get["nodes"]:
                 break
-            links = _pass_on(levels[-1], by_node, hot_nodes, to="link")
-            frontier = _pass_on(links, by_link, hot_links, to="node").join(union_all(levels), "node", "left_anti")
+            reached, unreached = _hop(frontier, unreached, hot_links)
     return spark.read.schema("node bigint, origin bigint, hops int").parquet(folder)
 
 
-def _pass_on(holders: DataFrame, memberships: DataFrame, hot: HotKeys, to: str) -> DataFrame:
-    """Hand the holders' origins along their memberships. Each receiver keeps the smallest."""
-    handed = memberships.join(hot.replicate(holders), [hot.column, SALT])
-    return handed.groupBy(to).agg(F.min("origin").alias("origin"))
+def _least_origin(rows: DataFrame, per: str) -> DataFrame:
+    return rows.groupBy(per).agg(F.min("origin").alias("origin"))
+
+
+def _hop(frontier: DataFrame, memberships: DataFrame, hot_links: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """The memberships of other nodes: those in a link of the frontier, with its ``origin``, and the rest."""
+    crossed = _least_origin(memberships.join(frontier, "node"), "link")
+    others = memberships.join(frontier, "node", "left_anti")
+    marked = materialize(spread_join(others, crossed, "link", "left", hot_links), "memberships")
+    return marked.where(not_null("origin")), marked.where(F.col("origin").isNull()).drop("origin")

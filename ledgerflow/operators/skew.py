@@ -18,6 +18,7 @@ from ledgerflow.sources.storage import estimated_bytes
 SALT = "_salt"
 HOT_KEY_ROWS_SETTING = "spark.ledgerflow.hotKeyRows"
 
+_MATCHED = "_matched"
 _TYPICAL_ROW_BYTES = 32
 _SAMPLED_ROWS_PER_HOT_KEY = 32
 # A key outside the thousand most frequent holds under 0.1% of the rows, and joins in the usual way.
@@ -79,16 +80,8 @@ def spread_join(
     hot = hot or HotKeys.find(many, key)
     if not hot.values:
         return many.join(one, key, how)
-    if how == "right":
-        return _join_hot_keys_in_place(many, one, hot)
-    return hot.spread(many).join(hot.replicate(one), [key, SALT], how).drop(SALT)
-
-
-def _join_hot_keys_in_place(many: DataFrame, one: DataFrame, hot: HotKeys) -> DataFrame:
-    """A right join in which the rows of hot keys are not shuffled at all.
-
-    A hot key was seen in ``many``, so an inner join does for it. What is broadcast is one row for each
-    of at most ``_MOST_HOT_KEYS`` keys.
-    """
-    crowded = many.where(hot.is_hot).join(F.broadcast(one.where(hot.is_hot)), hot.column)
-    return many.where(~hot.is_hot).join(one.where(~hot.is_hot), hot.column, "right").unionByName(crowded)
+    if how != "right":
+        return hot.spread(many).join(hot.replicate(one), [key, SALT], how).drop(SALT)
+    # A hot key was seen in `many`, so those of its copies in `one` that meet nothing are surplus.
+    joined = hot.spread(many).withColumn(_MATCHED, F.lit(True)).join(hot.replicate(one), [key, SALT], how)
+    return joined.where(F.col(_MATCHED).isNotNull() | ~hot.is_hot).drop(SALT, _MATCHED)

@@ -152,3 +152,11 @@ def test_nearest_origins_equal_a_search_from_each_origin(spark, eager_splitting)
     memberships = frame(spark, "node bigint, link string", records)
     found = graph.nearest_origins(memberships, frame(spark, "node bigint", [(node,) for node in origins * 2]))
     assert rows(found, "node", "hops", "origin") == sorted((node, *best) for node, best in nearest.items())
+
+
+def test_each_hop_of_a_search_reads_less_than_the_last(spark, monkeypatch):
+    sizes, hop = [], graph._hop
+    monkeypatch.setattr(graph, "_hop", lambda *step: sizes.append(step[1].count()) or hop(*step))
+    chain = frame(spark, "node bigint, link bigint", [(node, node + side) for node in range(4) for side in (0, 1)])
+    assert graph.nearest_origins(chain, chain.where("node = 0")).count() == 4
+    assert sizes == [8, 5, 3, 1]
