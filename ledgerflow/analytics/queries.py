@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerflow.analytics import accounts, customers, reports, sampling, sketches
 from ledgerflow.operators.rows import union_labelled
 from ledgerflow.plans.queries import FACT_SQL
-from ledgerflow.plans.star import build_star
+from ledgerflow.plans.star import build_star, date_dimension, summed_fact, transaction_fact
 from ledgerflow.schemas import CUSTOMERS, MONEY_TOTAL, TRANSACTIONS
 from ledgerflow.sources.files import overwrite_parquet
 from ledgerflow.sources.storage import scratch_folder
@@ -56,8 +56,9 @@ PERIOD_TOTALS_SQL = f"""
 
 def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and sum the facts per month and per year."""
-    star = build_star(read_bank(spark, data_dir))
-    return reports.period_totals(star.fact_transactions, star.dim_dates)
+    bank = read_bank(spark, data_dir)
+    fact = summed_fact(bank.transactions, bank.accounts, bank.events)
+    return reports.period_totals(fact, date_dimension(bank.transactions))
 
 
 DASHBOARD_CUBE_SQL = f"""
@@ -71,8 +72,8 @@ DASHBOARD_CUBE_SQL = f"""
 
 def star_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute totals for every combination of year, account type, transaction type and device."""
-    star = build_star(read_bank(spark, data_dir))
-    return reports.dashboard_cube(star.fact_transactions, star.dim_accounts)
+    bank = read_bank(spark, data_dir)
+    return reports.dashboard_cube(transaction_fact(bank.transactions, bank.accounts, bank.events, "account_type"))
 
 
 MONTHLY_LEADERS_SQL = f"""

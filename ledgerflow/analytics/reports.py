@@ -38,8 +38,12 @@ def customer_totals(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
 
 
 def period_totals(fact: DataFrame, dim_dates: DataFrame) -> DataFrame:
-    """Count and sum of the dated facts per month and per year; ``grain`` tells the two apart."""
-    per_day = fact.groupBy("date_key").agg(F.count("*").alias("facts"), F.sum("amount").alias("amount"))
+    """Count and sum of the dated facts per month and per year; ``grain`` tells the two apart.
+
+    A row with a ``fact_count`` stands for that many facts.
+    """
+    facts = F.sum("fact_count") if "fact_count" in fact.columns else F.count("*")
+    per_day = fact.groupBy("date_key").agg(facts.alias("facts"), F.sum("amount").alias("amount"))
     return (
         join_dimension(per_day, dim_dates, "date_key")
         .groupingSets([["year", "month"], ["year"]], "year", "month")
@@ -52,11 +56,12 @@ def period_totals(fact: DataFrame, dim_dates: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_cube(fact: DataFrame, dim_accounts: DataFrame) -> DataFrame:
+def dashboard_cube(fact: DataFrame) -> DataFrame:
     """Facts, money and distinct customers for all combinations of year, account type, type and device.
 
-    ``rolled_up`` has one bit for each attribute that a row sums over, from 8 for the year down to 1
-    for the device, which tells a subtotal from a null value.
+    ``fact`` must have the ``account_type``; :func:`join_dimension` adds it to a stored one. ``rolled_up`` has
+    one bit for each attribute that a row sums over, from 8 for the year down to 1 for the device, which
+    tells a subtotal from a null value.
 
     ``cube`` with a distinct count would shuffle every customer's rows sixteen times. Here they are
     summed and shuffled once, by customer, and are repeated and made distinct where they then lie.
@@ -64,8 +69,7 @@ def dashboard_cube(fact: DataFrame, dim_accounts: DataFrame) -> DataFrame:
     bits = dict(zip(_CUBE_ATTRIBUTES, (8, 4, 2, 1), strict=True))
     sums = [F.sum("fact_count").alias("fact_count"), F.sum("total_amount").cast(MONEY_TOTAL).alias("total_amount")]
     return (
-        join_dimension(fact, dim_accounts, "account_key")
-        .withColumn("year", year_of_key(F.col("date_key")))
+        fact.withColumn("year", year_of_key(F.col("date_key")))
         .groupBy(*_CUBE_ATTRIBUTES, "customer_key")
         .agg(F.count("*").alias("fact_count"), F.sum("amount").alias("total_amount"))
         .repartition("customer_key")

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.rows import latest_per_key, union_all
 from ledgerflow.plans.star import DIM_CUSTOMERS, FACT, customer_dimension, increment_fact
 from ledgerflow.quality.conform import conform
-from ledgerflow.schemas import CUSTOMERS, INTEGER, TRANSACTIONS, TableSpec, extended
-from ledgerflow.sources.files import overwrite_parquet, read_parquet
-from ledgerflow.sources.storage import empty_table, is_complete, materialize
+from ledgerflow.schemas import CUSTOMERS, INTEGER, TRANSACTIONS, TableSpec, extended, record
+from ledgerflow.session import parallelism
+from ledgerflow.sources.files import overwrite_parquet, read_parquet, rewrite_parquet
+from ledgerflow.sources.storage import empty_table, exists, is_complete, matching_paths, materialize
 
 MONTH = "month_key"
 UNDATED_MONTH = 0
 
-_LANES = 8
+_MONTHS = record(**{MONTH: INTEGER})
 
 
 def _winning_rows(staged: DataFrame, table: TableSpec, quarantine_path: str) -> DataFrame:
@@ -32,40 +35,36 @@ def merge_customers(staged: DataFrame, dimension_path: str, journal_root: str) -
     go to ``<journal_root>/merged`` and are returned. Only then is the dimension replaced, and a rerun
     restores it from that copy if the job stopped in between.
     """
-    spark, merged_path = staged.sparkSession, f"{journal_root}/merged"
-    if is_complete(spark, merged_path) and not is_complete(spark, dimension_path):
-        overwrite_parquet(read_parquet(spark, merged_path, DIM_CUSTOMERS), dimension_path)
-
-    attributes = F.struct(*DIM_CUSTOMERS.names[1:])
-    stored = read_parquet(spark, dimension_path, DIM_CUSTOMERS).select("customer_key", attributes.alias("old"))
     changes = customer_dimension(_winning_rows(staged, CUSTOMERS, f"{journal_root}/quarantine"))
-    old, new = F.col("old"), F.col("new")
+    attributes, old, new = F.struct(*DIM_CUSTOMERS.names[1:]), F.col("old"), F.col("new")
     action = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
-    merged = (
-        stored.join(changes.select("customer_key", attributes.alias("new")), "customer_key", "full")
-        .withColumn("current", F.coalesce(new, old))
-        .select("customer_key", "current.*", action.alias("merge_action"))
-    )
-    merged = overwrite_parquet(merged, merged_path)
-    overwrite_parquet(merged.select(*DIM_CUSTOMERS.names), dimension_path)
-    return merged
+
+    def merge(stored: DataFrame) -> DataFrame:
+        return (
+            stored.select("customer_key", attributes.alias("old"))
+            .join(changes.select("customer_key", attributes.alias("new")), "customer_key", "full")
+            .withColumn("current", F.coalesce(new, old))
+            .select("customer_key", "current.*", action.alias("merge_action"))
+        )
+
+    return rewrite_parquet(staged.sparkSession, dimension_path, DIM_CUSTOMERS, f"{journal_root}/merged", merge)
 
 
 def _month() -> Column:
     return F.coalesce(F.floor(F.col("date_key") / 100), F.lit(UNDATED_MONTH)).cast(INTEGER)
 
 
-def _gathered_by_month(rows: DataFrame) -> DataFrame:
-    """Arrange rows so that a small month gets few files and a large one many tasks.
+def write_monthly_fact(fact: DataFrame, path: str) -> None:
+    """Replace the table at ``path`` by the fact, in one ``month_key=yyyyMM`` folder per month.
 
-    Rebalancing splits by compressed size, and so overlooks masses of equal rows. The lanes part those.
+    Rows are dealt to the writers one by one, which parts even masses of equal rows.
     """
-    return rows.withColumn("lane", F.spark_partition_id() % _LANES).hint("rebalance", MONTH, "lane").drop("lane")
+    dealt = fact.select(*FACT.names).repartition(parallelism(fact.sparkSession))
+    overwrite_parquet(dealt.withColumn(MONTH, _month()), path, partition_by=[MONTH])
 
 
-def write_monthly_fact(fact: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` by the fact, in one ``month_key=yyyyMM`` folder per month."""
-    overwrite_parquet(_gathered_by_month(fact.withColumn(MONTH, _month())), path, partition_by=[MONTH])
+def is_stored_by_month(spark: SparkSession, path: str) -> bool:
+    return bool(matching_paths(spark, f"{path}/{MONTH}=*")) or exists(spark, f"{path}/_pending")
 
 
 def read_monthly_fact(spark: SparkSession, path: str) -> DataFrame:
@@ -76,19 +75,36 @@ def read_monthly_fact(spark: SparkSession, path: str) -> DataFrame:
 def merge_transactions(
     staged: DataFrame, accounts: DataFrame, events: DataFrame, fact_path: str, quarantine_path: str
 ) -> list[int]:
-    """Merge late and corrected transactions into the monthly fact, and return the months rewritten.
+    """Merge late and corrected transactions into the monthly fact by :func:`replace_facts`."""
+    changes = materialize(_winning_rows(staged, TRANSACTIONS, quarantine_path), "changes")
+    return replace_facts(fact_path, [changes.select("transaction_id")], increment_fact(changes, accounts, events))
+
+
+def without(facts: DataFrame, outdated: Sequence[DataFrame]) -> DataFrame:
+    """The facts that match no row of any of the ``outdated`` tables of keys."""
+    for keys in outdated:
+        facts = facts.join(keys, keys.columns, "left_anti")
+    return facts
 
-    A month is rewritten only if its rows really change. Merging the same rows again therefore writes
-    nothing, and a rerun after a failure finishes the months that are still open.
+
+def replace_facts(fact_path: str, outdated: Sequence[DataFrame], gained: DataFrame) -> list[int]:
+    """Swap the monthly fact's rows with ``outdated`` keys for the ``gained`` ones, and return the months rewritten.
+
+    A month is rewritten only if its rows really change, so doing the same again writes nothing. The new
+    months are complete in the table's ``_pending`` folder before a stored one is touched. If a run stops
+    after that, the next one puts them in place first.
     """
-    changes = materialize(_winning_rows(staged, TRANSACTIONS, quarantine_path), "changes")
-    gained = materialize(increment_fact(changes, accounts, events).withColumn(MONTH, _month()), "gained")
-    stored = read_monthly_fact(staged.sparkSession, fact_path)
+    spark = gained.sparkSession
+    _install_pending_months(spark, fact_path)
+    gained, stored = materialize(gained.withColumn(MONTH, _month()), "gained"), read_monthly_fact(spark, fact_path)
+    lost = [without(stored, outdated[:i]).join(keys, keys.columns, "left_semi") for i, keys in enumerate(outdated)]
 
-    months = _months_that_differ(stored.join(changes, "transaction_id", "left_semi"), gained)
+    months = _months_that_differ(union_all(lost), gained)
     if months:
-        merged = stored.join(changes, "transaction_id", "left_anti").unionByName(gained)
-        _replace_months(merged.where(F.col(MONTH).isin(months)), months, fact_path)
+        merged = without(stored, outdated).unionByName(gained)
+        write_monthly_fact(merged.where(F.col(MONTH).isin(months)), f"{fact_path}/_pending/rows")
+        overwrite_parquet(spark.range(1).select(F.explode(F.lit(months)).alias(MONTH)), f"{fact_path}/_pending/months")
+        _install_pending_months(spark, fact_path)
     return months
 
 
@@ -99,10 +115,15 @@ def _months_that_differ(lost: DataFrame, gained: DataFrame) -> list[int]:
     return sorted(row[MONTH] for row in differences.select(MONTH).distinct().collect())
 
 
-def _replace_months(contents: DataFrame, months: list[int], fact_path: str) -> None:
-    written = Observation()
-    rows = _gathered_by_month(contents).observe(written, F.collect_set(MONTH).alias("months"))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(fact_path)
+def _install_pending_months(spark: SparkSession, fact_path: str) -> None:
+    list_path, rows_path = f"{fact_path}/_pending/months", f"{fact_path}/_pending/rows"
+    months = read_parquet(spark, list_path, _MONTHS).collect() if is_complete(spark, list_path) else []
+    if not months:
+        return
+    writer = read_monthly_fact(spark, rows_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(MONTH).parquet(fact_path)
     # A dynamic overwrite leaves a month alone if it has no rows for it.
-    for month in set(months) - set(written.get["months"]):
-        overwrite_parquet(empty_table(contents.sparkSession, FACT), f"{fact_path}/{MONTH}={month}")
+    for (month,) in months:
+        if not exists(spark, f"{rows_path}/{MONTH}={month}"):
+            overwrite_parquet(empty_table(spark, FACT), f"{fact_path}/{MONTH}={month}")
+    overwrite_parquet(empty_table(spark, _MONTHS), list_path)

@@ -6,19 +6,22 @@ Each ``*_SQL`` constant states a job's result in DuckDB's dialect, and the tests
 from __future__ import annotations
 
 from contextlib import suppress
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.analytics import reports
-from ledgerflow.plans import merges, star, warehouse
+from ledgerflow.operators.rows import union_labelled
+from ledgerflow.plans import merges, snapshots, star, warehouse
 from ledgerflow.privacy.queries import DEMO_SALT
 from ledgerflow.quality.queries import CONFORMED_MONEY_ROWS_SQL
-from ledgerflow.schemas import ACCOUNTS, CUSTOMERS, EVENTS_TABLE, RELATIONAL_TABLES, TRANSACTIONS
+from ledgerflow.schemas import ACCOUNTS, CUSTOMERS, EVENTS_TABLE, RELATIONAL_TABLES, TRANSACTIONS, TableSpec
 from ledgerflow.sources import catalog
-from ledgerflow.sources.files import export_csv, overwrite_parquet
+from ledgerflow.sources.files import export_csv, overwrite_parquet, overwrite_tables
+from ledgerflow.sources.queries import LANDED_DOCUMENTS_SQL
 from ledgerflow.sources.storage import scratch_folder
-from ledgerflow.sources.tables import read_bank, read_table, table_path
+from ledgerflow.sources.tables import read_bank, read_json_table, read_later_bank, read_table, table_path
 
 
 class _PlannedStop(Exception):
@@ -145,17 +148,101 @@ DESCRIBED_FACT_SQL = f"""
 """
 
 
-def star_schema_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the star, and return the written fact with one attribute from each written dimension."""
-    written = warehouse.refresh_star(spark, *_raw_zone(spark, data_dir), scratch_folder(spark, "analytics"))
+def _described_fact(stored: star.Star) -> DataFrame:
+    """The accounts meet their owners first, so that the fact is shuffled once for both."""
+    owned = stored.dim_accounts.join(stored.dim_customers, "customer_key", "left").drop("customer_key")
     return (
-        written.fact_transactions.join(written.dim_accounts.drop("customer_key"), "account_key", "left")
-        .join(written.dim_customers, "customer_key", "left")
-        .join(written.dim_dates, "date_key", "left")
+        stored.fact_transactions.join(owned, "account_key", "left")
+        .join(stored.dim_dates, "date_key", "left")
         .select(*star.FACT.names, "account_type", "name", F.col("date").alias("transaction_date"))
     )
 
 
+def star_schema_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the star, and return the written fact with one attribute from each written dimension."""
+    written = warehouse.refresh_star(spark, *_raw_zone(spark, data_dir), scratch_folder(spark, "analytics"))
+    return _described_fact(written)
+
+
+LATER_DESCRIBED_FACT_SQL = DESCRIBED_FACT_SQL.replace("bank_", "later_")
+
+
+def star_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star, apply what changed up to the next snapshot, and return the fact with its dimensions' values."""
+    earlier, root = read_bank(spark, data_dir), scratch_folder(spark, "analytics")
+    dimensions = star.build_star(earlier)._asdict()
+    merges.write_monthly_fact(dimensions.pop("fact_transactions"), f"{root}/fact_transactions")
+    overwrite_tables(dimensions, root)
+    return _described_fact(snapshots.refresh_star_incrementally(root, earlier, read_later_bank(spark, data_dir)))
+
+
+# The names under which the change feed shows each table's columns.
+_FEED_NAMES = {
+    CUSTOMERS: ["row_id", "name", "email", "phone", "address"],
+    ACCOUNTS: ["row_id", "parent_id", "kind", "money", "happened_at"],
+    TRANSACTIONS: ["row_id", "parent_id", "kind", "money", "happened_at"],
+}
+_FEED_VALUES = ["parent_id", "name", "email", "phone", "address", "kind", "money", "happened_at"]
+_FEED_COLUMNS = ["source_table", "row_id", "row_image", "change_kind", "changed_columns", *_FEED_VALUES]
+
+
+def _changed_rows_sql(table: TableSpec, image: str) -> str:
+    own, other, lone = (table.name, table.later_name, "deleted")
+    if image == "after":
+        own, other, lone = other, own, "inserted"
+    values = ", ".join(f"own.{a} AS {b}" for a, b in zip(table.schema.names, _FEED_NAMES[table], strict=True))
+    differing = ", ".join(f"if(own.{name} IS DISTINCT FROM other.{name}, '{name}', NULL)" for name in table.schema.names)
+    return f"""
+        SELECT '{table.name}' AS source_table, '{image}' AS row_image, {values},
+               if(other.{table.key} IS NULL, '{lone}', 'updated') AS change_kind,
+               if(change_kind = 'updated', concat_ws(',', {differing}), NULL) AS changed_columns
+        FROM (FROM {own} EXCEPT FROM {other}) own LEFT JOIN {other} other ON own.{table.key} = other.{table.key}
+    """
+
+
+CHANGE_FEED_SQL = "SELECT {} FROM ({})".format(
+    ", ".join(_FEED_COLUMNS),
+    "UNION ALL BY NAME".join(_changed_rows_sql(table, image) for table in _FEED_NAMES for image in ("before", "after")),
+)
+
+
+def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rows that were inserted, updated or deleted between two snapshots, before and after."""
+
+    def feed(table: TableSpec) -> DataFrame:
+        both = [read_table(spark, data_dir, name) for name in (table.name, table.later_name)]
+        images = snapshots.row_images(snapshots.compare_snapshots(*both, table.key))
+        values = [F.col("row")[a].alias(b) for a, b in zip(table.schema.names, _FEED_NAMES[table], strict=True)]
+        changed = F.array_join("changed_columns", ",").alias("changed_columns")
+        return images.select("row_image", "change_kind", changed, *values)
+
+    feeds = {table.name: feed(table) for table in RELATIONAL_TABLES}
+    return union_labelled(feeds, "source_table").select(*_FEED_COLUMNS)
+
+
+ACCOUNT_VERSIONS_SQL = """
+    WITH versions AS (
+        SELECT *, 1 AS number, DATE '2025-07-01' AS opens, NULL AS closes
+        FROM (FROM bank_accounts INTERSECT FROM later_accounts)
+        UNION ALL SELECT *, 1, DATE '2025-07-01', DATE '2025-07-08' FROM (FROM bank_accounts EXCEPT FROM later_accounts)
+        UNION ALL SELECT *, if(account_id IN (SELECT account_id FROM bank_accounts), 2, 1), DATE '2025-07-08', NULL
+        FROM (FROM later_accounts EXCEPT FROM bank_accounts))
+    SELECT account_id AS account_key, number AS version_no, customer_id AS customer_key, account_type, opened_at,
+           balance, opens AS valid_from, closes AS valid_to, closes IS NULL AS is_current
+    FROM versions
+"""
+
+
+def dim_accounts_history(
+    spark: SparkSession, data_dir: str, first_day: date = date(2025, 7, 1), later_day: date = date(2025, 7, 8)
+) -> DataFrame:
+    """Load two snapshots of the accounts in turn, and return every version with the dates it was in force."""
+    history = snapshots.AccountHistory(spark, scratch_folder(spark, "account-history"))
+    for name, day in ((ACCOUNTS.name, first_day), (ACCOUNTS.later_name, later_day)):
+        history.load(read_table(spark, data_dir, name), day)
+    return history.read()
+
+
 CONTROL_TOTALS_SQL = f"""
     SELECT 'dim_customers' AS table_name, count(*) AS row_count, count(DISTINCT customer_id) AS distinct_keys,
            NULL::DECIMAL(22, 2) AS money_total FROM bank_customers
@@ -189,8 +276,9 @@ CUSTOMER_TOTALS_SQL = f"""
 
 def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the total transaction amount per customer name and email, largest first."""
-    customers = star.customer_dimension(read_table(spark, data_dir, CUSTOMERS.name))
-    return reports.customer_totals(_fact_of(spark, data_dir), customers)
+    bank = read_bank(spark, data_dir)
+    fact = star.summed_fact(bank.transactions, bank.accounts, bank.events)
+    return reports.customer_totals(fact, star.customer_dimension(bank.customers))
 
 
 HASHED_CUSTOMER_TOTALS_SQL = f"""
@@ -220,6 +308,22 @@ def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.run_warehouse(sources, scratch_folder(spark, "warehouse"), catalog.scratch_database(spark))
 
 
+CUSTOMER_RISK_SQL = f"""
+    SELECT name, email, sum(amount)::DECIMAL(22, 2) AS total_transaction_amount, count(*) AS fact_count,
+           max(fraud_score) AS max_fraud_score
+    FROM bank_transactions JOIN bank_accounts USING (account_id) JOIN bank_customers USING (customer_id)
+    LEFT JOIN ({LANDED_DOCUMENTS_SQL}) USING (transaction_id) GROUP BY name, email
+"""
+
+
+def sources_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take a landed relational snapshot and the export of the event documents to the star and the customer report."""
+    root, database = scratch_folder(spark, "warehouse"), catalog.scratch_database(spark)
+    overwrite_tables({table.name: read_table(spark, data_dir, table.name) for table in RELATIONAL_TABLES}, f"{root}/raw")
+    documents = read_json_table(spark, data_dir, "event_documents")
+    return warehouse.report_from_raw_zone(spark, f"{root}/raw", documents, root, database)
+
+
 EXPORTED_ACCOUNTS_SQL = """
     SELECT account_id AS account_key, customer_id AS customer_key, nullif(account_type, '') AS account_type,
            opened_at, balance, nullif(name, '') AS name, nullif(address, '') AS address

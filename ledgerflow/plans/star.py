@@ -11,12 +11,13 @@ from ledgerflow.functions.risk import valid_score
 from ledgerflow.functions.times import date_key, date_parts, transaction_date
 from ledgerflow.operators.rows import union_labelled
 from ledgerflow.operators.skew import spread_join
-from ledgerflow.schemas import DATE, DOUBLE, ID, INTEGER, MONEY, MONEY_TOTAL, TEXT, record
+from ledgerflow.schemas import CLOCK_TIME, DATE, DOUBLE, ID, INTEGER, MONEY, MONEY_TOTAL, TEXT, record
 from ledgerflow.sources.storage import materialize
 from ledgerflow.sources.tables import Bank
 
 # The columns of the stored tables, in order.
 DIM_CUSTOMERS = record(customer_key=ID, name=TEXT, email=TEXT, address=TEXT, phone=TEXT)
+DIM_ACCOUNTS = record(account_key=ID, customer_key=ID, account_type=TEXT, opened_at=CLOCK_TIME, balance=MONEY)
 DIM_DATES = record(date=DATE, date_key=INTEGER, year=INTEGER, month=INTEGER, day=INTEGER)
 FACT = record(
     transaction_id=ID,
@@ -29,7 +30,7 @@ FACT = record(
     fraud_score=DOUBLE,
 )
 
-_EVENT_COLUMNS = ("transaction_id", "device_type", "fraud_score")
+EVENT_COLUMNS = ("transaction_id", "device_type", "fraud_score")
 
 
 class Star(NamedTuple):
@@ -59,7 +60,7 @@ def customer_dimension(customers: DataFrame) -> DataFrame:
 def account_dimension(accounts: DataFrame) -> DataFrame:
     """One row per account, whether or not its owner is known."""
     keyed = accounts.withColumnsRenamed({"account_id": "account_key", "customer_id": "customer_key"})
-    return keyed.select("account_key", "customer_key", "account_type", "opened_at", "balance")
+    return keyed.select(*DIM_ACCOUNTS.names)
 
 
 def distinct_dates(transactions: DataFrame) -> DataFrame:
@@ -73,9 +74,9 @@ def date_dimension(transactions: DataFrame) -> DataFrame:
     return distinct_dates(transactions).select(day, date_key(day).alias("date_key"), *date_parts(day))
 
 
-def join_accounts(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add the owner's ``customer_id``. Transactions with a null or unknown account drop out."""
-    return transactions.join(accounts.select("account_id", "customer_id"), "account_id")
+def join_accounts(transactions: DataFrame, accounts: DataFrame, *attributes: str) -> DataFrame:
+    """Add the account's ``customer_id`` and ``attributes``. Transactions with a null or unknown account drop out."""
+    return transactions.join(accounts.select("account_id", "customer_id", *attributes), "account_id")
 
 
 def join_events(transactions: DataFrame, events: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def join_events(transactions: DataFrame, events: DataFrame) -> DataFrame:
     return spread_join(events, transactions, "transaction_id", "right")
 
 
-def _as_fact(joined: DataFrame, *more: Column) -> DataFrame:
+def _as_fact(joined: DataFrame, *more: Column | str) -> DataFrame:
     keys = {
         "date_key": date_key(transaction_date(F.col("transaction_ts"))),
         "account_key": F.col("account_id"),
@@ -92,12 +93,29 @@ def _as_fact(joined: DataFrame, *more: Column) -> DataFrame:
     return joined.withColumns(keys).select(*FACT.names, *more)
 
 
-def transaction_fact(transactions: DataFrame, accounts: DataFrame, events: DataFrame) -> DataFrame:
+def transaction_fact(transactions: DataFrame, accounts: DataFrame, events: DataFrame, *attributes: str) -> DataFrame:
     """One row per event of a transaction on a known account, or one if the transaction has no event.
 
     An amount therefore counts as often as its transaction has events; see :func:`single_event_fact`.
+    The account's ``attributes`` are added, which spares a report a second join with the accounts.
     """
-    return _as_fact(join_events(join_accounts(transactions, accounts), events.select(*_EVENT_COLUMNS)))
+    owned = join_accounts(transactions, accounts, *attributes)
+    return _as_fact(join_events(owned, events.select(*EVENT_COLUMNS)), *attributes)
+
+
+def summed_fact(transactions: DataFrame, accounts: DataFrame, events: DataFrame) -> DataFrame:
+    """The ``fact_count`` and summed ``amount`` of each transaction's facts, with its date and customer keys.
+
+    Reports that use nothing of the events need only their number, which is counted before any shuffle.
+    """
+    counts = events.groupBy("transaction_id").agg(F.count("*").alias("events"))
+    facts = F.coalesce("events", F.lit(1))
+    return join_accounts(transactions, accounts).join(counts, "transaction_id", "left").select(
+        date_key(transaction_date(F.col("transaction_ts"))).alias("date_key"),
+        F.col("customer_id").alias("customer_key"),
+        (F.col("amount") * facts).cast(MONEY_TOTAL).alias("amount"),
+        facts.alias("fact_count"),
+    )
 
 
 def increment_fact(transactions: DataFrame, accounts: DataFrame, events: DataFrame) -> DataFrame:
@@ -105,7 +123,7 @@ def increment_fact(transactions: DataFrame, accounts: DataFrame, events: DataFra
 
     The outer join would shuffle all events. Picking out the matching ones first only has to scan them.
     """
-    matching = events.select(*_EVENT_COLUMNS).join(transactions, "transaction_id", "left_semi")
+    matching = events.select(*EVENT_COLUMNS).join(transactions, "transaction_id", "left_semi")
     return transaction_fact(transactions, accounts, materialize(matching, "events"))
 
 

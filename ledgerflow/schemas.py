@@ -56,6 +56,11 @@ class TableSpec:
     def columns_of_type(self, data_type: T.DataType) -> list[str]:
         return [column.name for column in self.schema if column.dataType == data_type]
 
+    @property
+    def later_name(self) -> str:
+        """The name of the table's next snapshot in a data folder."""
+        return self.name.replace("bank_", "later_", 1)
+
     @property
     def staged_schema(self) -> T.StructType:
         """The layout of rows waiting to enter the table: numbered, with money and times still as text."""
@@ -115,6 +120,7 @@ OUTBOUND_PAYMENT = record(
 
 INPUT_SCHEMAS = {
     **{table.name: table.schema for table in RELATIONAL_TABLES},
+    **{table.later_name: table.schema for table in RELATIONAL_TABLES},
     **{table.staged_name: table.staged_schema for table in RELATIONAL_TABLES},
     EVENTS_TABLE: EVENT,
     "event_documents": record(doc_id=TEXT, doc=TEXT),

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ledgerflow.functions.times import ISO_FORMATS
 from ledgerflow.session import run_concurrently
+from ledgerflow.sources.storage import is_complete, matching_paths, move
 
 # Stored types that Parquet reads without loss under a wider declared type.
 _WIDENINGS = {("tinyint", "bigint"), ("smallint", "bigint"), ("int", "bigint"), ("float", "double")}
@@ -59,15 +60,46 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType, strict: b
     return spark.read.schema(schema).parquet(path)
 
 
-def overwrite_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def overwrite_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Replace the whole table at ``path``, mark it as complete, and return it as written."""
     writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
-    writer.parquet(path)
+    writer.options(**(options or {})).parquet(path)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
+def append_once(
+    spark: SparkSession, path: str, name: str, make_rows: Callable[[], DataFrame], rows_per_file: int = 0
+) -> None:
+    """Append rows to a flat Parquet folder, such that repeating it under the same ``name`` doubles nothing.
+
+    The files are finished in a hidden folder and then moved up. A repeat only moves those that are left.
+    """
+    staging = f"{path}/_appends/{name}"
+    if not is_complete(spark, staging):
+        overwrite_parquet(make_rows(), staging, options={"maxRecordsPerFile": str(rows_per_file)})
+    for file in matching_paths(spark, f"{staging}/part-*"):
+        if not move(spark, file, f"{path}/{file.rpartition('/')[2]}"):
+            raise OSError(f"cannot move {file} to {path}")
+
+
+def rewrite_parquet(
+    spark: SparkSession, path: str, schema: T.StructType, copy_path: str, change: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Replace a table by ``change`` of itself, by way of a copy, and return that copy with all its columns.
+
+    If an earlier run stopped while it replaced the table, the table is first restored from that run's copy.
+    """
+    if is_complete(spark, copy_path) and not is_complete(spark, path):
+        overwrite_parquet(read_parquet(spark, copy_path, schema), path)
+    changed = overwrite_parquet(change(read_parquet(spark, path, schema)), copy_path)
+    overwrite_parquet(changed.select(*schema.names), path)
+    return changed
+
+
 def overwrite_tables(tables: Mapping[str, DataFrame], root: str) -> dict[str, DataFrame]:
     """Replace several independent tables at the same time, each in ``root/<name>``."""
     spark = next(iter(tables.values())).sparkSession

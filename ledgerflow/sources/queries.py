@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.numbers import convert_floats, shortest_decimal
+from ledgerflow.functions.numbers import convert_floats
 from ledgerflow.schemas import EVENT, EVENTS_TABLE, TRANSACTIONS
 from ledgerflow.sources import catalog, documents, files
 from ledgerflow.sources.storage import scratch_folder
@@ -128,19 +128,23 @@ PAYMENT_DECIMALS_SQL = """
 """
 
 
+def _numbers_by_path(payments: DataFrame) -> DataFrame:
+    def entry(path: Column, number: Column) -> Column:
+        return F.struct(path.alias("path"), number.alias("number"))
+
+    single = F.array(*[entry(F.lit(path), F.col(path)) for path in ("amount", "details.fx_rate")])
+    fees = F.transform("details.fees", lambda fee, at: entry(F.format_string("details.fees[%d]", at), fee))
+    return payments.select("transaction_id", F.inline(F.concat(single, F.coalesce(fees, F.array()))))
+
+
 def floats_to_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the payments with every float made an exact decimal, and list those decimals by path.
 
     A float that no decimal can hold is listed with a null value; a null float is not listed.
     """
     payments = read_table(spark, data_dir, "outbound_payments")
-    files.overwrite_parquet(convert_floats(payments), f"{scratch_folder(spark, 'exact')}/payments")
-
-    def entry(path: Column, box: Column) -> Column:
-        return F.struct(path.alias("path"), box.alias("box"))
-
-    boxed = convert_floats(payments, lambda number: F.when(number.isNotNull(), F.array(shortest_decimal(number))))
-    single = F.array(*[entry(F.lit(path), F.col(path)) for path in ("amount", "details.fx_rate")])
-    fees = F.transform("details.fees", lambda fee, at: entry(F.format_string("details.fees[%d]", at), fee))
-    listed = boxed.select("transaction_id", F.inline(F.concat(single, F.coalesce(fees, F.array()))))
-    return listed.select("transaction_id", "path", F.explode("box").alias("decimal_value"))
+    written = files.overwrite_parquet(convert_floats(payments), f"{scratch_folder(spark, 'exact')}/payments")
+    # In the written table, only the source can tell a null float from one that no decimal holds.
+    had_value = _numbers_by_path(payments).where(F.col("number").isNotNull()).drop("number").distinct()
+    listed = _numbers_by_path(written).join(had_value, had_value.columns, "left_semi")
+    return listed.withColumnRenamed("number", "decimal_value")

@@ -37,16 +37,37 @@ def subfolders(spark: SparkSession, root: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"cannot make the folder {path}")
+
+
+def move(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a file or folder, or move it into ``target`` if that is a folder. Tells whether it worked."""
+    file_system, location = _locate(spark, source)
+    return file_system.rename(location, _locate(spark, target)[1])
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in order."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or [])
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` ran to its end."""
-    file_system, marker = _locate(spark, f"{folder}/_SUCCESS")
-    return file_system.exists(marker)
+    return exists(spark, f"{folder}/_SUCCESS")
 
 
 def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The paths of the completely written folders that match a glob pattern, in order."""
-    file_system, markers = _locate(spark, f"{pattern}/_SUCCESS")
-    return sorted(marker.getPath().getParent().toString() for marker in file_system.globStatus(markers) or [])
+    return sorted(marker.rpartition("/")[0] for marker in matching_paths(spark, f"{pattern}/_SUCCESS"))
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:

@@ -41,6 +41,12 @@ def read_bank(spark: SparkSession, data_dir: str) -> Bank:
     return Bank(*(read_table(spark, data_dir, name) for name in BANK_TABLE_NAMES))
 
 
+def read_later_bank(spark: SparkSession, data_dir: str) -> Bank:
+    """Read the next snapshot of a data folder's relational tables, with the same events."""
+    names = (*(table.later_name for table in RELATIONAL_TABLES), EVENTS_TABLE)
+    return Bank(*(read_table(spark, data_dir, name) for name in names))
+
+
 def spread_small_input(rows: DataFrame, path: str) -> DataFrame:
     """Give all cores a share of rows that are costly to process, such as JSON, if their files are small.
 

@@ -108,7 +108,7 @@ def awkward_tables(seed=7):
 
     events = [(link(TRANSACTION_IDS), pick(DEVICES), pick(ADDRESSES), pick(PLACES), pick(SCORES)) for _ in range(400)]
     payments = [outbound(transaction_id) for transaction_id in ["", *[f"t{n}" for n in range(50)]]]
-    return {
+    tables = {
         "bank_customers": [(key, *customer()) for key in CUSTOMER_IDS],
         "bank_accounts": [
             (key, link(CUSTOMER_IDS), pick(ACCOUNT_TYPES), pick(AMOUNTS), pick(TIMES)) for key in ACCOUNT_IDS
@@ -132,3 +132,17 @@ def awkward_tables(seed=7):
             for n in range(60)
         ],
     }
+    for name in ("customers", "accounts", "transactions"):
+        tables[f"later_{name}"] = _next_snapshot(tables[f"bank_{name}"], chance)
+    return tables
+
+
+def _next_snapshot(records, chance):
+    """Some rows are gone, some have taken values from others, and the missing parent has arrived."""
+
+    def altered(record):
+        donors = [chance.choice(records) if chance.random() < 0.1 else record for _ in record]
+        return record[0], *[donors[column][column] for column in range(1, len(record))]
+
+    arrived = [(key, *chance.choice(records)[1:]) for key in (777_777, 2**50)]
+    return [altered(record) for record in records if chance.random() < 0.9] + arrived

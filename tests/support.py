@@ -2,15 +2,18 @@
 
 import json
 import os
+import re
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -100,6 +103,49 @@ def largest_task_share(df):
     return max(sizes.values()) / sizes.total()
 
 
+def records_scanned(spark, action):
+    """The number of records that Parquet scans deliver during ``action``, by Spark's own metrics."""
+    store, events = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def latest_execution():
+        events.waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    before = latest_execution()
+    action()
+    counts = {}
+    for execution in range(before + 1, latest_execution() + 1):
+        values = dict(re.findall(r"(\d+) -> ([\d,]+)", store.executionMetrics(execution).mkString(";")))
+        scans = [node for node in as_list(store.planGraph(execution).allNodes()) if "Scan parquet" in node.name()]
+        metrics = [each for scan in scans for each in as_list(scan.metrics()) if each.name() == "number of output rows"]
+        counts |= {each.accumulatorId(): values.get(str(each.accumulatorId()), "0") for each in metrics}
+    return sum(int(count.replace(",", "")) for count in counts.values())
+
+
+def stopped_at_each_write(monkeypatch, root, job):
+    """Repeat ``job`` until it ends, while the first write to each table under ``root`` stops it.
+
+    A stopped write has removed what it was to replace, and has put nothing in its place.
+    """
+    write, stopped = DataFrameWriter.parquet, set()
+
+    def write_or_stop(writer, path):
+        before = set(Path(path).rglob("part-*"))
+        write(writer, path)
+        if path.startswith(root) and path not in stopped:
+            stopped.add(path)
+            for file in {*Path(path).rglob("part-*"), *Path(path).glob("_SUCCESS")} - before:
+                file.unlink()
+            raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_or_stop)
+        while True:
+            with suppress(InterruptedError):
+                return job()
+
+
 def duckdb_result(data_dir, sql):
     with duckdb.connect() as connection:
         for name in INPUT_SCHEMAS:

@@ -69,3 +69,14 @@ def test_monthly_leaders_are_limited_before_the_shuffle(plan_of):
 
 def test_a_message_is_parsed_once_however_it_is_filtered(plan_of):
     assert plan_of(streaming.amount_category).count("parseJson") == 1
+
+
+@pytest.mark.parametrize(("query", "tables"), [(plans.join_events, 2), (analytics.star_cube, 3)])
+def test_each_table_is_scanned_once_even_with_hot_keys(plan_of, eager_splitting, query, tables):
+    plan = plan_of(query)
+    assert "_salt" in plan and plan.count("FileScan") == tables
+
+
+def test_the_refreshed_fact_is_shuffled_once_for_accounts_and_customers(plan_of):
+    above_the_fact = plan_of(plans.star_schema_refresh).partition("FileScan")[0]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", above_the_fact) == ["date_key", "account_key"]

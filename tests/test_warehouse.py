@@ -4,6 +4,7 @@ import csv
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -11,7 +12,7 @@ from ledgerflow.analytics.reports import customer_totals
 from ledgerflow.plans import merges, queries, star, warehouse
 from ledgerflow.sources import catalog
 from ledgerflow.sources.files import overwrite_parquet
-from tests.support import T0, bank, rows, sql_rows, table
+from tests.support import T0, bank, rows, sql_rows, stopped_at_each_write, table
 
 CUSTOMERS = [
     (1, "Ana", "ana@x.example", "555-01", "1 Elm St"),
@@ -169,3 +170,19 @@ def test_a_fact_merge_can_empty_the_only_month_it_touches(spark, sources, tmp_pa
     merges.write_monthly_fact(star.build_star(sources).fact_transactions, path)
     assert merges.merge_transactions(staged, sources.accounts, sources.events, path, f"{tmp_path}/bad") == [202403]
     assert rows(merges.read_monthly_fact(spark, path), "transaction_id") == [(100,), (101,), (103,)]
+
+
+def test_a_fact_merge_that_stops_at_every_write_in_turn_loses_no_month(spark, sources, tmp_path, monkeypatch):
+    path, staged = f"{tmp_path}/fact", table(spark, "staged_transactions", [(1, 100, 10), (2, 102, 404)])
+    merges.write_monthly_fact(star.build_star(sources).fact_transactions, path)
+    merge = partial(merges.merge_transactions, staged, sources.accounts, sources.events, path, f"{tmp_path}/bad")
+    stopped_at_each_write(monkeypatch, str(tmp_path), merge)
+    merged = rows(merges.read_monthly_fact(spark, path), "transaction_id", "month_key")
+    assert merged == [(100, merges.UNDATED_MONTH), (101, 202402), (103, merges.UNDATED_MONTH)]
+
+
+def test_equal_facts_from_one_task_are_shared_by_all_writers(spark, sources, tmp_path):
+    fact = star.build_star(sources).fact_transactions.where("transaction_id = 100").coalesce(1)
+    merges.write_monthly_fact(fact.selectExpr("*", "explode(sequence(1, 4000))"), str(tmp_path))
+    per_file = spark.read.parquet(str(tmp_path)).groupBy("_metadata.file_path").count()
+    assert rows(per_file, "count") == [(1000,)] * 4
