@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 from importlib import import_module
 from pathlib import Path
@@ -16,19 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.functions.tiers import DEFAULT_TIERS, Tiers
 from ledgerflow.plans.bulk_load import bulk_load
-from ledgerflow.plans.warehouse import land_relational, run_warehouse
-from ledgerflow.schemas import RELATIONAL_TABLES
+from ledgerflow.plans.snapshots import AccountHistory, refresh_star_incrementally
+from ledgerflow.plans.warehouse import land_relational, read_raw_zone, report_from_raw_zone, run_warehouse
+from ledgerflow.schemas import EVENTS_TABLE, OUTBOUND_PAYMENT, RELATIONAL_TABLES
 from ledgerflow.session import build_session
 from ledgerflow.sources import catalog
+from ledgerflow.sources.documents import read_documents
 from ledgerflow.sources.files import export_csv, overwrite_parquet
 from ledgerflow.sources.relational import Database
 from ledgerflow.sources.tables import read_bank, read_table
 from ledgerflow.streaming.activity import HighValueBursts, UserSessions
 from ledgerflow.streaming.aggregates import MessageArchive, PayingUsers
-from ledgerflow.streaming.consumer import PaymentStore, consume_queue
+from ledgerflow.streaming.consumer import DEFAULT_MAX_MESSAGES, PaymentStore, consume_queue
 from ledgerflow.streaming.maintenance import redrive_text_amounts, retier
 from ledgerflow.streaming.monitoring import DeliveryCounters
-from ledgerflow.streaming.queue import publish, read_queue
+from ledgerflow.streaming.publisher import BULK_MESSAGES, publish, start_publisher
+from ledgerflow.streaming.queue import read_queue, stream_files
 from ledgerflow.streaming.runtime import DEFAULT_INTERVAL, UNTIL_DRAINED
 from ledgerflow.streaming.totals import HourlyVolume, TierTotals
 
@@ -72,6 +75,10 @@ def _database(args: argparse.Namespace) -> Database:
     return Database(**json.loads(Path(args.connection_file).read_text(encoding="utf-8")))
 
 
+def _salt(args: argparse.Namespace) -> str | None:
+    return Path(args.salt_file).read_text(encoding="utf-8").strip() if args.salt_file else None
+
+
 def _tiers(args: argparse.Namespace) -> Tiers:
     return Tiers(args.high, args.medium, args.inclusive)
 
@@ -96,8 +103,26 @@ def _run(args: argparse.Namespace) -> None:
 
 def _warehouse(args: argparse.Namespace) -> None:
     """land a data folder, rebuild the star and export the customer report"""
-    salt = Path(args.salt_file).read_text(encoding="utf-8").strip() if args.salt_file else None
-    run_warehouse(read_bank(_session(), args.data_dir), args.output_root, args.database, salt)
+    run_warehouse(read_bank(_session(), args.data_dir), args.output_root, args.database, _salt(args))
+
+
+def _refresh(args: argparse.Namespace) -> None:
+    """take a landed snapshot and a document export to the star and the customer report"""
+    documents = read_documents(_session(), args.documents) if args.documents else None
+    report_from_raw_zone(_session(), args.raw_root, documents, args.output_root, args.database, _salt(args))
+
+
+def _update(args: argparse.Namespace) -> None:
+    """apply to a stored star what changed from one landed snapshot to the next"""
+    events = args.events or f"{args.earlier_raw_root}/{EVENTS_TABLE}"
+    banks = [read_raw_zone(_session(), root, events) for root in (args.earlier_raw_root, args.later_raw_root)]
+    refresh_star_incrementally(args.star_root, *banks, _salt(args))
+
+
+def _history(args: argparse.Namespace) -> None:
+    """add a landed snapshot of the accounts to their history"""
+    accounts = _session().read.parquet(args.accounts_table)
+    AccountHistory(_session(), args.history_table).load(accounts, date.fromisoformat(args.taken_on))
 
 
 def _sql(args: argparse.Namespace) -> None:
@@ -121,14 +146,20 @@ def _load(args: argparse.Namespace) -> None:
 
 
 def _publish(args: argparse.Namespace) -> None:
-    """send the rows of a Parquet table to a queue folder"""
-    publish(_session().read.parquet(args.table), args.queue, args.unsent)
+    """send the rows of a Parquet table to a queue folder, or follow a folder of payments"""
+    options = {"max_messages": args.max_messages, "counter_path": args.counter}
+    if args.follow:
+        payments = stream_files(_session(), args.table, OUTBOUND_PAYMENT, args.max_files)
+        sending = start_publisher(payments, args.queue, args.unsent, args.follow, interval=_interval(args), **options)
+        sending.awaitTermination()
+    else:
+        publish(_session().read.parquet(args.table), args.queue, args.unsent, **options)
 
 
 def _consume(args: argparse.Namespace) -> None:
     """store the payments that arrive in a queue folder"""
-    options = {"tiers": _tiers(args), "max_files": args.max_files, "interval": _interval(args)}
-    consume_queue(_session(), args.queue, args.store, args.checkpoint, **options).awaitTermination()
+    pace = {"max_messages": args.max_messages, "max_files": args.max_files, "interval": _interval(args)}
+    consume_queue(_session(), args.queue, args.store, args.checkpoint, tiers=_tiers(args), **pace).awaitTermination()
 
 
 def _view(args: argparse.Namespace) -> None:
@@ -171,9 +202,12 @@ def _parser() -> argparse.ArgumentParser:
 
     pace = argparse.ArgumentParser(add_help=False)
     pace.add_argument("--interval", type=float, default=DEFAULT_INTERVAL.total_seconds(), help="in seconds")
-    pace.add_argument("--max-files", type=int, help="most queue files per batch")
+    pace.add_argument("--max-files", type=int, help="most files to open at a time")
     pace.add_argument("--once", action="store_true", help="stop when the queue is empty")
 
+    secret = argparse.ArgumentParser(add_help=False)
+    secret.add_argument("--salt-file", help="protect personal data with the secret in this file")
+
     parser = argparse.ArgumentParser(prog="ledgerflow", description="Data jobs for a bank's transactions.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -186,13 +220,21 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_list)
     add(_run, "job", "data_dir", shared=[output])
-    warehouse = add(_warehouse, "data_dir", "output_root", "database")
-    warehouse.add_argument("--salt-file", help="protect personal data with the secret in this file")
+    add(_warehouse, "data_dir", "output_root", "database", shared=[secret])
+    refresh = add(_refresh, "raw_root", "output_root", "database", shared=[secret])
+    refresh.add_argument("--documents", metavar="PATH", help="land this JSON Lines export of the events first")
+    update = add(_update, "star_root", "earlier_raw_root", "later_raw_root", shared=[secret])
+    update.add_argument("--events", metavar="PATH", help="the landed events, by default those of the earlier zone")
+    add(_history, "accounts_table", "history_table", "taken_on")
     add(_sql, "zone_root", "text", shared=[output])
     add(_snapshot, "connection_file", "raw_root")
     add(_load, "data_dir", "connection_file", "journal_root")
-    add(_publish, "table", "queue", "unsent")
-    add(_consume, "queue", "store", "checkpoint", shared=[tiers, pace])
+    sender = add(_publish, "table", "queue", "unsent", shared=[pace])
+    sender.add_argument("--max-messages", type=int, default=BULK_MESSAGES, help="most messages per queue file")
+    sender.add_argument("--counter", metavar="PATH", help="the counter that all publishers to one store share")
+    sender.add_argument("--follow", metavar="CHECKPOINT", help="keep sending new files, and record progress here")
+    consumer = add(_consume, "queue", "store", "checkpoint", shared=[tiers, pace])
+    consumer.add_argument("--max-messages", type=int, default=DEFAULT_MAX_MESSAGES, help="most messages per batch")
     add(_view, "queue", "view_root", shared=[pace, output]).add_argument("name", choices=_VIEWS)
     add(_compact, "store")
     add(_export, "store", "path")

@@ -2,7 +2,7 @@
 
 Both count distinct transaction ids and must take in payments of any age. As streaming state, that
 would put all the ids of a busy user into one row. Instead, each batch is summarised per user, time
-slot and transaction in a log, and only the sessions or windows that it touches are counted again.
+slot and transaction in a log, in which later batches look up only the slots and ids that concern them.
 """
 
 from __future__ import annotations
@@ -15,12 +15,15 @@ from pyspark.sql.types import DataType
 
 from ledgerflow.functions.tiers import DEFAULT_TIERS, HIGH_VALUE, Tiers, amount_category
 from ledgerflow.functions.times import micros, period_start
-from ledgerflow.operators.rows import cached, not_null, union_all
+from ledgerflow.operators.rows import not_null, union_all
 from ledgerflow.schemas import COUNT, EXACT_NUMBER, ID, TEXT, record
+from ledgerflow.sources.storage import materialize
 from ledgerflow.streaming.messages import EVENT_TIME, accepted_payments
 from ledgerflow.streaming.runtime import LiveView, MicroBatch
 from ledgerflow.streaming.sinks import AppendTable, KeyedTable
 
+_PAYMENT = ["user_id", "transaction_id"]
+
 
 def _user_payments(deliveries: DataFrame) -> DataFrame:
     """The accepted deliveries that have a user and an event time, which is ``at``, in microseconds."""
@@ -33,73 +36,84 @@ class _ActivityLog:
 
     def __init__(self, spark: SparkSession, path: str, slot: timedelta, **summaries: DataType):
         self._slot = slot
-        self._log = AppendTable(spark, path, record(day=ID, user_id=TEXT, slot=ID, transaction_id=TEXT, **summaries))
+        schema = record(user_id=TEXT, slot=ID, transaction_id=TEXT, **summaries)
+        self._log = AppendTable(spark, path, schema, lookup_by=["user_id", "slot"])
 
     def record(self, batch: MicroBatch, *summaries: Column) -> DataFrame:
         slot = period_start(F.col("at"), self._slot).alias("slot")
-        rows = batch.rows.groupBy("user_id", slot, "transaction_id").agg(*summaries)
-        return self._log.put(batch.name, rows.withColumn("day", self._day()).sortWithinPartitions("day"))
+        return self._log.put(batch.name, batch.rows.groupBy("user_id", slot, "transaction_id").agg(*summaries))
 
     def between(self, spans: DataFrame, first: Column, last: Column) -> DataFrame:
-        """Join spans of a user's time to the activity in their slots. Files of other days are skipped."""
+        """Join spans of a user's time to the activity in their slots."""
         slots = F.sequence(period_start(first, self._slot), last, F.lit(micros(self._slot)))
         wanted = spans.withColumn("slot", F.explode(slots))
-        # The calendar keeps this list short.
-        days = [row[0] for row in wanted.select(self._day()).distinct().collect()]
-        return self._log.read().where(F.col("day").isin(days)).join(wanted, ["user_id", "slot"])
-
-    @staticmethod
-    def _day() -> Column:
-        return period_start(F.col("slot"), timedelta(days=1))
+        return self._log.read(wanted.select("user_id", "slot")).join(wanted, ["user_id", "slot"])
 
 
 class UserSessions(LiveView):
-    """Each user's runs of payments with no pause longer than ``gap``. A late payment can join two runs."""
+    """Each user's runs of payments with no pause longer than ``gap``. A late payment can join two runs.
+
+    A session that grows or merges keeps the count of its largest stored part, and adds the ids that are new
+    to that part. So a session that never ends is never counted again.
+    """
 
     def __init__(self, spark: SparkSession, root: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, root)
         self.gap = gap
         # With slots as long as the gap, all of a user's payments in one slot belong to one session.
         self._activity = _ActivityLog(spark, f"{root}/activity", gap, start=ID, end=ID)
+        sightings = record(user_id=TEXT, transaction_id=TEXT, start=ID)
+        self._sightings = AppendTable(spark, f"{root}/sightings", sightings, lookup_by=_PAYMENT)
         sessions = record(user_id=TEXT, start=ID, end=ID, payment_count=COUNT, batch=ID)
-        self._sessions = KeyedTable(spark, f"{root}/sessions", sessions, ["user_id", "start"], ["batch"])
+        self._sessions = KeyedTable(
+            spark, f"{root}/sessions", sessions, ["user_id", "start"], ["batch"], lookup_by=["user_id"]
+        )
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
         return _user_payments(deliveries).drop("amount")
 
     def store(self, batch: MicroBatch) -> None:
         seen = self._activity.record(batch, F.min("at").alias("start"), F.max("at").alias("end"))
+        self._sightings.put(batch.name, seen)
         fresh = seen.groupBy("user_id", "slot").agg(F.min("start").alias("start"), F.max("end").alias("end"))
         stored = self._sessions.read(seen.select("user_id"), without=batch.name).where(not_null("end"))
 
-        with cached(self._merge(fresh, stored)) as changed:
-            spans = changed.select("user_id", F.struct("start", "end").alias("span"))
-            counted = (
-                self._activity.between(spans, F.col("span.start"), F.col("span.end"))
-                .groupBy("user_id", "span.start", "span.end")
-                .agg(F.count_distinct("transaction_id").alias("payment_count"))
-            )
-            # A row without an end marks a stored session that has become part of another.
-            absorbed = changed.select("user_id", F.explode("absorbed_starts").alias("start"))
-            self._sessions.put(batch.name, union_all([counted, absorbed]).withColumn("batch", F.lit(batch.number)))
+        changed = materialize(self._merge(fresh, stored), "sessions")
+        parts = changed.select("user_id", "session", F.explode("parts").alias("part"))
+        # A row without an end marks a stored session that has become part of another.
+        absorbed = parts.where("part.start != session.start").select("user_id", "part.start")
+        updates = union_all([self._count(changed, parts, seen, batch), absorbed])
+        self._sessions.put(batch.name, updates.withColumn("batch", F.lit(batch.number)))
 
     def _merge(self, fresh: DataFrame, stored: DataFrame) -> DataFrame:
-        """The sessions that hold a fresh slot. The window sees slots and sessions, never single payments."""
+        """Each ``session`` that holds fresh ``slots``, with its stored ``parts``. The window sees no single payments."""
         timeline = Window.partitionBy("user_id").orderBy("start")
         covered_until = F.max("end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+        part = F.when(F.col("slot").isNull(), F.struct("payment_count", "start", "end"))
+        session = F.struct(F.min("start").alias("start"), F.max("end").alias("end"), F.max(part).alias("largest"))
         return (
             union_all([fresh, stored])
             .withColumn("opens", F.col("start") - covered_until > micros(self.gap))
-            .withColumn("session", F.count_if("opens").over(timeline))
-            .groupBy("user_id", "session")
-            .agg(
-                F.min("start").alias("start"),
-                F.max("end").alias("end"),
-                F.count("slot").alias("fresh_slots"),
-                F.collect_list(F.when(F.col("slot").isNull(), F.col("start"))).alias("stored_starts"),
-            )
-            .where(F.col("fresh_slots") > 0)
-            .select("user_id", "start", "end", F.array_remove("stored_starts", F.col("start")).alias("absorbed_starts"))
+            .withColumn("number", F.count_if("opens").over(timeline))
+            .groupBy("user_id", "number")
+            .agg(session.alias("session"), F.collect_list("slot").alias("slots"), F.collect_list(part).alias("parts"))
+            .where(F.size("slots") > 0)
+        )
+
+    def _count(self, changed: DataFrame, parts: DataFrame, seen: DataFrame, batch: MicroBatch) -> DataFrame:
+        in_batch = seen.join(changed.select("user_id", "session", F.explode("slots").alias("slot")), ["user_id", "slot"])
+        smaller_parts = parts.where("part != session.largest")
+        in_smaller_parts = self._activity.between(smaller_parts, F.col("part.start"), F.col("part.end"))
+        joining = materialize(union_all([in_batch, in_smaller_parts]).select(*_PAYMENT, "session").distinct(), "ids")
+
+        is_counted = F.col("start").between(F.col("session.largest.start"), F.col("session.largest.end"))
+        added = F.count_if(~F.col("is_counted").eqNullSafe(True))
+        return (
+            joining.join(self._sightings.read(joining.select(*_PAYMENT), without=batch.name), _PAYMENT, "left")
+            .groupBy(*_PAYMENT, "session")
+            .agg(F.bool_or(is_counted).alias("is_counted"))
+            .groupBy("user_id", "session.start", "session.end")
+            .agg((F.zeroifnull(F.max("session.largest.payment_count")) + added).alias("payment_count"))
         )
 
     def read(self) -> DataFrame:

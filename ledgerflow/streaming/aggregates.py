@@ -1,4 +1,4 @@
-"""Live views that are plain streaming aggregates: Spark keeps the state, and changed rows are upserted."""
+"""Live views that are plain aggregates, whose results for a key only ever grow."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from ledgerflow.operators.rows import not_null, union_all
 from ledgerflow.schemas import CLOCK_TIME, COUNT, DATE, DOUBLE, ID, MONEY, TEXT, record
 from ledgerflow.streaming.messages import EVENT_TIME, accepted_payments
 from ledgerflow.streaming.runtime import LiveView, MicroBatch
-from ledgerflow.streaming.sinks import KeyedTable
+from ledgerflow.streaming.sinks import AppendTable, KeyedTable
 
 
 class StoredAggregate(LiveView):
@@ -36,23 +36,38 @@ class StoredAggregate(LiveView):
         return self._table.read()
 
 
-class MessageArchive(StoredAggregate):
-    """Each queue message once, as first delivered and unparsed, with how often it came."""
+class _ArchivedMessages(AppendTable):
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("message_id").agg(
+            F.min("first_seq").alias("first_seq"),
+            *[F.min_by(name, "first_seq").alias(name) for name in ("received_at", "body")],
+            F.sum("delivery_count").alias("delivery_count"),
+            F.max("last_seq").alias("last_seq"),
+        )
 
-    schema = record(
-        message_id=TEXT, first_seq=ID, received_at=CLOCK_TIME, body=TEXT, delivery_count=COUNT, last_seq=ID
-    )
-    keys = ("message_id",)
-    version = "delivery_count"
 
-    def prepare(self, deliveries: DataFrame) -> DataFrame:
-        return deliveries.groupBy("message_id").agg(
-            F.min("seq").alias("first_seq"),
-            F.min_by("received_at", "seq").alias("received_at"),
-            F.min_by("body", "seq").alias("body"),
-            F.count("*").alias("delivery_count"),
-            F.max("seq").alias("last_seq"),
+class MessageArchive(LiveView):
+    """Each queue message once, as first delivered and unparsed, with how often it came.
+
+    It keeps no state and reads no history. Each batch stores its own summary of its messages, and
+    readers and compaction fold the summaries of a redelivered one.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        schema = record(
+            message_id=TEXT, first_seq=ID, received_at=CLOCK_TIME, body=TEXT, delivery_count=COUNT, last_seq=ID
         )
+        self._table = _ArchivedMessages(spark, f"{root}/table", schema)
+
+    def prepare(self, deliveries: DataFrame) -> DataFrame:
+        return deliveries.withColumns({"first_seq": F.col("seq"), "delivery_count": F.lit(1), "last_seq": F.col("seq")})
+
+    def store(self, batch: MicroBatch) -> None:
+        self._table.put(batch.name, self._table.combine(batch.rows))
+
+    def read(self) -> DataFrame:
+        return self._table.read()
 
 
 class PayingUsers(StoredAggregate):

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions.tiers import DEFAULT_TIERS, Tiers
-from ledgerflow.operators.rows import cached
 from ledgerflow.schemas import CLOCK_TIME, COUNT, ID, TEXT, extended, record
 from ledgerflow.sources.files import export_csv
 from ledgerflow.streaming.messages import (
@@ -24,12 +23,23 @@ from ledgerflow.streaming.messages import (
     outcome_counts,
     parse_messages,
 )
-from ledgerflow.streaming.queue import publish, read_queue
-from ledgerflow.streaming.runtime import DEFAULT_INTERVAL, UNTIL_DRAINED, MicroBatch, paced, start_batches
+from ledgerflow.streaming.publisher import BULK_MESSAGES, publish
+from ledgerflow.streaming.queue import read_queue
+from ledgerflow.streaming.runtime import (
+    DEFAULT_INTERVAL,
+    UNTIL_DRAINED,
+    MicroBatch,
+    in_bounded_batches,
+    paced,
+    start_batches,
+)
 from ledgerflow.streaming.sinks import KeyedTable, WriteLog
 
 _LOG = logging.getLogger(__name__)
 
+# This suits a trickle of payments. A batch has a fixed cost of about a second, so raise it for volume.
+DEFAULT_MAX_MESSAGES = 10
+
 # `revision` counts later rewrites of the same delivery, such as a change of tier.
 STORED_ITEM = extended(PAYMENT, message_id=TEXT, revision=COUNT)
 QUARANTINED = record(seq=ID, message_id=TEXT, received_at=CLOCK_TIME, reject_reason=TEXT, body=TEXT)
@@ -51,9 +61,10 @@ class PaymentStore:
     """The consumer's lasting output under one folder: the keyed payment table and the quarantine."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = KeyedTable(spark, f"{root}/items", STORED_ITEM, ["transaction_id"], ["seq", "revision"])
-        self.rejected = KeyedTable(spark, f"{root}/quarantine", QUARANTINED, ["seq"], ["received_at"])
-        self.released = WriteLog(spark, f"{root}/released", record(seq=ID))
+        key, delivery = ["transaction_id"], record(seq=ID, message_id=TEXT)
+        self.table = KeyedTable(spark, f"{root}/items", STORED_ITEM, key, ["seq", "revision"], lookup_by=key)
+        self.rejected = KeyedTable(spark, f"{root}/quarantine", QUARANTINED, delivery.names, ["received_at"])
+        self.released = WriteLog(spark, f"{root}/released", delivery)
 
     def items(self, transaction_ids: DataFrame | None = None) -> DataFrame:
         """The current items with the given ids, of which there may be any number; by default all."""
@@ -65,7 +76,7 @@ class PaymentStore:
 
     def quarantine(self) -> DataFrame:
         """The rejected deliveries that have not been repaired since."""
-        return self.rejected.read().join(self.released.read(), "seq", "left_anti")
+        return self.rejected.read().join(self.released.read(), self.released.schema.names, "left_anti")
 
     def export(self, path: str) -> DataFrame:
         """Replace ``path`` by the current items as quoted CSV, and return the exported columns."""
@@ -89,27 +100,28 @@ def start_consumer(
     checkpoint: str,
     *,
     tiers: Tiers = DEFAULT_TIERS,
+    max_messages: int = DEFAULT_MAX_MESSAGES,
     interval: timedelta | None = DEFAULT_INTERVAL,
     after_batch: Callable[[BatchReport], None] | None = None,
 ) -> StreamingQuery:
     """Store the payments of a stream of deliveries, whatever their age, and quarantine the rest.
 
-    Each batch is parsed once, and its counts are logged and passed to ``after_batch``. A batch that
-    fails at any point is delivered again on restart, and its writes then replace the earlier ones.
+    Every ``interval``, what has arrived is stored in batches of at most ``max_messages``. The counts of each
+    are logged and passed to ``after_batch``. A batch that fails at any point is delivered again on restart,
+    and its writes then replace the earlier ones.
     """
 
     def store_batch(batch: MicroBatch) -> None:
         began, counts = time.monotonic(), Observation()
-        with cached(batch.rows) as rows:
-            store.rejected.put(batch.name, rows.observe(counts, *outcome_counts()).where(~is_accepted()))
-            store.upsert(batch.name, rows.where(is_accepted()))
-            _LOG.info("batch %d: %s", batch.number, counts.get)
-            if after_batch:
-                after_batch(BatchReport(batch, counts.get, time.monotonic() - began))
+        store.rejected.put(batch.name, batch.rows.observe(counts, *outcome_counts()).where(~is_accepted()))
+        store.upsert(batch.name, batch.rows.where(is_accepted()))
+        _LOG.info("batch %s: %s", batch.name, counts.get)
+        if after_batch:
+            after_batch(BatchReport(batch, counts.get, time.monotonic() - began))
 
     enriched = enrich(parse_messages(deliveries), tiers)
     slim = enriched.withColumn("body", F.when(~is_accepted(), F.col("body"))).drop("document")
-    return start_batches(slim, store_batch, checkpoint, interval)
+    return start_batches(slim, in_bounded_batches(store_batch, max_messages), checkpoint, interval)
 
 
 def consume_queue(
@@ -119,12 +131,13 @@ def consume_queue(
     checkpoint: str,
     *,
     tiers: Tiers = DEFAULT_TIERS,
+    max_messages: int = DEFAULT_MAX_MESSAGES,
     max_files: int | None = None,
     interval: timedelta | None = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
-    """Run the consumer on a folder queue, taking at most ``max_files`` of its files per batch."""
-    deliveries = read_queue(spark, queue_path, max_files)
-    return start_consumer(deliveries, PaymentStore(spark, store_root), checkpoint, tiers=tiers, interval=interval)
+    """Run :func:`start_consumer` on a folder queue, opening at most ``max_files`` of its files at a time."""
+    deliveries, store = read_queue(spark, queue_path, max_files), PaymentStore(spark, store_root)
+    return start_consumer(deliveries, store, checkpoint, tiers=tiers, max_messages=max_messages, interval=interval)
 
 
 def start_enrichment(
@@ -140,9 +153,11 @@ def start_enrichment(
     return paced(payments, checkpoint, interval).format("parquet").start(output_path)
 
 
-def run_payments(payments: DataFrame, queue_path: str, store_root: str, export_path: str) -> DataFrame:
+def run_payments(
+    payments: DataFrame, queue_path: str, store_root: str, export_path: str, max_messages: int = BULK_MESSAGES
+) -> DataFrame:
     """Run the whole flow once: publish, consume, store, and export. Returns the exported columns."""
-    spark = payments.sparkSession
-    publish(payments, queue_path, unsent_path=f"{store_root}/unsent")
-    consume_queue(spark, queue_path, store_root, f"{store_root}/checkpoint", interval=UNTIL_DRAINED).awaitTermination()
+    spark, pace = payments.sparkSession, {"max_messages": max_messages, "interval": UNTIL_DRAINED}
+    publish(payments, queue_path, f"{store_root}/unsent", max_messages=max_messages)
+    consume_queue(spark, queue_path, store_root, f"{store_root}/checkpoint", **pace).awaitTermination()
     return PaymentStore(spark, store_root).export(export_path)

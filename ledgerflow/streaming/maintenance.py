@@ -37,8 +37,8 @@ def redrive_text_amounts(store: PaymentStore, tiers: Tiers = DEFAULT_TIERS) -> D
     store.upsert(name, repaired)
     store.released.put(name, repaired)
 
-    current = store.items(repaired).select("seq", F.lit(True).alias("is_current"))
-    return repaired.join(current, "seq", "left").fillna({"is_current": False})
+    current = store.items(repaired).select("seq", "message_id", F.lit(True).alias("is_current"))
+    return repaired.join(current, ["seq", "message_id"], "left").fillna({"is_current": False})
 
 
 def retier(store: PaymentStore, tiers: Tiers) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
+from pyspark.sql.types import StructType
 
 from ledgerflow.analytics.sketches import QUANTILE_ACCURACY
 from ledgerflow.functions.times import epoch_micros, hour_start, micros, transaction_date
@@ -25,8 +27,8 @@ from ledgerflow.streaming.messages import (
     outcome_counts,
     parse_messages,
 )
-from ledgerflow.streaming.runtime import DEFAULT_INTERVAL
-from ledgerflow.streaming.sinks import WriteLog
+from ledgerflow.streaming.runtime import DEFAULT_INTERVAL, MicroBatch
+from ledgerflow.streaming.sinks import KeyedTable, WriteLog
 
 _LOG = logging.getLogger(__name__)
 
@@ -96,69 +98,78 @@ def _queue_lag() -> Column:
     return epoch_micros(F.col("received_at")) - F.unix_micros(EVENT_TIME)
 
 
-class BatchMonitor:
-    """A table with one row per batch of a consumer. Pass :meth:`record` to it as ``after_batch``."""
+class BatchLog:
+    """Rows about the batches of a consumer, which it numbers from 0 in their order as ``batch_id``."""
 
-    _SCHEMA = record(
-        batch_id=ID,
-        started_at=INSTANT,
-        seconds=DOUBLE,
-        **_OUTCOMES,
-        timed_payments=COUNT,
-        within_target_delay=COUNT,
-        median_delay_ms=DOUBLE,
-        p95_delay_ms=DOUBLE,
-        median_queue_lag_ms=DOUBLE,
-    )
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self._log = WriteLog(spark, path, StructType([*record(batch_id=ID), *schema]))
+
+    def put(self, batch: MicroBatch, rows: DataFrame) -> None:
+        earlier = sum(name < batch.name for name in self._log.names())
+        self._log.put(batch.name, rows.withColumn("batch_id", F.lit(earlier)))
+
+    def read(self) -> DataFrame:
+        return self._log.read()
+
+
+class BatchSizes(BatchLog):
+    """When each batch was taken, how long it took to store, and how many deliveries had which outcome."""
 
-    def __init__(self, spark: SparkSession, path: str, target_delay: timedelta = TARGET_DELAY):
-        self._log = WriteLog(spark, path, self._SCHEMA)
-        self._target_delay = target_delay
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, record(started_at=INSTANT, seconds=DOUBLE, **_OUTCOMES))
 
     def record(self, report: BatchReport) -> None:
-        def milliseconds(duration: Column, share: float) -> Column:
-            return F.percentile_approx(F.when(is_accepted(), duration), share, QUANTILE_ACCURACY) / 1000
-
-        delay = F.when(is_accepted(), F.unix_micros("processed_at_utc") - F.unix_micros(EVENT_TIME))
-        summary = report.batch.rows.agg(
-            F.lit(report.batch.number).alias("batch_id"),
-            F.min("processed_at_utc").alias("started_at"),
-            F.lit(report.seconds).alias("seconds"),
-            *outcome_counts(),
-            F.count(delay).alias("timed_payments"),
-            F.count_if(delay < micros(self._target_delay)).alias("within_target_delay"),
-            milliseconds(delay, 0.5).alias("median_delay_ms"),
-            milliseconds(delay, 0.95).alias("p95_delay_ms"),
-            milliseconds(_queue_lag(), 0.5).alias("median_queue_lag_ms"),
-        )
-        self._log.put(report.batch.name, summary)
-
-    def sizes(self) -> DataFrame:
-        """When each batch started, how long it took, and how many deliveries had which outcome."""
-        return self._log.read().select("batch_id", "started_at", "seconds", *_OUTCOMES)
-
-    def against_targets(self, target_throughput: float = TARGET_THROUGHPUT) -> DataFrame:
-        """Each batch's payments per second and delays from event to processing, and whether they suffice.
-
-        The delay target is met if 95% of the payments keep it. A backlog, or the age of a replayed
-        archive, is part of the delay. ``caught_up_delay_ms`` leaves that wait out: it is the median lag
-        up to delivery plus the time that the batch took to store.
-        """
-        throughput = F.try_divide("stored", "seconds")
-        return self._log.read().select(
-            "batch_id",
-            F.col("stored").alias("payments"),
-            "seconds",
-            throughput.alias("payments_per_second"),
-            (throughput >= target_throughput).alias("meets_throughput_target"),
-            "median_delay_ms",
-            "p95_delay_ms",
-            "median_queue_lag_ms",
-            (F.col("median_queue_lag_ms") + F.col("seconds") * 1000).alias("caught_up_delay_ms"),
-            (F.try_divide("within_target_delay", "timed_payments") >= 0.95).alias("meets_delay_target"),
+        """Pass this to the consumer as ``after_batch``."""
+        times = F.min("processed_at_utc").alias("started_at"), F.lit(report.seconds).alias("seconds")
+        self.put(report.batch, report.batch.rows.agg(*times, *outcome_counts()))
+
+
+class DelayMonitor:
+    """The delay of every stored payment: its lag up to delivery, plus its time from this queue to the commit.
+
+    The time that an archived delivery lay between the two does not count. Give the consumer the
+    :meth:`timed` deliveries, and :meth:`record` as ``after_batch``.
+    """
+
+    _SCHEMA = record(seq=ID, **{EVENT_TIME: INSTANT}, queue_lag_us=COUNT, enqueued_at=INSTANT, stored_at=INSTANT)
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = KeyedTable(spark, path, self._SCHEMA, ["seq"], ["stored_at"])
+
+    @staticmethod
+    def timed(deliveries: DataFrame) -> DataFrame:
+        """Add to the deliveries of a folder queue the moment at which their file was written."""
+        return deliveries.withColumn("enqueued_at", F.col("_metadata.file_modification_time"))
+
+    def record(self, report: BatchReport) -> None:
+        measured = {"queue_lag_us": _queue_lag(), "stored_at": F.timestamp_micros(F.lit(time.time_ns() // 1000))}
+        self._table.put(report.batch.name, report.batch.rows.where(is_accepted()).withColumns(measured))
+
+    def delays(self, target_delay: timedelta = TARGET_DELAY, target_rate: float = TARGET_THROUGHPUT) -> DataFrame:
+        """Each payment's delay and the rate of the whole run, and whether they meet their targets."""
+        payments, entered, stored = self._table.read(), F.unix_micros("enqueued_at"), F.unix_micros("stored_at")
+        (rate,) = payments.agg(F.try_divide(F.count("*") * 1e6, F.max(stored) - F.min(entered))).first()
+        delay, rate = F.col("queue_lag_us") + stored - entered, F.lit(rate).cast(DOUBLE)
+        return payments.withColumns(
+            {
+                "delay_us": delay,
+                "meets_delay_target": delay < micros(target_delay),
+                "payments_per_second": rate,
+                "meets_rate_target": rate >= target_rate,
+            }
         )
 
 
+def summarise_delays(delays: DataFrame) -> dict[str, float | bool | None]:
+    """A run's delay and rate against both targets, from the rows of :meth:`DelayMonitor.delays`."""
+    summary = delays.agg(
+        F.percentile_approx("delay_us", 0.5, QUANTILE_ACCURACY).alias("median_delay_us"),
+        F.avg(F.col("meets_delay_target").cast("int")).alias("share_within_delay_target"),
+        *[F.max(name).alias(name) for name in ("payments_per_second", "meets_rate_target")],
+    )
+    return summary.first().asDict()
+
+
 def delivery_lag(deliveries: DataFrame, percentiles: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Per day of delivery, estimated percentiles of the microseconds from event time to delivery.
 

@@ -7,19 +7,20 @@ constant states a result in DuckDB's dialect, and the tests compare the two.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions import tiers
 from ledgerflow.functions.times import ISO_FORMATS
-from ledgerflow.operators.rows import union_labelled
+from ledgerflow.operators.rows import union_labelled, with_report
 from ledgerflow.schemas import EVENTS_TABLE, INPUT_SCHEMAS, INSTANT, OUTBOUND_PAYMENT, TRANSACTIONS, record
-from ledgerflow.session import parallelism
-from ledgerflow.sources.files import read_parquet
+from ledgerflow.sources.files import append_once, read_parquet
 from ledgerflow.sources.queries import JSON_FIELDS_SQL
 from ledgerflow.sources.storage import scratch_folder
 from ledgerflow.sources.tables import read_bank, read_json_table, read_table, spread_small_input, table_path
@@ -28,17 +29,43 @@ from ledgerflow.streaming.activity import HighValueBursts, UserSessions
 from ledgerflow.streaming.aggregates import FraudAlerts, MessageArchive, PayingUsers
 from ledgerflow.streaming.consumer import BatchReport, PaymentStore, run_payments, start_consumer, start_enrichment
 from ledgerflow.streaming.messages import EVENT_TIME, PAYMENT
-from ledgerflow.streaming.monitoring import BatchMonitor, DeliveryCounters, delivery_lag
-from ledgerflow.streaming.runtime import UNTIL_DRAINED
+from ledgerflow.streaming.monitoring import (
+    BatchLog,
+    BatchSizes,
+    DelayMonitor,
+    DeliveryCounters,
+    delivery_lag,
+    summarise_delays,
+)
+from ledgerflow.streaming.publisher import BULK_MESSAGES, publish, start_publisher
+from ledgerflow.streaming.runtime import UNTIL_DRAINED, MicroBatch, drain, in_bounded_batches, start_batches
 from ledgerflow.streaming.star_loader import StarLoader
 from ledgerflow.streaming.totals import HourlyVolume, TierTotals
 
 _QUEUE = "queue_messages"
 _SENT = "outbound_payments"
+_SHORT_INTERVAL = timedelta(milliseconds=200)
 
 
 class _PlannedFailure(Exception):
-    """Fails the consumer on purpose, to rehearse the recovery."""
+    """Fails a stream on purpose, to rehearse the recovery."""
+
+
+@contextmanager
+def _surviving_planned_failure() -> Iterator[None]:
+    try:
+        yield
+    except StreamingQueryException as failure:
+        if _PlannedFailure.__name__ not in str(failure):
+            raise
+
+
+@contextmanager
+def _running(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    try:
+        yield query
+    finally:
+        query.stop()
 
 
 def _replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = 2) -> DataFrame:
@@ -53,7 +80,8 @@ def _consume(deliveries: DataFrame, root: str | None = None, **options) -> Payme
     """Work off the deliveries into the store under ``root``, by default a new one."""
     root = root or scratch_folder(deliveries.sparkSession, "payments")
     store = PaymentStore(deliveries.sparkSession, root)
-    start_consumer(deliveries, store, f"{root}/checkpoint", interval=UNTIL_DRAINED, **options).awaitTermination()
+    options |= {"max_messages": BULK_MESSAGES, "interval": UNTIL_DRAINED}
+    start_consumer(deliveries, store, f"{root}/checkpoint", **options).awaitTermination()
     return store
 
 
@@ -120,19 +148,50 @@ PUBLISHED_FIELDS_SQL = f"""
 """
 
 
+def _with_message(deliveries: DataFrame) -> DataFrame:
+    layout = record(**{**{field.name: field.dataType for field in OUTBOUND_PAYMENT}, EVENT_TIME: INSTANT})
+    return deliveries.withColumn("message", F.from_json("body", layout, ISO_FORMATS))
+
+
 def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every outbound payment to a new queue, and return the messages with the fields read from them."""
     root = scratch_folder(spark, "queue")
-    queue.publish(read_table(spark, data_dir, _SENT), f"{root}/queue", f"{root}/unsent")
+    publish(read_table(spark, data_dir, _SENT), f"{root}/queue", f"{root}/unsent")
 
-    layout = record(**{**{field.name: field.dataType for field in OUTBOUND_PAYMENT}, EVENT_TIME: INSTANT})
-    published = read_parquet(spark, f"{root}/queue", INPUT_SCHEMAS[_QUEUE])
-    opened = published.withColumn("message", F.from_json("body", layout, ISO_FORMATS))
+    opened = _with_message(read_parquet(spark, f"{root}/queue", INPUT_SCHEMAS[_QUEUE]))
     fee_count = F.array_size("message.details.fees").alias("fee_count")
     details = ["message.details.fx_rate", fee_count, "message.details.memo"]
     return opened.select("seq", "body", "message.*", *details).drop("details")
 
 
+RECEIVED_FIELDS_SQL = f"SELECT * EXCLUDE (details) {_EXPRESSIBLE_PAYMENTS}"
+
+
+def stream_continuous_publish(spark: SparkSession, data_dir: str, max_messages: int = 2000) -> DataFrame:
+    """Publish the outbound payments as a stream, across a restart, and return what a running consumer received."""
+
+    def fail_before_recording(batch: MicroBatch) -> None:
+        raise _PlannedFailure
+
+    root, payments = scratch_folder(spark, "queue"), _replay_table(spark, data_dir, _SENT, batches=3)
+    locations = [f"{root}/{name}" for name in ("queue", "unsent", "sending")]
+    received = BatchLog(spark, f"{root}/received", INPUT_SCHEMAS[_QUEUE])
+    receive = in_bounded_batches(lambda batch: received.put(batch, batch.rows), max_messages)
+    deliveries = queue.read_queue(spark, f"{root}/queue")
+    with _running(start_batches(deliveries, receive, f"{root}/receiving", _SHORT_INTERVAL)) as consumer:
+        for after_send in (fail_before_recording, None):
+            with _surviving_planned_failure():
+                start_publisher(payments, *locations, interval=UNTIL_DRAINED, after_send=after_send).awaitTermination()
+        drain(consumer)
+
+    batches = [
+        F.element_at(F.split("message_id", "-"), -2).cast("long").alias("send_batch"),
+        F.col("batch_id").alias("receive_batch"),
+        F.lit(max_messages).cast("long").alias("batch_limit"),
+    ]
+    return _with_message(received.read()).select("seq", *batches, "body", "message.*").drop("details")
+
+
 STORED_OUTBOUND_PAYMENTS_SQL = f"""
     SELECT DISTINCT transaction_id, amount::VARCHAR::DECIMAL(38, 18) AS amount, currency, merchant,
            CASE WHEN amount > 10000 THEN 'high_value' WHEN amount > 500 THEN 'medium_value'
@@ -193,45 +252,38 @@ def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             raise _PlannedFailure
 
     root, deliveries = scratch_folder(spark, "payments"), _replay(spark, data_dir, batches=3)
-    try:
+    with _surviving_planned_failure():
         _consume(deliveries, root, after_batch=fail_before_acknowledging)
-    except StreamingQueryException as failure:
-        if _PlannedFailure.__name__ not in str(failure):
-            raise
     store = _consume(deliveries, root)
     outputs = union_labelled({"store": store.items(), "quarantine": store.quarantine()}, "destination")
     return outputs.select("seq", "message_id", "destination", "transaction_id", "amount", "transaction_category")
 
 
-def _monitored_run(spark: SparkSession, data_dir: str, batches: int) -> tuple[BatchMonitor, int]:
-    """Run the consumer on a timer until the queue is empty. Returns its monitor and the batch size limit."""
-    archive, root = read_table(spark, data_dir, _QUEUE), scratch_folder(spark, "payments")
-    batch_size = max(1, math.ceil(archive.count() / batches))
-    files_per_batch = min(parallelism(spark), math.ceil(batch_size / 2000))
-    messages_per_file = math.ceil(batch_size / files_per_batch)
-    deliveries = queue.read_queue(spark, queue.spool(archive, messages_per_file), files_per_batch)
+def _enqueue_archive(spark: SparkSession, data_dir: str, queue_path: str) -> None:
+    append_once(spark, queue_path, "archive", lambda: read_table(spark, data_dir, _QUEUE), BULK_MESSAGES)
 
-    store, monitor = PaymentStore(spark, root), BatchMonitor(spark, f"{root}/batches")
-    consumer = start_consumer(
-        deliveries, store, f"{root}/checkpoint", interval=timedelta(milliseconds=200), after_batch=monitor.record
-    )
-    try:
-        consumer.processAllAvailable()
-    finally:
-        consumer.stop()
-    return monitor, files_per_batch * messages_per_file
 
-
-def stream_micro_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_micro_batches(spark: SparkSession, data_dir: str, max_messages: int = 2000) -> DataFrame:
     """Consume the queue in batches bounded by size and waiting time, and return the log of the batches."""
-    monitor, size_limit = _monitored_run(spark, data_dir, batches=4)
-    return monitor.sizes().withColumn("size_limit", F.lit(size_limit).cast("long"))
+    root = scratch_folder(spark, "payments")
+    sizes, store = BatchSizes(spark, f"{root}/batches"), PaymentStore(spark, root)
+    options = {"max_messages": max_messages, "interval": _SHORT_INTERVAL, "after_batch": sizes.record}
+    with _running(start_consumer(_replay(spark, data_dir, batches=1), store, f"{root}/checkpoint", **options)) as run:
+        drain(run)
+    return sizes.read().withColumn("size_limit", F.lit(max_messages).cast("long"))
 
 
-def stream_processing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the consumer, and return each batch's throughput and delays beside the service targets."""
-    monitor, _ = _monitored_run(spark, data_dir, batches=3)
-    return monitor.against_targets()
+def stream_processing_latency(spark: SparkSession, data_dir: str, max_messages: int = 20_000) -> DataFrame:
+    """Feed the archive to a running consumer, and return each payment's delay and the rate, beside their targets."""
+    root = scratch_folder(spark, "payments")
+    monitor, store = DelayMonitor(spark, f"{root}/delays"), PaymentStore(spark, root)
+    deliveries = monitor.timed(queue.read_queue(spark, f"{root}/queue"))
+    options = {"max_messages": max_messages, "interval": _SHORT_INTERVAL, "after_batch": monitor.record}
+    with _running(start_consumer(deliveries, store, f"{root}/checkpoint", **options)) as consumer:
+        _enqueue_archive(spark, data_dir, f"{root}/queue")
+        drain(consumer)
+    delays = monitor.delays()
+    return with_report(delays, "delay_us", summarise_delays(delays))
 
 
 HOURLY_OUTCOMES_SQL = f"""

@@ -7,20 +7,17 @@ do not keep by themselves and which decides the last write.
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerflow.functions.numbers import has_non_finite, map_floats, shortest_decimal
-from ledgerflow.functions.times import ISO_FORMATS, utc_clock_time
-from ledgerflow.operators.serial import highest_id
-from ledgerflow.schemas import DELIVERY, DOUBLE, TEXT
+from ledgerflow.functions.times import utc_clock_time
+from ledgerflow.schemas import DELIVERY, TEXT
 from ledgerflow.session import parallelism
 from ledgerflow.sources.files import read_parquet
-from ledgerflow.sources.storage import absolute, scratch_folder, size_in_bytes
+from ledgerflow.sources.storage import absolute, make_folder, scratch_folder
 
 _KAFKA_PARTITION_BITS = 16
 _MOST_FILES_PER_TASK = 16
@@ -33,8 +30,9 @@ def stream_files(spark: SparkSession, path: str, schema: StructType, max_files:
 
 
 def read_queue(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """The deliveries of a folder queue. A batch holds at most ``max_files`` of the publisher's files."""
-    return stream_files(spark, path, DELIVERY, max_files)
+    """The deliveries of a folder queue, which need not exist yet. A trigger takes at most ``max_files`` files."""
+    make_folder(spark, path)
+    return stream_files(spark, path, DELIVERY, max_files or _MOST_FILES_PER_TASK * parallelism(spark))
 
 
 def read_kafka_queue(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
@@ -52,7 +50,7 @@ def kafka_deliveries(records: DataFrame) -> DataFrame:
     )
 
 
-def spool(rows: DataFrame, rows_per_file: int) -> str:
+def _spool(rows: DataFrame, rows_per_file: int) -> str:
     """Copy rows into a scratch folder in files of bounded size, and return the folder."""
     path = f"{scratch_folder(rows.sparkSession, 'spool')}/files"
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
@@ -68,45 +66,9 @@ def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 1)
     files = len(table.inputFiles())
     if files < batches:
         # Without rebalancing, a task that read no rows would add an empty file, and so an empty batch.
-        path = spool(table.hint("rebalance"), math.ceil(table.count() / batches))
+        path = _spool(table.hint("rebalance"), math.ceil(table.count() / batches))
         files = len(read_parquet(spark, path, schema).inputFiles())
     files_per_batch = min(files // batches or 1, _MOST_FILES_PER_TASK * parallelism(spark))
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     parent, _, name = absolute(spark, path).rpartition("/")
     return stream_files(spark, f"{parent}/{{{name}}}", schema, files_per_batch)
-
-
-def _json_number(number: Column) -> Column:
-    """A float as a value that prints its shortest decimal, or as itself where no decimal holds it exactly."""
-    exact = shortest_decimal(number)
-    fits = (exact.cast(DOUBLE) == number) & (number != 0)
-    return F.when(fits, exact.cast("variant")).otherwise(number.cast("variant"))
-
-
-def encode_messages(rows: DataFrame) -> DataFrame:
-    """Each row as one JSON ``body``: nulls written out, times in UTC to the microsecond, numbers exact."""
-    message = map_floats(F.col("row"), rows.schema, _json_number)
-    whole_rows = rows.select(F.struct("*").alias("row"))
-    return whole_rows.select(F.to_json(message, {**ISO_FORMATS, "ignoreNullFields": "false"}).alias("body"))
-
-
-def publish(rows: DataFrame, queue_path: str, unsent_path: str, messages_per_file: int = 1_000_000) -> None:
-    """Append each row to a folder queue as a JSON message, after the messages that are already there.
-
-    Rows with NaN or an infinity, which JSON cannot express, are appended to ``unsent_path`` instead.
-    A failed write raises; nothing is dropped silently.
-    """
-    spark = rows.sparkSession
-    flagged = rows.withColumn("_row", F.struct("*"))
-    inexpressible = has_non_finite(F.col("_row"), rows.schema)
-    flagged.where(inexpressible).drop("_row").write.mode("append").parquet(unsent_path)
-
-    last_seq = highest_id("seq", read_parquet(spark, queue_path, DELIVERY)) if size_in_bytes(spark, queue_path) else 0
-    messages = (
-        encode_messages(flagged.where(~inexpressible).drop("_row"))
-        .withColumn("seq", F.monotonically_increasing_id() + (last_seq + 1))
-        .withColumn("message_id", F.concat_ws("-", F.lit(uuid.uuid4().hex), "seq"))
-        .withColumn("received_at", utc_clock_time(F.current_timestamp()))
-    )
-    writer = messages.select(*DELIVERY.names).write.option("maxRecordsPerFile", messages_per_file)
-    writer.mode("append").parquet(queue_path)

@@ -6,17 +6,22 @@ what has arrived and then stop. No job sets a watermark, because none may drop a
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future
 from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ledgerflow.operators.rows import cached
+from ledgerflow.operators.windows import over_groups, row_number
 from ledgerflow.session import SHUFFLE_PARTITIONS, default_settings, parallelism
-from ledgerflow.sources.storage import scratch_scope
+from ledgerflow.sources.files import overwrite_parquet, read_parquet
+from ledgerflow.sources.storage import scratch_folder, scratch_scope
 
 DEFAULT_INTERVAL = timedelta(seconds=5)
 UNTIL_DRAINED = None
@@ -68,6 +73,41 @@ def start_batches(
     return query
 
 
+def drain(query: StreamingQuery) -> None:
+    """Wait until all that has arrived is processed. One wait may end on a listing that began before it arrived."""
+    for _ in range(2):
+        query.processAllAvailable()
+
+
+def in_bounded_batches(handle: Callable[[MicroBatch], None], max_messages: int) -> Callable[[MicroBatch], None]:
+    """A handler that passes deliveries on to ``handle`` at most ``max_messages`` at a time, in the order of ``seq``.
+
+    The bound holds however many messages the source's files have. Rows are computed only once, and an
+    empty batch is not passed on. The parts of a batch share its number, and their names sort in their order.
+    """
+    if max_messages < 1:
+        raise ValueError("a batch must have room for one message")
+
+    def handle_in_parts(batch: MicroBatch) -> None:
+        with cached(batch.rows):
+            parts = math.ceil(batch.rows.count() / max_messages)
+            for part in _cut(batch, parts, max_messages) if parts > 1 else [batch] * parts:
+                handle(part)
+
+    return handle_in_parts
+
+
+def _cut(batch: MicroBatch, parts: int, size: int) -> Iterator[MicroBatch]:
+    spark, columns = batch.rows.sparkSession, batch.rows.columns
+    numbered = over_groups(batch.rows, [], ["seq", F.xxhash64("message_id")], _number=row_number())
+    parted = numbered.select(*columns, F.expr(f"(_number - 1) DIV {size}").alias("part"))
+    folder = f"{scratch_folder(spark, 'parts')}/rows"
+    overwrite_parquet(parted, folder, partition_by=["part"])
+    for part in range(parts):
+        rows = read_parquet(spark, f"{folder}/part={part}", batch.rows.schema)
+        yield MicroBatch(batch.number, f"{batch.name}-{part:010d}", rows)
+
+
 class LiveView(ABC):
     """A stored table that a stream keeps up to date. Its files and its checkpoint lie under ``root``.
 

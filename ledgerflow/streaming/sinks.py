@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.operators.rows import latest_per_key, not_null, union_all
+from ledgerflow.sources.clustering import Clustering
 from ledgerflow.sources.files import overwrite_parquet
 from ledgerflow.sources.storage import complete_folders, empty_table, size_in_bytes
 
@@ -20,12 +21,14 @@ _BASE = "base"
 class WriteLog:
     """A table made of named writes, each in a ``write=<name>`` folder.
 
-    Repeating a write replaces it, and a write that did not finish is not read.
+    Repeating a write replaces it, and a write that did not finish is not read. With ``lookup_by``, the
+    files are clustered by those columns.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
+    lookup_by: Sequence[str] = ()
 
     def folder(self, name: str) -> str:
         return f"{self.path}/write={name}"
@@ -37,14 +40,25 @@ class WriteLog:
     def put(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows under a name, and return them as written."""
         typed = rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
-        return overwrite_parquet(typed, self.folder(name))
+        overwrite = Clustering(self.schema, self.lookup_by).overwrite if self.lookup_by else overwrite_parquet
+        return overwrite(typed, self.folder(name))
 
-    def read(self, names: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the given writes, by default of all."""
+    def read(self, names: Sequence[str] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of the given writes, by default of all, that equal a row of ``keys`` in all its columns.
+
+        ``keys`` may be large. If it has the ``lookup_by`` columns, only the pages that can match are read.
+        """
         folders = [self.folder(name) for name in (self.names() if names is None else names)]
         if not folders:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        if keys is not None and self.lookup_by and set(self.lookup_by) <= set(keys.columns):
+            rows = Clustering(self.schema, self.lookup_by).read_near(self.spark, folders, keys)
+        else:
+            rows = self.spark.read.schema(self.schema).parquet(*folders)
+        if keys is None:
+            return rows
+        wanted = keys.distinct()
+        return rows.join(wanted, [rows[name].eqNullSafe(wanted[name]) for name in keys.columns], "left_semi")
 
 
 @dataclass(frozen=True)
@@ -58,6 +72,7 @@ class AppendTable:
     spark: SparkSession
     path: str
     schema: StructType
+    lookup_by: Sequence[str] = field(default=(), kw_only=True)
     writes_per_compaction: int = field(default=64, kw_only=True)
 
     def put(self, name: str, rows: DataFrame) -> DataFrame:
@@ -67,10 +82,16 @@ class AppendTable:
             log = self.compact(without=name)
         return log.put(name, rows)
 
-    def read(self, *, without: str | None = None) -> DataFrame:
-        """All rows, or what they would be ``without`` the write of that name."""
+    def read(self, keys: DataFrame | None = None, *, without: str | None = None) -> DataFrame:
+        """The rows that match ``keys``, by default all, or what they would be ``without`` the write of that name."""
         log = self._log()
-        return log.read(log.names(without))
+        names = log.names(without)
+        rows = log.read(names, keys)
+        return self.combine(rows) if len(names) > 1 else rows
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """What the rows of several writes amount to."""
+        return rows
 
     def compact(self, without: str | None = None) -> WriteLog:
         """Start a new generation from the current rows. Readers switch to it once it is complete."""
@@ -91,7 +112,7 @@ class AppendTable:
 
     def _log(self, generation: int | None = None) -> WriteLog:
         generation = self._generation() if generation is None else generation
-        return WriteLog(self.spark, f"{self.path}/generation={generation}", self.schema)
+        return WriteLog(self.spark, f"{self.path}/generation={generation}", self.schema, self.lookup_by)
 
 
 @dataclass(frozen=True)
@@ -108,19 +129,10 @@ class KeyedTable(AppendTable):
 
     def upsert(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows that may repeat a key, and return those that were kept."""
-        return self.put(name, latest_per_key(rows.select(*self.schema.names), self.keys, self.version))
+        return self.put(name, self.combine(rows.select(*self.schema.names)))
 
-    def read(self, keys: DataFrame | None = None, *, without: str | None = None) -> DataFrame:
-        """The current rows, or what they would be ``without`` the write of that name.
-
-        ``keys`` holds some or all key columns. It may be large, and is applied before winners are picked.
-        """
-        log = self._log()
-        names = log.names(without)
-        rows = log.read(names)
-        if keys is not None:
-            rows = rows.join(keys.distinct(), keys.columns, "left_semi").select(*self.schema.names)
-        return latest_per_key(rows, self.keys, self.version) if len(names) > 1 else rows
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, self.version)
 
     def changes(self, name: str, written: DataFrame) -> DataFrame:
         """The effect of a write: the rows it put in force, with ``sign`` 1, and those they displaced, with -1."""

@@ -5,34 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators.rows import cached
-from ledgerflow.plans.star import DIM_DATES, FACT, date_dimension, increment_fact
+from ledgerflow.plans.star import DIM_DATES, EVENT_COLUMNS, FACT, date_dimension, increment_fact
+from ledgerflow.sources.clustering import Clustering
+from ledgerflow.sources.storage import scratch_folder
 from ledgerflow.streaming.runtime import LiveView, MicroBatch
-from ledgerflow.streaming.sinks import WriteLog
+from ledgerflow.streaming.sinks import AppendTable
+
+
+class _LookupCopy:
+    """A copy of a table that is clustered by an id, so that a batch reads only the pages of its own ids."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._clustering = Clustering(rows.schema, [key])
+        self._path = f"{scratch_folder(rows.sparkSession, 'lookup')}/rows"
+        self._clustering.overwrite(rows, self._path)
+
+    def near(self, wanted: DataFrame) -> DataFrame:
+        return self._clustering.read_near(wanted.sparkSession, [self._path], wanted)
 
 
 class StarLoader(LiveView):
     """Appends each batch's facts, and its dates not seen before, exactly once.
 
-    It runs the batch job's own transformations against the stored ``accounts`` and ``events``, so the
-    tables always equal a full rebuild over the transactions that have arrived.
+    It runs the batch job's own transformations against ``accounts`` and ``events`` as they are when the
+    loader is made, so the tables always equal a full rebuild over the transactions that have arrived.
     """
 
     def __init__(self, spark: SparkSession, root: str, accounts: DataFrame, events: DataFrame):
         super().__init__(spark, root)
-        self._accounts, self._events = accounts, events
-        self._facts = WriteLog(spark, f"{root}/fact_transactions", FACT)
-        self._dates = WriteLog(spark, f"{root}/dim_dates", DIM_DATES)
+        self._accounts = _LookupCopy(accounts.select("account_id", "customer_id"), "account_id")
+        self._events = _LookupCopy(events.select(*EVENT_COLUMNS), "transaction_id")
+        self._facts = AppendTable(spark, f"{root}/fact_transactions", FACT)
+        self._dates = AppendTable(spark, f"{root}/dim_dates", DIM_DATES)
 
     def prepare(self, transactions: DataFrame) -> DataFrame:
         return transactions
 
     def store(self, batch: MicroBatch) -> None:
         # Dates go first, so that a reader never meets a fact whose date is missing.
-        unseen = date_dimension(batch.rows).subtract(self._dates.read(self._dates.names(without=batch.name)))
+        unseen = date_dimension(batch.rows).subtract(self._dates.read(without=batch.name))
         with cached(unseen):
             if unseen.count():
                 self._dates.put(batch.name, unseen.hint("rebalance"))
-        self._facts.put(batch.name, increment_fact(batch.rows, self._accounts, self._events))
+        accounts, events = self._accounts.near(batch.rows), self._events.near(batch.rows)
+        self._facts.put(batch.name, increment_fact(batch.rows, accounts, events))
 
     def read(self) -> DataFrame:
         return self._facts.read()

@@ -2,6 +2,7 @@
 
 Spark's streaming aggregates can add a row but never take one back. These views therefore store which
 delivery counts for each id, and move the totals by the difference that each batch makes to that.
+A batch looks up only its own ids, and the totals that they move.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from ledgerflow.functions.tiers import DEFAULT_TIERS, HIGH_VALUE, Tiers, amount_
 from ledgerflow.functions.times import period_start
 from ledgerflow.operators.rows import not_null, union_all
 from ledgerflow.schemas import COUNT, EXACT_NUMBER, ID, INSTANT, TEXT, extended, record
+from ledgerflow.sources.storage import materialize
 from ledgerflow.streaming.messages import EVENT_TIME, accepted_payments
 from ledgerflow.streaming.runtime import LiveView, MicroBatch
 from ledgerflow.streaming.sinks import KeyedTable
@@ -39,23 +41,21 @@ class _RunningTotals(LiveView):
         self.tiers = tiers
         self._groups = groups.names
         counted = extended(groups, transaction_id=TEXT, precedence=ID, amount=EXACT_NUMBER)
-        self._counted = KeyedTable(spark, f"{root}/counted", counted, ["transaction_id"], ["precedence"])
+        key = ["transaction_id"]
+        self._counted = KeyedTable(spark, f"{root}/counted", counted, key, ["precedence"], lookup_by=key)
         totals = extended(groups, **_SUMS, revision=COUNT)
-        self._totals = KeyedTable(spark, f"{root}/totals", totals, self._groups, ["revision"])
+        self._totals = KeyedTable(spark, f"{root}/totals", totals, self._groups, ["revision"], lookup_by=self._groups)
 
     def store(self, batch: MicroBatch) -> None:
-        changes = self._counted.changes(batch.name, self._counted.upsert(batch.name, batch.rows))
-        differences = changes.select(*self._groups, "sign", *self._signed_terms())
+        changes = materialize(self._counted.changes(batch.name, self._counted.upsert(batch.name, batch.rows)), "moves")
+        touched = self._totals.read(changes.select(*self._groups), without=batch.name)
+        revision = F.coalesce(F.max("revision") + 1, F.lit(0)).alias("revision")
         updated = (
-            union_all([self._totals.read(without=batch.name), differences])
+            union_all([touched, changes.select(*self._groups, *self._signed_terms())])
             .groupBy(*self._groups)
-            .agg(
-                *[F.sum(name).alias(name) for name in _SUMS],
-                F.coalesce(F.max("revision") + 1, F.lit(0)).alias("revision"),
-                F.count("sign").alias("changes"),
-            )
+            .agg(*[F.sum(name).alias(name) for name in _SUMS], revision)
         )
-        self._totals.put(batch.name, updated.where(F.col("changes") > 0))
+        self._totals.put(batch.name, updated)
 
     def _signed_terms(self) -> list[Column]:
         amount, is_added = F.col("amount"), F.col("sign") > 0

@@ -34,7 +34,8 @@ def test_the_warehouse_is_built_and_then_queried(spark, small_dir, database, tmp
 def test_payments_are_published_consumed_maintained_and_exported(spark, small_dir, tmp_path):
     queue, store, export = [f"{tmp_path}/{name}" for name in ("queue", "store", "export")]
     main(["publish", f"{small_dir}/outbound_payments.parquet", queue, f"{tmp_path}/unsent"])
-    main(["consume", queue, store, f"{tmp_path}/checkpoint", "--once", "--high", "1.5", "--medium", "1"])
+    tiers = ["--high", "1.5", "--medium", "1"]
+    main(["consume", queue, store, f"{tmp_path}/checkpoint", "--once", "--max-messages", "60", *tiers])
     main(["redrive", store])
     main(["retier", store])
     main(["compact", store])

@@ -1,8 +1,7 @@
-"""Publishing, consuming and maintaining payments. All messages are made up, the broken ones on purpose."""
+"""Consuming and maintaining payments. All messages are made up, the broken ones on purpose."""
 
 import csv
 import json
-import math
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -13,7 +12,8 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.tiers import Tiers
 from ledgerflow.streaming import maintenance, messages, queue
 from ledgerflow.streaming.consumer import PaymentStore, consume_queue, run_payments, start_consumer, start_enrichment
-from ledgerflow.streaming.runtime import UNTIL_DRAINED
+from ledgerflow.streaming.publisher import publish
+from ledgerflow.streaming.runtime import UNTIL_DRAINED, drain
 from tests.support import T0, Inbox, exact_json, frame, payment, rows, table
 
 BROKEN = (50, "m50", T0, '{"transaction_id": "cut')
@@ -187,34 +187,6 @@ def test_a_change_of_tiers_rewrites_only_the_category_and_yields_to_later_delive
     assert rows(store.items(), "seq") == [(2,), (3,)]
 
 
-def test_published_messages_are_complete_json_and_follow_those_before(spark, tmp_path):
-    details = {"fx_rate": 1e-30, "fees": [None, 0.1 + 0.2, 1e300], "memo": 'é"\n'}
-    sent = [
-        ("t", None, 2.82879384806159e17, "", T0, None, details),
-        ("u", None, 1.0, None, None, None, {"fees": [math.inf]}),
-    ]
-    for _ in range(2):
-        queue.publish(table(spark, "outbound_payments", sent), f"{tmp_path}/queue", f"{tmp_path}/unsent")
-
-    first, second = rows(spark.read.parquet(f"{tmp_path}/queue"), "received_at", "seq", "message_id", "body")
-    assert first[1] < second[1] and first[2] != second[2]
-    assert exact_json(first[3]) == {
-        **dict.fromkeys(["user_id", "merchant"]),
-        "transaction_id": "t",
-        "amount": Decimal("2.82879384806159e17"),
-        "currency": "",
-        "transaction_timestamp_utc": "2024-03-10T02:30:00.000000",
-        "details": exact_json(json.dumps(details)),
-    }
-    assert rows(spark.read.parquet(f"{tmp_path}/unsent"), "transaction_id") == [("u",)] * 2
-
-
-def test_a_failed_send_raises(spark, tmp_path):
-    (tmp_path / "file").write_text("not a folder")
-    with pytest.raises(Exception, match="file"):
-        queue.publish(table(spark, "outbound_payments", [("t",)]), f"{tmp_path}/file/queue", f"{tmp_path}/unsent")
-
-
 def test_the_whole_flow_exports_the_table_and_a_second_run_continues_it(spark, tmp_path):
     locations = [f"{tmp_path}/{name}" for name in ("queue", "store", "export")]
     run_payments(table(spark, "outbound_payments", [("a", "u", 1.0), ("no amount",)]), *locations)
@@ -234,13 +206,52 @@ def test_a_running_consumer_picks_up_new_files_in_bounded_batches(spark, inbox,
     consumer = consume_queue(spark, *locations, max_files=1, interval=timedelta(milliseconds=100))
     try:
         payments = table(spark, "outbound_payments", [(f"t{n}", None, 1.0) for n in range(5)]).coalesce(1)
-        queue.publish(payments, inbox.path, f"{tmp_path}/unsent", messages_per_file=3)
-        consumer.processAllAvailable()
+        publish(payments, inbox.path, f"{tmp_path}/unsent", max_messages=3)
+        drain(consumer)
     finally:
         consumer.stop()
     assert sorted(size for _, size in rows(store.items().groupBy("processed_at_utc").count())) == [2, 3]
 
 
+def test_one_large_file_is_stored_in_batches_of_the_callers_size_also_across_a_failure(inbox, store, consume):
+    inbox.add([payment(seq, f"t{seq % 30}", None if seq % 7 == 0 else seq) for seq in reversed(range(45))])
+    batches = []
+
+    def fail_once(report):
+        batches.append([seq for (seq,) in rows(report.batch.rows, "seq")])
+        if len(batches) == 2:
+            raise ConnectionError("lost before the acknowledgement")
+
+    with pytest.raises(StreamingQueryException, match="lost before"):
+        consume(max_messages=10, after_batch=fail_once)
+    consume(max_messages=10, after_batch=fail_once)
+    assert batches[2:] == [list(range(45))[start : start + 10] for start in range(0, 45, 10)]
+    assert dict(rows(store.items(), "transaction_id", "seq")) == {f"t{n % 30}": n for n in range(45) if n % 7}
+    assert rows(store.quarantine(), "seq") == [(seq,) for seq in range(0, 45, 7)]
+
+
+def test_rejects_that_share_a_seq_all_stay_in_the_quarantine(inbox, store, consume):
+    inbox.add([payment(1, "a", "7", message_id="one queue")], [payment(1, "", message_id="another")])
+    consume()
+    assert store.quarantine().count() == 2
+    maintenance.redrive_text_amounts(store)
+    assert rows(store.quarantine(), "message_id") == [("another",)]
+
+
+def test_no_sender_can_pass_an_object_off_as_a_number(spark):
+    bodies = [
+        r'{"transaction_id": "t", "amount": {"\ufdd0number": "20000"}}',
+        r'{"transaction_id": "t", "\ufdd0number": "text"}',
+        r'{"transaction_id": "t", "x": {"\ufdd0number": "7"}, "y": 1e400, "transaction_category": 0}',
+    ]
+    enriched = messages.enrich(messages.parse_messages(deliveries_of(spark, bodies)))
+    forged, *honest = rows(enriched, "seq", "reject_reason", "payload")
+    assert forged[1] == "bad_amount"
+    for seq, reason, payload in honest:
+        sent = {**exact_json(bodies[seq]), "transaction_category": "standard_value"}
+        assert reason is None and exact_json(payload).items() >= sent.items()
+
+
 def test_kafka_records_become_deliveries_in_partition_order(spark):
     at = T0.replace(tzinfo=timezone.utc)
     layout = "topic string, partition int, offset bigint, timestamp timestamp, value binary"

@@ -19,7 +19,11 @@ SQL_OF = {
     sources.parquet_scan: sources.FLAT_EVENTS_SQL,
     sources.floats_to_decimals: sources.PAYMENT_DECIMALS_SQL,
     plans.warehouse_end_to_end: plans.EXPORTED_CUSTOMER_TOTALS_SQL,
+    plans.sources_to_report: plans.CUSTOMER_RISK_SQL,
     plans.star_schema_refresh: plans.DESCRIBED_FACT_SQL,
+    plans.star_incremental_refresh: plans.LATER_DESCRIBED_FACT_SQL,
+    plans.snapshot_changes: plans.CHANGE_FEED_SQL,
+    plans.dim_accounts_history: plans.ACCOUNT_VERSIONS_SQL,
     plans.star_schema_restart: plans.CONTROL_TOTALS_SQL,
     plans.protected_star_refresh: plans.HASHED_CUSTOMER_TOTALS_SQL,
     plans.customer_totals: plans.CUSTOMER_TOTALS_SQL,
@@ -73,6 +77,7 @@ SQL_OF = {
     fraud.risk_distance: fraud.RISK_DISTANCE_SQL,
     streaming.payments_end_to_end: streaming.STORED_OUTBOUND_PAYMENTS_SQL,
     streaming.stream_publish: streaming.PUBLISHED_FIELDS_SQL,
+    streaming.stream_continuous_publish: streaming.RECEIVED_FIELDS_SQL,
     streaming.parse_messages: streaming.PARSED_MESSAGES_SQL,
     streaming.amount_category: streaming.TIERED_AMOUNTS_SQL,
     streaming.stream_enrich: streaming.ENRICHED_PAYMENTS_SQL,
@@ -101,6 +106,7 @@ OPEN_COLUMNS = {
     privacy.tokenize_pii: ["email_token"],
     streaming.payments_end_to_end: ["processed_at_utc"],
     streaming.stream_publish: ["seq", "body"],
+    streaming.stream_continuous_publish: ["seq", "send_batch", "receive_batch", "batch_limit", "body"],
     streaming.stream_enrich: ["processed_at_utc", "payload"],
     streaming.stream_store_transactions: ["processed_at_utc", "payload"],
 }
