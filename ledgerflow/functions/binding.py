@@ -1,4 +1,4 @@
-"""Naming a value inside a column expression."""
+"""Naming a value inside a column expression, and array functions that need to."""
 
 from __future__ import annotations
 
@@ -7,7 +7,30 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SCAN_CHUNK = 128
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once, however many branches or array elements refer to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def running_totals(numbers: Column) -> Column:
+    """For a non-empty array of integers, the sum up to and including each one.
+
+    Appending to an array copies it, so long arrays are summed in chunks whose totals are summed in turn.
+    """
+
+    def scan(values: Column, start: Column) -> Column:
+        return F.aggregate(values, F.array(start), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
+
+    def in_chunks(values: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(values), F.lit(_SCAN_CHUNK))
+        return F.transform(starts, lambda start: F.slice(values, start, _SCAN_CHUNK))
+
+    def scan_chunks(chunks: Column) -> Column:
+        totals = F.transform(chunks, lambda chunk: F.aggregate(chunk, F.lit(0), lambda total, n: total + n))
+        bases = F.slice(scan(totals, F.lit(0)), 1, F.size(chunks))
+        return F.flatten(F.zip_with(chunks, bases, lambda chunk, base: F.slice(scan(chunk, base), 2, _SCAN_CHUNK)))
+
+    return let(let(numbers, in_chunks), scan_chunks)

@@ -1,27 +1,32 @@
 """Strict, schemaless JSON on top of Spark's ``variant`` type.
 
 ``from_json`` cannot tell an absent field from a null one and accepts ``"700"`` as a number. A variant
-keeps those distinctions, but Spark's parser has two gaps that :func:`with_json` closes: it ignores
-anything after the first value, and it rounds numbers with an exponent or over 38 digits to doubles.
+keeps those distinctions, but Spark's parser has three gaps that :func:`with_json` closes: it ignores
+anything after the first value, it rounds numbers with an exponent or over 38 digits to doubles, and it
+refuses very deep nesting and very long names.
 """
 
 from __future__ import annotations
 
 import secrets
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.functions.binding import let
+from ledgerflow.functions.oversized_json import LEAST_OVERSIZED_LENGTH, NUMBER, outer_members, valid_tokens
 from ledgerflow.schemas import DOUBLE, EXACT_NUMBER, FLAG, ID, TEXT
 
 # A number too wide for a variant travels through it as {"<this name>": "<its digits>"}. The name is drawn
 # for each run and appears in no output, so no sender can pass an object off as a number.
 _WIDE = f"number{secrets.token_hex(16)}"
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
+# Likewise, a value that the parser refuses for its size travels as {"<this name>": "<its text>", "size": n}.
+_OPAQUE = f"opaque{secrets.token_hex(16)}"
 _LOOKS_WIDE = r"-?(?:[\d.]{39}|[\d.]++[eE])"
-_WIDE_NUMBER = rf"(?={_LOOKS_WIDE}){_NUMBER}"
+_WIDE_NUMBER = rf"(?={_LOOKS_WIDE}){NUMBER}"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 # JSON type names by the first letters of a variant's schema.
@@ -33,7 +38,8 @@ _TYPE_NAMES = """map(
 def with_json(rows: DataFrame, text_column: str, target: str) -> DataFrame:
     """Add ``target``: the text parsed as RFC 8259 JSON, or SQL null if it is anything else.
 
-    Of a field name given twice the last value counts, which is switched on for the whole session.
+    Of a field name given twice the last value counts, which is switched on for the whole session. A
+    top-level field whose value is beyond the parser's limits keeps its type, size and text, but cannot be entered.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The text is one complete value exactly if its checksum is the second element of `[text, checksum]`.
@@ -41,7 +47,9 @@ def with_json(rows: DataFrame, text_column: str, target: str) -> DataFrame:
     framed = F.concat(F.lit("["), F.col(text_column), F.lit(","), checksum.cast("string"), F.lit("]"))
     parsed = rows.withColumn("_framed", F.try_parse_json(_wrap_wide_numbers(framed)))
     is_complete = F.try_variant_get("_framed", "$[1]", "bigint") == checksum
-    value = F.when(is_complete, F.variant_get("_framed", "$[0]", "variant"))
+    value = F.when(is_complete, F.variant_get("_framed", "$[0]", "variant")).when(
+        F.octet_length(text_column) >= LEAST_OVERSIZED_LENGTH, _parse_oversized(text_column)
+    )
     # Spark would copy a plain column's expression into each later filter, and parse the text again there.
     return parsed.select(*rows.columns, F.explode_outer(F.array(value)).alias(target))
 
@@ -52,6 +60,35 @@ def _wrap_wide_numbers(text: Column) -> Column:
     return F.when(text.rlike(rf"[:,\[]\s*+{_LOOKS_WIDE}"), wrapped).otherwise(text)
 
 
+@cache
+def _parse_oversized(text_column: str) -> Column:
+    def opaque(text: Column, size: Column) -> Column:
+        return F.to_variant_object(F.struct(text.alias(_OPAQUE), size.alias("size")))
+
+    def entry(member: Column) -> Column:
+        parsed = F.try_parse_json(_wrap_wide_numbers(F.concat(F.lit("["), member["text"], F.lit("]"))))
+        value = F.coalesce(F.variant_get(parsed, "$[0]", "variant"), opaque(member["text"], member["size"]))
+        return F.struct(F.try_parse_json(member["name"]).cast(TEXT).alias("name"), value.alias("value"))
+
+    def last_of_each_name(entries: Column) -> Column:
+        return F.filter(entries, lambda each, i: F.array_position(entries["name"], each["name"]) == i + 1)
+
+    def build(tokens: Column) -> Column:
+        entries = let(F.reverse(F.transform(outer_members(tokens), entry)), last_of_each_name)
+        as_object = F.when(tokens[0] == "{", F.to_variant_object(F.map_from_entries(entries)))
+        return as_object.when(tokens[0] == "[", opaque(F.array_join(tokens, ""), F.lit(None).cast("int")))
+
+    return let(valid_tokens(F.col(text_column)), build)
+
+
+def _opaque_text(value: Column) -> Column:
+    return F.variant_get(value, f"$['{_OPAQUE}']", "string")
+
+
+def _is_stand_in(value: Column) -> Column:
+    return _wide_digits(value).isNotNull() | _opaque_text(value).isNotNull()
+
+
 def _wide_digits(value: Column) -> Column:
     return F.variant_get(value, f"$['{_WIDE}']", "string")
 
@@ -63,12 +100,13 @@ def _is_narrow_number(value: Column) -> Column:
 def json_type(value: Column) -> Column:
     """One of object, array, string, number, boolean and null; SQL null for an absent value."""
     by_schema = F.expr(_TYPE_NAMES)[F.schema_of_variant(value).substr(1, 3)]
-    return F.when(_wide_digits(value).isNotNull(), "number").otherwise(by_schema)
+    by_marker = F.when(_wide_digits(value).isNotNull(), "number").when(_opaque_text(value).startswith("["), "array")
+    return by_marker.otherwise(by_schema)
 
 
 def is_json_object(value: Column) -> Column:
     """Whether a value is an object. Unlike :func:`json_type`, this does not look inside it."""
-    return value.try_cast("struct<>").isNotNull() & _wide_digits(value).isNull()
+    return value.try_cast("struct<>").isNotNull() & ~_is_stand_in(value)
 
 
 def json_field(value: Column, name: str) -> Column:
@@ -78,12 +116,13 @@ def json_field(value: Column, name: str) -> Column:
 
 def json_entries(value: Column) -> Column:
     """All fields of an object as a map of JSON values; null if the value is no object."""
-    return F.when(_wide_digits(value).isNull(), value.try_cast("map<string,variant>"))
+    return F.when(~_is_stand_in(value), value.try_cast("map<string,variant>"))
 
 
 def json_size(value: Column) -> Column:
     """The number of elements of an array or fields of an object; otherwise null."""
-    return F.array_size(F.coalesce(value.try_cast("array<variant>"), F.map_values(json_entries(value))))
+    counted = F.array_size(F.coalesce(value.try_cast("array<variant>"), F.map_values(json_entries(value))))
+    return F.when(_opaque_text(value).isNull(), counted).otherwise(F.try_variant_get(value, "$.size", "int"))
 
 
 def json_string(value: Column, name: str) -> Column:
@@ -124,9 +163,15 @@ def json_with_fields(text: Column, value: Column, fields: Mapping[str, Column])
     ``value`` is the parsed ``text``. It is only written out anew if a name would otherwise occur twice;
     usually the new fields are just spliced into the text, which is several times faster.
     """
+
+    def member_text(entry: Column) -> Column:
+        written = F.coalesce(_opaque_text(entry["value"]), F.to_json(entry["value"]))
+        return F.concat(F.to_json(entry["key"].cast("variant")), F.lit(":"), written)
+
     added = F.map_from_arrays(F.lit(list(fields)), F.array(*[field.cast("variant") for field in fields.values()]))
     kept = F.map_filter(json_entries(value), lambda name, _: ~name.isin(*fields))
-    rewritten = F.regexp_replace(F.to_json(F.map_concat(kept, added)), rf'\{{"{_WIDE}":"({_NUMBER})"\}}', "$1")
+    members = F.array_join(F.transform(F.map_entries(F.map_concat(kept, added)), member_text), ",")
+    rewritten = F.regexp_replace(F.concat(F.lit("{"), members, F.lit("}")), rf'\{{"{_WIDE}":"({NUMBER})"\}}', "$1")
 
     head = F.to_json(F.struct(*[field.alias(name) for name, field in fields.items()]), {"ignoreNullFields": "false"})
     spliced = F.concat(F.regexp_replace(head, r"\}\z", ","), F.substr(text, F.instr(text, "{") + 1))

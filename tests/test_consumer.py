@@ -252,6 +252,14 @@ def test_no_sender_can_pass_an_object_off_as_a_number(spark):
         assert reason is None and exact_json(payload).items() >= sent.items()
 
 
+def test_no_payment_is_rejected_for_the_depth_or_the_name_of_an_extra_field(inbox, store, consume):
+    extras = ['"deep":' + "[" * 1100 + "]" * 1100, f'"{"n" * 55_000}":1']
+    inbox.add([(n, "m", T0, f'{{"transaction_id": "t{n}", {extra}, "amount": 600}}') for n, extra in enumerate(extras)])
+    consume()
+    stored = rows(store.items(), "seq", "transaction_category", "payload")
+    assert [(category, extras[seq] in payload) for seq, category, payload in stored] == [("medium_value", True)] * 2
+
+
 def test_kafka_records_become_deliveries_in_partition_order(spark):
     at = T0.replace(tzinfo=timezone.utc)
     layout = "topic string, partition int, offset bigint, timestamp timestamp, value binary"

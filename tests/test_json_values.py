@@ -126,3 +126,26 @@ VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner) | st.dictionaries(s
 def test_any_object_survives_having_a_field_set(spark, objects):
     texts = [json.dumps(value) for value in objects]
     assert [exact_json(text) for text in stamped(spark, texts)] == [{**exact_json(text), "s": "}"} for text in texts]
+
+
+DEEP = "[" * 1100 + '{"a,b": 1e400}' + "]" * 1099 + ", 2]"
+LONG_NAME = "n" * 55_000
+
+
+def test_json_beyond_the_parsers_limits_is_judged_by_its_grammar_alone(spark):
+    valid = {DEEP: "array", f'{{"x": {DEEP}}}': "object", f'{{"{LONG_NAME}": 1}}': "object"}
+    faults = ["01", "1 2", "tru", "'a'", '"\t"', r'"\x"', '"open', "[1,]", "[1}", '{"a"}', "{1: 2}", "s", ""]
+    broken = [f'{{"x": {DEEP}, "y": {fault}}}' for fault in faults] + [DEEP[:-1], DEEP + "]", DEEP * 2]
+    assert over_json(spark, [*valid, *broken], json_values.json_type) == [*valid.values(), *[None] * len(broken)]
+
+
+def test_fields_beside_an_oversized_one_are_read_and_all_survive_a_rewrite(spark):
+    text = f'{{"n": 1, "s": 0, "x": {DEEP}, "{LONG_NAME}": {{"{LONG_NAME}": true}}, "\\u006e": 25e-1}}'
+
+    def described(value):
+        deep, number = json_values.json_field(value, "x"), json_values.json_field(value, "n")
+        return F.struct(json_values.json_type(deep), json_values.json_size(deep), json_values.json_decimal(number))
+
+    assert [list(fields.values()) for fields in over_json(spark, [text], described)] == [["array", 2, Decimal("2.5")]]
+    kept = f'"n":25e-1,"{LONG_NAME}":{{"{LONG_NAME}":true}},"x":{DEEP.replace(" ", "")}'
+    assert stamped(spark, [text]) == [f'{{{kept},"s":"}}"}}']

@@ -68,7 +68,8 @@ def test_monthly_leaders_are_limited_before_the_shuffle(plan_of):
 
 
 def test_a_message_is_parsed_once_however_it_is_filtered(plan_of):
-    assert plan_of(streaming.amount_category).count("parseJson") == 1
+    whole_messages = re.compile(r"parseJson\(CASE WHEN RLIKE\(concat\(\[, body")
+    assert len(whole_messages.findall(plan_of(streaming.amount_category))) == 1
 
 
 @pytest.mark.parametrize(("query", "tables"), [(plans.join_events, 2), (analytics.star_cube, 3)])
