@@ -191,7 +191,7 @@ def _changed_rows_sql(table: TableSpec, image: str) -> str:
     if image == "after":
         own, other, lone = other, own, "inserted"
     values = ", ".join(f"own.{a} AS {b}" for a, b in zip(table.schema.names, _FEED_NAMES[table], strict=True))
-    differing = ", ".join(f"if(own.{name} IS DISTINCT FROM other.{name}, '{name}', NULL)" for name in table.schema.names)
+    differing = ", ".join(f"if(own.{a} IS DISTINCT FROM other.{a}, '{a}', NULL)" for a in table.schema.names)
     return f"""
         SELECT '{table.name}' AS source_table, '{image}' AS row_image, {values},
                if(other.{table.key} IS NULL, '{lone}', 'updated') AS change_kind,
@@ -319,7 +319,8 @@ CUSTOMER_RISK_SQL = f"""
 def sources_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take a landed relational snapshot and the export of the event documents to the star and the customer report."""
     root, database = scratch_folder(spark, "warehouse"), catalog.scratch_database(spark)
-    overwrite_tables({table.name: read_table(spark, data_dir, table.name) for table in RELATIONAL_TABLES}, f"{root}/raw")
+    snapshot = {table.name: read_table(spark, data_dir, table.name) for table in RELATIONAL_TABLES}
+    overwrite_tables(snapshot, f"{root}/raw")
     documents = read_json_table(spark, data_dir, "event_documents")
     return warehouse.report_from_raw_zone(spark, f"{root}/raw", documents, root, database)
 

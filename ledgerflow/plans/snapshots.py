@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.rows import latest_per_key, not_null, union_all
+from ledgerflow.operators.rows import latest_per_key, not_null
 from ledgerflow.plans import merges
 from ledgerflow.plans.star import (
     DIM_ACCOUNTS,
@@ -49,7 +49,8 @@ def compare_snapshots(earlier: DataFrame, later: DataFrame, key: str) -> DataFra
 def row_images(changes: DataFrame) -> DataFrame:
     """Changes as a feed: a ``row`` for each snapshot that has one, with ``row_image`` saying before or after."""
     images = F.create_map(F.lit("before"), "before", F.lit("after"), "after")
-    return changes.select("*", F.explode(images).alias("row_image", "row")).where(not_null("row")).drop("before", "after")
+    both = changes.select("*", F.explode(images).alias("row_image", "row"))
+    return both.where(not_null("row")).drop("before", "after")
 
 
 def _new_rows(changes: DataFrame) -> DataFrame:

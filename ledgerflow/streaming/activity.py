@@ -86,7 +86,7 @@ class UserSessions(LiveView):
         self._sessions.put(batch.name, updates.withColumn("batch", F.lit(batch.number)))
 
     def _merge(self, fresh: DataFrame, stored: DataFrame) -> DataFrame:
-        """Each ``session`` that holds fresh ``slots``, with its stored ``parts``. The window sees no single payments."""
+        """Each ``session`` that holds fresh ``slots``, with its stored ``parts``. The window sees no payments."""
         timeline = Window.partitionBy("user_id").orderBy("start")
         covered_until = F.max("end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
         part = F.when(F.col("slot").isNull(), F.struct("payment_count", "start", "end"))
@@ -101,7 +101,7 @@ class UserSessions(LiveView):
         )
 
     def _count(self, changed: DataFrame, parts: DataFrame, seen: DataFrame, batch: MicroBatch) -> DataFrame:
-        in_batch = seen.join(changed.select("user_id", "session", F.explode("slots").alias("slot")), ["user_id", "slot"])
+        in_batch = seen.join(changed.withColumn("slot", F.explode("slots")), ["user_id", "slot"])
         smaller_parts = parts.where("part != session.largest")
         in_smaller_parts = self._activity.between(smaller_parts, F.col("part.start"), F.col("part.end"))
         joining = materialize(union_all([in_batch, in_smaller_parts]).select(*_PAYMENT, "session").distinct(), "ids")

@@ -97,9 +97,9 @@ def test_a_restarted_stream_of_sends_stays_in_order_and_is_received_in_bounded_b
 
 def test_the_command_line_follows_a_folder_of_payments(spark, tmp_path):
     outbox = Inbox(spark, tmp_path / "outbox", OUTBOUND_PAYMENT)
+    following = ["--follow", f"{tmp_path}/progress", "--once"]
     for key in "ab":
-        outbox.add([(key,)])
-        main(["publish", outbox.path, f"{tmp_path}/queue", f"{tmp_path}/unsent", "--follow", f"{tmp_path}/at", "--once"])
+        main(["publish", outbox.add([(key,)]).path, f"{tmp_path}/queue", f"{tmp_path}/unsent", *following])
     queued = rows(spark.read.parquet(f"{tmp_path}/queue"), "seq", "body")
     assert [json.loads(body)["transaction_id"] for _, body in queued] == ["a", "b"]
 
