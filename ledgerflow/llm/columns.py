@@ -7,12 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.binding import let
-
 ROW = "row"
 
-_SCAN_CHUNK = 128
-
 
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as empty."""
@@ -24,27 +20,6 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def running_totals(numbers: Column) -> Column:
-    """For a non-empty array of integers, the sum up to and including each one.
-
-    Appending to an array copies it, so long arrays are summed in chunks whose totals are summed in turn.
-    """
-
-    def scan(values: Column, start: Column) -> Column:
-        return F.aggregate(values, F.array(start), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
-
-    def in_chunks(values: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(values), F.lit(_SCAN_CHUNK))
-        return F.transform(starts, lambda start: F.slice(values, start, _SCAN_CHUNK))
-
-    def scan_chunks(chunks: Column) -> Column:
-        totals = F.transform(chunks, lambda chunk: F.aggregate(chunk, F.lit(0), lambda total, n: total + n))
-        bases = F.slice(scan(totals, F.lit(0)), 1, F.size(chunks))
-        return F.flatten(F.zip_with(chunks, bases, lambda chunk, base: F.slice(scan(chunk, base), 2, _SCAN_CHUNK)))
-
-    return let(let(numbers, in_chunks), scan_chunks)
-
-
 def box_row(rows: DataFrame, replaced: Sequence[str]) -> Column:
     """The caller's columns, but for the ``replaced`` ones, as one struct that no working column can clash with."""
     kept = ["`{}`".format(name.replace("`", "``")) for name in rows.drop(*replaced).columns]

@@ -20,10 +20,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def pack_for_training(docs: DataFrame) -> DataFrame:
-    """The place of every piece of the documents in sequences of 2,048 tokens, with a checksum of its ids."""
+    """The pieces of the documents in sequences of 2,048 tokens, each with a checksum of its ids."""
     pieces = packing.pack_documents(docs, read_vocabulary(VOCABULARY_FILE), END_OF_DOCUMENT_ID, SEQUENCE_LIMITS)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+    return pieces.select("doc_id", "start", "length", checksum, *pieces.drop("doc_id", "start", "length").columns)
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -52,7 +52,7 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences, and list where each piece of them went."""
-    return pack_for_training(read_corpus_table(spark, data_dir, "documents")).drop("ids")
+    return pack_for_training(read_corpus_table(spark, data_dir, "documents")).drop("ids", "loss_mask")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

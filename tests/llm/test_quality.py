@@ -58,8 +58,8 @@ def test_rules_are_ordered_by_what_they_add_per_cost(spark):
         Rule("overlapping", number % 100 == 0),
         Rule("cheap", number % 10 < 6),
     ]
-    steps = plan_cascade(spark.range(500), rules)
-    assert [(step.rule.name, step.selectivity) for step in steps] == [("cheap", 0.6), ("slow", 0.25), ("overlapping", 0)]
+    steps = [(step.rule.name, step.selectivity) for step in plan_cascade(spark.range(500), rules)]
+    assert steps == [("cheap", 0.6), ("slow", 0.25), ("overlapping", 0)]
 
 
 def test_later_rules_never_see_a_rejected_row(spark):

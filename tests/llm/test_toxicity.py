@@ -67,7 +67,7 @@ def test_odd_rows_are_scored_and_clashing_columns_survive(spark, model):
     assert rows(model.score(docs.limit(0))) == []
 
 
-@pytest.mark.parametrize("labels, score", [([], 0.0), ([(0, 0)], 0.0), ([(0, 1), (1, 1)], 1.0), ([(0, 1), (1, 0)], 0.5)])
+@pytest.mark.parametrize("labels, score", [([], 0), ([(0, 0)], 0), ([(0, 1), (1, 1)], 1), ([(0, 1), (1, 0)], 0.5)])
 def test_with_too_few_examples_the_score_is_their_mean(spark, labels, score):
     docs = documents(spark, ["one", "two", None])
     scored = train_toxicity(docs, frame(spark, LABEL, labels), trees=2).score(docs)
