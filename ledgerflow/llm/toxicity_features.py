@@ -24,11 +24,19 @@ SECOND_PERSON = frozenset(
 STEM_BYTES = (4, 5)
 # A learned term's strength runs from 0, as common in clean texts as in toxic ones, to 1, surely toxic.
 STRENGTH_TIERS = (0.3, 0.4, 0.6, 0.8)
+# A long enough text meets any number of weak terms by chance. So only sure terms are counted over the whole
+# text, and the others within its worst passage.
+SURE_TIERS = STRENGTH_TIERS[2:]
+PASSAGE_WORDS = 300
 NEARBY_WORDS = 5
+# Added to every text's length, so that one chance term does not make a very short text dense.
+_PRIOR_WORDS = 50
 
 FEATURE_NAMES = (
-    *[f"{measure}_from_{tier}" for tier in STRENGTH_TIERS for measure in ("distinct_terms", "term_density")],
-    "total_strength",
+    *[f"term_density_from_{tier}" for tier in STRENGTH_TIERS],
+    *[f"distinct_terms_from_{tier}" for tier in SURE_TIERS],
+    "new_terms_in_worst_passage",
+    "strength_density",
     "strongest_term",
     "insult_density",
     "second_person_density",
@@ -92,16 +100,19 @@ class Lexicon:
         hits = [place for place, word in enumerate(words) if strengths.get(word)] if suspects else []
         hit_strengths = np.array([strengths[words[place]] for place in hits])
         distinct = np.sort(list(strengths.values()))
+        first_uses = np.sort(list({words[place]: place for place in reversed(hits)}.values()))
+        in_passage = np.searchsorted(first_uses, first_uses + PASSAGE_WORDS) - np.arange(len(first_uses))
 
         addresses = [place for place, word in enumerate(words) if word in SECOND_PERSON]
         fenced = np.array([-np.inf, *addresses, np.inf])
         following = np.searchsorted(fenced, hits)
         distances = np.minimum(fenced[following] - hits, hits - fenced[following - 1])
 
-        by_tier = [(np.sum(distinct >= tier), np.sum(hit_strengths >= tier) / size) for tier in STRENGTH_TIERS]
         values = [
-            *[value for pair in by_tier for value in pair],
-            np.sum(distinct**2),
+            *[np.sum(hit_strengths >= tier) / (size + _PRIOR_WORDS) for tier in STRENGTH_TIERS],
+            *[np.sum(distinct >= tier) for tier in SURE_TIERS],
+            in_passage.max(initial=0),
+            np.sum(distinct**2) / (size + _PRIOR_WORDS),
             distinct.max(initial=0),
             sum(words[place] in INSULTS for place in hits) / size,
             len(addresses) / size,
