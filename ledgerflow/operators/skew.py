@@ -21,8 +21,7 @@ HOT_KEY_ROWS_SETTING = "spark.ledgerflow.hotKeyRows"
 _MATCHED = "_matched"
 _TYPICAL_ROW_BYTES = 32
 _SAMPLED_ROWS_PER_HOT_KEY = 32
-# A key outside the thousand most frequent holds under 0.1% of the rows, and joins in the usual way.
-_MOST_HOT_KEYS = 1000
+_LEAST_KEYS_CONSIDERED = 1000
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -47,7 +46,8 @@ class HotKeys:
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
         counts = rows.select(column).sample(fraction, seed=0).groupBy(column).count()
         frequent = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-        return cls(column, tuple(row[column] for row in frequent.take(_MOST_HOT_KEYS)), salts)
+        # A key beyond the `salts` most frequent has under a quarter of one task's share, and needs no splitting.
+        return cls(column, tuple(row[column] for row in frequent.take(max(_LEAST_KEYS_CONSIDERED, salts))), salts)
 
     @property
     def is_hot(self) -> Column:
