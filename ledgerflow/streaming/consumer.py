@@ -158,6 +158,6 @@ def run_payments(
 ) -> DataFrame:
     """Run the whole flow once: publish, consume, store, and export. Returns the exported columns."""
     spark, pace = payments.sparkSession, {"max_messages": max_messages, "interval": UNTIL_DRAINED}
-    publish(payments, queue_path, f"{store_root}/unsent", max_messages=max_messages)
+    publish(payments, queue_path, f"{store_root}/unsent", max_messages=max_messages, counter_path=f"{store_root}/seq")
     consume_queue(spark, queue_path, store_root, f"{store_root}/checkpoint", **pace).awaitTermination()
     return PaymentStore(spark, store_root).export(export_path)

@@ -103,10 +103,14 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self._log = WriteLog(spark, path, StructType([*record(batch_id=ID), *schema]))
+        self._last_name, self._last_id = "", 0
 
     def put(self, batch: MicroBatch, rows: DataFrame) -> None:
-        earlier = sum(name < batch.name for name in self._log.names())
-        self._log.put(batch.name, rows.withColumn("batch_id", F.lit(earlier)))
+        """The stored batches are only counted at the start of a run, and when one is repeated."""
+        follows_on = "" < self._last_name < batch.name
+        batch_id = self._last_id + 1 if follows_on else sum(name < batch.name for name in self._log.names())
+        self._log.put(batch.name, rows.withColumn("batch_id", F.lit(batch_id)))
+        self._last_name, self._last_id = batch.name, batch_id
 
     def read(self) -> DataFrame:
         return self._log.read()

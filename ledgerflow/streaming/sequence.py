@@ -4,12 +4,25 @@ from __future__ import annotations
 
 import time
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
 from ledgerflow.sources.storage import exists, make_folder, move, subfolders
 
 
+def _count_reservations(spark: SparkSession, counter_path: str) -> int:
+    """They are numbered from 1 without gaps, so a few probes find the last however many there are."""
+
+    def is_free(number: int) -> bool:
+        return not exists(spark, f"{counter_path}/{number}")
+
+    beyond = 1
+    while not is_free(beyond):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, key=is_free)
+
+
 def reserve_numbers(spark: SparkSession, counter_path: str, count: int) -> range:
     """Reserve ``count`` numbers above all that this counter gave out before, and above the clock's nanoseconds.
 
@@ -18,9 +31,8 @@ def reserve_numbers(spark: SparkSession, counter_path: str, count: int) -> range
     Reservation ``n`` is the folder ``<n>/<end>-<owner>``. Publishers compete for it by renaming a folder of
     their own, which only one can do first. That takes a file system whose renames are atomic.
     """
-    make_folder(spark, counter_path)
     while True:
-        latest = max(map(int, subfolders(spark, counter_path)), default=0)
+        latest = _count_reservations(spark, counter_path)
         ends = [int(name.partition("-")[0]) for name in subfolders(spark, f"{counter_path}/{latest}")] if latest else []
         start, owner = max([time.time_ns(), *ends]), uuid.uuid4().hex
         bid, reservation, claim = f"{counter_path}/_{owner}", f"{counter_path}/{latest + 1}", f"{start + count}-{owner}"
