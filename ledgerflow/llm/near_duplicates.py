@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, groupby, product
@@ -21,10 +22,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.columns import ROW, box_row, or_empty, quotient, unbox_row
+from ledgerflow.llm.columns import ROW, box_row, or_empty, unbox_row
 from ledgerflow.llm.shingles import Document, Similarity
 from ledgerflow.llm.tasks import map_rows, run_step
-from ledgerflow.operators.graph import connected_components
+from ledgerflow.operators.graph import components_of_pairs
 from ledgerflow.operators.rows import not_null, union_all
 from ledgerflow.sources.storage import materialize, materialize_observed
 
@@ -32,8 +33,7 @@ _LINK_SCHEMA = "doc_id long, other long"
 # One side of a tile holds about this many shingles. A short document counts as 1,000, so it also holds few documents.
 _TILE_SHINGLES = 256_000
 _LEAST_LOAD = 1000
-# A list gets a further pivot while its unconnected members would fill more than one side of a tile.
-_MOST_PIVOTS = 3
+_WORTHWHILE_REMAINDER = 0.75
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -79,48 +79,47 @@ def _links_to_pivots(pairs: DataFrame, candidates: DataFrame, similarity: Simila
 
 
 def _unsettled_lists(members: DataFrame) -> DataFrame:
-    """The lists whose members have several labels: the ``main`` label, its load and the load of the others."""
+    """The lists whose members have several labels: the ``main`` label, and the load of the others."""
     loads = members.groupBy("value", "label").agg(F.sum("load").alias("load"))
-    lists = loads.groupBy("value").agg(
-        F.max_by("label", F.struct("load", "label")).alias("main"),
-        F.max("load").alias("main_load"),
-        (F.sum("load") - F.max("load")).alias("open_load"),
-    )
-    return lists.where("open_load > 0")
+    main, open_load = F.max_by("label", F.struct("load", "label")), F.sum("load") - F.max("load")
+    return loads.groupBy("value").agg(main.alias("main"), open_load.alias("open_load")).where("open_load > 0")
 
 
 def _connect_tiles(similarity: Similarity, rows: Iterator[tuple]) -> Iterator[tuple]:
-    for (value, first, second), tile in groupby(rows, key=itemgetter(0, 1, 2)):
+    for (_, first, second), tile in groupby(rows, key=itemgetter(0, 1, 2)):
         sides, group_of = {first: [], second: []}, {}
         for *_, side, doc_id, label, listed, sketch, text in tile:
-            earlier_lists = set(listed[: listed.index(value)])
-            sides[side].append((doc_id, label, earlier_lists, Document(similarity, sketch, text)))
+            sides[side].append((doc_id, label, set(listed), Document(similarity, sketch, text)))
             group_of[label] = label
         pairs = combinations(sides[first], 2) if first == second else product(sides[first], sides[second])
-        for (doc_id, label, earlier, document), (other_id, other_label, other_earlier, other) in pairs:
+        for (doc_id, label, listed, document), (other_id, other_label, other_listed, other) in pairs:
             group, other_group = group_of[label], group_of[other_label]
-            # A pair that is on several lists is left to the first of them.
-            if group != other_group and earlier.isdisjoint(other_earlier) and document.is_linked(other):
+            if group != other_group and not listed.isdisjoint(other_listed) and document.is_linked(other):
                 group_of = {each: group if now == other_group else now for each, now in group_of.items()}
                 yield doc_id, other_id
 
 
 def _links_in_tiles(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Cut each list into sides, those of its open members first, and pair every open side with every side."""
+    """Compare the open members of the unsettled lists with all others on those lists.
+
+    Lists with the same main label have mostly the same members, so they are taken together. Their members
+    are cut into sides, the open ones first, and a tile pairs an open side with any side.
+    """
+    is_open = F.col("label") != F.col("main")
 
-    def sides_for(load: str) -> Column:
-        return quotient(F.col(load) - 1, _TILE_SHINGLES) + 1
+    def sides_for(condition: Column) -> Column:
+        return F.ceil(F.sum(F.when(condition, F.col("load")).otherwise(0)) / _TILE_SHINGLES)
 
-    open_sides, main_sides, draw = sides_for("open_load"), sides_for("main_load"), F.xxhash64("doc_id")
-    is_open = F.col("is_open")
-    side = F.when(is_open, F.pmod(draw, open_sides)).otherwise(open_sides + F.pmod(draw, main_sides))
-    partners = F.sequence(F.lit(0), open_sides + F.when(is_open, main_sides).otherwise(0) - 1)
-    tile = ["value", "first", "second"]
+    members = materialize(members.select("main", "doc_id", "label", "load").distinct(), "unsettled-members")
+    layouts = members.groupBy("main").agg(sides_for(is_open).alias("open"), sides_for(~is_open).alias("settled"))
+    open_sides, settled_sides, draw = F.col("open"), F.col("settled"), F.xxhash64("doc_id")
+    side = F.when(is_open, F.pmod(draw, open_sides)).otherwise(open_sides + F.pmod(draw, settled_sides))
+    partners = F.sequence(F.lit(0), open_sides + F.when(is_open, settled_sides).otherwise(0) - 1)
+    tile = ["main", "first", "second"]
     dealt = (
-        members.select("value", "doc_id", "label", side.alias("side"), partners.alias("partners"))
+        members.join(materialize(layouts, "tile-layouts"), "main")
         .join(candidates, "doc_id")
-        .where(F.array_contains("listed", F.col("value")))
-        .withColumn("partner", F.explode("partners"))
+        .withColumns({"side": side, "partner": F.explode(partners)})
         .withColumns({"first": F.least("side", "partner"), "second": F.greatest("side", "partner")})
         .select(*tile, "side", "doc_id", "label", "listed", "sketch", "text")
     )
@@ -132,15 +131,16 @@ def _spanning_links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Confirmed links that connect exactly what all links would.
 
     A member's ``label`` is the most central pivot that it is linked with, or itself. So members with one
-    label are connected, and need not be compared.
+    label are connected, and need not be compared. Those without their list's main label are *open*. Further
+    pivots are taken from them while they would fill more than a side of a tile, and each pass settles many.
     """
     posting = ["doc_id", "centrality", "load"]
-    members = candidates.select(*posting, F.explode("listed").alias("value"), F.lit(True).alias("is_open"))
+    members = open_members = candidates.select(*posting, F.explode("listed").alias("value"))
     pivot = F.max(F.struct(F.col("centrality").alias("other_centrality"), F.col("doc_id").alias("other")))
     label = F.max_by("other", F.struct("other_centrality", "other")).alias("label")
-    links: list[DataFrame] = []
-    for _ in range(_MOST_PIVOTS):
-        pivots = members.where("is_open").groupBy("value").agg(pivot.alias("pivot")).select("value", "pivot.*")
+    links, open_before = [], math.inf
+    while True:
+        pivots = open_members.groupBy("value").agg(pivot.alias("pivot")).select("value", "pivot.*")
         rest = members.select("value", *posting).join(materialize(pivots, "pivots"), "value").where("doc_id != other")
         pairs = rest.select("doc_id", "other", "other_centrality").distinct()
         links.append(materialize(_links_to_pivots(pairs, candidates, similarity), "pivot-links"))
@@ -148,11 +148,11 @@ def _spanning_links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
         labelled = rest.join(union_all(links).groupBy("doc_id").agg(label), "doc_id", "left")
         labelled = labelled.select("value", *posting, F.coalesce("label", "doc_id").alias("label"))
         labelled = materialize(labelled, "labelled-members")
-        lists, largest = materialize_observed(_unsettled_lists(labelled), "open-lists", load=F.max("open_load"))
-        members = labelled.join(lists, "value").withColumn("is_open", F.col("label") != F.col("main"))
-        if (largest["load"] or 0) <= _TILE_SHINGLES:
-            break
-    return union_all(links).select("doc_id", "other").union(_links_in_tiles(members, candidates, similarity))
+        lists, most = materialize_observed(_unsettled_lists(labelled), "lists", open=F.zeroifnull(F.max("open_load")))
+        members = labelled.join(lists, "value")
+        if not _TILE_SHINGLES < most["open"] < _WORTHWHILE_REMAINDER * open_before:
+            return union_all(links).select("doc_id", "other").union(_links_in_tiles(members, candidates, similarity))
+        open_members, open_before = members.where("label != main"), most["open"]
 
 
 def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -165,8 +165,8 @@ def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     candidates = run_step(spark, "candidates", lambda: _candidates(sets, texts, similarity))
     links = _spanning_links(candidates, similarity).union(copies.select("doc_id", "other"))
-    ends = links.select(F.explode(F.array("doc_id", "other")).alias("node"), F.col("other").alias("link"))
-    components = connected_components(ends).toDF("doc_id", "component")
+    components = run_step(spark, "components", lambda: components_of_pairs(links.toDF("node", "other")))
+    components = components.withColumnRenamed("node", "doc_id")
     least = materialize(components.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component-ids")
 
     component_id = F.coalesce("component_id", "doc_id")
