@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.tasks import run_step
 from ledgerflow.operators.rows import union_all
-from ledgerflow.session import parallelism
 
 # Suffixes of so few symbols are no wider than the records that would merge them, and are sorted outright.
 _BASE_DEPTH = 7
@@ -272,7 +271,8 @@ def _reply(order: _Tuples | _Merge, sent: pa.Table) -> pa.Table:
 
 def _sample_splitters(blocks: DataFrame, depth: int) -> np.ndarray:
     total = blocks.agg(F.sum(F.length("text"))).first()[0] or 0
-    ranges = min(max(math.ceil(total / _RANGE_BYTES), 2 * parallelism(blocks.sparkSession)), _MOST_RANGES)
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    ranges = min(max(math.ceil(total / _RANGE_BYTES), 2 * cores), _MOST_RANGES)
     step = F.lit(max(1, math.ceil(total / (ranges * _SAMPLES_PER_RANGE)))).cast("long")
     first, last = F.pmod(F.xxhash64("block"), step) + 1, F.length("text").cast("long") - depth + 1
     starts = F.when(first <= last, F.sequence(first, last, step))
