@@ -4,8 +4,8 @@ A *window* is a string of the least length that counts as a repeat. Equal window
 suffix array, and that is where all of them are found. Sorting costs dozens of bytes per suffix,
 so the input is first made smaller in two ways that lose no repeat:
 
-- A window's *anchor* is the least hash among its substrings of half its length. Equal windows have
-  equal anchors, so a window whose anchor occurs only once needs no sorting.
+- A window's *anchor* is the least hash among its substrings of two thirds its length. Equal windows
+  have equal anchors, so a window whose anchor occurs only once needs no sorting.
 - The consecutive windows around one anchor are a *run*. Equal runs, told by their anchor and a 64-bit
   digest, are sorted once with their number as weight, so a million copies cost the sort no more than two.
 """
@@ -47,7 +47,7 @@ def _doubling_steps(width: int, target: int) -> Iterator[int]:
 
 def _anchor_runs(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The anchor and the start of each run of a text that holds one window at least."""
-    gram = max(window // 2, 1)
+    gram = max(2 * window // 3, 1)
     width = 8 if gram >= 8 else 1
     hashes = np.ndarray((len(text) - width + 1,), f"<u{width}", text, strides=(1,)) * _ODD_MULTIPLIER
     for step in _doubling_steps(width, gram):

@@ -22,6 +22,7 @@ import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -112,11 +113,11 @@ class _PackedBytes:
     span: int
 
     @property
-    def dtype(self) -> np.dtype:
-        return np.min_scalar_type(256**self.span - 1)
+    def greatest(self) -> int:
+        return 256**self.span - 1
 
     def values(self, block: _Block) -> np.ndarray:
-        return _leading_bytes(block.text, self.span, slice(None)).astype(self.dtype)
+        return _leading_bytes(block.text, self.span, slice(None)).astype(np.min_scalar_type(self.greatest))
 
 
 @dataclass(frozen=True)
@@ -127,13 +128,13 @@ class _Ranks:
     bases: np.ndarray
 
     @property
-    def dtype(self) -> np.dtype:
-        return np.min_scalar_type(self.bases[-1])
+    def greatest(self) -> int:
+        return int(self.bases[-1])
 
     def values_and_ties(self, block: _Block) -> tuple[np.ndarray, np.ndarray]:
         positions, ranges, is_sent = block.route(self.strings)
         replies = block.read(self.strings.label, np.uint32)[np.cumsum(is_sent) - 1]
-        ranks, is_tied = np.zeros(len(block.text), self.dtype), np.zeros(len(block.text), bool)
+        ranks, is_tied = np.zeros(len(block.text), np.min_scalar_type(self.greatest)), np.zeros(len(block.text), bool)
         ranks[positions], is_tied[positions] = self.bases[ranges] + (replies >> 1), replies & 1
         return ranks, is_tied
 
@@ -141,6 +142,32 @@ class _Ranks:
         return self.values_and_ties(block)[0]
 
 
+class _Field(NamedTuple):
+    name: str
+    greatest: int
+    shape: tuple[int, ...] = ()
+
+
+class _Layout:
+    """Records of whole numbers, which travel without the high bytes that none of their values can reach."""
+
+    def __init__(self, fields: list[_Field]):
+        self.dtype = np.dtype([(name, np.min_scalar_type(greatest), shape) for name, greatest, shape in fields])
+        full = np.zeros(1, self.dtype)
+        for name, greatest, _ in fields:
+            full[name] = 2 ** greatest.bit_length() - 1
+        self._used = np.flatnonzero(full.view(np.uint8))
+        self.width = len(self._used)
+
+    def shrink(self, records: np.ndarray) -> np.ndarray:
+        return records.view(np.uint8).reshape(-1, self.dtype.itemsize).take(self._used, axis=1)
+
+    def restore(self, data: np.ndarray) -> np.ndarray:
+        whole = np.zeros((len(data) // self.width, self.dtype.itemsize), np.uint8)
+        whole[:, self._used] = data.reshape(-1, self.width)
+        return whole.view(self.dtype).ravel()
+
+
 @dataclass(frozen=True)
 class _Tuples:
     """Orders strings by all their ``count`` symbols: triples, or the suffixes of the last level."""
@@ -150,8 +177,8 @@ class _Tuples:
     count: int
 
     @property
-    def dtype(self) -> np.dtype:
-        return np.dtype([("symbols", self.symbols.dtype, (self.count,)), ("weight", np.uint8)])
+    def fields(self) -> list[_Field]:
+        return [_Field("symbols", self.symbols.greatest, (self.count,))]
 
     def fill(self, records: np.ndarray, block: _Block, positions: np.ndarray) -> None:
         symbols = self.symbols.values(block)
@@ -179,9 +206,9 @@ class _Merge:
         return [0, 1, *range(self.sample.strings.width // self.span, self.depth)]
 
     @property
-    def dtype(self) -> np.dtype:
-        symbols, sample = ("symbols", self.symbols.dtype, (len(self._steps),)), ("sample", self.sample.dtype, (2,))
-        return np.dtype([symbols, sample, ("residue", np.uint8), ("weight", np.uint8)])
+    def fields(self) -> list[_Field]:
+        symbols = _Field("symbols", self.symbols.greatest, (len(self._steps),))
+        return [symbols, _Field("sample", self.sample.greatest, (2,)), _Field("residue", 2)]
 
     def fill(self, records: np.ndarray, block: _Block, positions: np.ndarray) -> None:
         symbols, sample = self.symbols.values(block), self.sample.values(block)
@@ -240,7 +267,7 @@ def _rank_rows(columns: Iterable[np.ndarray]) -> np.ndarray:
 
 def _pack(records: np.ndarray, starts: np.ndarray) -> pa.Array:
     """The records from each start to the next, as one binary value each."""
-    offsets = (np.append(starts, len(records)) * records.itemsize).astype(np.int32)
+    offsets = (np.append(starts, len(records)) * records.strides[0]).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, *map(pa.py_buffer, (offsets, records.tobytes()))])
 
 
@@ -248,23 +275,23 @@ def _unpack(values: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
     return np.frombuffer(b"".join(values.to_numpy()), dtype)
 
 
-def _send(strings: _Strings, order: _Tuples | _Merge, block: _Block) -> pa.Table:
+def _send(strings: _Strings, order: _Tuples | _Merge, layout: _Layout, block: _Block) -> pa.Table:
     positions, ranges, is_sent = block.route(strings)
-    records = np.empty(np.count_nonzero(is_sent), order.dtype)
+    records = np.empty(np.count_nonzero(is_sent), layout.dtype)
     records["weight"] = np.minimum(np.bincount(np.cumsum(is_sent) - 1, block.weights[positions]), 2)
     order.fill(records, block, positions[is_sent])
     starts = np.flatnonzero(_differs_from_previous(ranges[is_sent]))
     addresses = {"block": np.full(len(starts), block.id), "range": ranges[is_sent][starts].astype(np.int32)}
-    return pa.table({**addresses, "data": _pack(records, starts)})
+    return pa.table({**addresses, "data": _pack(layout.shrink(records), starts)})
 
 
-def _reply(order: _Tuples | _Merge, sent: pa.Table) -> pa.Table:
+def _reply(order: _Tuples | _Merge, layout: _Layout, sent: pa.Table) -> pa.Table:
     """Answer each record of a range with twice its rank there, plus one if its string occurs again."""
-    records = _unpack(sent["data"], order.dtype)
+    records = layout.restore(_unpack(sent["data"], np.uint8))
     ranks = order.rank(records)
     occurrences = np.bincount(ranks, records["weight"])
     replies = (2 * ranks + (occurrences > 1)[ranks]).astype(np.uint32)
-    sizes = pc.binary_length(sent["data"]).to_numpy() // records.itemsize
+    sizes = pc.binary_length(sent["data"]).to_numpy() // layout.width
     answers = {"data": _pack(replies, np.cumsum(sizes) - sizes), "distinct": np.full(len(sizes), len(occurrences))}
     return pa.table({"block": sent["block"], "range": sent["range"], **answers})
 
@@ -297,8 +324,10 @@ class _Sorter:
 
     def _sort(self, strings: _Strings, order: _Tuples | _Merge, *needs: _Ranks) -> DataFrame:
         ddl = "block long, range int, data binary"
-        sent = self.map_blocks(partial(_send, strings, order), ddl, order.symbols, *needs)
-        return sent.groupBy("range").applyInArrow(lambda rows: _reply(order, rows), f"{ddl}, distinct long")
+        # Occurrences are only counted on the top level.
+        layout = _Layout([*order.fields, _Field("weight", 2 if strings.span == 1 else 0)])
+        sent = self.map_blocks(partial(_send, strings, order, layout), ddl, order.symbols, *needs)
+        return sent.groupBy("range").applyInArrow(lambda rows: _reply(order, layout, rows), f"{ddl}, distinct long")
 
     def _keep(self, strings: _Strings, sort: Callable[[], DataFrame]) -> _Ranks:
         replies = run_step(self._spark, strings.label, sort)
