@@ -14,7 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
+from itertools import chain, count, groupby
+from operator import itemgetter
 
 import numpy as np
 import xxhash
@@ -24,14 +25,17 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.binding import let
 from ledgerflow.llm.columns import ROW, box_row, or_empty, unbox_row
-from ledgerflow.llm.suffix_array import sort_suffixes
+from ledgerflow.llm.suffix_array import SHARD_BYTES, sort_suffixes
 from ledgerflow.llm.tasks import map_rows, run_step
+from ledgerflow.sources.storage import materialize_observed
 
 REPEAT_COLUMNS = ("removed_spans", "kept_bytes", "kept_text")
 
 _DOCUMENT = ["document", "checksum"]
 _RUN = ["anchor", "digest"]
-_BLOCK_SCHEMA = "block long, text binary, weights binary, anchors array<long>, digests array<long>, offsets array<int>"
+_BLOCK_SCHEMA = (
+    "shard long, block long, text binary, weights binary, anchors array<long>, digests array<long>, offsets array<int>"
+)
 _BLOCK_BYTES = 2**20
 _WINDOWS_AT_ONCE = 2**16
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -83,35 +87,39 @@ def _recurring_runs(texts: DataFrame, window: int) -> DataFrame:
 def _cut_blocks(window: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     """Copy runs into blocks. Runs that overlap in their document share those bytes in the block too."""
     block_ids = count(TaskContext.get().partitionId() << 32)
-    text, weights, placed = bytearray(), bytearray(), []
-
-    def finish_block() -> tuple:
-        block = next(block_ids), bytes(text), bytes(weights), *zip(*placed, strict=True)
-        for part in (text, weights, placed):
-            part.clear()
-        return block
-
-    for document, runs in rows:
-        copied = 0
-        for run in runs:
-            overlap = max(copied - run["start"], 0) if text else 0
-            offset, copied = len(text) - overlap, run["start"] + run["length"]
-            text += document[run["start"] + overlap : copied]
-            weights[offset:] = bytes([min(run["copies"], 255)]) * (run["length"] - window + 1) + bytes(window - 1)
-            placed.append((run["anchor"], run["digest"], offset))
-            if len(text) >= _BLOCK_BYTES:
-                yield finish_block()
-    if placed:
-        yield finish_block()
+    for shard, runs in groupby(rows, key=itemgetter(0)):
+        for first in runs:
+            text, weights, placed, copied_until = bytearray(), bytearray(), [], {}
+            for _, document, checksum, start, anchor, digest, copies, string in chain([first], runs):
+                overlap = max(copied_until.get((document, checksum), 0) - start, 0)
+                offset, copied_until[document, checksum] = len(text) - overlap, start + len(string)
+                text += string[overlap:]
+                weights[offset:] = bytes([min(copies, 255)]) * (len(string) - window + 1) + bytes(window - 1)
+                placed.append((anchor, digest, offset))
+                if len(text) >= _BLOCK_BYTES:
+                    break
+            yield shard, next(block_ids), bytes(text), bytes(weights), *zip(*placed, strict=True)
 
 
 def _blocks(texts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
-    """The first occurrence of each distinct run, in blocks for the suffix sort."""
+    """The first occurrence of each distinct run, in blocks for the suffix sort.
+
+    More than one suffix array holds is dealt to several by anchor, which keeps equal windows together.
+    """
     first = F.min(F.struct(*_DOCUMENT, "start", "length")).alias("first")
     distinct = runs.groupBy(*_RUN).agg(first, F.count("*").alias("copies")).select("first.*", *_RUN, "copies")
-    in_order = F.sort_array(F.collect_list(F.struct("start", "length", *_RUN, "copies"))).alias("runs")
-    chosen = texts.join(distinct.groupBy(*_DOCUMENT).agg(in_order), _DOCUMENT)
-    return map_rows(chosen.select("text", "runs"), partial(_cut_blocks, window), _BLOCK_SCHEMA)
+    distinct, total = materialize_observed(distinct, "distinct-runs", bytes=F.zeroifnull(F.sum("length")))
+    shard = F.pmod(F.xxhash64("anchor"), F.lit(total["bytes"] // SHARD_BYTES + 1)).alias("shard")
+
+    def with_strings(text: Column) -> Column:
+        return F.transform("runs", lambda r: r.withField("string", F.substring(text, r["start"] + 1, r["length"])))
+
+    listed = F.collect_list(F.struct("start", "length", *_RUN, "copies")).alias("runs")
+    chosen = texts.join(distinct.groupBy(*_DOCUMENT).agg(listed), _DOCUMENT).dropDuplicates(_DOCUMENT)
+    cut_out = chosen.select(*_DOCUMENT, F.inline(let(F.col("text"), with_strings)))
+    order = ["shard", *_DOCUMENT, "start"]
+    in_order = cut_out.select(shard, *order[1:], *_RUN, "copies", "string").sortWithinPartitions(*order)
+    return map_rows(in_order, partial(_cut_blocks, window), _BLOCK_SCHEMA)
 
 
 def _list_repeats(window: int, rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -37,10 +37,13 @@ from ledgerflow.operators.rows import union_all
 _BASE_DEPTH = 7
 _RANGE_BYTES = 2**19
 _SAMPLES_PER_RANGE = 16
-# Bounds the sample that is collected, the splitters that are broadcast and the ranges' totals.
+# Bounds the sample that is collected and the splitters that are broadcast.
 _MOST_RANGES = 2**16
 _STRINGS_AT_ONCE = 2**16
 
+# The most text that one suffix array holds without its ranges growing.
+SHARD_BYTES = _MOST_RANGES * _RANGE_BYTES
+
 
 @dataclass(frozen=True)
 class _Strings:
@@ -77,7 +80,8 @@ class _Block:
     """A block of text, with the ranks that earlier sorts sent back to it."""
 
     def __init__(self, rows: pa.Table, splitters: np.ndarray):
-        self.id, self._rows, self._splitters = rows["block"][0].as_py(), rows.sort_by("range"), splitters
+        self.shard, self.id = rows["shard"][0].as_py(), rows["block"][0].as_py()
+        self._rows, self._splitters = rows.sort_by("range"), splitters
         self.text, self.weights = self.read("text", np.uint8).tobytes(), self.read("weights", np.uint8)
 
     def read(self, label: str, dtype: np.dtype) -> np.ndarray:
@@ -122,20 +126,21 @@ class _PackedBytes:
 
 @dataclass(frozen=True)
 class _Ranks:
-    """The outcome of a sort. ``bases`` holds the number of distinct strings before each range."""
+    """The outcome of a sort, in which each of the ``ranges`` has room for ``per_range`` ranks."""
 
     strings: _Strings
-    bases: np.ndarray
+    ranges: int
+    per_range: int
 
     @property
     def greatest(self) -> int:
-        return int(self.bases[-1])
+        return self.ranges * self.per_range
 
     def values_and_ties(self, block: _Block) -> tuple[np.ndarray, np.ndarray]:
         positions, ranges, is_sent = block.route(self.strings)
         replies = block.read(self.strings.label, np.uint32)[np.cumsum(is_sent) - 1]
         ranks, is_tied = np.zeros(len(block.text), np.min_scalar_type(self.greatest)), np.zeros(len(block.text), bool)
-        ranks[positions], is_tied[positions] = self.bases[ranges] + (replies >> 1), replies & 1
+        ranks[positions], is_tied[positions] = ranges.astype(np.int64) * self.per_range + (replies >> 1), replies & 1
         return ranks, is_tied
 
     def values(self, block: _Block) -> np.ndarray:
@@ -281,8 +286,9 @@ def _send(strings: _Strings, order: _Tuples | _Merge, layout: _Layout, block: _B
     records["weight"] = np.minimum(np.bincount(np.cumsum(is_sent) - 1, block.weights[positions]), 2)
     order.fill(records, block, positions[is_sent])
     starts = np.flatnonzero(_differs_from_previous(ranges[is_sent]))
-    addresses = {"block": np.full(len(starts), block.id), "range": ranges[is_sent][starts].astype(np.int32)}
-    return pa.table({**addresses, "data": _pack(layout.shrink(records), starts)})
+    sender = {"shard": np.full(len(starts), block.shard), "block": np.full(len(starts), block.id)}
+    parcels = {"range": ranges[is_sent][starts].astype(np.int32), "data": _pack(layout.shrink(records), starts)}
+    return pa.table(sender | parcels)
 
 
 def _reply(order: _Tuples | _Merge, layout: _Layout, sent: pa.Table) -> pa.Table:
@@ -293,13 +299,14 @@ def _reply(order: _Tuples | _Merge, layout: _Layout, sent: pa.Table) -> pa.Table
     replies = (2 * ranks + (occurrences > 1)[ranks]).astype(np.uint32)
     sizes = pc.binary_length(sent["data"]).to_numpy() // layout.width
     answers = {"data": _pack(replies, np.cumsum(sizes) - sizes), "distinct": np.full(len(sizes), len(occurrences))}
-    return pa.table({"block": sent["block"], "range": sent["range"], **answers})
+    return pa.table({name: sent[name] for name in ("shard", "block", "range")} | answers)
 
 
 def _sample_splitters(blocks: DataFrame, depth: int) -> np.ndarray:
-    total = blocks.agg(F.sum(F.length("text"))).first()[0] or 0
+    shards = blocks.groupBy("shard").agg(F.sum(F.length("text")).alias("bytes"))
+    total, largest = shards.agg(F.zeroifnull(F.sum("bytes")), F.zeroifnull(F.max("bytes"))).first()
     cores = blocks.sparkSession.sparkContext.defaultParallelism
-    ranges = min(max(math.ceil(total / _RANGE_BYTES), 2 * cores), _MOST_RANGES)
+    ranges = min(max(math.ceil(largest / _RANGE_BYTES), 2 * cores), _MOST_RANGES)
     step = F.lit(max(1, math.ceil(total / (ranges * _SAMPLES_PER_RANGE)))).cast("long")
     first, last = F.pmod(F.xxhash64("block"), step) + 1, F.length("text").cast("long") - depth + 1
     starts = F.when(first <= last, F.sequence(first, last, step))
@@ -314,7 +321,8 @@ class _Sorter:
     def __init__(self, blocks: DataFrame, depth: int):
         self._spark = blocks.sparkSession
         self._splitters = self._spark.sparkContext.broadcast(_sample_splitters(blocks, depth))
-        self._blocks = blocks.unpivot("block", ["text", "weights"], "label", "data").withColumn("range", F.lit(0))
+        contents = blocks.unpivot(["shard", "block"], ["text", "weights"], "label", "data")
+        self._blocks = contents.withColumn("range", F.lit(0))
         self._replies: dict[_Strings, DataFrame] = {}
 
     def map_blocks(self, function: Callable[[_Block], pa.Table], ddl: str, *needs: _PackedBytes | _Ranks) -> DataFrame:
@@ -323,19 +331,17 @@ class _Sorter:
         return rows.groupBy("block").applyInArrow(lambda block: function(_Block(block, splitters.value)), ddl)
 
     def _sort(self, strings: _Strings, order: _Tuples | _Merge, *needs: _Ranks) -> DataFrame:
-        ddl = "block long, range int, data binary"
+        ddl = "shard long, block long, range int, data binary"
         # Occurrences are only counted on the top level.
         layout = _Layout([*order.fields, _Field("weight", 2 if strings.span == 1 else 0)])
         sent = self.map_blocks(partial(_send, strings, order, layout), ddl, order.symbols, *needs)
-        return sent.groupBy("range").applyInArrow(lambda rows: _reply(order, layout, rows), f"{ddl}, distinct long")
+        by_range = sent.groupBy("shard", "range")
+        return by_range.applyInArrow(lambda rows: _reply(order, layout, rows), f"{ddl}, distinct long")
 
     def _keep(self, strings: _Strings, sort: Callable[[], DataFrame]) -> _Ranks:
         replies = run_step(self._spark, strings.label, sort)
-        self._replies[strings] = replies.select("block", "range", "data", F.lit(strings.label).alias("label"))
-        distinct = np.zeros(2 * len(self._splitters.value) + 2, np.int64)
-        for number, count in replies.groupBy("range").max("distinct").collect():
-            distinct[number + 1] = count
-        return _Ranks(strings, np.cumsum(distinct))
+        self._replies[strings] = replies.drop("distinct").withColumn("label", F.lit(strings.label))
+        return _Ranks(strings, 2 * len(self._splitters.value) + 1, replies.agg(F.max("distinct")).first()[0] or 1)
 
     def _name_triples(self, span: int, symbols_above: _PackedBytes | _Ranks | None) -> _PackedBytes | _Ranks:
         if span <= 3:
@@ -357,14 +363,14 @@ class _Sorter:
 
 
 def sort_suffixes(blocks: DataFrame, depth: int) -> DataFrame:
-    """Rank suffixes of a stored table of ``(block, text, weights)`` by their first ``depth`` bytes, over all blocks.
+    """Rank the suffixes of a stored table ``(shard, block, text, weights)`` by their first ``depth`` bytes.
 
-    ``block`` is a unique number and ``text`` a megabyte or so. ``weights`` has a byte for each byte of the text:
-    the number of occurrences that the suffix there stands for, or 0 to leave it out. It must be 0 where fewer
-    than ``depth`` bytes are left.
+    All blocks of a ``shard`` make one suffix array, of ``SHARD_BYTES`` at most. ``block`` is a unique number and
+    ``text`` a megabyte or so. ``weights`` has a byte for each byte of the text: the number of occurrences that the
+    suffix there stands for, or 0 to leave it out. It must be 0 where fewer than ``depth`` bytes are left.
 
-    The result has, per ``block`` and byte, ``ranks`` (little-endian 64-bit: the inverse suffix array, where equal
-    prefixes share a rank) and ``is_repeated`` (one byte: whether that prefix occurs more than once).
+    The result has, per ``block`` and byte, ``ranks`` (little-endian 64-bit: the inverse suffix array, with gaps,
+    where equal prefixes share a rank) and ``is_repeated`` (one byte: whether that prefix occurs more than once).
     """
     sorter = _Sorter(blocks, depth)
     suffixes = sorter.rank_suffixes(span=1, depth=depth)

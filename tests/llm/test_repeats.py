@@ -22,7 +22,8 @@ def test_ranks_are_those_of_the_sorted_prefixes(spark, depth):
     variants = [motif[:at] + b"c" + motif[at + 1 :] for at in generator.sample(range(260), 12)]
     texts = [b"".join(variants[:6]), b"!".join(variants[6:]), bytes(300), b"abc" * 90, generator.randbytes(400), b"a"]
     weights = [bytes(generator.choice([0, 1, 1, 1, 3]) * (i + depth <= len(t)) for i in range(len(t))) for t in texts]
-    blocks = frame(spark, "block long, text binary, weights binary", zip(range(6), texts, weights, strict=True))
+    layout = "shard long, block long, text binary, weights binary"
+    blocks = frame(spark, layout, [(0, block, texts[block], weights[block]) for block in range(6)])
 
     chosen = [(block, at) for block in range(6) for at, weight in enumerate(weights[block]) if weight]
     occurrences = Counter()
@@ -31,9 +32,9 @@ def test_ranks_are_those_of_the_sorted_prefixes(spark, depth):
     expected = {prefix: (rank, occurrences[prefix] > 1) for rank, prefix in enumerate(sorted(occurrences))}
 
     result = records(sort_suffixes(blocks, depth), "block")
-    for block, at in chosen:
-        found = np.frombuffer(result[block]["ranks"], "<i8")[at], result[block]["is_repeated"][at]
-        assert found == expected[texts[block][at : at + depth]]
+    ranks = [np.frombuffer(result[block]["ranks"], "<i8")[at] for block, at in chosen]
+    for (block, at), gapless_rank in zip(chosen, np.unique(ranks, return_inverse=True)[1], strict=True):
+        assert (gapless_rank, result[block]["is_repeated"][at]) == expected[texts[block][at : at + depth]]
 
 
 def by_brute_force(texts, window):
@@ -71,8 +72,9 @@ def test_copies_passages_and_periodic_texts_match_brute_force(spark):
 
 
 @pytest.mark.parametrize("window", [1, 9, 16])
-def test_chance_repeats_in_many_small_blocks_match_brute_force(spark, monkeypatch, window):
+def test_chance_repeats_in_many_small_blocks_and_shards_match_brute_force(spark, monkeypatch, window):
     monkeypatch.setattr(repeats, "_BLOCK_BYTES", 50)
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 500)
     generator = random.Random(window)
     texts = ["".join(generator.choices("ab", k=generator.randrange(60))) for _ in range(4 * window)] + ["z"]
     assert removal(spark, texts, window) == list(by_brute_force(texts, window))
