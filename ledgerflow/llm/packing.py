@@ -82,13 +82,13 @@ def _fill_sequences(pool: list[_Piece], limits: Limits) -> Iterator[list[_Piece]
         room, sequence = capacity.copy(), []
         while room[1] and waiting.any():
             # Both vectors are taken as shares of the capacity, so that the three dimensions weigh alike.
-            alignment = (room / capacity**2 * demands.T).sum(axis=1) * waiting
-            fits = (demands <= room[:, None]).all(axis=0) & waiting
+            alignment = np.einsum("d,dn->n", room / capacity**2, demands)
+            fits = (demands[0] <= room[0]) & (demands[2] <= room[2]) & waiting
             if fits.any():
                 best = int(np.argmax(alignment * fits))
                 piece, waiting[best] = pool[best], False
             elif limits.max_padding is not None and min(room[0], room[2]) > limits.max_padding:
-                best = int(np.argmax(alignment))
+                best = int(np.argmax(alignment * waiting))
                 piece, pool[best] = pool[best].cut(int(room[0]), int(room[2]))
                 demands[:, best] = pool[best].demand
             else:
