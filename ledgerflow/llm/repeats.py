@@ -27,7 +27,8 @@ from ledgerflow.functions.binding import let
 from ledgerflow.llm.columns import ROW, box_row, or_empty, unbox_row
 from ledgerflow.llm.suffix_array import SHARD_BYTES, sort_suffixes
 from ledgerflow.llm.tasks import map_rows, run_step
-from ledgerflow.sources.storage import materialize_observed
+from ledgerflow.session import default_settings
+from ledgerflow.sources.storage import materialize, materialize_observed
 
 REPEAT_COLUMNS = ("removed_spans", "kept_bytes", "kept_text")
 
@@ -39,6 +40,12 @@ _BLOCK_SCHEMA = (
 _BLOCK_BYTES = 2**20
 _WINDOWS_AT_ONCE = 2**16
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Smaller tables between the steps, and joins that hash their small side once Spark has measured that it fits.
+_STEP_SETTINGS = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 def _doubling_steps(width: int, target: int) -> Iterator[int]:
@@ -54,8 +61,9 @@ def _anchor_runs(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
     gram = max(2 * window // 3, 1)
     width = 8 if gram >= 8 else 1
     hashes = np.ndarray((len(text) - width + 1,), f"<u{width}", text, strides=(1,)) * _ODD_MULTIPLIER
+    hashes ^= hashes >> np.uint64(29)
     for step in _doubling_steps(width, gram):
-        hashes = (hashes ^ hashes >> np.uint64(29))[:-step] * _ODD_MULTIPLIER + hashes[step:]
+        hashes = hashes[:-step] * np.uint64(pow(int(_ODD_MULTIPLIER), step + 1, 2**64)) + hashes[step:]
     least, grams = hashes, window - gram + 1
     for step in _doubling_steps(1, grams):
         least = np.minimum(least[:-step], least[step:])
@@ -79,19 +87,25 @@ def _recurring_runs(texts: DataFrame, window: int) -> DataFrame:
     """Every occurrence, by ``start`` and ``length`` in its document, of a run whose anchor occurs again."""
     fields = [*_RUN, "start", "length"]
     ddl = ", ".join(["document long, checksum long", *[f"{name} array<long>" for name in fields]])
-    runs = map_rows(texts, partial(_list_runs, window), ddl).select(*_DOCUMENT, F.inline(F.arrays_zip(*fields)))
-    shared = run_step(texts.sparkSession, "anchors", lambda: runs.groupBy("anchor").count().where("count > 1"))
-    return runs.join(shared, "anchor", "left_semi")
+    listed = materialize(map_rows(texts, partial(_list_runs, window), ddl), "all-runs")
+    counted = listed.select(F.explode("anchor").alias("anchor")).groupBy("anchor").count()
+    shared = run_step(texts.sparkSession, "anchors", lambda: counted.where("count > 1"))
+    return listed.select(*_DOCUMENT, F.inline(F.arrays_zip(*fields))).join(shared, "anchor", "left_semi")
 
 
 def _cut_blocks(window: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Copy runs into blocks. Runs that overlap in their document share those bytes in the block too."""
+    """Copy runs into blocks. Runs that overlap in their document share those bytes in the block too.
+
+    A run that arrives twice, from repeated rows, overlaps itself entirely and is left out.
+    """
     block_ids = count(TaskContext.get().partitionId() << 32)
     for shard, runs in groupby(rows, key=itemgetter(0)):
         for first in runs:
             text, weights, placed, copied_until = bytearray(), bytearray(), [], {}
             for _, document, checksum, start, anchor, digest, copies, string in chain([first], runs):
                 overlap = max(copied_until.get((document, checksum), 0) - start, 0)
+                if overlap == len(string):
+                    continue
                 offset, copied_until[document, checksum] = len(text) - overlap, start + len(string)
                 text += string[overlap:]
                 weights[offset:] = bytes([min(copies, 255)]) * (len(string) - window + 1) + bytes(window - 1)
@@ -115,7 +129,7 @@ def _blocks(texts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
         return F.transform("runs", lambda r: r.withField("string", F.substring(text, r["start"] + 1, r["length"])))
 
     listed = F.collect_list(F.struct("start", "length", *_RUN, "copies")).alias("runs")
-    chosen = texts.join(distinct.groupBy(*_DOCUMENT).agg(listed), _DOCUMENT).dropDuplicates(_DOCUMENT)
+    chosen = texts.join(distinct.groupBy(*_DOCUMENT).agg(listed), _DOCUMENT)
     cut_out = chosen.select(*_DOCUMENT, F.inline(let(F.col("text"), with_strings)))
     order = ["shard", *_DOCUMENT, "start"]
     in_order = cut_out.select(shard, *order[1:], *_RUN, "copies", "string").sortWithinPartitions(*order)
@@ -135,7 +149,8 @@ def _list_repeats(window: int, rows: Iterator[tuple]) -> Iterator[tuple]:
 
 def _repeats_within_runs(blocks: DataFrame, window: int) -> DataFrame:
     """For each distinct run, the stretches of bytes ``(lower, upper)`` that its repeated windows cover."""
-    flagged = sort_suffixes(blocks, window).join(blocks, "block").select("is_repeated", "anchors", "digests", "offsets")
+    flagged = sort_suffixes(blocks, window, with_ranks=False).join(blocks, "block")
+    flagged = flagged.select("is_repeated", "anchors", "digests", "offsets")
     fields = [*_RUN, "lower", "upper"]
     listed = map_rows(flagged, partial(_list_repeats, window), ", ".join(f"{name} array<long>" for name in fields))
     return listed.select(F.inline(F.arrays_zip(*fields)))
@@ -188,7 +203,8 @@ def remove_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
     document = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(raw))
     identity = document.alias("document"), F.crc32(raw).alias("checksum")
     texts = docs.select(*identity, raw.alias("text")).where(F.length("text") >= window)
-    found = run_step(docs.sparkSession, "removed-spans", lambda: _removed_spans(texts, window))
+    with default_settings(docs.sparkSession, _STEP_SETTINGS):
+        found = run_step(docs.sparkSession, "removed-spans", lambda: _removed_spans(texts, window))
 
     spans = F.coalesce("removed_spans", F.array())
     kept = _without(or_empty(f"{ROW}.text").cast("binary"), spans)

@@ -36,6 +36,7 @@ from ledgerflow.operators.rows import union_all
 # Suffixes of so few symbols are no wider than the records that would merge them, and are sorted outright.
 _BASE_DEPTH = 7
 _RANGE_BYTES = 2**19
+_TASK_BYTES = 2**22
 _SAMPLES_PER_RANGE = 16
 # Bounds the sample that is collected and the splitters that are broadcast.
 _MOST_RANGES = 2**16
@@ -277,7 +278,10 @@ def _pack(records: np.ndarray, starts: np.ndarray) -> pa.Array:
 
 
 def _unpack(values: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(values.to_numpy()), dtype)
+    joined = values.combine_chunks()
+    _, offsets, data = joined.buffers()
+    bounds = np.frombuffer(offsets, np.int64 if joined.type == pa.large_binary() else np.int32)[joined.offset :]
+    return np.frombuffer(memoryview(data)[bounds[0] : bounds[len(joined)]], dtype)
 
 
 def _send(strings: _Strings, order: _Tuples | _Merge, layout: _Layout, block: _Block) -> pa.Table:
@@ -302,12 +306,8 @@ def _reply(order: _Tuples | _Merge, layout: _Layout, sent: pa.Table) -> pa.Table
     return pa.table({name: sent[name] for name in ("shard", "block", "range")} | answers)
 
 
-def _sample_splitters(blocks: DataFrame, depth: int) -> np.ndarray:
-    shards = blocks.groupBy("shard").agg(F.sum(F.length("text")).alias("bytes"))
-    total, largest = shards.agg(F.zeroifnull(F.sum("bytes")), F.zeroifnull(F.max("bytes"))).first()
-    cores = blocks.sparkSession.sparkContext.defaultParallelism
-    ranges = min(max(math.ceil(largest / _RANGE_BYTES), 2 * cores), _MOST_RANGES)
-    step = F.lit(max(1, math.ceil(total / (ranges * _SAMPLES_PER_RANGE)))).cast("long")
+def _sample_splitters(blocks: DataFrame, total_bytes: int, ranges: int, depth: int) -> np.ndarray:
+    step = F.lit(max(1, math.ceil(total_bytes / (ranges * _SAMPLES_PER_RANGE)))).cast("long")
     first, last = F.pmod(F.xxhash64("block"), step) + 1, F.length("text").cast("long") - depth + 1
     starts = F.when(first <= last, F.sequence(first, last, step))
     sample = blocks.select(F.explode(F.transform(starts, lambda start: F.substring("text", start, depth))))
@@ -320,7 +320,12 @@ class _Sorter:
 
     def __init__(self, blocks: DataFrame, depth: int):
         self._spark = blocks.sparkSession
-        self._splitters = self._spark.sparkContext.broadcast(_sample_splitters(blocks, depth))
+        shards = blocks.groupBy("shard").agg(F.sum(F.length("text")).alias("bytes"))
+        total, largest = shards.agg(F.zeroifnull(F.sum("bytes")), F.zeroifnull(F.max("bytes"))).first()
+        cores = self._spark.sparkContext.defaultParallelism
+        ranges = min(max(math.ceil(largest / _RANGE_BYTES), 2 * cores), _MOST_RANGES)
+        self._tasks = max(math.ceil(total / _TASK_BYTES), cores)
+        self._splitters = self._spark.sparkContext.broadcast(_sample_splitters(blocks, total, ranges, depth))
         contents = blocks.unpivot(["shard", "block"], ["text", "weights"], "label", "data")
         self._blocks = contents.withColumn("range", F.lit(0))
         self._replies: dict[_Strings, DataFrame] = {}
@@ -328,14 +333,15 @@ class _Sorter:
     def map_blocks(self, function: Callable[[_Block], pa.Table], ddl: str, *needs: _PackedBytes | _Ranks) -> DataFrame:
         splitters = self._splitters
         rows = union_all([self._blocks, *[self._replies[each.strings] for each in needs if isinstance(each, _Ranks)]])
-        return rows.groupBy("block").applyInArrow(lambda block: function(_Block(block, splitters.value)), ddl)
+        by_block = rows.repartition(self._tasks, "block").groupBy("block")
+        return by_block.applyInArrow(lambda block: function(_Block(block, splitters.value)), ddl)
 
     def _sort(self, strings: _Strings, order: _Tuples | _Merge, *needs: _Ranks) -> DataFrame:
         ddl = "shard long, block long, range int, data binary"
         # Occurrences are only counted on the top level.
         layout = _Layout([*order.fields, _Field("weight", 2 if strings.span == 1 else 0)])
         sent = self.map_blocks(partial(_send, strings, order, layout), ddl, order.symbols, *needs)
-        by_range = sent.groupBy("shard", "range")
+        by_range = sent.repartition(self._tasks, "shard", "range").groupBy("shard", "range")
         return by_range.applyInArrow(lambda rows: _reply(order, layout, rows), f"{ddl}, distinct long")
 
     def _keep(self, strings: _Strings, sort: Callable[[], DataFrame]) -> _Ranks:
@@ -362,7 +368,7 @@ class _Sorter:
         return self._keep(suffixes, sort)
 
 
-def sort_suffixes(blocks: DataFrame, depth: int) -> DataFrame:
+def sort_suffixes(blocks: DataFrame, depth: int, with_ranks: bool = True) -> DataFrame:
     """Rank the suffixes of a stored table ``(shard, block, text, weights)`` by their first ``depth`` bytes.
 
     All blocks of a ``shard`` make one suffix array, of ``SHARD_BYTES`` at most. ``block`` is a unique number and
@@ -371,12 +377,14 @@ def sort_suffixes(blocks: DataFrame, depth: int) -> DataFrame:
 
     The result has, per ``block`` and byte, ``ranks`` (little-endian 64-bit: the inverse suffix array, with gaps,
     where equal prefixes share a rank) and ``is_repeated`` (one byte: whether that prefix occurs more than once).
+    The ranks are left empty unless asked for ``with_ranks``.
     """
     sorter = _Sorter(blocks, depth)
     suffixes = sorter.rank_suffixes(span=1, depth=depth)
 
     def report(block: _Block) -> pa.Table:
         ranks, ties = suffixes.values_and_ties(block)
-        return pa.table({"block": [block.id], "ranks": [ranks.astype("<i8").tobytes()], "is_repeated": [bytes(ties)]})
+        listed = ranks.astype("<i8").tobytes() if with_ranks else b""
+        return pa.table({"block": [block.id], "ranks": [listed], "is_repeated": [bytes(ties)]})
 
     return sorter.map_blocks(report, "block long, ranks binary, is_repeated binary", suffixes)
