@@ -95,7 +95,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its slot in a mix where no source outweighs the average one."""
-    mixed = mixing.mix_sources(read_corpus_table(spark, data_dir, "documents"), mixing.capped_weights())
+    sized = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", F.length("text").alias("size"))
+    mixed = mixing.mix_sources(sized, mixing.capped_weights(), size=F.col("size"))
     return mixed.select("doc_id", "source", *mixing.SCHEDULE_COLUMNS)
 
 
