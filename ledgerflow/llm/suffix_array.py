@@ -227,16 +227,17 @@ class _Merge:
 
     def rank(self, records: np.ndarray) -> np.ndarray:
         """Each shift orders two of the three residues. Together they count the suffixes before each suffix."""
+        symbols, samples, residues = (records[name].T.copy() for name in ("symbols", "sample", "residue"))
         before = np.zeros(len(records), np.int64)
         for shift in range(3):
-            ones, twos = (np.flatnonzero(records["residue"] == (reached - shift) % 3) for reached in (1, 2))
-            symbols = records["symbols"][np.concatenate([ones, twos])].T
-            sample = np.concatenate([records["sample"][ones, 0], records["sample"][twos, 1]])
-            ranks = _rank_rows([*symbols[:shift], sample, *symbols[2 + shift :]])
+            ones, twos = (np.flatnonzero(residues == (reached - shift) % 3) for reached in (1, 2))
+            both, sample = np.concatenate([ones, twos]), np.concatenate([samples[0][ones], samples[1][twos]])
+            leading, trailing = ([column[both] for column in part] for part in (symbols[:shift], symbols[2 + shift :]))
+            ranks = _rank_rows([*leading, sample, *trailing])
             of_ones, of_twos = np.split(ranks, [len(ones)])
             before[ones] += _count_below(ranks, len(ranks))[of_ones]
             before[twos] += _count_below(of_ones, len(ranks))[of_twos]
-        return _rank(before)
+        return (np.cumsum(np.bincount(before) > 0) - 1)[before]
 
 
 def _differs_from_previous(values: np.ndarray) -> np.ndarray:
@@ -250,25 +251,39 @@ def _count_below(ranks: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(counts) - counts
 
 
+def _bits(values: np.ndarray) -> int:
+    return int(values.max(initial=0)).bit_length()
+
+
+def _sort_with_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned keys in order, and where each came from. If that fits into spare bits, it is several times faster."""
+    place_bits = len(keys).bit_length()
+    if _bits(keys) + place_bits > 64:
+        order = np.argsort(keys)
+        return keys[order], order
+    packed = keys << place_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    return packed >> place_bits, (packed & (2**place_bits - 1)).view(np.int64)
+
+
 def _rank(keys: np.ndarray) -> np.ndarray:
     """Sort, and compare adjacent keys: equal ones share a rank, and no rank is skipped."""
-    order, ranks = np.argsort(keys), np.empty(len(keys), np.int64)
-    ranks[order] = np.cumsum(_differs_from_previous(keys[order])) - 1
-    return ranks
+    (in_order, order), ranks = _sort_with_places(keys), np.empty(len(keys), np.uint32)
+    ranks[order] = np.cumsum(_differs_from_previous(in_order), dtype=np.uint32) - 1
+    return ranks.astype(np.uint64)
 
 
 def _rank_rows(columns: Iterable[np.ndarray]) -> np.ndarray:
     """:func:`_rank` by several columns, which are packed into one number as far as they fit."""
-
-    def bits(values: np.ndarray) -> int:
-        return int(values.max(initial=0)).bit_length()
-
-    keys, *rest = columns
+    keys, *rest = [(column - column.min(initial=np.iinfo(column.dtype).max)).astype(np.uint64) for column in columns]
     for column in rest:
-        keys = _rank(keys) if bits(keys) + bits(column) > 63 else keys.astype(np.int64, copy=False)
-        column = _rank(column) if bits(keys) + bits(column) > 63 else column.astype(np.int64)
-        keys = keys << bits(column) | column
-    return _rank(keys)
+        if _bits(keys) + _bits(column) + len(keys).bit_length() > 64:
+            keys = _rank(keys)
+            column = _rank(column) if _bits(keys) + _bits(column) > 64 else column
+        keys <<= _bits(column)
+        keys |= column
+    return _rank(keys).view(np.int64)
 
 
 def _pack(records: np.ndarray, starts: np.ndarray) -> pa.Array:
