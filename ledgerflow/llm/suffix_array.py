@@ -19,9 +19,10 @@ Positions are byte offsets in their block on every level. Where a symbol spans `
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -40,7 +41,7 @@ _TASK_BYTES = 2**22
 _SAMPLES_PER_RANGE = 16
 # Bounds the sample that is collected and the splitters that are broadcast.
 _MOST_RANGES = 2**16
-_STRINGS_AT_ONCE = 2**16
+_STRINGS_AT_ONCE = 2**15
 
 # The most text that one suffix array holds without its ranges growing.
 SHARD_BYTES = _MOST_RANGES * _RANGE_BYTES
@@ -58,6 +59,11 @@ class _Strings:
     def label(self) -> str:
         return f"{'suffixes' if self.is_suffixes else 'names'}-{self.span}"
 
+    @property
+    def is_counted(self) -> bool:
+        """Only the top level has to tell which of its strings occur again."""
+        return self.span == 1
+
     def positions(self, weights: np.ndarray) -> np.ndarray:
         """All the level's positions for names, and for suffixes only those that the level above consults."""
         chosen = weights > 0 if self.is_suffixes else np.arange(len(weights)) <= len(weights) - self.width
@@ -65,16 +71,68 @@ class _Strings:
         while span < self.span:
             for _ in range(2 if self.is_suffixes else 0):
                 chosen[span:] |= chosen[:-span]
-            sampled = np.repeat([False, True, True], span)
-            chosen &= np.tile(sampled, len(chosen) // len(sampled) + 1)[: len(chosen)]
+            chosen &= _residues(len(chosen), span) > 0
             span *= 3
         return np.flatnonzero(chosen)
 
 
-def _leading_bytes(text: bytes, count: int, at: np.ndarray | slice) -> np.ndarray:
-    """The ``count`` bytes, eight at most, from each of the given offsets, as numbers in the same order."""
-    words = np.ndarray((len(text),), ">u8", text + bytes(8), strides=(1,))
-    return words[at].astype(np.uint64) >> np.uint64(64 - 8 * count)
+def _residues(size: int, span: int) -> np.ndarray:
+    """The residue of every position of a block, on the level whose symbols have ``span`` bytes."""
+    return np.frombuffer((b"\0" * span + b"\1" * span + b"\2" * span) * (size // (3 * span) + 1), np.uint8, size)
+
+
+def _words(text: bytes, dtype: str | np.dtype) -> np.ndarray:
+    """A view of the value that starts at each byte of the text, which is continued with zeros."""
+    return np.ndarray((len(text),), dtype, text + bytes(np.dtype(dtype).itemsize), strides=(1,))
+
+
+class _Splitters:
+    """The bounds between the ranges of strings of ``width`` bytes.
+
+    Each splitter is a range of its own, with an odd number. The strings between two splitters have an even one.
+    """
+
+    def __init__(self, sample: np.ndarray, width: int):
+        self._strings = np.unique(sample.astype(f"S{width}"))
+        self._mask = np.uint64(2**64 - 256 ** max(8 - width, 0))
+        leads = self._strings.astype("S8").view(">u8").astype(np.uint64)
+        per_pair = np.bincount((leads >> 48).view(np.int64), minlength=2**16)
+        self._below_pair, self._halvings = np.cumsum(per_pair) - per_pair, _bits(per_pair)
+        self._leads = np.append(leads, np.full(2**self._halvings, 2**64 - 1, np.uint64))
+
+    def _leads_below(self, leads: np.ndarray) -> np.ndarray:
+        """A table by the first two bytes, then a bisection in step, is three times as fast as ``searchsorted``."""
+        below = self._below_pair.take((leads >> 48).view(np.int64))
+        for step in 2 ** np.arange(self._halvings)[::-1]:
+            below += (self._leads[step - 1 :].take(below) < leads) * step
+        return below
+
+    def ranges(self, text: bytes, positions: np.ndarray) -> np.ndarray:
+        """The range of the string at each position. Its *lead*, the first eight bytes, mostly decides it."""
+        words, whole = _words(text, ">u8"), _words(text, self._strings.dtype)
+        ranges = np.empty(len(positions), np.min_scalar_type(2 * len(self._strings)))
+        for start in range(0, len(positions), _STRINGS_AT_ONCE):
+            some, found = (values[start : start + _STRINGS_AT_ONCE] for values in (positions, ranges))
+            leads = words[some] & self._mask
+            below = self._leads_below(leads)
+            undecided = np.flatnonzero(self._leads.take(below) == leads)
+            found[:] = 2 * below
+            strings = whole[some[undecided]]
+            found[undecided] = self._strings.searchsorted(strings) + self._strings.searchsorted(strings, "right")
+        return ranges
+
+
+class _Route(NamedTuple):
+    """A block's positions in the order of their ranges, and those ranges.
+
+    Of its strings that equal a splitter, a block sends only the first, which stands in for the ``copies``. A
+    frequent string is bound to be a splitter, so it overloads no range. ``stand_ins`` index ``positions``.
+    """
+
+    positions: np.ndarray
+    ranges: np.ndarray
+    copies: np.ndarray
+    stand_ins: np.ndarray
 
 
 class _Block:
@@ -82,33 +140,20 @@ class _Block:
 
     def __init__(self, rows: pa.Table, splitters: np.ndarray):
         self.shard, self.id = rows["shard"][0].as_py(), rows["block"][0].as_py()
-        self._rows, self._splitters = rows.sort_by("range"), splitters
-        self.text, self.weights = self.read("text", np.uint8).tobytes(), self.read("weights", np.uint8)
-
-    def read(self, label: str, dtype: np.dtype) -> np.ndarray:
-        return _unpack(self._rows.filter(pc.field("label") == label)["data"], dtype)
+        self._data, self._splitters = rows["data"], splitters
+        self._labels, self._order = rows["label"].to_pylist(), pc.sort_indices(rows["range"]).to_pylist()
+        self.text, self.weights = self.read("text"), np.frombuffer(self.read("weights"), np.uint8)
 
-    def route(self, strings: _Strings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The strings' positions in the order of their ranges, those ranges, and which positions are sent.
+    def read(self, label: str) -> bytes:
+        return b"".join(self._data[row].as_buffer() for row in self._order if self._labels[row] == label)
 
-        Each splitter is a range of its own, with an odd number, to which a block sends just one of its equal
-        strings. A frequent string is bound to be a splitter, so it overloads no range.
-        """
-        positions, width, lead = strings.positions(self.weights), strings.width, min(strings.width, 8)
-        splitters = np.unique(self._splitters.astype(f"S{width}"))
-        splitter_leads = _leading_bytes(splitters.tobytes(), lead, slice(None, None, width))
-        leads = _leading_bytes(self.text, lead, positions)
-        below = np.searchsorted(splitter_leads, leads)
-        ranges = (2 * below).astype(np.min_scalar_type(2 * len(splitters)))
-
-        undecided = np.flatnonzero(splitter_leads.take(below, mode="clip") == leads)
-        whole = np.ndarray((len(self.text),), splitters.dtype, self.text + bytes(width), strides=(1,))
-        for some in np.array_split(undecided, len(undecided) // _STRINGS_AT_ONCE + 1):
-            ranges[some] = sum(np.searchsorted(splitters, whole[positions[some]], side) for side in ("left", "right"))
-
-        order = np.argsort(ranges, kind="stable")
-        ranges = ranges[order]
-        return positions[order], ranges, (ranges % 2 == 0) | _differs_from_previous(ranges)
+    def route(self, strings: _Strings) -> _Route:
+        positions = strings.positions(self.weights)
+        ranges = _Splitters(self._splitters, strings.width).ranges(self.text, positions)
+        ranges, positions = _sort_pairs(ranges, positions)
+        is_sent = (ranges & 1 == 0) | _differs_from_previous(ranges)
+        unsent = np.flatnonzero(~is_sent)
+        return _Route(positions[is_sent], ranges[is_sent], positions[unsent], unsent - np.arange(len(unsent)) - 1)
 
 
 @dataclass(frozen=True)
@@ -122,7 +167,7 @@ class _PackedBytes:
         return 256**self.span - 1
 
     def values(self, block: _Block) -> np.ndarray:
-        return _leading_bytes(block.text, self.span, slice(None)).astype(np.min_scalar_type(self.greatest))
+        return (_words(block.text, ">u4") >> 8 * (4 - self.span)).astype(np.min_scalar_type(self.greatest), copy=False)
 
 
 @dataclass(frozen=True)
@@ -137,41 +182,41 @@ class _Ranks:
     def greatest(self) -> int:
         return self.ranges * self.per_range
 
-    def values_and_ties(self, block: _Block) -> tuple[np.ndarray, np.ndarray]:
-        positions, ranges, is_sent = block.route(self.strings)
-        replies = block.read(self.strings.label, np.uint32)[np.cumsum(is_sent) - 1]
-        ranks, is_tied = np.zeros(len(block.text), np.min_scalar_type(self.greatest)), np.zeros(len(block.text), bool)
-        ranks[positions], is_tied[positions] = ranges.astype(np.int64) * self.per_range + (replies >> 1), replies & 1
-        return ranks, is_tied
+    def ranks_with_ties(self, block: _Block) -> np.ndarray:
+        """For each byte of the block, twice the rank of the string there, plus one if it occurs again."""
+        route, dtype = block.route(self.strings), np.min_scalar_type(2 * self.greatest)
+        found = np.zeros(len(block.text), dtype)
+        replies = np.frombuffer(block.read(self.strings.label), np.uint32)
+        found[route.positions] = route.ranges.astype(dtype) * (2 * self.per_range) + replies
+        found[route.copies] = found[route.positions[route.stand_ins]]
+        return found
 
     def values(self, block: _Block) -> np.ndarray:
-        return self.values_and_ties(block)[0]
-
-
-class _Field(NamedTuple):
-    name: str
-    greatest: int
-    shape: tuple[int, ...] = ()
+        return self.ranks_with_ties(block) >> 1
 
 
 class _Layout:
     """Records of whole numbers, which travel without the high bytes that none of their values can reach."""
 
-    def __init__(self, fields: list[_Field]):
-        self.dtype = np.dtype([(name, np.min_scalar_type(greatest), shape) for name, greatest, shape in fields])
-        full = np.zeros(1, self.dtype)
-        for name, greatest, _ in fields:
-            full[name] = 2 ** greatest.bit_length() - 1
-        self._used = np.flatnonzero(full.view(np.uint8))
-        self.width = len(self._used)
+    def __init__(self, greatest: Sequence[int]):
+        self._types = [np.min_scalar_type(value) for value in greatest]
+        self._sizes = [math.ceil(value.bit_length() / 8) for value in greatest]
+        self._record = np.dtype([("", f"V{size}") for size in self._sizes])
+        self.width = self._record.itemsize
 
-    def shrink(self, records: np.ndarray) -> np.ndarray:
-        return records.view(np.uint8).reshape(-1, self.dtype.itemsize).take(self._used, axis=1)
+    def to_records(self, columns: Iterable[np.ndarray], count: int) -> np.ndarray:
+        records = np.empty(count, self._record)
+        for name, dtype, column in zip(self._record.names, self._types, columns, strict=True):
+            values = column.astype(dtype, copy=False)
+            records[name] = np.ndarray((count,), self._record[name], values, strides=(dtype.itemsize,))
+        return records
 
-    def restore(self, data: np.ndarray) -> np.ndarray:
-        whole = np.zeros((len(data) // self.width, self.dtype.itemsize), np.uint8)
-        whole[:, self._used] = data.reshape(-1, self.width)
-        return whole.view(self.dtype).ravel()
+    def to_columns(self, data: memoryview) -> list[np.ndarray]:
+        count, padded = len(data) // self.width, b"".join([data, bytes(8)])
+        return [
+            np.ndarray((count,), dtype, padded, end - size, (self.width,)) & 256**size - 1
+            for dtype, size, end in zip(self._types, self._sizes, accumulate(self._sizes), strict=True)
+        ]
 
 
 @dataclass(frozen=True)
@@ -183,16 +228,15 @@ class _Tuples:
     count: int
 
     @property
-    def fields(self) -> list[_Field]:
-        return [_Field("symbols", self.symbols.greatest, (self.count,))]
+    def greatest(self) -> list[int]:
+        return [self.symbols.greatest] * self.count
 
-    def fill(self, records: np.ndarray, block: _Block, positions: np.ndarray) -> None:
+    def columns(self, block: _Block, positions: np.ndarray) -> Iterator[np.ndarray]:
         symbols = self.symbols.values(block)
-        for step in range(self.count):
-            records["symbols"][:, step] = symbols[positions + step * self.span]
+        return (symbols[step * self.span :].take(positions) for step in range(self.count))
 
-    def rank(self, records: np.ndarray) -> np.ndarray:
-        return _rank_rows(records["symbols"].T)
+    def rank(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        return _rank_rows(columns)
 
 
 @dataclass(frozen=True)
@@ -212,23 +256,23 @@ class _Merge:
         return [0, 1, *range(self.sample.strings.width // self.span, self.depth)]
 
     @property
-    def fields(self) -> list[_Field]:
-        symbols = _Field("symbols", self.symbols.greatest, (len(self._steps),))
-        return [symbols, _Field("sample", self.sample.greatest, (2,)), _Field("residue", 2)]
+    def greatest(self) -> list[int]:
+        return [2, self.sample.greatest, self.sample.greatest, *[self.symbols.greatest] * len(self._steps)]
 
-    def fill(self, records: np.ndarray, block: _Block, positions: np.ndarray) -> None:
+    def columns(self, block: _Block, positions: np.ndarray) -> Iterator[np.ndarray]:
         symbols, sample = self.symbols.values(block), self.sample.values(block)
-        records["residue"] = residues = positions // self.span % 3
-        for column, step in enumerate(self._steps):
-            records["symbols"][:, column] = symbols[positions + step * self.span]
-        for column, reached in enumerate((1, 2)):
+        residues = _residues(len(block.text), self.span).take(positions)
+        yield residues
+        for reached in (1, 2):
             shifts = (reached - np.arange(3)) % 3 * self.span
-            records["sample"][:, column] = sample[positions + shifts[residues]]
+            yield sample.take(positions + shifts.take(residues))
+        for step in self._steps:
+            yield symbols[step * self.span :].take(positions)
 
-    def rank(self, records: np.ndarray) -> np.ndarray:
+    def rank(self, columns: Sequence[np.ndarray]) -> np.ndarray:
         """Each shift orders two of the three residues. Together they count the suffixes before each suffix."""
-        symbols, samples, residues = (records[name].T.copy() for name in ("symbols", "sample", "residue"))
-        before = np.zeros(len(records), np.int64)
+        residues, samples, symbols = columns[0], columns[1:3], columns[3:]
+        before = np.zeros(len(residues), np.int64)
         for shift in range(3):
             ones, twos = (np.flatnonzero(residues == (reached - shift) % 3) for reached in (1, 2))
             both, sample = np.concatenate([ones, twos]), np.concatenate([samples[0][ones], samples[1][twos]])
@@ -255,21 +299,22 @@ def _bits(values: np.ndarray) -> int:
     return int(values.max(initial=0)).bit_length()
 
 
-def _sort_with_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Unsigned keys in order, and where each came from. If that fits into spare bits, it is several times faster."""
-    place_bits = len(keys).bit_length()
-    if _bits(keys) + place_bits > 64:
-        order = np.argsort(keys)
-        return keys[order], order
-    packed = keys << place_bits
-    packed |= np.arange(len(keys), dtype=np.uint64)
+def _sort_pairs(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort unsigned keys stably, with their ascending places. If a pair fits one number, it is several times faster."""
+    place_bits = _bits(places[-1:])
+    bits = _bits(keys) + place_bits
+    if bits > 64:
+        order = np.argsort(keys, kind="stable")
+        return keys[order], places[order]
+    packed = np.left_shift(keys, place_bits, dtype=np.uint32 if bits <= 32 else np.uint64)
+    packed |= places.astype(packed.dtype, copy=False)
     packed.sort()
-    return packed >> place_bits, (packed & (2**place_bits - 1)).view(np.int64)
+    return packed >> place_bits, (packed & (2**place_bits - 1)).astype(np.int64)
 
 
 def _rank(keys: np.ndarray) -> np.ndarray:
     """Sort, and compare adjacent keys: equal ones share a rank, and no rank is skipped."""
-    (in_order, order), ranks = _sort_with_places(keys), np.empty(len(keys), np.uint32)
+    (in_order, order), ranks = _sort_pairs(keys, np.arange(len(keys), dtype=np.uint64)), np.empty(len(keys), np.uint32)
     ranks[order] = np.cumsum(_differs_from_previous(in_order), dtype=np.uint32) - 1
     return ranks.astype(np.uint64)
 
@@ -292,32 +337,36 @@ def _pack(records: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, *map(pa.py_buffer, (offsets, records.tobytes()))])
 
 
-def _unpack(values: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+def _unpack(values: pa.ChunkedArray) -> memoryview:
     joined = values.combine_chunks()
     _, offsets, data = joined.buffers()
     bounds = np.frombuffer(offsets, np.int64 if joined.type == pa.large_binary() else np.int32)[joined.offset :]
-    return np.frombuffer(memoryview(data)[bounds[0] : bounds[len(joined)]], dtype)
+    return memoryview(data)[bounds[0] : bounds[len(joined)]]
 
 
 def _send(strings: _Strings, order: _Tuples | _Merge, layout: _Layout, block: _Block) -> pa.Table:
-    positions, ranges, is_sent = block.route(strings)
-    records = np.empty(np.count_nonzero(is_sent), layout.dtype)
-    records["weight"] = np.minimum(np.bincount(np.cumsum(is_sent) - 1, block.weights[positions]), 2)
-    order.fill(records, block, positions[is_sent])
-    starts = np.flatnonzero(_differs_from_previous(ranges[is_sent]))
+    positions, ranges, _, stand_ins = block.route(strings)
+    columns = list(order.columns(block, positions))
+    if strings.is_counted:
+        weights = np.minimum(block.weights.take(positions), 2)
+        weights[stand_ins] = 2
+        columns.append(weights)
+    starts = np.flatnonzero(_differs_from_previous(ranges))
     sender = {"shard": np.full(len(starts), block.shard), "block": np.full(len(starts), block.id)}
-    parcels = {"range": ranges[is_sent][starts].astype(np.int32), "data": _pack(layout.shrink(records), starts)}
-    return pa.table(sender | parcels)
+    records = layout.to_records(columns, len(positions))
+    return pa.table(sender | {"range": ranges[starts].astype(np.int32), "data": _pack(records, starts)})
 
 
-def _reply(order: _Tuples | _Merge, layout: _Layout, sent: pa.Table) -> pa.Table:
+def _reply(strings: _Strings, order: _Tuples | _Merge, layout: _Layout, sent: pa.Table) -> pa.Table:
     """Answer each record of a range with twice its rank there, plus one if its string occurs again."""
-    records = layout.restore(_unpack(sent["data"], np.uint8))
-    ranks = order.rank(records)
-    occurrences = np.bincount(ranks, records["weight"])
-    replies = (2 * ranks + (occurrences > 1)[ranks]).astype(np.uint32)
+    columns = layout.to_columns(_unpack(sent["data"]))
+    weights = columns.pop() if strings.is_counted else None
+    ranks = order.rank(columns)
+    replies = 2 * ranks.astype(np.uint32)
+    if strings.is_counted:
+        replies += (np.bincount(ranks, weights) > 1)[ranks]
     sizes = pc.binary_length(sent["data"]).to_numpy() // layout.width
-    answers = {"data": _pack(replies, np.cumsum(sizes) - sizes), "distinct": np.full(len(sizes), len(occurrences))}
+    answers = {"data": _pack(replies, np.cumsum(sizes) - sizes), "distinct": np.full(len(sizes), ranks.max() + 1)}
     return pa.table({name: sent[name] for name in ("shard", "block", "range")} | answers)
 
 
@@ -353,11 +402,10 @@ class _Sorter:
 
     def _sort(self, strings: _Strings, order: _Tuples | _Merge, *needs: _Ranks) -> DataFrame:
         ddl = "shard long, block long, range int, data binary"
-        # Occurrences are only counted on the top level.
-        layout = _Layout([*order.fields, _Field("weight", 2 if strings.span == 1 else 0)])
+        layout = _Layout([*order.greatest, 2] if strings.is_counted else order.greatest)
         sent = self.map_blocks(partial(_send, strings, order, layout), ddl, order.symbols, *needs)
         by_range = sent.repartition(self._tasks, "shard", "range").groupBy("shard", "range")
-        return by_range.applyInArrow(lambda rows: _reply(order, layout, rows), f"{ddl}, distinct long")
+        return by_range.applyInArrow(lambda rows: _reply(strings, order, layout, rows), f"{ddl}, distinct long")
 
     def _keep(self, strings: _Strings, sort: Callable[[], DataFrame]) -> _Ranks:
         replies = run_step(self._spark, strings.label, sort)
@@ -398,8 +446,8 @@ def sort_suffixes(blocks: DataFrame, depth: int, with_ranks: bool = True) -> Dat
     suffixes = sorter.rank_suffixes(span=1, depth=depth)
 
     def report(block: _Block) -> pa.Table:
-        ranks, ties = suffixes.values_and_ties(block)
-        listed = ranks.astype("<i8").tobytes() if with_ranks else b""
-        return pa.table({"block": [block.id], "ranks": [listed], "is_repeated": [bytes(ties)]})
+        found = suffixes.ranks_with_ties(block)
+        listed = (found >> 1).astype("<i8").tobytes() if with_ranks else b""
+        return pa.table({"block": [block.id], "ranks": [listed], "is_repeated": [bytes(found & 1 == 1)]})
 
     return sorter.map_blocks(report, "block long, ranks binary, is_repeated binary", suffixes)
