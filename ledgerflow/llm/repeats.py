@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, count, groupby
+from itertools import chain, count, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -34,11 +34,15 @@ REPEAT_COLUMNS = ("removed_spans", "kept_bytes", "kept_text")
 
 _DOCUMENT = ["document", "checksum"]
 _RUN = ["anchor", "digest"]
+_RUNS_SCHEMA = (
+    "document long, checksum long, anchor array<long>, digest array<long>, start array<int>, length array<int>"
+)
 _BLOCK_SCHEMA = (
     "shard long, block long, text binary, weights binary, anchors array<long>, digests array<long>, offsets array<int>"
 )
 _BLOCK_BYTES = 2**20
 _WINDOWS_AT_ONCE = 2**16
+_BATCH_BYTES = 2**15
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Smaller tables between the steps, and joins that hash their small side once Spark has measured that it fits.
 _STEP_SETTINGS = {
@@ -57,7 +61,7 @@ def _doubling_steps(width: int, target: int) -> Iterator[int]:
 
 
 def _anchor_runs(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor and the start of each run of a text that holds one window at least."""
+    """For each window of a text that holds one at least, its anchor and whether it starts a run."""
     gram = max(2 * window // 3, 1)
     width = 8 if gram >= 8 else 1
     hashes = np.ndarray((len(text) - width + 1,), f"<u{width}", text, strides=(1,)) * _ODD_MULTIPLIER
@@ -68,26 +72,47 @@ def _anchor_runs(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
     for step in _doubling_steps(1, grams):
         least = np.minimum(least[:-step], least[step:])
     # The anchor also moves when an equal one enters the window, so no run holds two equal windows.
-    starts = np.flatnonzero(np.append(True, (least[1:] != least[:-1]) | (least[1:] == hashes[grams:])))
-    return least[starts].view(np.int64), starts
+    return least.view(np.int64), np.append(True, (least[1:] != least[:-1]) | (least[1:] == hashes[grams:]))
 
 
-def _list_runs(window: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+def _batches_of_parts(window: int, rows: Iterator[tuple]) -> Iterator[list[tuple]]:
+    """Cut long texts into parts and gather short ones, so that what is hashed at once is neither huge nor tiny."""
+    batch, size = [], 0
     for document, checksum, text in rows:
         for base in range(0, len(text) - window + 1, _WINDOWS_AT_ONCE):
             part = text[base : base + _WINDOWS_AT_ONCE + window - 1]
-            anchors, starts = _anchor_runs(part, window)
-            ends = np.append(starts[1:] + window - 1, len(part))
-            strings = (part[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True))
-            digests = np.fromiter(map(xxhash.xxh3_64_intdigest, strings), np.uint64).view(np.int64)
-            yield document, checksum, anchors, digests, base + starts, ends - starts
+            batch.append((document, checksum, base, part))
+            size += len(part)
+            if size >= _BATCH_BYTES:
+                yield batch
+                batch, size = [], 0
+    if batch:
+        yield batch
+
+
+def _list_runs(window: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+    for batch in _batches_of_parts(window, rows):
+        documents, checksums, bases, parts = zip(*batch, strict=True)
+        text, edges = b"".join(parts), np.cumsum([0, *map(len, parts)])
+        anchors, opens = _anchor_runs(text, window)
+        for edge in edges[1:-1]:
+            opens[edge - window + 1 : edge], opens[edge] = False, True
+        starts = np.flatnonzero(opens)
+        owners = np.searchsorted(edges, starts, side="right") - 1
+        ends = np.minimum(np.append(starts[1:] + window - 1, len(text)), edges[owners + 1])
+        strings = map(text.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, strings), np.uint64, len(starts)).view(np.int64)
+        in_document = starts + (bases - edges[:-1])[owners]
+        runs = anchors[starts], digests, in_document.astype(np.int32), (ends - starts).astype(np.int32)
+        bounds = pairwise(np.searchsorted(starts, edges).tolist())
+        for document, checksum, (first, last) in zip(documents, checksums, bounds, strict=True):
+            yield document, checksum, *[column[first:last] for column in runs]
 
 
 def _recurring_runs(texts: DataFrame, window: int) -> DataFrame:
     """Every occurrence, by ``start`` and ``length`` in its document, of a run whose anchor occurs again."""
     fields = [*_RUN, "start", "length"]
-    ddl = ", ".join(["document long, checksum long", *[f"{name} array<long>" for name in fields]])
-    listed = materialize(map_rows(texts, partial(_list_runs, window), ddl), "all-runs")
+    listed = materialize(map_rows(texts, partial(_list_runs, window), _RUNS_SCHEMA), "all-runs")
     counted = listed.select(F.explode("anchor").alias("anchor")).groupBy("anchor").count()
     shared = run_step(texts.sparkSession, "anchors", lambda: counted.where("count > 1"))
     return listed.select(*_DOCUMENT, F.inline(F.arrays_zip(*fields))).join(shared, "anchor", "left_semi")
