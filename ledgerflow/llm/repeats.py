@@ -118,7 +118,7 @@ def _recurring_runs(texts: DataFrame, window: int) -> DataFrame:
     return listed.select(*_DOCUMENT, F.inline(F.arrays_zip(*fields))).join(shared, "anchor", "left_semi")
 
 
-def _cut_blocks(window: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+def _cut_blocks(window: int, block_bytes: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     """Copy runs into blocks. Runs that overlap in their document share those bytes in the block too.
 
     A run that arrives twice, from repeated rows, overlaps itself entirely and is left out.
@@ -135,7 +135,7 @@ def _cut_blocks(window: int, rows: Iterator[tuple]) -> Iterator[tuple]:
                 text += string[overlap:]
                 weights[offset:] = bytes([min(copies, 255)]) * (len(string) - window + 1) + bytes(window - 1)
                 placed.append((anchor, digest, offset))
-                if len(text) >= _BLOCK_BYTES:
+                if len(text) >= block_bytes:
                     break
             yield shard, next(block_ids), bytes(text), bytes(weights), *zip(*placed, strict=True)
 
@@ -158,7 +158,7 @@ def _blocks(texts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
     cut_out = chosen.select(*_DOCUMENT, F.inline(let(F.col("text"), with_strings)))
     order = ["shard", *_DOCUMENT, "start"]
     in_order = cut_out.select(shard, *order[1:], *_RUN, "copies", "string").sortWithinPartitions(*order)
-    return map_rows(in_order, partial(_cut_blocks, window), _BLOCK_SCHEMA)
+    return map_rows(in_order, partial(_cut_blocks, window, _BLOCK_BYTES), _BLOCK_SCHEMA)
 
 
 def _list_repeats(window: int, rows: Iterator[tuple]) -> Iterator[tuple]:
