@@ -1,7 +1,8 @@
 """Parquet files in which a few keys are found without reading the rest.
 
 Rows are sorted within each file by one number that stands for their key. A Bloom filter on that
-number rules out most row groups, and Parquet's page index most pages of the others.
+number rules out most row groups, and Parquet's page index most pages of the others. A table of many
+files also gives each file its own range of numbers, so that a key costs one page and not one per file.
 """
 
 from __future__ import annotations
@@ -13,12 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerflow.operators.rows import union_all
 from ledgerflow.schemas import ID, extended
 from ledgerflow.sources.files import overwrite_parquet
+from ledgerflow.sources.storage import estimated_bytes
 
 _CLUSTER = "_cluster"
 # Parquet prunes by a chain of equalities, but by an IN list only between its extremes. Longer chains compile badly.
-_MOST_LISTED_KEYS = 512
+_KEYS_PER_CHAIN = 512
+_MOST_LISTED_KEYS = 64 * _KEYS_PER_CHAIN
+# Each listed key has to be planned, which pays only if it spares a scan of many pages.
+_LEAST_BYTES_PER_KEY = 2**18
 _LAYOUT = {
     "parquet.page.row.count.limit": "256",
     f"parquet.bloom.filter.enabled#{_CLUSTER}": "true",
@@ -43,6 +49,10 @@ class Clustering:
         typed = [F.col(name).cast(self.schema[name].dataType) for name in self.keys]
         return (F.coalesce(*typed, F.lit(0)) if self._is_by_id else F.xxhash64(*typed)).alias(_CLUSTER)
 
+    def in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Partition rows so that the files written from them hold separate ranges. This costs a shuffle."""
+        return rows.repartitionByRange(self._number())
+
     def overwrite(self, rows: DataFrame, path: str) -> DataFrame:
         """Replace the table at ``path``, and return it as written."""
         in_order = rows.select(*self.schema.names, self._number()).sortWithinPartitions(_CLUSTER)
@@ -51,13 +61,16 @@ class Clustering:
     def read_near(self, spark: SparkSession, paths: Sequence[str], wanted: DataFrame) -> DataFrame:
         """The rows with a key of ``wanted``, and perhaps others.
 
-        A few hundred keys cost a page each. More ids cost the range that they span, and more hashed keys a scan.
+        Keys cost a page each: a few hundred of them always, and up to 32,768 where the table is large enough to
+        make that cheaper than a scan. More ids cost the range that they span, and more hashed keys a scan.
         """
         rows = spark.read.schema(extended(self.schema, **{_CLUSTER: ID})).parquet(*paths)
         numbers = wanted.select(self._number())
-        listed = [number for (number,) in numbers.distinct().take(_MOST_LISTED_KEYS + 1)]
-        if len(listed) <= _MOST_LISTED_KEYS:
-            rows = rows.where(" OR ".join(f"{_CLUSTER} = {number}L" for number in listed) or "false")
+        most = min(max(estimated_bytes(rows) // _LEAST_BYTES_PER_KEY, _KEYS_PER_CHAIN), _MOST_LISTED_KEYS)
+        listed = [f"{_CLUSTER} = {number}L" for (number,) in sorted(numbers.distinct().take(most + 1))] or ["false"]
+        if len(listed) <= most:
+            chains = [listed[start : start + _KEYS_PER_CHAIN] for start in range(0, len(listed), _KEYS_PER_CHAIN)]
+            rows = union_all([rows.where(" OR ".join(chain)) for chain in chains])
         elif self._is_by_id:
             rows = rows.where(F.col(_CLUSTER).between(*numbers.agg(F.min(_CLUSTER), F.max(_CLUSTER)).first()))
         return rows.drop(_CLUSTER)

@@ -95,8 +95,8 @@ class AppendTable:
 
     def compact(self, without: str | None = None) -> WriteLog:
         """Start a new generation from the current rows. Readers switch to it once it is complete."""
-        following = self._log(self._generation() + 1)
-        following.put(_BASE, self.read(without=without))
+        following, rows = self._log(self._generation() + 1), self.read(without=without)
+        following.put(_BASE, Clustering(self.schema, self.lookup_by).in_ranges(rows) if self.lookup_by else rows)
         return following
 
     def _is_worth_compacting(self, log: WriteLog, without: str) -> bool:

@@ -4,13 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.schemas import DELIVERY, ID, TEXT, record
+from ledgerflow.sources import clustering
 from ledgerflow.streaming.activity import HighValueBursts, UserSessions
 from ledgerflow.streaming.aggregates import MessageArchive
 from ledgerflow.streaming.runtime import MicroBatch
 from ledgerflow.streaming.sinks import KeyedTable
 from ledgerflow.streaming.star_loader import StarLoader
 from ledgerflow.streaming.totals import HourlyVolume, TierTotals
-from tests.support import frame, records_scanned, rows, table
+from tests.support import frame, records_scanned, rows, settings, table
 
 HISTORIES = (6000, 60_000)
 
@@ -71,3 +72,21 @@ def test_a_lookup_before_and_after_compaction(spark, tmp_path):
     keyed.compact()
     assert 0 < records_scanned(spark, look_up) < 3000
     assert keyed.read(spark.range(-10, 5000).selectExpr("string(id) AS key")).count() == 5000
+
+
+def test_a_key_costs_one_page_however_many_files_and_keys_there_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(clustering, "_LEAST_BYTES_PER_KEY", 1024)
+    keyed = KeyedTable(spark, str(tmp_path), record(key=TEXT, version=ID), ["key"], ["version"], lookup_by=["key"])
+    with settings(spark, {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"}):
+        keyed.put("all", spark.range(600_000, numPartitions=8).selectExpr("string(id) AS key", "id AS version"))
+        keyed.compact()
+
+    def cost_of(count):
+        def look_up():
+            wanted = spark.range(count).selectExpr("string(id) AS key")
+            assert rows(keyed.read(wanted), "version") == [(number,) for number in range(count)]
+
+        return records_scanned(spark, look_up)
+
+    for count in (100, 1100):
+        assert 0 < cost_of(count) <= 256 * count
