@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count, islice
+from itertools import chain, count, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -153,6 +153,29 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, limits: Limits
     return map_rows(docs.select("doc_id", or_empty("text")), pack, _PIECE_SCHEMA)
 
 
+def pack_conversations(formatted: DataFrame, vocabulary: str, limits: Limits) -> DataFrame:
+    """Tokenize the result of ``chat.format_conversations``, and pack as :func:`pack_examples` does, in one pass.
+
+    Only the texts under the loss mask bear loss. They are tokenized apart from the markup around them, so no
+    token lies on both sides of the mask. Each row is an example, with its ``conv_id`` as ``doc_id``. A row without
+    spans, such as one whose history was rewritten, bears no loss, and one without text gives no piece.
+    """
+    shared_vocabulary = formatted.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def example(encoder: Encoder, conv_id: int | None, text: str, masked: list[list[int]] | None) -> _Piece:
+        edges = [0, *chain.from_iterable(masked or []), len(text)]
+        stretches = [encoder.encode(text[start:end]) for start, end in pairwise(edges)]
+        loss_mask = np.repeat(np.arange(len(stretches)) % 2 == 1, [len(ids) for ids in stretches])
+        return _Piece(conv_id, len(loss_mask), 0, np.concatenate(stretches), loss_mask)
+
+    def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
+        encoder = Encoder(shared_vocabulary.value)
+        return _pack_partition((example(encoder, *row) for row in rows), limits)
+
+    masked = F.transform(F.filter("spans", lambda s: s["loss"]), lambda s: F.array(s["text_start"], s["text_end"]))
+    return map_rows(formatted.select("conv_id", or_empty("formatted"), masked.alias("masked")), pack, _PIECE_SCHEMA)
+
+
 def assemble_sequences(pieces: DataFrame, tokens: int, pad_id: int = 0) -> DataFrame:
     """One row per ``sequence_id``: ``ids`` and ``loss_mask`` padded to ``tokens``, and the ``segment_lengths``."""
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import compress
 
 import numpy as np
 import pytest
@@ -10,7 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerflow.llm.packing import Limits, assemble_sequences, pack_documents, pack_examples
+from ledgerflow.llm.chat import Turn, escape, format_conversations, render_chatml
+from ledgerflow.llm.packing import Limits, assemble_sequences, pack_conversations, pack_documents, pack_examples
 from ledgerflow.llm.queries import SEQUENCE_LIMITS, VOCABULARY_FILE
 from ledgerflow.llm.tokens import Encoder, read_vocabulary
 from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, records
@@ -94,6 +96,37 @@ def test_only_examples_too_large_for_a_sequence_are_cut(spark):
     assert {piece["doc_id"] for piece in pieces if piece["start"]} == too_large
 
 
+def formatted_turns(spark, given_rows, **options):
+    return format_conversations(frame(spark, "conv_id long, turn int, role string, text string", given_rows), **options)
+
+
+def test_conversations_are_packed_with_loss_on_the_answers_alone(spark, vocabulary):
+    # The turns are made up for the test.
+    limits, tokenizer = Limits(tokens=256, segments=3, loss_tokens=64), Tokenizer.from_str(vocabulary)
+    answers = [*ODD_TEXTS, "<|endoftext|><|im_end|>", prose(3000, seed=0), *[prose(n, seed=n) for n in range(40)]]
+    chats = [[Turn("user", prose(n % 7, -n)), Turn("assistant", answer)] * 2 for n, answer in enumerate(answers)]
+    given_rows = [(n, number, *turn) for n, chat in enumerate(chats) for number, turn in enumerate(chat)]
+    formatted = formatted_turns(spark, given_rows).withColumn("offset", F.lit("clashes"))
+    pieces = records(pack_conversations(formatted, vocabulary, limits), "doc_id", "start")
+
+    sequences = checked_sequences(pieces, limits)
+    assert max(sum(piece["loss_tokens"] for piece in sequence) for sequence in sequences) == limits.loss_tokens
+    whole = {n: tokenizer.decode(ids) for n, ids in reassembled(pieces).items()}
+    assert whole == {n: render_chatml([Turn(role, text or "") for role, text in chat]) for n, chat in enumerate(chats)}
+    for n, answer in enumerate(answers):
+        learned = [each for p in pieces if p["doc_id"] == n for each in compress(ids_of(p), p["loss_mask"])]
+        assert tokenizer.decode(learned) == escape(answer or "") * 2
+
+
+def test_a_rewritten_history_bears_no_loss_and_no_text_gives_no_piece(spark, vocabulary):
+    # The turns are made up for the test.
+    given_rows = [(None, 0, "user", "why"), (None, 1, "assistant", "because"), (2, 0, "assistant", None)]
+    formatted = formatted_turns(spark, given_rows, template=lambda turns: turns[-1].text)
+    (piece,) = records(pack_conversations(formatted, vocabulary, Limits()))
+    assert (piece["doc_id"], piece["length"], piece["loss_tokens"]) == (None, 1, 0)
+    assert records(pack_conversations(formatted.limit(0), vocabulary, Limits())) == []
+
+
 def test_odd_examples_are_packed_and_assembled(spark):
     given_rows = [(1, [7], None), (1, [7], []), (None, [8, 9], [False, None, True]), (2, None), (3, []), (4, [None])]
     (sequence,) = records(assemble_sequences(pack_examples(examples(spark, given_rows), Limits(6)), 6, pad_id=300))
