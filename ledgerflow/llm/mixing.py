@@ -4,14 +4,16 @@ Each source is shuffled and cut into blocks of equal size. With weight ``w``, it
 at slot ``floor(j / w)`` and due before slot ``ceil((j + 1) / w)``. Every slot takes the released block
 that is due first, so no source is ever a whole block ahead of its share or behind it.
 
-Weights are whole numbers of tickets, so the schedule repeats after as many slots as there are
-tickets. One such period is worked out in a single row, and every document finds its slot from it by
-arithmetic. All of this is native expressions.
+The slots are filled in stretches, side by side. How many blocks wait at any time follows from the releases
+alone, and which ones wait follows from those counts. So each stretch starts from the very queue that a
+single pass over all slots would have there. All work on documents and blocks is native expressions.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,9 +25,13 @@ from ledgerflow.sources.storage import materialize, materialize_counted
 
 SCHEDULE_COLUMNS = ("weight", "block", "release", "deadline", "slot", "source_offset", "in_mix")
 
-# With the resolution, this bounds the period, and so everything that is broadcast or done in one task.
+# This bounds the shares, which are collected and broadcast, and the queue of waiting blocks.
 MOST_SOURCES = 4096
 
+_STRETCH_SLOTS = 512
+# Any slot number times this fits the 38 digits of a decimal.
+_LARGEST_DENOMINATOR = 10**19
+
 Weights = Callable[[Column, Column], Column]
 
 
@@ -48,15 +54,13 @@ def mix_sources(
     weights: Weights,
     size: Column | None = None,
     block_size: int = 8192,
-    resolution: int = 4096,
     seed: int = 0,
 ) -> DataFrame:
     """Schedule documents (``doc_id``, ``source``) so that the sources arrive in proportion to their weights.
 
     ``size`` is what the weights measure, by default the characters of ``text``. It counts as 1 where it is
-    null or lower, and a document belongs to the block in which it starts. Each source gets its share of
-    ``resolution`` tickets, rounded, and one at least. Every row stays and gains these columns, which replace
-    any of the same names:
+    null or lower, and a document belongs to the block in which it starts. Every row stays and gains these
+    columns, which replace any of the same names:
 
     - ``weight``: its source's target share, among the sources that are present;
     - ``source_offset`` and ``block``: its place in its shuffled source;
@@ -65,7 +69,8 @@ def mix_sources(
 
     Order by ``slot`` and ``source_offset`` to read the mix. Equal deadlines go to the source whose name sorts
     first. A null source is the source with the empty name, and repeated rows follow one another. Rows of a
-    source without weight are not in the mix and have no slot. The result does not depend on partitioning.
+    source without weight are not in the mix and have no slot. Once a source has run out, the others keep their
+    pace, so some slots stay empty. The result does not depend on partitioning.
     """
     size = F.length("text") if size is None else size
     draw = F.xxhash64(F.lit(seed), "doc_id")
@@ -80,20 +85,19 @@ def mix_sources(
         "doc_id",
     )
     stretches = materialize(drawn.groupBy("source", "stretch").agg(F.sum("size").alias("size")), "stretches")
-    shares = _shares(stretches, weights, resolution)
+    shares, count = materialize_counted(_shares(stretches, weights, block_size), "shares")
+    # A stretch of slots takes over up to one block of each source, so it is no shorter than their number.
+    slots = materialize(_slots(shares, max(_STRETCH_SLOTS, count)), "slots")
 
-    block, tickets, period = F.col("block"), F.col("tickets"), F.col("period")
     scheduled = (
         _with_source_offsets(drawn, stretches)
         .withColumn("block", quotient(F.col("source_offset"), block_size))
         .join(F.broadcast(shares), "source", "left")
-        .withColumn("turn", block % tickets)
-        .join(F.broadcast(pfair_period(shares)), ["source", "turn"], "left")
+        .join(slots, ["number", "block"], "left")
         .withColumns(
             {
-                "release": _release(block, tickets, period),
-                "deadline": _deadline(block, tickets, period),
-                "slot": quotient(block, tickets) * period + F.col("slot"),
+                "release": _release(F.col("block")),
+                "deadline": _deadline(F.col("block")),
                 "in_mix": F.coalesce(F.col("source_offset") < F.col("quota"), F.lit(False)),
             }
         )
@@ -101,12 +105,12 @@ def mix_sources(
     return unbox_row(scheduled, SCHEDULE_COLUMNS)
 
 
-def _release(block: Column, tickets: Column, period: Column) -> Column:
-    return quotient(block * period, tickets)
+def _release(block: Column) -> Column:
+    return quotient(block * F.col("period"), F.col("turns"))
 
 
-def _deadline(block: Column, tickets: Column, period: Column) -> Column:
-    return quotient((block + 1) * period + tickets - 1, tickets)
+def _deadline(block: Column) -> Column:
+    return quotient((block + 1) * F.col("period") - 1, F.col("turns")) + 1
 
 
 def _with_source_offsets(drawn: DataFrame, stretches: DataFrame) -> DataFrame:
@@ -122,46 +126,143 @@ def _with_source_offsets(drawn: DataFrame, stretches: DataFrame) -> DataFrame:
     return drawn.join(starts, keys).withColumn("source_offset", offset)
 
 
-def _shares(stretches: DataFrame, weights: Weights, resolution: int) -> DataFrame:
-    """``(source, weight, tickets, period, quota)`` for each source that has weight."""
+def _shares(stretches: DataFrame, weights: Weights, block_size: int) -> DataFrame:
+    """``(source, number, blocks, weight, turns, period, quota)`` for each source that has weight.
+
+    Sources are numbered by name. ``turns / period`` is the weight as a fraction, because dividing by a double
+    can miss a whole number, and so move a release or a deadline by a slot.
+    """
     sources, count = materialize_counted(stretches.groupBy("source").agg(F.sum("size").alias("size")), "sources")
     if count > MOST_SOURCES:
         raise ValueError(f"{count} sources are more than a schedule holds; group them into {MOST_SOURCES} or fewer")
-    everything, weight = Window.partitionBy(), F.col("weight")
+    weighted = (
+        sources.withColumn("given", weights(F.col("source"), F.col("size")))
+        .where(F.col("given") > 0)
+        .withColumn("number", F.row_number().over(Window.orderBy("source")) - 1)
+        .withColumn("blocks", quotient(F.col("size") - 1, block_size) + 1)
+    )
+    listed = sorted(weighted.select("number", "given", "blocks").collect())
+    total, exact = sum(Fraction(str(given)) for _, given, _ in listed), []
+    for _, given, blocks in listed:
+        share = Fraction(str(given)) / total
+        if blocks / share > 2**63 - 1:
+            raise ValueError(f"a weight of {given} is so small that its source's slots cannot be numbered")
+        period, turns = (1 / share).limit_denominator(_LARGEST_DENOMINATOR).as_integer_ratio()
+        exact.append({"weight": float(share), "turns": turns, "period": period})
+
+    schema = "array<struct<weight: double, turns: decimal(38, 0), period: decimal(38, 0)>>"
+    weight = F.col("weight")
     return (
-        sources.withColumn("weight", weights(F.col("source"), F.col("size")))
-        .where(weight > 0)
-        .withColumn("weight", weight / F.sum(weight).over(everything))
-        .withColumn("tickets", F.greatest(F.round(weight * resolution).cast("long"), F.lit(1)))
-        .withColumn("period", F.sum("tickets").over(everything))
-        .withColumn("quota", F.round(weight * F.min(F.col("size") / weight).over(everything)))
+        weighted.withColumn("share", F.from_json(F.lit(json.dumps(exact)), schema)[F.col("number")])
+        .select("source", "number", "blocks", "size", "share.*")
+        .withColumn("quota", F.round(weight * F.min(F.col("size") / weight).over(Window.partitionBy())))
         .drop("size")
     )
 
 
-def pfair_period(shares: DataFrame) -> DataFrame:
-    """One period of the schedule for ``(source, tickets)``: the ``slot`` of each ``source``'s every ``turn``."""
-    sources, period = F.col("sources"), F.col("period")
+def _blocks(shares: DataFrame, stretch_slots: int) -> DataFrame:
+    """Every block's ``release``, the ``stretch`` of slots that it falls in, and an ``entry`` that sorts by urgency."""
+    first, last, block = F.col("first"), F.col("blocks") - 1, F.col("block")
+    return (
+        shares.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(stretch_slots))))
+        .repartition(parallelism(shares.sparkSession), "number", "first")
+        .withColumn("block", F.explode(F.sequence(first, F.least(first + stretch_slots - 1, last))))
+        .select(
+            _release(block).alias("release"),
+            F.struct(_deadline(block).alias("deadline"), "number", "block").alias("entry"),
+        )
+        .withColumn("stretch", quotient(F.col("release"), stretch_slots))
+    )
+
+
+def _with_backlog(blocks: DataFrame) -> DataFrame:
+    """Add each block's ``rank`` by release, the ``next_stretch`` that has blocks, and the ``backlog``.
 
-    def fill_slot(state: Column, slot: Column) -> Column:
-        def bid(source: Column, i: Column) -> Column:
-            window = (state["served"][i], source["tickets"], period)
-            return F.when(_release(*window) <= slot, F.struct(_deadline(*window).alias("due"), i.alias("index")))
+    That is how many blocks still wait when the next one is released. It is the same in whatever order they
+    are served, and in order of release a block's slot is its rank plus the slots that stayed idle before it.
+    """
+    within, across = Window.partitionBy("stretch").orderBy("release", "entry"), Window.orderBy("stretch")
+    release, rank = F.col("release"), F.col("rank")
+    ranked = blocks.withColumn("rank", F.row_number().over(within) - 1)
+    stretches = (
+        ranked.groupBy("stretch")
+        .agg(F.count("*").alias("count"), F.min(release).alias("first"), F.max(release - rank).alias("idle"))
+        .withColumn("before", F.sum("count").over(across) - F.col("count"))
+        .withColumn("idle", F.max(F.col("idle") - F.col("before")).over(across))
+        .select(
+            "stretch",
+            "before",
+            F.lag("idle").over(across).alias("idle_before"),
+            F.lead("stretch").over(across).alias("next_stretch"),
+            F.lead("first").over(across).alias("next_first"),
+        )
+    )
+    idle = F.greatest("idle_before", F.max(release - rank).over(within))
+    next_release = F.coalesce(F.lead(release).over(within), "next_first")
+    backlog = F.greatest(rank + idle + 1 - next_release, F.lit(0)).cast("int")
+    return (
+        ranked.join(stretches, "stretch")
+        .withColumn("rank", rank + F.col("before"))
+        .select("stretch", "next_stretch", "rank", "release", "entry", backlog.alias("backlog"))
+    )
 
-        def serve(winner: Column) -> Column:
-            served = F.transform(state["served"], lambda turns, i: turns + (i == winner).cast("long"))
-            return F.struct(served.alias("served"), F.array_append(state["order"], winner).alias("order"))
 
-        return let(F.array_min(F.transform(sources, bid))["index"], serve)
+def _carried_over(blocks: DataFrame, shares: DataFrame, stretch_slots: int) -> DataFrame:
+    """For each ``stretch``, the earlier blocks that may still wait, with the least ``backlog`` since their release.
+
+    Only the last released block of a source can, as the one before it was due by then.
+    """
+    backwards = Window.partitionBy("stretch").orderBy(F.desc("rank"))
+    latest = (
+        blocks.withColumn("backlog", F.min("backlog").over(backwards))
+        .groupBy("stretch", F.col("entry.number").alias("number"))
+        .agg(F.max(F.struct("rank", "entry", "backlog")).alias("latest"))
+    )
+    ends = shares.select("number", _deadline(F.col("blocks") - 1).alias("end"))
+    of_source = Window.partitionBy("number").orderBy("stretch")
+    of_block = Window.partitionBy("number", "rank").orderBy("stretch")
+    return (
+        blocks.groupBy("stretch", "next_stretch")
+        .agg(F.min("backlog").alias("backlog"))
+        .join(F.broadcast(ends), F.col("next_stretch") * stretch_slots < F.col("end"))
+        .join(latest, ["stretch", "number"], "left")
+        .withColumn("backlog", F.coalesce("latest.backlog", "backlog"))
+        .withColumn("latest", F.last("latest", ignorenulls=True).over(of_source))
+        .select(F.col("next_stretch").alias("stretch"), "number", "latest.rank", "latest.entry", "backlog")
+        .select("stretch", "rank", "entry", F.min("backlog").over(of_block).alias("backlog"))
+        .where(F.col("backlog") > 0)
+    )
+
+
+def _slots(shares: DataFrame, stretch_slots: int) -> DataFrame:
+    """``(number, block, slot)`` for all blocks, by earliest deadline first.
+
+    Blocks join a queue in order of release, and each time the most urgent leave until the backlog is left.
+    Those carried over have no release here: one that leaves on their joining had its slot in an earlier stretch.
+    """
+
+    def join_queue(state: Column, block: Column) -> Column:
+        def place(entry: Column, i: Column) -> Column:
+            slot = block["release"] + i
+            return F.struct(entry["number"].alias("number"), entry["block"].alias("block"), slot.alias("slot"))
+
+        def serve(queue: Column) -> Column:
+            leaving = F.greatest(F.size(queue) - block["backlog"], F.lit(0))
+            served = F.concat(state["served"], F.transform(F.slice(queue, 1, leaving), place))
+            return F.struct(F.slice(queue, leaving + 1, F.size(queue)).alias("queue"), served.alias("served"))
+
+        return let(F.sort_array(F.array_append(state["queue"], block["entry"])), serve)
 
     start = F.struct(
-        F.array_repeat(F.lit(0).cast("long"), F.size(sources)).alias("served"),
-        F.array().cast("array<int>").alias("order"),
+        F.array().cast("array<struct<deadline: long, number: int, block: long>>").alias("queue"),
+        F.array().cast("array<struct<number: int, block: long, slot: long>>").alias("served"),
     )
-    order = F.aggregate(F.sequence(F.lit(0), period - 1), start, fill_slot)["order"]
-    listed = F.sort_array(F.collect_list(F.struct("source", "tickets")))
-    slots = shares.agg(listed.alias("sources"), F.sum("tickets").alias("period")).select(
-        F.posexplode(F.transform(order, lambda i: sources[i]["source"])).alias("slot", "source")
+    blocks = materialize(_with_backlog(_blocks(shares, stretch_slots)), "blocks")
+    return (
+        blocks.unionByName(_carried_over(blocks, shares, stretch_slots), allowMissingColumns=True)
+        .repartition(parallelism(shares.sparkSession), "stretch")
+        .groupBy("stretch")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "release", "entry", "backlog"))).alias("blocks"))
+        .select(F.inline(F.aggregate("blocks", start, join_queue)["served"]))
+        .where(F.col("slot").isNotNull())
     )
-    turn = F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1
-    return slots.withColumn("turn", turn.cast("long"))
