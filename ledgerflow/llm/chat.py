@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.columns import or_empty, quotient
 from ledgerflow.llm.tasks import map_rows
+from ledgerflow.sources.storage import materialize
 
 _FORMATTED_SCHEMA = (
     "conv_id long, part long, piece int, is_whole boolean, formatted string, rewrites_history boolean, "
@@ -28,7 +29,7 @@ _FORMATTED_SCHEMA = (
 _DIGEST_SCHEMA = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 )
-_LAST_PART = 2**63 - 1
+_LAST_RANGE = 2**63 - 1
 
 
 class Turn(NamedTuple):
@@ -103,28 +104,35 @@ def locate_turns(template: Template, turns: Sequence[Turn]) -> tuple[str, list[S
 
 
 def _format_piece(
-    template: Template, history: list[Turn], turns: list[Turn], loss_roles: Collection[str]
+    template: Template, turns: list[Turn], loss_roles: Collection[str]
 ) -> tuple[str, bool, list[tuple] | None]:
-    """What ``turns`` add to the output for ``history``, whether history was rewritten, and their spans."""
-    output, spans = locate_turns(template, history + turns)
+    """The output for ``turns``, whether history was rewritten, and their spans."""
+    output, spans = locate_turns(template, turns)
     if spans is None:
-        return template(turns), True, None
-    own = spans[len(history) :]
-    base = own[0].start
-    placed = [
-        (turn.role, *[place - base for place in span], turn.role in loss_roles)
-        for turn, span in zip(turns, own, strict=True)
-    ]
-    return output[base:], False, placed
+        return output, True, None
+    return output, False, [(turn.role, *span, turn.role in loss_roles) for turn, span in zip(turns, spans, strict=True)]
 
 
-def _continuations(turns: DataFrame) -> DataFrame:
-    """A row for each part of a conversation that has several, with the ``role`` that spoke last before it."""
-    last_role = F.max_by("role", F.struct("turn", "role"))
-    in_order = Window.partitionBy("conv_id").orderBy("part")
-    parts = turns.groupBy("conv_id", "part").agg(last_role.alias("role"))
-    neighbours = parts.withColumns({"role": F.lag("role").over(in_order), "next": F.lead("part").over(in_order)})
-    return neighbours.where("role IS NOT NULL OR next IS NOT NULL").drop("next")
+def _in_parts(turns: DataFrame, window: int) -> DataFrame:
+    """Add each row's ``part``, and whether its conversation ``is_whole``: of no more than ``window`` rows.
+
+    Rows are counted per range of turn numbers, so that no task has to rank a whole conversation. A range
+    goes to the part in which the rank of its first row falls.
+    """
+    ranged = turns.withColumn("range", F.coalesce(quotient(F.col("turn").cast("long"), window), F.lit(_LAST_RANGE)))
+    conversation = Window.partitionBy("conv_id")
+    rank = F.sum("count").over(conversation.orderBy("range")) - F.col("count")
+    of_long_ones = (
+        ranged.groupBy("conv_id", "range")
+        .count()
+        .withColumns({"part": quotient(rank, window), "total": F.sum("count").over(conversation)})
+        .where(F.col("total") > window)
+        .select(F.col("conv_id").alias("long_id"), F.col("range").alias("long_range"), "part")
+    )
+    same_range = F.col("conv_id").eqNullSafe(F.col("long_id")) & (F.col("range") == F.col("long_range"))
+    return ranged.join(materialize(of_long_ones, "parts"), same_range, "left").select(
+        *turns.columns, F.coalesce("part", F.lit(0)).alias("part"), F.isnull("part").alias("is_whole")
+    )
 
 
 def format_conversations(
@@ -139,36 +147,30 @@ def format_conversations(
     :class:`Span`, and whether its text is under the ``loss`` mask. If the template ``rewrites_history``,
     the spans are null.
 
-    Most conversations give one row that ``is_whole``. To bound memory and the rendering of prefixes, every
-    ``window`` turn numbers start a new ``part``, which any task may take, and every ``window`` rows of a part
-    start a new ``piece``. Each is rendered after a blank turn of the previous speaker. Joined by part and
-    piece, they are the whole output of any template that looks no further back, and adds no closing.
+    A template may look back any distance, so a conversation is rendered from its true prefixes, in one task,
+    and gives one row that ``is_whole``. That takes time quadratic in its turns. Only :func:`render_chatml` is
+    known to render each turn by itself. With it, a conversation of over ``window`` rows is cut into ``part``
+    after part, which any task may take, and every ``window`` rows of a part start a new ``piece``. Joined by
+    part and piece, they are exactly the whole output.
 
     Rows are ordered by turn, nulls last, then by role and text, and repeated rows are all kept. A null role
     or text is empty, and rows with a null ``conv_id`` form one conversation. Other columns are ignored.
     """
+    is_divisible = template is render_chatml
 
     def format_parts(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (conv_id, part), group in groupby(rows, key=itemgetter(0, 1)):
-            pending = (Turn(role, text) for *_, role, text in group)
-            following, history, piece = next(pending), [], 0
-            is_only_part = following.text is not None
-            if not is_only_part:
-                history = [] if following.role is None else [Turn(following.role, "")]
-                following = next(pending)
-            while following:
-                own = [following, *islice(pending, window - 1)]
-                following = next(pending, None)
-                is_whole = is_only_part and piece == 0 and following is None
-                yield conv_id, part, piece, is_whole, *_format_piece(template, history, own, loss_roles)
-                history, piece = [Turn(own[-1].role, "")], piece + 1
-
-    part = F.coalesce(quotient(F.col("turn").cast("long"), window), F.lit(_LAST_PART)).alias("part")
-    placed = turns.select("conv_id", part, "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    # A continuation is the only row without a text, and goes first in its part.
-    order = ["conv_id", "part", F.col("text").isNotNull(), "turn", "role", "text"]
-    gathered = placed.unionByName(_continuations(placed), allowMissingColumns=True).repartition("conv_id", "part")
-    return map_rows(gathered.sortWithinPartitions(*order), format_parts, _FORMATTED_SCHEMA)
+        for (conv_id, part, is_whole), group in groupby(rows, key=itemgetter(0, 1, 2)):
+            pending, piece = (Turn(role, text) for *_, role, text in group), 0
+            while own := list(islice(pending, window if is_divisible else None)):
+                yield conv_id, part, piece, is_whole, *_format_piece(template, own, loss_roles)
+                piece += 1
+
+    given = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    uncut = {"part": F.lit(0), "is_whole": F.lit(True)}
+    placed = _in_parts(given, window) if is_divisible else given.withColumns(uncut)
+    order = ["conv_id", "part", F.asc_nulls_last("turn"), "role", "text"]
+    ordered = placed.repartition("conv_id", "part").sortWithinPartitions(*order)
+    return map_rows(ordered.select("conv_id", "part", "is_whole", "role", "text"), format_parts, _FORMATTED_SCHEMA)
 
 
 def _digest_conversations(rows: Iterator[tuple]) -> Iterator[tuple]:

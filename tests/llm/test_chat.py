@@ -69,6 +69,30 @@ def test_a_conversation_whose_history_is_rewritten_gets_no_mask(spark):
     assert rows(formatted, "conv_id", "rewrites_history", F.isnull("spans")) == [(1, False, False), (2, True, True)]
 
 
+def test_a_rewrite_is_detected_however_far_back_it_reaches(spark):
+    def forgets(turns):
+        return "|".join(text for _, text in turns[-1100:])
+
+    dialogue = [Turn("assistant", f"turn {n}") for n in range(1101)]
+    turns = turns_table(spark, [(1, n, *turn) for n, turn in enumerate(dialogue)])
+    formatted = chat.format_conversations(turns, forgets)
+    assert rows(formatted, "rewrites_history", F.isnull("spans"), "formatted") == [(True, True, forgets(dialogue))]
+
+
+def test_a_long_conversation_is_closed_once(spark):
+    def template(turns):
+        return "<s>" + "".join(f"[{n}] {text} ." for n, (_, text) in enumerate(turns)) + "</s>"
+
+    dialogue = DIALOGUE * 150
+    turns = turns_table(spark, [(1, n, *turn) for n, turn in enumerate(dialogue)])
+    assert rows(chat.format_conversations(turns, template), F.size("spans"), "formatted") == [(600, template(dialogue))]
+
+
+def test_a_short_conversation_is_whole_whatever_its_turn_numbers(spark):
+    turns = turns_table(spark, [(1, n, *turn) for n, turn in zip([511, 512, 10**9, None], DIALOGUE, strict=True)])
+    assert rows(chat.format_conversations(turns), "is_whole", "formatted") == [(True, chat.render_chatml(DIALOGUE))]
+
+
 def test_odd_rows_are_read_back_in_their_defined_order(spark):
     long_text = "<|\\" * 200_000
     turns = [(1, None, "user", "last"), (1, 5, "assistant", "b"), (1, 5, "assistant", "a"), (1, -9999, None, None)]
