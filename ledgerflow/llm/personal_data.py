@@ -21,6 +21,9 @@ CONTEXT_CHARACTERS = 40
 HINT_POINTS = 30
 DOUBT_POINTS = 20
 
+# A character takes up to four bytes.
+_CONTEXT_BYTES = 4 * CONTEXT_CHARACTERS
+
 
 @dataclass(frozen=True)
 class Recognizer:
@@ -149,8 +152,15 @@ RECOGNIZERS = (
 )
 
 
-def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
-    nearby = F.concat_ws(" ", F.right(before, F.lit(CONTEXT_CHARACTERS)), F.left(after, F.lit(CONTEXT_CHARACTERS)))
+def _nearby(raw: Column, byte_start: Column, byte_end: Column) -> Column:
+    """The characters on both sides of a span. They are cut from bytes, as a string is walked from its start."""
+    reach = F.least(byte_start, F.lit(_CONTEXT_BYTES))
+    before = F.substring(raw, byte_start - reach + 1, reach).cast("string")
+    after = F.substring(raw, byte_end + 1, _CONTEXT_BYTES).cast("string")
+    return F.concat_ws(" ", F.right(before, F.lit(CONTEXT_CHARACTERS)), F.left(after, F.lit(CONTEXT_CHARACTERS)))
+
+
+def _score(recognizer: Recognizer, nearby: Column) -> Column:
     points = F.lit(recognizer.points)
     for words, change in ((recognizer.hints, HINT_POINTS), (recognizer.doubts, -DOUBT_POINTS)):
         if words:
@@ -166,18 +176,20 @@ def _spans_of_kind(text: Column, recognizer: Recognizer, precedence: int) -> Col
             return running_totals(F.transform(matches, lambda match, i: length(gaps[i]) + length(match)))
 
         def span(match: Column, i: Column, at: Column) -> Column:
+            byte_start, byte_end = at["byte_ends"][i] - F.octet_length(match), at["byte_ends"][i]
             found = F.struct(
                 (at["ends"][i] - F.length(match)).alias("start"),
                 F.lit(precedence).alias("precedence"),
                 at["ends"][i].alias("end"),
                 F.lit(recognizer.kind).alias("kind"),
-                _score(recognizer, gaps[i], gaps[i + 1]).alias("score"),
-                (at["byte_ends"][i] - F.octet_length(match)).alias("byte_start"),
-                at["byte_ends"][i].alias("byte_end"),
+                _score(recognizer, _nearby(at["raw"], byte_start, byte_end)).alias("score"),
+                byte_start.alias("byte_start"),
+                byte_end.alias("byte_end"),
             )
             return F.when(recognizer.confirms(match), found) if recognizer.confirms else found
 
-        places = F.struct(ends(F.length).alias("ends"), ends(F.octet_length).alias("byte_ends"))
+        raw = text.cast("binary").alias("raw")
+        places = F.struct(ends(F.length).alias("ends"), ends(F.octet_length).alias("byte_ends"), raw)
         return let(places, lambda at: F.transform(matches, lambda match, i: span(match, i, at)))
 
     def locate_any(matches: Column) -> Column:

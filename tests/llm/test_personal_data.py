@@ -73,6 +73,26 @@ def test_nearby_words_move_the_score(spark):
     assert [spans[0]["score"] for spans in spans_of(spark, texts)] == pytest.approx([0.5, 0.7, 0.7, 1.0])
 
 
+def test_a_hint_reaches_past_neighbouring_matches(spark):
+    cases = {
+        "Phone: 202-555-0100, 202-555-0101": "Phone: [LOCAL_PHONE], [LOCAL_PHONE]",
+        "202-555-0100, 202-555-0101 (fax)": "[LOCAL_PHONE], [LOCAL_PHONE] (fax)",
+        "Routing 123456781, 123456780, 123456780": "Routing 123456781, [ROUTING], [ROUTING]",
+    }
+    redacted = redact_personal_data(documents(spark, cases))
+    assert [row["text"] for row in records(redacted, "doc_id")] == list(cases.values())
+
+
+def test_context_is_forty_characters_of_any_width(spark):
+    cases = {
+        text: int(length == 37)
+        for filler in "~§€😀"
+        for length in (37, 38)
+        for text in (f"{'😀' * 50}fax{filler * length}202-555-0100", f"202-555-0100{filler * length}fax{'😀' * 50}")
+    }
+    assert [len(spans) for spans in spans_of(spark, cases)] == list(cases.values())
+
+
 def test_very_long_runs_and_very_many_spans(spark):
     runs = ["1" * 500_000, "1 " * 200_000, "a" * 500_000 + "@", "+1" + " " * 500_000]
     *nothing, one, many = spans_of(spark, [*runs, "a@b" + ".c" * 100_000, "é x@y.z " * 20_000])
