@@ -37,7 +37,7 @@ from ledgerflow.streaming.sinks import KeyedTable, WriteLog
 
 _LOG = logging.getLogger(__name__)
 
-# This suits a trickle of payments. A batch has a fixed cost of about a second, so raise it for volume.
+# This suits a trickle of payments. Every batch costs a task and a file, so raise it for volume.
 DEFAULT_MAX_MESSAGES = 10
 
 # `revision` counts later rewrites of the same delivery, such as a change of tier.
@@ -87,12 +87,22 @@ class PaymentStore:
 
 
 class BatchReport(NamedTuple):
-    """A batch that is written but not yet acknowledged. ``rows`` can be read until the hook returns."""
+    """A batch that is written but not yet acknowledged. ``rows`` can be read until the hook returns.
+
+    ``seconds`` run until the commit, so batches that were stored side by side have the same.
+    """
 
     batch: MicroBatch
     counts: Mapping[str, int]
     seconds: float
 
+    def per_batch(self) -> list[BatchReport]:
+        """A report for each of the batches that were committed together, in their order."""
+        if self.batch.parts == 1:
+            return [self]
+        counts = self.batch.rows.groupBy(self.batch.part).agg(F.struct(*outcome_counts())).collect()
+        return [BatchReport(self.batch.only(part), each.asDict(), self.seconds) for part, each in sorted(counts)]
+
 
 def start_consumer(
     deliveries: DataFrame,
@@ -103,25 +113,33 @@ def start_consumer(
     max_messages: int = DEFAULT_MAX_MESSAGES,
     interval: timedelta | None = DEFAULT_INTERVAL,
     after_batch: Callable[[BatchReport], None] | None = None,
+    after_commit: Callable[[BatchReport], None] | None = None,
 ) -> StreamingQuery:
     """Store the payments of a stream of deliveries, whatever their age, and quarantine the rest.
 
     Every ``interval``, what has arrived is stored in batches of at most ``max_messages``. The counts of each
     are logged and passed to ``after_batch``. A batch that fails at any point is delivered again on restart,
     and its writes then replace the earlier ones.
+
+    The small batches of a backlog are stored side by side, each by one task, and committed together.
+    ``after_commit`` gets one report for all of them, which suits a hook that runs Spark jobs.
     """
 
     def store_batch(batch: MicroBatch) -> None:
         began, counts = time.monotonic(), Observation()
         store.rejected.put(batch.name, batch.rows.observe(counts, *outcome_counts()).where(~is_accepted()))
         store.upsert(batch.name, batch.rows.where(is_accepted()))
-        _LOG.info("batch %s: %s", batch.name, counts.get)
-        if after_batch:
-            after_batch(BatchReport(batch, counts.get, time.monotonic() - began))
+        committed = BatchReport(batch, counts.get, time.monotonic() - began)
+        if after_commit:
+            after_commit(committed)
+        for report in committed.per_batch() if after_batch or _LOG.isEnabledFor(logging.INFO) else ():
+            _LOG.info("batch %s: %s", report.batch.name, report.counts)
+            if after_batch:
+                after_batch(report)
 
     enriched = enrich(parse_messages(deliveries), tiers)
     slim = enriched.withColumn("body", F.when(~is_accepted(), F.col("body"))).drop("document")
-    return start_batches(slim, in_bounded_batches(store_batch, max_messages), checkpoint, interval)
+    return start_batches(slim, in_bounded_batches(store_batch, max_messages, side_by_side=True), checkpoint, interval)
 
 
 def consume_queue(

@@ -28,7 +28,7 @@ from ledgerflow.streaming.messages import (
     parse_messages,
 )
 from ledgerflow.streaming.runtime import DEFAULT_INTERVAL, MicroBatch
-from ledgerflow.streaming.sinks import KeyedTable, WriteLog
+from ledgerflow.streaming.sinks import PART, KeyedTable, WriteLog, parts_of
 
 _LOG = logging.getLogger(__name__)
 
@@ -103,14 +103,14 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self._log = WriteLog(spark, path, StructType([*record(batch_id=ID), *schema]))
-        self._last_name, self._last_id = "", 0
+        self._last_name, self._next_id = "", 0
 
     def put(self, batch: MicroBatch, rows: DataFrame) -> None:
         """The stored batches are only counted at the start of a run, and when one is repeated."""
         follows_on = "" < self._last_name < batch.name
-        batch_id = self._last_id + 1 if follows_on else sum(name < batch.name for name in self._log.names())
-        self._log.put(batch.name, rows.withColumn("batch_id", F.lit(batch_id)))
-        self._last_name, self._last_id = batch.name, batch_id
+        first = self._next_id if follows_on else sum(parts_of(name) for name in self._log.names() if name < batch.name)
+        self._log.put(batch.name, rows.withColumn("batch_id", batch.part.cast(ID) + first))
+        self._last_name, self._next_id = batch.name, first + batch.parts
 
     def read(self) -> DataFrame:
         return self._log.read()
@@ -123,16 +123,17 @@ class BatchSizes(BatchLog):
         super().__init__(spark, path, record(started_at=INSTANT, seconds=DOUBLE, **_OUTCOMES))
 
     def record(self, report: BatchReport) -> None:
-        """Pass this to the consumer as ``after_batch``."""
+        """Pass this to the consumer as ``after_commit``."""
         times = F.min("processed_at_utc").alias("started_at"), F.lit(report.seconds).alias("seconds")
-        self.put(report.batch, report.batch.rows.agg(*times, *outcome_counts()))
+        batches = report.batch.rows.groupBy(report.batch.part.alias(PART))
+        self.put(report.batch, batches.agg(*times, *outcome_counts()))
 
 
 class DelayMonitor:
     """The delay of every stored payment: its lag up to delivery, plus its time from this queue to the commit.
 
     The time that an archived delivery lay between the two does not count. Give the consumer the
-    :meth:`timed` deliveries, and :meth:`record` as ``after_batch``.
+    :meth:`timed` deliveries, and :meth:`record` as ``after_commit``.
     """
 
     _SCHEMA = record(seq=ID, **{EVENT_TIME: INSTANT}, queue_lag_us=COUNT, enqueued_at=INSTANT, stored_at=INSTANT)

@@ -39,6 +39,7 @@ from ledgerflow.streaming.monitoring import (
 )
 from ledgerflow.streaming.publisher import BULK_MESSAGES, publish, start_publisher
 from ledgerflow.streaming.runtime import UNTIL_DRAINED, MicroBatch, drain, in_bounded_batches, start_batches
+from ledgerflow.streaming.sinks import task_per_part
 from ledgerflow.streaming.star_loader import StarLoader
 from ledgerflow.streaming.totals import HourlyVolume, TierTotals
 
@@ -176,7 +177,9 @@ def stream_continuous_publish(spark: SparkSession, data_dir: str, max_messages:
     root, payments = scratch_folder(spark, "queue"), _replay_table(spark, data_dir, _SENT, batches=3)
     locations = [f"{root}/{name}" for name in ("queue", "unsent", "sending")]
     received = BatchLog(spark, f"{root}/received", INPUT_SCHEMAS[_QUEUE])
-    receive = in_bounded_batches(lambda batch: received.put(batch, batch.rows), max_messages)
+    receive = in_bounded_batches(
+        lambda batch: received.put(batch, task_per_part(batch.name, batch.rows)), max_messages, side_by_side=True
+    )
     deliveries = queue.read_queue(spark, f"{root}/queue")
     with _running(start_batches(deliveries, receive, f"{root}/receiving", _SHORT_INTERVAL)) as consumer:
         for after_send in (fail_before_recording, None):
@@ -267,7 +270,7 @@ def stream_micro_batches(spark: SparkSession, data_dir: str, max_messages: int =
     """Consume the queue in batches bounded by size and waiting time, and return the log of the batches."""
     root = scratch_folder(spark, "payments")
     sizes, store = BatchSizes(spark, f"{root}/batches"), PaymentStore(spark, root)
-    options = {"max_messages": max_messages, "interval": _SHORT_INTERVAL, "after_batch": sizes.record}
+    options = {"max_messages": max_messages, "interval": _SHORT_INTERVAL, "after_commit": sizes.record}
     with _running(start_consumer(_replay(spark, data_dir, batches=1), store, f"{root}/checkpoint", **options)) as run:
         drain(run)
     return sizes.read().withColumn("size_limit", F.lit(max_messages).cast("long"))
@@ -278,7 +281,7 @@ def stream_processing_latency(spark: SparkSession, data_dir: str, max_messages:
     root = scratch_folder(spark, "payments")
     monitor, store = DelayMonitor(spark, f"{root}/delays"), PaymentStore(spark, root)
     deliveries = monitor.timed(queue.read_queue(spark, f"{root}/queue"))
-    options = {"max_messages": max_messages, "interval": _SHORT_INTERVAL, "after_batch": monitor.record}
+    options = {"max_messages": max_messages, "interval": _SHORT_INTERVAL, "after_commit": monitor.record}
     with _running(start_consumer(deliveries, store, f"{root}/checkpoint", **options)) as consumer:
         _enqueue_archive(spark, data_dir, f"{root}/queue")
         drain(consumer)

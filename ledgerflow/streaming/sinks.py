@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -14,9 +15,27 @@ from ledgerflow.sources.clustering import Clustering
 from ledgerflow.sources.files import overwrite_parquet
 from ledgerflow.sources.storage import complete_folders, empty_table, size_in_bytes
 
+PART = "_part"
+
 _BASE = "base"
 
 
+def joint_name(name: str, parts: int) -> str:
+    """The name for a write of several parts that are committed together. Its rows have their ``PART``, from 0."""
+    return f"{name}-parts{parts}" if parts > 1 else name
+
+
+def parts_of(name: str) -> int:
+    """The number of parts in the write of this name."""
+    joint = re.search(r"-parts(\d+)$", name)
+    return int(joint[1]) if joint else 1
+
+
+def task_per_part(name: str, rows: DataFrame) -> DataFrame:
+    """Give each part of a joint write a task, and so a file, of its own."""
+    return rows.repartitionById(parts_of(name), F.col(PART)) if parts_of(name) > 1 else rows
+
+
 @dataclass(frozen=True)
 class WriteLog:
     """A table made of named writes, each in a ``write=<name>`` folder.
@@ -87,7 +106,7 @@ class AppendTable:
         log = self._log()
         names = log.names(without)
         rows = log.read(names, keys)
-        return self.combine(rows) if len(names) > 1 else rows
+        return self.combine(rows) if sum(map(parts_of, names)) > 1 else rows
 
     def combine(self, rows: DataFrame) -> DataFrame:
         """What the rows of several writes amount to."""
@@ -121,7 +140,7 @@ class KeyedTable(AppendTable):
 
     A write only adds its own rows, so it costs the same however large the table is; readers pick the
     winners. The result is thus the same in whatever order, and however often, writes are made. Rows
-    for :meth:`put` must have unique keys, which :meth:`upsert` sees to itself.
+    for :meth:`put` must have unique keys within each part, which :meth:`upsert` sees to itself.
     """
 
     keys: Sequence[str]
@@ -129,7 +148,9 @@ class KeyedTable(AppendTable):
 
     def upsert(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows that may repeat a key, and return those that were kept."""
-        return self.put(name, self.combine(rows.select(*self.schema.names)))
+        part = [PART] if parts_of(name) > 1 else []
+        parted = task_per_part(name, rows.select(*part, *self.schema.names))
+        return self.put(name, latest_per_key(parted, [*part, *self.keys], self.version))
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.version)
