@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.numbers import total_or_zero
 from ledgerflow.functions.times import month_of_key, transaction_date, year_of_key
 from ledgerflow.operators.rows import not_null
+from ledgerflow.operators.sizing import in_bounded_tasks
 from ledgerflow.schemas import DOUBLE, MONEY_TOTAL
 from ledgerflow.sources.storage import materialize, materialize_observed
 
-_CUBE_ATTRIBUTES = ("year", "account_type", "transaction_type", "device_type")
+_CUBE_BITS = {"year": 8, "account_type": 4, "transaction_type": 2, "device_type": 1}
+_GRAND_TOTAL = sum(_CUBE_BITS.values())
+# Every subset of the attributes is the beginning of one of these.
+_CUBE_ORDERS = (
+    ("year", "account_type", "transaction_type", "device_type"),
+    ("account_type", "transaction_type", "device_type"),
+    ("transaction_type", "device_type", "year"),
+    ("device_type", "year", "account_type"),
+    ("year", "transaction_type"),
+    ("account_type", "device_type"),
+)
 
 
 def join_dimension(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
@@ -56,6 +67,19 @@ def period_totals(fact: DataFrame, dim_dates: DataFrame) -> DataFrame:
     )
 
 
+def _first_of_customer() -> list[Column]:
+    """For each ``rolled_up``, whether a row is its customer's first with these values of the remaining attributes."""
+    firsts = {}
+    for order in _CUBE_ORDERS:
+        window = Window.partitionBy("customer_key").orderBy(*order)
+        rolled_up, is_first = _GRAND_TOTAL, F.row_number().over(window) == 1
+        firsts.setdefault(rolled_up, is_first)
+        for name in order:
+            rolled_up -= _CUBE_BITS[name]
+            firsts[rolled_up] = is_first = is_first | ~F.lag(name).over(window).eqNullSafe(F.col(name))
+    return [firsts[rolled_up] for rolled_up in range(_GRAND_TOTAL + 1)]
+
+
 def dashboard_cube(fact: DataFrame) -> DataFrame:
     """Facts, money and distinct customers for all combinations of year, account type, type and device.
 
@@ -63,22 +87,27 @@ def dashboard_cube(fact: DataFrame) -> DataFrame:
     one bit for each attribute that a row sums over, from 8 for the year down to 1 for the device, which
     tells a subtotal from a null value.
 
-    ``cube`` with a distinct count would shuffle every customer's rows sixteen times. Here they are
-    summed and shuffled once, by customer, and are repeated and made distinct where they then lie.
+    ``cube`` with a distinct count would hold every customer's rows sixteen times. Here they are summed once,
+    and each is marked with the subtotals in which it stands for its customer. Those marks add up like the
+    money, so only the few finest totals are repeated sixteen times.
     """
-    bits = dict(zip(_CUBE_ATTRIBUTES, (8, 4, 2, 1), strict=True))
     sums = [F.sum("fact_count").alias("fact_count"), F.sum("total_amount").cast(MONEY_TOTAL).alias("total_amount")]
-    return (
+    firsts = {f"_first_{rolled_up}": is_first for rolled_up, is_first in enumerate(_first_of_customer())}
+    per_customer = (
         fact.withColumn("year", year_of_key(F.col("date_key")))
-        .groupBy(*_CUBE_ATTRIBUTES, "customer_key")
+        .groupBy(*_CUBE_BITS, "customer_key")
         .agg(F.count("*").alias("fact_count"), F.sum("amount").alias("total_amount"))
-        .repartition("customer_key")
-        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(15))))
-        .withColumns({name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()})
-        .groupBy("rolled_up", *_CUBE_ATTRIBUTES, "customer_key")
-        .agg(*sums)
-        .groupBy("rolled_up", *_CUBE_ATTRIBUTES)
-        .agg(*sums, F.count("customer_key").alias("customer_count"))
+    )
+    shown = {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in _CUBE_BITS.items()}
+    return (
+        in_bounded_tasks(per_customer, "customer_key")
+        .withColumns(firsts)
+        .groupBy(*_CUBE_BITS)
+        .agg(*sums, F.array(*[F.count_if(F.col(first) & not_null("customer_key")) for first in firsts]).alias("firsts"))
+        .select("*", F.posexplode("firsts").alias("rolled_up", "customer_count"))
+        .withColumns(shown)
+        .groupBy("rolled_up", *_CUBE_BITS)
+        .agg(*sums, F.sum("customer_count").alias("customer_count"))
     )
 
 

@@ -99,7 +99,9 @@ def transaction_fact(transactions: DataFrame, accounts: DataFrame, events: DataF
     An amount therefore counts as often as its transaction has events; see :func:`single_event_fact`.
     The account's ``attributes`` are added, which spares a report a second join with the accounts.
     """
-    owned = join_accounts(transactions, accounts, *attributes)
+    # The fact keeps only the date, which takes far less room in the joins' shuffles than the time.
+    dated = transactions.withColumn("transaction_ts", transaction_date(F.col("transaction_ts")))
+    owned = join_accounts(dated, accounts, *attributes)
     return _as_fact(join_events(owned, events.select(*EVENT_COLUMNS)), *attributes)
 
 
