@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.numbers import total_or_zero
 from ledgerflow.functions.times import date_key, transaction_date
+from ledgerflow.operators.grouping import aggregate_many_groups
 from ledgerflow.operators.rows import not_null, union_all
 from ledgerflow.schemas import DEVICE_TYPES, TRANSACTION_TYPES
 
@@ -59,11 +60,16 @@ def transaction_value_violations(transactions: DataFrame, accounts: DataFrame, e
     )
 
 
-def reconcile_fact(transactions: DataFrame, accounts: DataFrame, fact: DataFrame) -> DataFrame:
+def reconcile_fact(
+    transactions: DataFrame, accounts: DataFrame, fact: DataFrame, events: DataFrame | None = None
+) -> DataFrame:
     """Per day: source rows and money, what the joins drop or repeat, and what the fact holds.
 
     The source and the fact are counted independently of each other, so a day on which
     ``source - dropped + extra`` differs from ``fact`` shows that the fact is out of date or damaged.
+
+    With a fact that is not stored, pass its ``events``. They tell which transactions have very many facts,
+    which spares computing the fact for that, and have no bearing on the result.
     """
     amount, dropped = F.col("amount"), F.col("known").isNull()
     source = (
@@ -76,11 +82,14 @@ def reconcile_fact(transactions: DataFrame, accounts: DataFrame, fact: DataFrame
             F.sum(F.when(dropped, amount)).alias("dropped_amount"),
         )
     )
-    stored = fact.groupBy("transaction_id", "date_key").agg(
+    stored = aggregate_many_groups(
+        fact,
+        ["transaction_id", "date_key"],
         (F.count("*") - 1).alias("extra_rows"),
         (F.sum(amount) - F.max(amount)).alias("extra_amount"),
         F.count("*").alias("fact_rows"),
         F.sum(amount).alias("fact_amount"),
+        skewed_like=events,
     )
     totals = []
     for part in ("source", "dropped", "extra", "fact"):

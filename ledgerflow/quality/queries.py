@@ -177,7 +177,7 @@ def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the raw transactions with the fact, day by day."""
     bank = read_bank(spark, data_dir)
     fact = transaction_fact(bank.transactions, bank.accounts, bank.events)
-    return checks.reconcile_fact(bank.transactions, bank.accounts, fact)
+    return checks.reconcile_fact(bank.transactions, bank.accounts, fact, bank.events)
 
 
 _CELLS_OF = """
