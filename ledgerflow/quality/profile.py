@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.json_values import json_decimal, json_entries, json_size, json_type, with_json
+from ledgerflow.operators.grouping import aggregate_many_groups
 from ledgerflow.operators.rows import union_all
 from ledgerflow.schemas import COUNT, INTEGER, TEXT
+from ledgerflow.session import run_concurrently
 from ledgerflow.sources.catalog import qualified
 from ledgerflow.sources.storage import materialize_counted
 
@@ -33,24 +35,30 @@ def _walk(schema: T.StructType, parents: tuple[str, ...] = ()) -> Iterator[tuple
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Nulls, exact distinct values and, for text, blanks and greatest length of each column, in one scan.
+    """Nulls, exact distinct values and, for text, blanks and greatest length of each column.
 
-    The members of a struct are profiled in its place, under dotted names.
+    The members of a struct are profiled in its place, under dotted names. Each column is read and counted by
+    itself, so that no task holds the values of all. Materialise ``rows`` first if it is costly to compute.
     """
 
-    def profile(path: tuple[str, ...], data_type: T.DataType) -> Column:
-        value, is_text = F.col(qualified(*path)), data_type == TEXT
-        return F.struct(
+    def profile(leaf: tuple[tuple[str, ...], T.DataType]) -> DataFrame:
+        (path, data_type), value = leaf, F.col("value")
+        values, is_text = rows.select(F.col(qualified(*path)).alias("value")), data_type == TEXT
+        return aggregate_many_groups(values, ["value"], F.count("*").alias("copies")).agg(
             F.lit(".".join(path)).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            F.count_distinct(value).alias("distinct_count"),
-            (F.count_if(F.trim(value) == "") if is_text else F.lit(None).cast(COUNT)).alias("blank_count"),
+            _copies_where(F.lit(True)).alias("row_count"),
+            _copies_where(value.isNull()).alias("null_count"),
+            F.count(value).alias("distinct_count"),
+            (_copies_where(F.trim(value) == "") if is_text else F.lit(None).cast(COUNT)).alias("blank_count"),
             (F.max(F.length(value)) if is_text else F.lit(None).cast(INTEGER)).alias("max_length"),
         )
 
     leaves = [field for field in _walk(rows.schema) if not isinstance(field[1], T.StructType)]
-    return rows.agg(F.array(*[profile(*leaf) for leaf in leaves]).alias("columns")).select(F.inline("columns"))
+    return union_all(run_concurrently(rows.sparkSession, profile, leaves))
+
+
+def _copies_where(condition: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, F.col("copies"))))
 
 
 def top_level_fields(rows: DataFrame, text_column: str) -> DataFrame:
