@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.rows import latest_per_key, union_all
+from ledgerflow.operators.sieve import sieve
 from ledgerflow.plans.star import DIM_CUSTOMERS, FACT, customer_dimension, increment_fact
 from ledgerflow.quality.conform import conform
 from ledgerflow.schemas import CUSTOMERS, INTEGER, TRANSACTIONS, TableSpec, extended, record
@@ -54,13 +55,18 @@ def _month() -> Column:
     return F.coalesce(F.floor(F.col("date_key") / 100), F.lit(UNDATED_MONTH)).cast(INTEGER)
 
 
-def write_monthly_fact(fact: DataFrame, path: str) -> None:
+def write_monthly_fact(fact: DataFrame, path: str, *, is_spread: bool = False) -> None:
     """Replace the table at ``path`` by the fact, in one ``month_key=yyyyMM`` folder per month.
 
-    Rows are dealt to the writers one by one, which parts even masses of equal rows.
+    Rows are dealt to the writers one by one, which parts even masses of equal rows. A fact that
+    ``is_spread`` evenly over its tasks already is spared that shuffle.
     """
-    dealt = fact.select(*FACT.names).repartition(parallelism(fact.sparkSession))
-    overwrite_parquet(dealt.withColumn(MONTH, _month()), path, partition_by=[MONTH])
+    rows = fact.select(*FACT.names)
+    overwrite_parquet((rows if is_spread else _dealt(rows)).withColumn(MONTH, _month()), path, partition_by=[MONTH])
+
+
+def _dealt(rows: DataFrame) -> DataFrame:
+    return rows.repartition(parallelism(rows.sparkSession))
 
 
 def is_stored_by_month(spark: SparkSession, path: str) -> bool:
@@ -81,7 +87,12 @@ def merge_transactions(
 
 
 def without(facts: DataFrame, outdated: Sequence[DataFrame]) -> DataFrame:
-    """The facts that match no row of any of the ``outdated`` tables of keys."""
+    """The facts that match no row of any of the ``outdated`` tables of keys. Only those that may are shuffled."""
+    suspects, untouched = sieve(facts, outdated)
+    return untouched.unionByName(_unmatched(suspects, outdated))
+
+
+def _unmatched(facts: DataFrame, outdated: Sequence[DataFrame]) -> DataFrame:
     for keys in outdated:
         facts = facts.join(keys, keys.columns, "left_anti")
     return facts
@@ -92,17 +103,19 @@ def replace_facts(fact_path: str, outdated: Sequence[DataFrame], gained: DataFra
 
     A month is rewritten only if its rows really change, so doing the same again writes nothing. The new
     months are complete in the table's ``_pending`` folder before a stored one is touched. If a run stops
-    after that, the next one puts them in place first.
+    after that, the next one puts them in place first. Facts that cannot be outdated are copied without a shuffle.
     """
     spark = gained.sparkSession
     _install_pending_months(spark, fact_path)
     gained, stored = materialize(gained.withColumn(MONTH, _month()), "gained"), read_monthly_fact(spark, fact_path)
-    lost = [without(stored, outdated[:i]).join(keys, keys.columns, "left_semi") for i, keys in enumerate(outdated)]
+    suspects, untouched = sieve(stored, outdated)
+    suspects = materialize(suspects, "suspects")
+    lost = [_unmatched(suspects, outdated[:i]).join(keys, keys.columns, "left_semi") for i, keys in enumerate(outdated)]
 
     months = _months_that_differ(union_all(lost), gained)
     if months:
-        merged = without(stored, outdated).unionByName(gained)
-        write_monthly_fact(merged.where(F.col(MONTH).isin(months)), f"{fact_path}/_pending/rows")
+        merged = untouched.unionByName(_dealt(_unmatched(suspects, outdated).unionByName(gained)))
+        write_monthly_fact(merged.where(F.col(MONTH).isin(months)), f"{fact_path}/_pending/rows", is_spread=True)
         overwrite_parquet(spark.range(1).select(F.explode(F.lit(months)).alias(MONTH)), f"{fact_path}/_pending/months")
         _install_pending_months(spark, fact_path)
     return months

@@ -171,7 +171,7 @@ def star_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star, apply what changed up to the next snapshot, and return the fact with its dimensions' values."""
     earlier, root = read_bank(spark, data_dir), scratch_folder(spark, "analytics")
     dimensions = star.build_star(earlier)._asdict()
-    merges.write_monthly_fact(dimensions.pop("fact_transactions"), f"{root}/fact_transactions")
+    merges.write_monthly_fact(dimensions.pop("fact_transactions"), f"{root}/fact_transactions", is_spread=True)
     overwrite_tables(dimensions, root)
     return _described_fact(snapshots.refresh_star_incrementally(root, earlier, read_later_bank(spark, data_dir)))
 

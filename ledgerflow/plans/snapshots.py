@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.rows import latest_per_key, not_null
+from ledgerflow.operators.sieve import sieve
 from ledgerflow.plans import merges
 from ledgerflow.plans.star import (
     DIM_ACCOUNTS,
@@ -75,7 +76,8 @@ def _update_fact(earlier: Bank, later: Bank, star_root: str) -> DataFrame:
     accounts = materialize(compare_snapshots(*owners, "account_id").select("account_id"), "changes")
     bookings = materialize(compare_snapshots(earlier.transactions, later.transactions, "transaction_id"), "changes")
 
-    on_changed_accounts = later.transactions.join(accounts, "account_id", "left_semi")
+    suspects, _ = sieve(later.transactions, [accounts])
+    on_changed_accounts = suspects.join(accounts, "account_id", "left_semi")
     affected = on_changed_accounts.unionByName(_new_rows(bookings).join(accounts, "account_id", "left_anti"))
     gained = increment_fact(materialize(affected, "affected"), later.accounts, later.events)
     outdated = [bookings.select("transaction_id"), accounts.toDF("account_key")]
