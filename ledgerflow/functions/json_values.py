@@ -51,7 +51,7 @@ def with_json(rows: DataFrame, text_column: str, target: str) -> DataFrame:
         F.octet_length(text_column) >= LEAST_OVERSIZED_LENGTH, _parse_oversized(text_column)
     )
     # Spark would copy a plain column's expression into each later filter, and parse the text again there.
-    return parsed.select(*rows.columns, F.explode_outer(F.array(value)).alias(target))
+    return parsed.withColumn("_boxed", F.array(value)).select(*rows.columns, F.explode_outer("_boxed").alias(target))
 
 
 def _wrap_wide_numbers(text: Column) -> Column:
@@ -141,7 +141,10 @@ def json_decimal(value: Column) -> Column:
 def json_as(value: Column, data_type: T.DataType, path: str = "$") -> Column:
     """Read what lies at a JSON path under a declared type. A part of another JSON type becomes null by itself."""
     part = value if path == "$" else F.variant_get(value, path, "variant")
-    if data_type in (TEXT, ID, FLAG):
+    if data_type == TEXT:
+        # Of the JSON types, only a string can be read as bytes. That is much cheaper than asking for its schema.
+        return F.try_variant_get(value, path, "binary").cast(TEXT)
+    if data_type in (ID, FLAG):
         type_name = data_type.simpleString()
         return F.when(F.schema_of_variant(part) == type_name.upper(), F.variant_get(value, path, type_name))
     if data_type == DOUBLE:
@@ -174,7 +177,7 @@ def json_with_fields(text: Column, value: Column, fields: Mapping[str, Column])
     rewritten = F.regexp_replace(F.concat(F.lit("{"), members, F.lit("}")), rf'\{{"{_WIDE}":"({NUMBER})"\}}', "$1")
 
     head = F.to_json(F.struct(*[field.alias(name) for name, field in fields.items()]), {"ignoreNullFields": "false"})
-    spliced = F.concat(F.regexp_replace(head, r"\}\z", ","), F.substr(text, F.instr(text, "{") + 1))
+    spliced = F.concat(F.rtrim(head, F.lit("}")), F.lit(","), F.substr(text, F.instr(text, "{") + 1))
 
     def can_splice(names: Column) -> Column:
         return (F.size(names) > 0) & (F.size(F.array_except(names, F.lit(list(fields)))) == F.size(names))

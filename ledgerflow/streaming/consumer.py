@@ -6,6 +6,7 @@ import logging
 import time
 from collections.abc import Callable, Mapping
 from datetime import timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions.tiers import DEFAULT_TIERS, Tiers
 from ledgerflow.schemas import CLOCK_TIME, COUNT, ID, TEXT, extended, record
+from ledgerflow.session import run_concurrently
 from ledgerflow.sources.files import export_csv
 from ledgerflow.streaming.messages import (
     PAYMENT,
@@ -37,7 +39,7 @@ from ledgerflow.streaming.sinks import KeyedTable, WriteLog
 
 _LOG = logging.getLogger(__name__)
 
-# This suits a trickle of payments. Every batch costs a task and a file, so raise it for volume.
+# This suits a trickle of payments. At most 256 batches share a commit, so raise it for volume.
 DEFAULT_MAX_MESSAGES = 10
 
 # `revision` counts later rewrites of the same delivery, such as a change of tier.
@@ -124,11 +126,15 @@ def start_consumer(
     The small batches of a backlog are stored side by side, each by one task, and committed together.
     ``after_commit`` gets one report for all of them, which suits a hook that runs Spark jobs.
     """
+    outcomes = outcome_counts()
 
     def store_batch(batch: MicroBatch) -> None:
         began, counts = time.monotonic(), Observation()
-        store.rejected.put(batch.name, batch.rows.observe(counts, *outcome_counts()).where(~is_accepted()))
-        store.upsert(batch.name, batch.rows.where(is_accepted()))
+        writes = [
+            partial(store.upsert, batch.name, batch.rows.where(is_accepted())),
+            partial(store.rejected.put, batch.name, batch.rows.observe(counts, *outcomes).where(~is_accepted())),
+        ]
+        run_concurrently(batch.rows.sparkSession, lambda write: write(), writes)
         committed = BatchReport(batch, counts.get, time.monotonic() - began)
         if after_commit:
             after_commit(committed)

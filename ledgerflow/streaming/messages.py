@@ -44,22 +44,24 @@ def parse_messages(deliveries: DataFrame) -> DataFrame:
     that can be tiered: a number below 1e20, a boolean, or none at all. Any other field of an
     unexpected type only becomes null.
     """
-    document = F.col("document")
-    amount = json_field(document, "amount")
-    typed = with_json(deliveries, "body", "document").withColumns(
+    document, amount = F.col("document"), F.col("_amount")
+    # As columns of their own, these are looked up once and not in each branch that needs them.
+    sent = {"_amount": json_field(document, "amount"), "_time": F.variant_get(document, f"$.{EVENT_TIME}", "string")}
+    opened = with_json(deliveries, "body", "document").withColumns(sent)
+    typed = opened.withColumns(
         {
             **{name: json_string(document, name) for name in _TEXT_FIELDS},
             "amount": json_decimal(amount),
-            EVENT_TIME: parse_iso_instant(F.variant_get(document, f"$.{EVENT_TIME}", "string")),
+            EVENT_TIME: parse_iso_instant(F.col("_time")),
         }
     )
     reason = (
         F.when(document.isNull(), "bad_json")
-        .when(~is_json_object(document), "not_object")
+        .when(F.col("transaction_id").isNull() & ~is_json_object(document), "not_object")
         .when(F.col("amount").isNull() & (json_type(amount) != "boolean"), "bad_amount")
         .when(F.coalesce("transaction_id", F.lit("")) == "", "bad_key")
     )
-    return typed.withColumn("reject_reason", reason)
+    return typed.withColumn("reject_reason", reason).drop(*sent)
 
 
 def is_accepted() -> Column:

@@ -39,7 +39,7 @@ from ledgerflow.streaming.monitoring import (
 )
 from ledgerflow.streaming.publisher import BULK_MESSAGES, publish, start_publisher
 from ledgerflow.streaming.runtime import UNTIL_DRAINED, MicroBatch, drain, in_bounded_batches, start_batches
-from ledgerflow.streaming.sinks import task_per_part
+from ledgerflow.streaming.sinks import deal_parts
 from ledgerflow.streaming.star_loader import StarLoader
 from ledgerflow.streaming.totals import HourlyVolume, TierTotals
 
@@ -178,7 +178,7 @@ def stream_continuous_publish(spark: SparkSession, data_dir: str, max_messages:
     locations = [f"{root}/{name}" for name in ("queue", "unsent", "sending")]
     received = BatchLog(spark, f"{root}/received", INPUT_SCHEMAS[_QUEUE])
     receive = in_bounded_batches(
-        lambda batch: received.put(batch, task_per_part(batch.name, batch.rows)), max_messages, side_by_side=True
+        lambda batch: received.put(batch, deal_parts(batch.name, batch.rows)), max_messages, side_by_side=True
     )
     deliveries = queue.read_queue(spark, f"{root}/queue")
     with _running(start_batches(deliveries, receive, f"{root}/receiving", _SHORT_INTERVAL)) as consumer:

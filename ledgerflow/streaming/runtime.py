@@ -17,11 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ledgerflow.operators.ordering import POSITION, SortedRows
 from ledgerflow.operators.rows import cached
-from ledgerflow.operators.windows import over_groups, row_number
 from ledgerflow.session import SHUFFLE_PARTITIONS, default_settings, parallelism
-from ledgerflow.sources.files import overwrite_parquet, read_parquet
-from ledgerflow.sources.storage import scratch_folder, scratch_scope
+from ledgerflow.sources.storage import scratch_scope
 from ledgerflow.streaming.sinks import PART, joint_name, parts_of
 
 DEFAULT_INTERVAL = timedelta(seconds=5)
@@ -39,6 +38,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A batch is cached only briefly, and mostly holds texts that differ, which the cache cannot compress.
+_CACHE_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 
 class MicroBatch(NamedTuple):
@@ -87,7 +88,7 @@ def start_batches(
             handle(MicroBatch(number, f"{query_id.result()}-{number:010d}", rows))
 
     spark = stream.sparkSession
-    with default_settings(spark, {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(parallelism(spark))}):
+    with default_settings(spark, {**_STATE_SETTINGS, **_CACHE_SETTINGS, SHUFFLE_PARTITIONS: str(parallelism(spark))}):
         query = paced(stream, checkpoint, interval).outputMode("update").foreachBatch(on_batch).start()
     query_id.set_result(query.id)
     return query
@@ -108,7 +109,7 @@ def in_bounded_batches(
     empty batch is not passed on. The parts of a batch share its number, and their names sort in their order.
 
     Small batches leave the cluster idle if each waits for the jobs of the one before. ``side_by_side`` passes
-    up to 256 waiting ones in one call, for ``handle`` to store with a task each and to commit together.
+    up to 256 waiting ones in one call, for ``handle`` to store in parallel and to commit together.
     """
     if max_messages < 1:
         raise ValueError("a batch must have room for one message")
@@ -116,25 +117,26 @@ def in_bounded_batches(
 
     def handle_in_parts(batch: MicroBatch) -> None:
         with cached(batch.rows):
-            parts = math.ceil(batch.rows.count() / max_messages)
-            for part in _cut(batch, parts, max_messages, together) if parts > 1 else [batch] * parts:
-                handle(part)
+            count = batch.rows.count()
+            if count <= max_messages:
+                if count:
+                    handle(batch)
+                return
+            backlog = SortedRows.store(batch.rows, ["seq", F.xxhash64("message_id")], count)
+        for part in _cut(batch, backlog, max_messages, together):
+            handle(part)
 
     return handle_in_parts
 
 
-def _cut(batch: MicroBatch, parts: int, size: int, together: int) -> Iterator[MicroBatch]:
-    spark, columns = batch.rows.sparkSession, batch.rows.columns
-    numbered = over_groups(batch.rows, [], ["seq", F.xxhash64("message_id")], _number=row_number())
-    part = F.expr(f"(_number - 1) DIV {size}")
-    place = part % together
-    parted = numbered.select(*columns, place.cast("int").alias(PART), (part - place).alias("part"))
-    folder, schema = f"{scratch_folder(spark, 'parts')}/rows", parted.drop("part").schema
-    overwrite_parquet(parted, folder, partition_by=["part"])
+def _cut(batch: MicroBatch, backlog: SortedRows, size: int, together: int) -> Iterator[MicroBatch]:
+    parts = math.ceil(backlog.count / size)
     for first in range(0, parts, together):
-        rows, count = read_parquet(spark, f"{folder}/part={first}", schema), min(together, parts - first)
+        count = min(together, parts - first)
+        rows = backlog.between(first * size, (first + count) * size)
+        part = [F.expr(f"int({POSITION} DIV {size} - {first})").alias(PART)] if count > 1 else []
         name = joint_name(f"{batch.name}-{first:010d}", count)
-        yield MicroBatch(batch.number, name, rows if count > 1 else rows.drop(PART))
+        yield MicroBatch(batch.number, name, rows.select(*batch.rows.columns, *part))
 
 
 class LiveView(ABC):

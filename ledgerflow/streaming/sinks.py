@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -18,6 +19,9 @@ from ledgerflow.sources.storage import complete_folders, empty_table, size_in_by
 PART = "_part"
 
 _BASE = "base"
+_TASK = "_task"
+# Beyond this many, starting a task and committing its file cost more than a small part's rows do.
+_TASKS_PER_WRITE = 32
 
 
 def joint_name(name: str, parts: int) -> str:
@@ -31,9 +35,16 @@ def parts_of(name: str) -> int:
     return int(joint[1]) if joint else 1
 
 
-def task_per_part(name: str, rows: DataFrame) -> DataFrame:
-    """Give each part of a joint write a task, and so a file, of its own."""
-    return rows.repartitionById(parts_of(name), F.col(PART)) if parts_of(name) > 1 else rows
+def deal_parts(name: str, rows: DataFrame) -> DataFrame:
+    """Give each part of a joint write, whole, to one task and so to one file.
+
+    The number of tasks follows the cores. If there are more parts than that, neighbouring ones share a task.
+    """
+    parts, cores = parts_of(name), rows.sparkSession.sparkContext.defaultParallelism
+    if parts == 1:
+        return rows
+    tasks = min(parts, math.ceil(_TASKS_PER_WRITE / cores) * cores)
+    return rows.withColumn(_TASK, F.expr(f"int({PART} * {tasks} DIV {parts})")).repartitionById(tasks, F.col(_TASK))
 
 
 @dataclass(frozen=True)
@@ -148,9 +159,11 @@ class KeyedTable(AppendTable):
 
     def upsert(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows that may repeat a key, and return those that were kept."""
-        part = [PART] if parts_of(name) > 1 else []
-        parted = task_per_part(name, rows.select(*part, *self.schema.names))
-        return self.put(name, latest_per_key(parted, [*part, *self.keys], self.version))
+        if parts_of(name) == 1:
+            return self.put(name, latest_per_key(rows.select(*self.schema.names), self.keys, self.version))
+        dealt = deal_parts(name, rows.select(PART, *self.schema.names))
+        # The keys come first, because a sort is only quick if its first column tells most rows apart.
+        return self.put(name, latest_per_key(dealt, [*self.keys, PART, _TASK], self.version))
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.version)

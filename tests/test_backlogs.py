@@ -75,3 +75,11 @@ def test_a_send_is_received_in_bounded_batches_with_one_commit(spark, backlog_di
     commits = [path for path in writes if "/received/" in path]
     assert len(commits) <= len(set(rows(received, "send_batch")))
     assert rows_per_file(spark, *commits) == [(2,)] * 30
+
+
+def test_a_long_backlog_shares_files_and_still_logs_every_batch(spark, backlog_dir, writes):
+    log = queries.stream_micro_batches(spark, backlog_dir, max_messages=1)
+    assert rows(log, "batch_id", "received") == [(number, 1) for number in range(60)]
+    (stored,) = [path for path in writes if "/items/" in path]
+    assert rows(spark.read.parquet(stored), "seq") == [(seq,) for seq in range(60)]
+    assert len(rows_per_file(spark, stored)) == 32

@@ -96,6 +96,14 @@ def test_a_mistyped_part_becomes_null_by_itself(spark):
         json_values.json_as(F.col("value"), DATE)
 
 
+def test_only_a_json_string_is_read_as_text(spark):
+    strings = ['""', '"7"', '"true"', '"é\\u0000\\n\\ud83d\\ude00"']
+    others = ["7", "0.5", "1e4", "9" * 30, "true", "null", '["a"]', '{"a": "b"}']
+    texts = [f'{{"a": {value}}}' for value in strings + others]
+    found = over_json(spark, texts, lambda value: json_values.json_string(value, "a"))
+    assert found == [*map(json.loads, strings), *[None] * len(others)]
+
+
 def stamped(spark, texts):
     return over_json(spark, texts, lambda value: json_values.json_with_fields(F.col("text"), value, {"s": F.lit("}")}))
 
