@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from ledgerflow.analytics.sketches import QUANTILE_ACCURACY
 from ledgerflow.functions.times import epoch_micros, hour_start, micros, transaction_date
 from ledgerflow.schemas import CLOCK_TIME, COUNT, DOUBLE, ID, INSTANT, record
+from ledgerflow.sources.storage import materialize_observed
 from ledgerflow.streaming.aggregates import StoredAggregate
 from ledgerflow.streaming.consumer import BatchReport
 from ledgerflow.streaming.messages import (
@@ -151,10 +152,14 @@ class DelayMonitor:
         self._table.put(report.batch.name, report.batch.rows.where(is_accepted()).withColumns(measured))
 
     def delays(self, target_delay: timedelta = TARGET_DELAY, target_rate: float = TARGET_THROUGHPUT) -> DataFrame:
-        """Each payment's delay and the rate of the whole run, and whether they meet their targets."""
-        payments, entered, stored = self._table.read(), F.unix_micros("enqueued_at"), F.unix_micros("stored_at")
-        (rate,) = payments.agg(F.try_divide(F.count("*") * 1e6, F.max(stored) - F.min(entered))).first()
-        delay, rate = F.col("queue_lag_us") + stored - entered, F.lit(rate).cast(DOUBLE)
+        """Each payment's delay and the rate of the whole run, and whether they meet their targets.
+
+        The measurements so far are copied into a scratch table, so reading the result again costs no shuffle.
+        """
+        entered, stored = F.unix_micros("enqueued_at"), F.unix_micros("stored_at")
+        per_second = F.try_divide(F.count("*") * 1e6, F.max(stored) - F.min(entered))
+        payments, run = materialize_observed(self._table.read(), "payment-delays", rate=per_second)
+        delay, rate = F.col("queue_lag_us") + stored - entered, F.lit(run["rate"]).cast(DOUBLE)
         return payments.withColumns(
             {
                 "delay_us": delay,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrameWriter
 
 from ledgerflow.streaming import queries, runtime
 from ledgerflow.streaming.consumer import PaymentStore, start_consumer
-from ledgerflow.streaming.monitoring import BatchSizes
+from ledgerflow.streaming.monitoring import BatchSizes, DelayMonitor
 from tests.support import Inbox, payment, rows, write_tables
 
 
@@ -83,3 +83,14 @@ def test_a_long_backlog_shares_files_and_still_logs_every_batch(spark, backlog_d
     (stored,) = [path for path in writes if "/items/" in path]
     assert rows(spark.read.parquet(stored), "seq") == [(seq,) for seq in range(60)]
     assert len(rows_per_file(spark, stored)) == 32
+
+
+def test_repeated_measurements_are_settled_once_however_often_the_delays_are_read(spark, tmp_path):
+    twice = write_tables(tmp_path, {"queue_messages": [payment(seq, f"t{seq}") for seq in range(5)] * 2})
+    delays = queries.stream_processing_latency(spark, twice, max_messages=3)
+    assert rows(delays, "seq") == [(seq,) for seq in range(5)]
+    assert "Aggregate" not in delays._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_monitor_that_saw_no_batch_has_no_delays(spark, tmp_path):
+    assert rows(DelayMonitor(spark, f"{tmp_path}/delays").delays()) == []
