@@ -94,3 +94,12 @@ def test_repeated_measurements_are_settled_once_however_often_the_delays_are_rea
 
 def test_a_monitor_that_saw_no_batch_has_no_delays(spark, tmp_path):
     assert rows(DelayMonitor(spark, f"{tmp_path}/delays").delays()) == []
+
+
+def test_a_long_send_is_received_in_shared_files_that_split_no_batch(spark, tmp_path, writes):
+    outbound = write_tables(tmp_path, {"outbound_payments": [(f"t{n}", None, 1.0) for n in range(600)]})
+    received = queries.stream_continuous_publish(spark, outbound, max_messages=2)
+    assert rows(received.groupBy("receive_batch").count()) == [(number, 2) for number in range(300)]
+    commits = [path for path in writes if "/received/" in path]
+    assert max(len(rows_per_file(spark, commit)) for commit in commits) == 32
+    assert spark.read.parquet(*commits).select("batch_id", "_metadata.file_path").distinct().count() == 300
