@@ -1,4 +1,4 @@
-"""Rows that are sorted once, and then taken stretch by stretch."""
+"""Rows that are sorted at most once, and then taken stretch by stretch."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ _MOST_FILES = 16_384
 # One file per task. The files are short-lived, so dictionaries would not repay the time to build them.
 _LAYOUT = {"maxRecordsPerFile": "0", "parquet.enable.dictionary": "false"}
 
+_RUN = "_run"
+# Each run is collected, and becomes a branch of one expression.
+_MOST_RUNS = 256
+_PROBED_ROWS = 4_096
+
 
 @dataclass(frozen=True)
 class SortedRows:
@@ -63,3 +68,54 @@ class SortedRows:
         position = F.expr(f"map({starts})[{_FILE}] + _metadata.row_index")
         rows = self.spark.read.schema(self.schema).parquet(*paths).withColumn(POSITION, position)
         return rows.where(F.col(POSITION).between(start, stop - 1)).drop(_FILE)
+
+
+@dataclass(frozen=True)
+class NumberedRows:
+    """Rows whose ``number`` counts up in a few unbroken runs, and so tells their position without a sort.
+
+    ``firsts`` has the first number of each run. ``starts`` has the position of each, and the end.
+    """
+
+    rows: DataFrame
+    number: str
+    firsts: Sequence[int]
+    starts: Sequence[int]
+
+    @classmethod
+    def find(cls, rows: DataFrame, number: str) -> NumberedRows | None:
+        """The runs as the rows lie, or None if they are too many or any number is null or repeated."""
+        # This difference stays the same along a run, and rows that share it cannot share a number.
+        marked = rows.select(F.try_subtract(number, F.monotonically_increasing_id()).alias(_RUN), number)
+        # Scattered numbers mostly show in the first rows, which spares grouping all of them.
+        if len({run for run, _ in marked.take(_PROBED_ROWS)}) > _MOST_RUNS:
+            return None
+        extent = F.min(number).alias("low"), F.max(number).alias("high"), F.count("*").alias("size")
+        runs = marked.groupBy(_RUN).agg(*extent).orderBy("low").take(_MOST_RUNS + 1)
+        if (
+            len(runs) > _MOST_RUNS
+            or any(run[_RUN] is None or run.size != run.high - run.low + 1 for run in runs)
+            or any(later.low <= earlier.high for earlier, later in pairwise(runs))
+        ):
+            return None
+        return cls(rows, number, [run.low for run in runs], [0, *accumulate(run.size for run in runs)])
+
+    @property
+    def count(self) -> int:
+        return self.starts[-1]
+
+    def between(self, start: int, stop: int) -> DataFrame:
+        """The rows from ``start``, which must exist, to before ``stop``, with their ``POSITION`` from 0.
+
+        Cache the rows: each stretch filters them by number, and a cache skips the blocks that cannot match.
+        """
+        stop = min(stop, self.count)
+        held = slice(bisect_right(self.starts, start) - 1, bisect_left(self.starts, stop))
+        runs = list(zip(self.firsts[held], self.starts[held], strict=True))
+        cases = [f"WHEN `{self.number}` >= {first}L THEN `{self.number}` - ({first}L) + {at}L" for first, at in runs]
+        rows = self.rows.where(F.col(self.number).between(self._number_at(start), self._number_at(stop - 1)))
+        return rows.withColumn(POSITION, F.expr(f"CASE {' '.join(reversed(cases))} END"))
+
+    def _number_at(self, position: int) -> int:
+        run = bisect_right(self.starts, position) - 1
+        return self.firsts[run] + position - self.starts[run]

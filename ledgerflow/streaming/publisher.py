@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.functions.binding import let
 from ledgerflow.functions.numbers import has_non_finite, map_floats, shortest_decimal
 from ledgerflow.functions.times import ISO_FORMATS, utc_clock_time
-from ledgerflow.schemas import DELIVERY, DOUBLE
+from ledgerflow.schemas import DELIVERY, DOUBLE, ID
 from ledgerflow.sources.files import append_once
 from ledgerflow.streaming.runtime import DEFAULT_INTERVAL, MicroBatch, start_batches
 from ledgerflow.streaming.sequence import reserve_numbers
@@ -31,7 +32,11 @@ def _json_number(number: Column) -> Column:
         fits = (exact.cast(DOUBLE) == number) & (number != 0)
         return F.when(fits, exact.cast("variant")).otherwise(number.cast("variant"))
 
-    return let(shortest_decimal(number), choose)
+    # No two decimals of up to 15 digits read back as the same double, so whole cents need no detour through text.
+    cents = F.rint(number * 100)
+    is_in_cents = (F.typeof(number) == "double") & F.abs(cents).between(1, 10**15 - 1) & (cents / 100 == number)
+    money = cents.cast("long").cast("decimal(15,0)") * Decimal("0.01")
+    return F.when(is_in_cents, money.cast("variant")).otherwise(let(shortest_decimal(number), choose))
 
 
 def encode_messages(rows: DataFrame, key: str | None = None) -> DataFrame:
@@ -54,14 +59,14 @@ def _set_aside_inexpressible(rows: DataFrame, unsent_path: str, name: str) -> Da
 
 
 def _deliveries(rows: DataFrame, name: str, counter_path: str) -> DataFrame:
-    """The rows as messages under newly reserved numbers, which the partitions take in turns."""
+    """The rows as messages under newly reserved numbers, of which each partition takes an unbroken run."""
     partition, place = F.spark_partition_id(), F.monotonically_increasing_id() % 2**_ROW_BITS
     extent = rows.select(partition.alias("partition"), place.alias("place")).agg(F.max("partition"), F.max("place"))
     partitions, places = [(greatest or 0) + 1 for greatest in extent.first()]
     numbers = reserve_numbers(rows.sparkSession, counter_path, partitions * places)
 
     is_reserved = (F.col("partition") < partitions) & (F.col("place") < places)
-    seq = F.when(is_reserved, numbers.start + F.col("place") * partitions + F.col("partition"))
+    seq = F.when(is_reserved, numbers.start + F.col("partition").cast(ID) * places + F.col("place"))
     return (
         encode_messages(rows)
         .withColumns({"partition": partition, "place": place})

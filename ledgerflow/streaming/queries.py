@@ -149,9 +149,11 @@ PUBLISHED_FIELDS_SQL = f"""
 """
 
 
-def _with_message(deliveries: DataFrame) -> DataFrame:
-    layout = record(**{**{field.name: field.dataType for field in OUTBOUND_PAYMENT}, EVENT_TIME: INSTANT})
-    return deliveries.withColumn("message", F.from_json("body", layout, ISO_FORMATS))
+def _with_message(deliveries: DataFrame, without: str | None = None) -> DataFrame:
+    fields = {field.name: field.dataType for field in OUTBOUND_PAYMENT if field.name != without}
+    layout = record(**{**fields, EVENT_TIME: INSTANT})
+    # Spark reads ISO times faster when it is given no pattern.
+    return deliveries.withColumn("message", F.from_json("body", layout, {"timeZone": ISO_FORMATS["timeZone"]}))
 
 
 def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +194,7 @@ def stream_continuous_publish(spark: SparkSession, data_dir: str, max_messages:
         F.col("batch_id").alias("receive_batch"),
         F.lit(max_messages).cast("long").alias("batch_limit"),
     ]
-    return _with_message(received.read()).select("seq", *batches, "body", "message.*").drop("details")
+    return _with_message(received.read(), without="details").select("seq", *batches, "body", "message.*")
 
 
 STORED_OUTBOUND_PAYMENTS_SQL = f"""

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerflow.operators.ordering import POSITION, SortedRows
+from ledgerflow.operators.ordering import POSITION, NumberedRows, SortedRows
 from ledgerflow.operators.rows import cached
 from ledgerflow.session import SHUFFLE_PARTITIONS, default_settings, parallelism
 from ledgerflow.sources.storage import scratch_scope
@@ -29,6 +29,10 @@ UNTIL_DRAINED = None
 _MOST_BATCHES_SIDE_BY_SIDE = 256
 # A larger batch is too much for one task, and enough for jobs of its own.
 _MOST_MESSAGES_PER_TASK = 100_000
+# One task sorts a backlog below this size, which costs about as much as looking whether it is in order.
+_SMALL_BACKLOG = 10_000
+# Without a sorted copy each commit passes over the whole cached backlog, so their number must be bounded.
+_MOST_COMMITS_FROM_CACHE = 16
 
 # State that is never evicted belongs on disk, not on the executors' heap.
 _STATE_SETTINGS = {
@@ -109,12 +113,17 @@ def in_bounded_batches(
     empty batch is not passed on. The parts of a batch share its number, and their names sort in their order.
 
     Small batches leave the cluster idle if each waits for the jobs of the one before. ``side_by_side`` passes
-    up to 256 waiting ones in one call, for ``handle`` to store in parallel and to commit together.
+    up to 256 waiting ones in one call, for ``handle`` to store in parallel and to commit together. They are
+    cut without a sort where ``seq`` is found to count up in unbroken runs, as the publisher's does.
     """
     if max_messages < 1:
         raise ValueError("a batch must have room for one message")
     together = _MOST_BATCHES_SIDE_BY_SIDE if side_by_side and max_messages <= _MOST_MESSAGES_PER_TASK else 1
 
+    def work_off(batch: MicroBatch, backlog: NumberedRows | SortedRows) -> None:
+        for part in _cut(batch, backlog, max_messages, together):
+            handle(part)
+
     def handle_in_parts(batch: MicroBatch) -> None:
         with cached(batch.rows):
             count = batch.rows.count()
@@ -122,14 +131,17 @@ def in_bounded_batches(
                 if count:
                     handle(batch)
                 return
+            suits_cache = together > 1 and _SMALL_BACKLOG <= count <= _MOST_COMMITS_FROM_CACHE * together * max_messages
+            if suits_cache and (in_order := NumberedRows.find(batch.rows, "seq")):
+                work_off(batch, in_order)
+                return
             backlog = SortedRows.store(batch.rows, ["seq", F.xxhash64("message_id")], count)
-        for part in _cut(batch, backlog, max_messages, together):
-            handle(part)
+        work_off(batch, backlog)
 
     return handle_in_parts
 
 
-def _cut(batch: MicroBatch, backlog: SortedRows, size: int, together: int) -> Iterator[MicroBatch]:
+def _cut(batch: MicroBatch, backlog: NumberedRows | SortedRows, size: int, together: int) -> Iterator[MicroBatch]:
     parts = math.ceil(backlog.count / size)
     for first in range(0, parts, together):
         count = min(together, parts - first)

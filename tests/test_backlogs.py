@@ -103,3 +103,24 @@ def test_a_long_send_is_received_in_shared_files_that_split_no_batch(spark, tmp_
     commits = [path for path in writes if "/received/" in path]
     assert max(len(rows_per_file(spark, commit)) for commit in commits) == 32
     assert spark.read.parquet(*commits).select("batch_id", "_metadata.file_path").distinct().count() == 300
+
+
+def test_a_large_send_is_received_in_order_without_a_sorted_copy(spark, tmp_path, writes):
+    sent = [(f"t{n:05d}",) for n in range(36_000)]
+    received = queries.stream_continuous_publish(spark, write_tables(tmp_path, {"outbound_payments": sent}))
+    assert rows(received, "transaction_id") == sent
+    assert [batch for _, batch in rows(received, "seq", "receive_batch")] == [n // 2000 for n in range(36_000)]
+    assert not [path for path in writes if "ledgerflow-sorted-" in path]
+
+
+@pytest.mark.parametrize(("step", "most_commits", "copies"), [(1, 3, 0), (1, 2, 1), (0, 3, 1)])
+def test_only_a_short_backlog_in_runs_is_stored_from_the_cache(
+    spark, tmp_path, monkeypatch, writes, step, most_commits, copies
+):
+    monkeypatch.setattr(runtime, "_SMALL_BACKLOG", 1)
+    monkeypatch.setattr(runtime, "_MOST_BATCHES_SIDE_BY_SIDE", 2)
+    monkeypatch.setattr(runtime, "_MOST_COMMITS_FROM_CACHE", most_commits)
+    queued = [payment(n * step, f"t{n}", message_id=f"m{n}") for n in range(14)]
+    log = queries.stream_micro_batches(spark, write_tables(tmp_path, {"queue_messages": queued}), max_messages=3)
+    assert rows(log, "batch_id", "stored") == [(0, 3), (1, 3), (2, 3), (3, 3), (4, 2)]
+    assert len([path for path in writes if "ledgerflow-sorted-" in path]) == copies

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import ordering
-from ledgerflow.operators.ordering import POSITION, SortedRows
+from ledgerflow.operators.ordering import POSITION, NumberedRows, SortedRows
 from tests.support import frame, rows, settings
 
 
@@ -30,3 +30,31 @@ def test_copies_and_nulls_each_get_a_position_of_their_own(spark):
     stored = SortedRows.store(frame(spark, "n int", [(n,) for n in reversed(values)]), ["n"], len(values))
     taken = [row for start in range(0, 50, 20) for row in rows(stored.between(start, start + 20), POSITION, "n")]
     assert taken == list(enumerate(values))
+
+
+def numbered(spark, values):
+    return NumberedRows.find(frame(spark, "n long", [(n,) for n in values]).coalesce(1), "n")
+
+
+@pytest.mark.parametrize(
+    "values",
+    [
+        [-(2**63), *range(50, 70), *range(2**63 - 9, 2**63), *range(-3, 4), *range(70, 75), 1000],
+        [run * 10 + place for run in range(256, 0, -1) for place in range(2)],
+    ],
+    ids=["extremes", "most_runs"],
+)
+def test_unbroken_runs_give_the_positions_of_a_sort(spark, values):
+    found, expected = numbered(spark, values), list(enumerate(sorted(values)))
+    assert found.count == len(values)
+    for start, stop in [(0, 1), (1, 8), (7, 29), (30, 600), (0, 600)]:
+        assert rows(found.between(start, stop), POSITION, "n") == expected[start:stop]
+
+
+@pytest.mark.parametrize(
+    "values",
+    [[1, 2, None], [1, 2, 3, 3, 4], [1, 9, 3], range(0, 600, 2), [*range(5000), *range(6000, 6600, 2)]],
+    ids=["null", "repeat", "hole", "scattered", "scattered_late"],
+)
+def test_numbers_that_do_not_tell_the_position_are_left_to_a_sort(spark, values):
+    assert numbered(spark, values) is None

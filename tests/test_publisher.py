@@ -3,6 +3,7 @@
 import json
 import math
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from decimal import Decimal
 from itertools import pairwise
 
@@ -16,7 +17,7 @@ from ledgerflow.streaming import queries, sequence
 from ledgerflow.streaming.consumer import PaymentStore, consume_queue
 from ledgerflow.streaming.publisher import encode_messages, publish
 from ledgerflow.streaming.runtime import UNTIL_DRAINED
-from tests.support import T0, Inbox, exact_json, rows, table
+from tests.support import T0, Inbox, exact_json, frame, rows, table, write_tables
 
 
 def payments(spark, *records):
@@ -108,3 +109,25 @@ def test_a_message_can_carry_its_key_and_prints_each_float_once(spark):
     encoded = encode_messages(payments(spark, ("t", None, 0.1)).select("transaction_id", "amount"), "transaction_id")
     assert rows(encoded) == [("t", '{"transaction_id":"t","amount":0.1}')]
     assert encoded._jdf.queryExecution().analyzed().toString().count("reflect(") == 1
+
+
+def test_each_file_of_a_send_holds_an_unbroken_run_of_numbers(spark, tmp_path):
+    publish(spark.range(10, numPartitions=3), f"{tmp_path}/queue", f"{tmp_path}/unsent")
+    queued = spark.read.parquet(f"{tmp_path}/queue").groupBy("_metadata.file_name")
+    spans = queued.agg(F.count("*").alias("size"), (F.max("seq") - F.min("seq") + 1).alias("span"))
+    assert rows(spans, "size", "span") == [(3, 3), (3, 3), (4, 4)]
+
+
+def test_whole_cents_and_their_neighbours_print_their_shortest_decimal(spark):
+    in_cents = [0.07, -0.29, 1.1, 945.0, 1e7, 19564.6, 9999999999999.99, 1e13, 90071992547409.92]
+    values = [*in_cents, *(math.nextafter(value, towards) for value in in_cents for towards in (0, math.inf)), 1.005]
+    encoded = encode_messages(frame(spark, "n double", [(value,) for value in values]))
+    assert rows(encoded) == sorted((f'{{"n":{Decimal(repr(value)).normalize():f}}}',) for value in values)
+    assert rows(encode_messages(frame(spark, "n double, f float", [(-0.0, 1e9)]))) == [('{"n":-0.0,"f":1000000000}',)]
+
+
+def test_times_of_any_century_are_read_back_from_the_messages(spark, tmp_path):
+    times = [datetime(1, 1, 2), datetime(1582, 10, 10), T0, datetime.max]
+    sent = [{"transaction_id": "t", "transaction_timestamp_utc": time} for time in times]
+    received = queries.stream_publish(spark, write_tables(tmp_path, {"outbound_payments": sent}))
+    assert rows(received, "transaction_timestamp_utc") == [(time,) for time in times]
