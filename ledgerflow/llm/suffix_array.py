Repeat removal: merge only the suffixes that can still tie

Symptom: Suffix array dedup (repeat_removal) shuffled 17.5 times its input: 8,897 MB written and read for 0.51 GB of documents.
Evidence: The four suffix sorts sent 3,557 MB of records, covering every suffix, although most hold names that the triple sorts had already found to be unique.
Fix: When only ties are wanted, the difference-cover sort discards those suffixes at the bottom of its recursion. The same text enters the sort, full ranks are still given on request, and no table is broadcast.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1115 -> 913 s, shuffle 11.23 -> 7.49 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 4.75 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 8594 -> 6862 s, shuffle 119.94 -> 83.12 GB, spill 0.00 -> 0.00 GB, read 49.80 -> 46.95 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 0.6 GB of input CPU 505 -> 535 s, shuffle 2.70 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.34 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -12,6 +12,9 @@ and lets the text lie in independent blocks. Every sort is a shuffle: blocks sen
 ranges of the global order, and the ranges send back ranks. Names keep the order of the bytes they stand
 for, so one sample of the text gives the ranges for all levels.
 
+Where only ties are asked for, a suffix that the sorted names already tell from all others is discarded at
+the bottom of the recursion, and takes no part in the merges on the way up.
+
 Positions are byte offsets in their block on every level. Where a symbol spans ``3**n`` bytes, position
 ``p`` has the residue ``p // 3**n % 3``, and the next symbol is at ``p + 3**n``.
 """
@@ -33,6 +36,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.tasks import run_step
 from ledgerflow.operators.rows import union_all
+from ledgerflow.sources.files import overwrite_parquet
+from ledgerflow.sources.storage import scratch_folder
 
 # Suffixes of so few symbols are no wider than the records that would merge them, and are sorted outright.
 _BASE_DEPTH = 7
@@ -59,11 +64,6 @@ class _Strings:
     def label(self) -> str:
         return f"{'suffixes' if self.is_suffixes else 'names'}-{self.span}"
 
-    @property
-    def is_counted(self) -> bool:
-        """Only the top level has to tell which of its strings occur again."""
-        return self.span == 1
-
     def positions(self, weights: np.ndarray) -> np.ndarray:
         """All the level's positions for names, and for suffixes only those that the level above consults."""
         chosen = weights > 0 if self.is_suffixes else np.arange(len(weights)) <= len(weights) - self.width
@@ -183,12 +183,14 @@ class _Ranks:
         return self.ranges * self.per_range
 
     def ranks_with_ties(self, block: _Block) -> np.ndarray:
-        """For each byte of the block, twice the rank of the string there, plus one if it occurs again."""
+        """For each byte of the block, twice the rank of the string there, plus one if another has the same."""
         route, dtype = block.route(self.strings), np.min_scalar_type(2 * self.greatest)
         found = np.zeros(len(block.text), dtype)
         replies = np.frombuffer(block.read(self.strings.label), np.uint32)
         found[route.positions] = route.ranges.astype(dtype) * (2 * self.per_range) + replies
-        found[route.copies] = found[route.positions[route.stand_ins]]
+        stand_ins = route.positions[route.stand_ins]
+        found[stand_ins] |= 1
+        found[route.copies] = found[stand_ins]
         return found
 
     def values(self, block: _Block) -> np.ndarray:
@@ -345,31 +347,42 @@ def _unpack(values: pa.ChunkedArray) -> memoryview:
 
 
 def _send(strings: _Strings, order: _Tuples | _Merge, layout: _Layout, block: _Block) -> pa.Table:
-    positions, ranges, _, stand_ins = block.route(strings)
-    columns = list(order.columns(block, positions))
-    if strings.is_counted:
-        weights = np.minimum(block.weights.take(positions), 2)
-        weights[stand_ins] = 2
-        columns.append(weights)
+    positions, ranges, *_ = block.route(strings)
     starts = np.flatnonzero(_differs_from_previous(ranges))
     sender = {"shard": np.full(len(starts), block.shard), "block": np.full(len(starts), block.id)}
-    records = layout.to_records(columns, len(positions))
+    records = layout.to_records(order.columns(block, positions), len(positions))
     return pa.table(sender | {"range": ranges[starts].astype(np.int32), "data": _pack(records, starts)})
 
 
-def _reply(strings: _Strings, order: _Tuples | _Merge, layout: _Layout, sent: pa.Table) -> pa.Table:
+def _reply(order: _Tuples | _Merge, layout: _Layout, sent: pa.Table) -> pa.Table:
     """Answer each record of a range with twice its rank there, plus one if its string occurs again."""
-    columns = layout.to_columns(_unpack(sent["data"]))
-    weights = columns.pop() if strings.is_counted else None
-    ranks = order.rank(columns)
-    replies = 2 * ranks.astype(np.uint32)
-    if strings.is_counted:
-        replies += (np.bincount(ranks, weights) > 1)[ranks]
+    ranks = order.rank(layout.to_columns(_unpack(sent["data"])))
+    replies = 2 * ranks.astype(np.uint32) + (np.bincount(ranks) > 1)[ranks]
     sizes = pc.binary_length(sent["data"]).to_numpy() // layout.width
     answers = {"data": _pack(replies, np.cumsum(sizes) - sizes), "distinct": np.full(len(sizes), ranks.max() + 1)}
     return pa.table({name: sent[name] for name in ("shard", "block", "range")} | answers)
 
 
+def _weights_of_possible_ties(names: _Ranks, depth: int, block: _Block) -> pa.Table:
+    """A block's weights, with 0 for the suffixes that the ``names`` of the last level tell from all others.
+
+    Two equal suffixes reach that level's positions after the same shift, of less than one of its symbols.
+    From there they share ``depth`` names in a row, so none of those is unique.
+    """
+    may_tie, span = names.ranks_with_ties(block) & 1 == 1, names.strings.span
+    for _ in range(depth - 1):
+        may_tie[:-span] &= may_tie[span:]
+    after_any_shift = may_tie.copy()
+    for shift in range(1, span):
+        after_any_shift[:-shift] |= may_tie[shift:]
+    return pa.table({"shard": [block.shard], "block": [block.id], "weights": [bytes(block.weights * after_any_shift)]})
+
+
+def _labelled(blocks: DataFrame, *columns: str) -> DataFrame:
+    """Columns of the blocks as rows that :meth:`_Block.read` finds under the columns' names."""
+    return blocks.unpivot(["shard", "block"], list(columns), "label", "data").withColumn("range", F.lit(0))
+
+
 def _sample_splitters(blocks: DataFrame, total_bytes: int, ranges: int, depth: int) -> np.ndarray:
     step = F.lit(max(1, math.ceil(total_bytes / (ranges * _SAMPLES_PER_RANGE)))).cast("long")
     first, last = F.pmod(F.xxhash64("block"), step) + 1, F.length("text").cast("long") - depth + 1
@@ -382,30 +395,37 @@ def _sample_splitters(blocks: DataFrame, total_bytes: int, ranges: int, depth: i
 class _Sorter:
     """Runs the recursion, each sort of which is a Spark job that ends in a table of replies."""
 
-    def __init__(self, blocks: DataFrame, depth: int):
-        self._spark = blocks.sparkSession
+    def __init__(self, blocks: DataFrame, depth: int, only_ties: bool):
+        self._spark, self._only_ties = blocks.sparkSession, only_ties
         shards = blocks.groupBy("shard").agg(F.sum(F.length("text")).alias("bytes"))
         total, largest = shards.agg(F.zeroifnull(F.sum("bytes")), F.zeroifnull(F.max("bytes"))).first()
         cores = self._spark.sparkContext.defaultParallelism
         ranges = min(max(math.ceil(largest / _RANGE_BYTES), 2 * cores), _MOST_RANGES)
         self._tasks = max(math.ceil(total / _TASK_BYTES), cores)
         self._splitters = self._spark.sparkContext.broadcast(_sample_splitters(blocks, total, ranges, depth))
-        contents = blocks.unpivot(["shard", "block"], ["text", "weights"], "label", "data")
-        self._blocks = contents.withColumn("range", F.lit(0))
+        self._texts, self._blocks = _labelled(blocks, "text"), _labelled(blocks, "text", "weights")
+        # Made here because the table has to outlast the step that writes it.
+        self._weights_path = f"{scratch_folder(self._spark, 'weights')}/rows"
         self._replies: dict[_Strings, DataFrame] = {}
 
-    def map_blocks(self, function: Callable[[_Block], pa.Table], ddl: str, *needs: _PackedBytes | _Ranks) -> DataFrame:
+    def map_blocks(
+        self,
+        function: Callable[[_Block], pa.Table],
+        ddl: str,
+        *needs: _PackedBytes | _Ranks,
+        extras: Sequence[DataFrame] = (),
+    ) -> DataFrame:
         splitters = self._splitters
-        rows = union_all([self._blocks, *[self._replies[each.strings] for each in needs if isinstance(each, _Ranks)]])
-        by_block = rows.repartition(self._tasks, "block").groupBy("block")
+        replies = [self._replies[each.strings] for each in needs if isinstance(each, _Ranks)]
+        by_block = union_all([self._blocks, *replies, *extras]).repartition(self._tasks, "block").groupBy("block")
         return by_block.applyInArrow(lambda block: function(_Block(block, splitters.value)), ddl)
 
     def _sort(self, strings: _Strings, order: _Tuples | _Merge, *needs: _Ranks) -> DataFrame:
         ddl = "shard long, block long, range int, data binary"
-        layout = _Layout([*order.greatest, 2] if strings.is_counted else order.greatest)
+        layout = _Layout(order.greatest)
         sent = self.map_blocks(partial(_send, strings, order, layout), ddl, order.symbols, *needs)
         by_range = sent.repartition(self._tasks, "shard", "range").groupBy("shard", "range")
-        return by_range.applyInArrow(lambda rows: _reply(strings, order, layout, rows), f"{ddl}, distinct long")
+        return by_range.applyInArrow(lambda rows: _reply(order, layout, rows), f"{ddl}, distinct long")
 
     def _keep(self, strings: _Strings, sort: Callable[[], DataFrame]) -> _Ranks:
         replies = run_step(self._spark, strings.label, sort)
@@ -418,12 +438,19 @@ class _Sorter:
         names = _Strings(span, span, is_suffixes=False)
         return self._keep(names, lambda: self._sort(names, _Tuples(symbols_above, span // 3, count=3)))
 
+    def _discard_unique_suffixes(self, names: _Ranks, depth: int) -> None:
+        ddl = "shard long, block long, weights binary"
+        weights = self.map_blocks(partial(_weights_of_possible_ties, names, depth), ddl, names)
+        self._blocks = self._texts.unionByName(_labelled(overwrite_parquet(weights, self._weights_path), "weights"))
+
     def rank_suffixes(self, span: int, depth: int, symbols_above: _PackedBytes | _Ranks | None = None) -> _Ranks:
         suffixes = _Strings(span, span * depth, is_suffixes=True)
 
         def sort() -> DataFrame:
             symbols = self._name_triples(span, symbols_above)
             if depth <= _BASE_DEPTH:
+                if self._only_ties and isinstance(symbols, _Ranks):
+                    self._discard_unique_suffixes(symbols, depth)
                 return self._sort(suffixes, _Tuples(symbols, span, depth))
             sample = self.rank_suffixes(3 * span, (depth - 2) // 3, symbols)
             return self._sort(suffixes, _Merge(symbols, sample, span, depth), sample)
@@ -440,14 +467,16 @@ def sort_suffixes(blocks: DataFrame, depth: int, with_ranks: bool = True) -> Dat
 
     The result has, per ``block`` and byte, ``ranks`` (little-endian 64-bit: the inverse suffix array, with gaps,
     where equal prefixes share a rank) and ``is_repeated`` (one byte: whether that prefix occurs more than once).
-    The ranks are left empty unless asked for ``with_ranks``.
+    Unless asked for ``with_ranks``, the ranks are left empty and suffixes that prove unique leave the sort early.
     """
-    sorter = _Sorter(blocks, depth)
+    sorter = _Sorter(blocks, depth, only_ties=not with_ranks)
     suffixes = sorter.rank_suffixes(span=1, depth=depth)
 
     def report(block: _Block) -> pa.Table:
         found = suffixes.ranks_with_ties(block)
         listed = (found >> 1).astype("<i8").tobytes() if with_ranks else b""
-        return pa.table({"block": [block.id], "ranks": [listed], "is_repeated": [bytes(found & 1 == 1)]})
+        is_repeated = (found & 1 == 1) | (np.frombuffer(block.read("occurrences"), np.uint8) > 1)
+        return pa.table({"block": [block.id], "ranks": [listed], "is_repeated": [bytes(is_repeated)]})
 
-    return sorter.map_blocks(report, "block long, ranks binary, is_repeated binary", suffixes)
+    occurrences = _labelled(blocks.withColumnRenamed("weights", "occurrences"), "occurrences")
+    return sorter.map_blocks(report, "block long, ranks binary, is_repeated binary", suffixes, extras=[occurrences])

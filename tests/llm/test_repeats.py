@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import repeats
+from ledgerflow.llm import repeats, suffix_array
 from ledgerflow.llm.repeats import remove_repeats
 from ledgerflow.llm.suffix_array import sort_suffixes
 from tests.llm.support import ODD_TEXTS, documents, prose, records
@@ -37,6 +37,39 @@ def test_ranks_are_those_of_the_sorted_prefixes(spark, depth):
         assert (gapless_rank, result[block]["is_repeated"][at]) == expected[texts[block][at : at + depth]]
 
 
+@pytest.mark.parametrize("depth", [26, 200])
+def test_unique_suffixes_are_not_merged_and_ties_are_found_at_every_alignment(spark, monkeypatch, depth):
+    generator = random.Random(depth)
+    twins = [generator.randbytes(depth) for _ in range(27 * 27)]
+
+    def embedded(offset_of):
+        offsets = [offset_of(number) for number in range(len(twins))]
+        pairs = zip(offsets, twins, strict=True)
+        return b"".join(generator.randbytes(at) + twin + generator.randbytes(540 - at - depth) for at, twin in pairs)
+
+    texts = [embedded(lambda number: number // 27), embedded(lambda number: number % 27), bytes(depth + 1), b"a"]
+    weights = [bytes((2 if i % 97 == 96 else 1) * (i + depth <= len(t)) for i in range(len(t))) for t in texts]
+    layout = "shard long, block long, text binary, weights binary"
+    blocks = frame(spark, layout, [(0, block, texts[block], weights[block]) for block in range(4)])
+    run_step, ranked = suffix_array.run_step, {}
+
+    def run_and_count(session, label, build):
+        replies = run_step(session, label, build)
+        ranked[label] = replies.agg(F.sum(F.length("data"))).first()[0] // 4
+        return replies
+
+    monkeypatch.setattr(suffix_array, "run_step", run_and_count)
+    result = records(sort_suffixes(blocks, depth, with_ranks=False), "block")
+
+    occurrences = Counter()
+    for text, of_text in zip(texts, weights, strict=True):
+        for at, weight in enumerate(of_text):
+            occurrences[text[at : at + depth]] += weight
+    for text, row in zip(texts, result, strict=True):
+        assert row["is_repeated"] == bytes(occurrences[text[at : at + depth]] > 1 for at in range(len(text)))
+    assert ranked["suffixes-1"] < len(occurrences) / 4
+
+
 def by_brute_force(texts, window):
     """The removed spans and the kept bytes of each text."""
     raws = [(text or "").encode() for text in texts]
@@ -92,5 +125,13 @@ def test_odd_rows_stay_and_extra_columns_survive(spark):
     assert rows(result, "doc_id", "kept_text") == expected
 
 
+def test_odd_rows_keep_their_results_when_no_suffix_is_left_to_merge(spark):
+    twice, nameless, once = (random.Random(seed).randbytes(200).hex() for seed in range(3))
+    given = [(1, twice), (1, twice), (1, once), (None, nameless), (None, nameless), (2, None), (3, "")]
+    result = remove_repeats(frame(spark, "doc_id long, text string", given))
+    expected = [(None, ""), (None, ""), (1, ""), (1, ""), (1, once), (2, ""), (3, "")]
+    assert rows(result, "doc_id", "kept_text") == expected
+
+
 def test_an_empty_table_stays_empty(spark):
     assert removal(spark, [], 200) == []
