@@ -1,10 +1,13 @@
-"""Shuffles whose number of tasks follows the input, so that the memory of one task does not."""
+"""Shuffles and scans whose number of tasks follows the input, so that the memory of one task does not."""
 
 from __future__ import annotations
 
 import math
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerflow.session import SHUFFLE_PARTITIONS, default_settings
 
 TASK_BYTES_SETTING = "spark.ledgerflow.inputBytesPerTask"
 
@@ -13,6 +16,10 @@ _DEFAULT_TASK_BYTES = 8 * 1024 * 1024
 _MOST_TASKS = 65_536
 
 
+def _task_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_BYTES_SETTING, str(_DEFAULT_TASK_BYTES)))
+
+
 def tasks_for(rows: DataFrame) -> int:
     """How many tasks give each a bounded share of the tables that ``rows`` is computed from. This runs no job.
 
@@ -22,7 +29,7 @@ def tasks_for(rows: DataFrame) -> int:
     spark, sources = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     sizes = [int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size())]
     known = sum(size for size in sizes if size < 2**63 - 1)
-    return min(math.ceil(known / int(spark.conf.get(TASK_BYTES_SETTING, str(_DEFAULT_TASK_BYTES)))), _MOST_TASKS)
+    return min(math.ceil(known / _task_bytes(spark)), _MOST_TASKS)
 
 
 def is_large(rows: DataFrame) -> bool:
@@ -33,3 +40,26 @@ def is_large(rows: DataFrame) -> bool:
 def in_bounded_tasks(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows by ``keys``, over more tasks the larger their sources are."""
     return rows.repartition(tasks_for(rows), *keys) if is_large(rows) else rows.repartition(*keys)
+
+
+def bounded_shuffles(*tables: DataFrame) -> AbstractContextManager[None]:
+    """Size the shuffles that run within the block by the sources of ``tables``. The session's own settings win.
+
+    Unlike :func:`in_bounded_tasks`, this leaves Spark free to broadcast a small side and to split a skewed one.
+    """
+    spark = tables[0].sparkSession
+    partitions = max(min(sum(map(tasks_for, tables)), _MOST_TASKS), int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    sizes = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        # Shuffled rows take about twice the room that they do in Parquet.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(2 * _task_bytes(spark)),
+    }
+    return default_settings(spark, sizes)
+
+
+def bounded_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, give a scan's task no more than it can sort in memory. The session's own setting wins.
+
+    It gets two shares, as it holds one sort where a join's task holds several.
+    """
+    return default_settings(spark, {"spark.sql.files.maxPartitionBytes": str(2 * _task_bytes(spark))})

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.sizing import is_large, tasks_for
 from ledgerflow.session import parallelism
 from ledgerflow.sources.storage import estimated_bytes
 
@@ -85,3 +86,16 @@ def spread_join(
     # A hot key was seen in `many`, so those of its copies in `one` that meet nothing are surplus.
     joined = hot.spread(many).withColumn(_MATCHED, F.lit(True)).join(hot.replicate(one), [key, SALT], how)
     return joined.where(F.col(_MATCHED).isNotNull() | ~hot.is_hot).drop(SALT, _MATCHED)
+
+
+def bounded_left_join(many: DataFrame, one: DataFrame, key: str) -> DataFrame:
+    """The rows of ``many.join(one, key, "left")``, from more tasks the larger the sources of ``many`` are.
+
+    Adaptive execution does not split partitions whose number is given, so hot keys are found at once and salted.
+    """
+    if not is_large(many):
+        return many.join(one, key, "left")
+    hot, tasks = HotKeys.find(many, key), max(tasks_for(many), parallelism(many.sparkSession))
+    if not hot.values:
+        return many.repartition(tasks, key).join(one, key, "left")
+    return hot.spread(many).repartition(tasks, key, SALT).join(hot.replicate(one), [key, SALT], "left").drop(SALT)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.rows import latest_per_key, union_all
 from ledgerflow.operators.sieve import sieve
+from ledgerflow.operators.sizing import bounded_scans, bounded_shuffles, tasks_for
 from ledgerflow.plans.star import DIM_CUSTOMERS, FACT, customer_dimension, increment_fact
 from ledgerflow.quality.conform import conform
 from ledgerflow.schemas import CUSTOMERS, INTEGER, TRANSACTIONS, TableSpec, extended, record
@@ -59,14 +60,16 @@ def write_monthly_fact(fact: DataFrame, path: str, *, is_spread: bool = False) -
     """Replace the table at ``path`` by the fact, in one ``month_key=yyyyMM`` folder per month.
 
     Rows are dealt to the writers one by one, which parts even masses of equal rows. A fact that
-    ``is_spread`` evenly over its tasks already is spared that shuffle.
+    ``is_spread`` evenly over its tasks already is spared that shuffle. Each writer sorts its rows by
+    month, so their number follows the size of the fact's sources.
     """
     rows = fact.select(*FACT.names)
-    overwrite_parquet((rows if is_spread else _dealt(rows)).withColumn(MONTH, _month()), path, partition_by=[MONTH])
+    with bounded_shuffles(rows), bounded_scans(rows.sparkSession):
+        overwrite_parquet((rows if is_spread else _dealt(rows)).withColumn(MONTH, _month()), path, partition_by=[MONTH])
 
 
 def _dealt(rows: DataFrame) -> DataFrame:
-    return rows.repartition(parallelism(rows.sparkSession))
+    return rows.repartition(max(parallelism(rows.sparkSession), tasks_for(rows)))
 
 
 def is_stored_by_month(spark: SparkSession, path: str) -> bool:
@@ -134,7 +137,8 @@ def _install_pending_months(spark: SparkSession, fact_path: str) -> None:
     if not months:
         return
     writer = read_monthly_fact(spark, rows_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(MONTH).parquet(fact_path)
+    with bounded_scans(spark):
+        writer.partitionBy(MONTH).parquet(fact_path)
     # A dynamic overwrite leaves a month alone if it has no rows for it.
     for (month,) in months:
         if not exists(spark, f"{rows_path}/{MONTH}={month}"):

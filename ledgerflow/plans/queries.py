@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.analytics import reports
 from ledgerflow.operators.rows import union_labelled
+from ledgerflow.operators.skew import bounded_left_join
 from ledgerflow.plans import merges, snapshots, star, warehouse
 from ledgerflow.privacy.queries import DEMO_SALT
 from ledgerflow.quality.queries import CONFORMED_MONEY_ROWS_SQL
@@ -152,7 +153,7 @@ def _described_fact(stored: star.Star) -> DataFrame:
     """The accounts meet their owners first, so that the fact is shuffled once for both."""
     owned = stored.dim_accounts.join(stored.dim_customers, "customer_key", "left").drop("customer_key")
     return (
-        stored.fact_transactions.join(owned, "account_key", "left")
+        bounded_left_join(stored.fact_transactions, owned, "account_key")
         .join(stored.dim_dates, "date_key", "left")
         .select(*star.FACT.names, "account_type", "name", F.col("date").alias("transaction_date"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.rows import latest_per_key, not_null
 from ledgerflow.operators.sieve import sieve
+from ledgerflow.operators.sizing import bounded_shuffles
 from ledgerflow.plans import merges
 from ledgerflow.plans.star import (
     DIM_ACCOUNTS,
@@ -101,13 +102,14 @@ def refresh_star_incrementally(star_root: str, earlier: Bank, later: Bank, salt:
         earlier, later = [bank._replace(customers=protect_customers(bank.customers, salt)) for bank in (earlier, later)]
     customers = [customer_dimension(bank.customers) for bank in (earlier, later)]
     accounts = [account_dimension(bank.accounts) for bank in (earlier, later)]
-    return Star(
-        dim_customers=_update_dimension(*customers, star_root, "dim_customers"),
-        dim_accounts=_update_dimension(*accounts, star_root, "dim_accounts"),
-        # Only a pass over all booking times can tell that a date is left without one, and it also finds the new dates.
-        dim_dates=overwrite_parquet(date_dimension(later.transactions), f"{star_root}/dim_dates"),
-        fact_transactions=_update_fact(earlier, later, star_root),
-    )
+    with bounded_shuffles(*earlier, *later):
+        return Star(
+            dim_customers=_update_dimension(*customers, star_root, "dim_customers"),
+            dim_accounts=_update_dimension(*accounts, star_root, "dim_accounts"),
+            # Only a pass over all booking times can tell that a date is left without one. It also finds the new dates.
+            dim_dates=overwrite_parquet(date_dimension(later.transactions), f"{star_root}/dim_dates"),
+            fact_transactions=_update_fact(earlier, later, star_root),
+        )
 
 
 class AccountHistory:
