@@ -12,18 +12,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerflow.sources.files import overwrite_parquet
-from ledgerflow.sources.storage import scratch_folder
+from ledgerflow.session import default_settings, run_concurrently
+from ledgerflow.sources.storage import rows_in_files, scratch_folder
 
 POSITION = "_position"
 
-_FILE = "_file"
+_RANGE = "_range"
+_INDEX = "_index"
+# A monotonically increasing id counts the rows of its task in this many low bits.
+_INDEX_BITS = 33
 _LEAST_ROWS_PER_FILE = 5_000
 _USUAL_ROWS_PER_FILE = 50_000
 # Bounds the list of files that is collected, whatever the input size.
 _MOST_FILES = 16_384
-# One file per task. The files are short-lived, so dictionaries would not repay the time to build them.
+# One file per folder. The files are short-lived, so dictionaries would not repay the time to build them.
 _LAYOUT = {"maxRecordsPerFile": "0", "parquet.enable.dictionary": "false"}
+# A task keeps its one or two files open, where Spark would otherwise sort its rows again by folder.
+_WRITER_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 _RUN = "_run"
 # Each run is collected, and becomes a branch of one expression.
@@ -33,25 +38,36 @@ _PROBED_ROWS = 4_096
 
 @dataclass(frozen=True)
 class SortedRows:
-    """A scratch table whose ``files`` hold consecutive rows. ``starts`` has the position of each, and the end."""
+    """A scratch table whose ``folders`` hold consecutive rows. ``starts`` has the position of each, and the end."""
 
     spark: SparkSession
     schema: StructType
-    files: Sequence[tuple[int, str]]
+    root: str
+    folders: Sequence[tuple[int, str]]
     starts: Sequence[int]
 
     @classmethod
-    def store(cls, rows: DataFrame, order: Sequence[Column | str], count: int) -> SortedRows:
-        """Sort about ``count`` rows with one shuffle. They are read twice, so cache them if they are costly."""
+    def store(
+        cls, rows: DataFrame, order: Sequence[Column | str], count: int, split_by: str | None = None
+    ) -> SortedRows:
+        """Sort about ``count`` rows with one shuffle. They are read twice, so cache them if they are costly.
+
+        ``split_by`` names a boolean column. A filter on it will read only the rows that pass.
+        """
         spark, cores = rows.sparkSession, rows.sparkSession.sparkContext.defaultParallelism
         in_full_waves = math.ceil(count / _USUAL_ROWS_PER_FILE / cores) * cores
         tasks = min(in_full_waves, count // _LEAST_ROWS_PER_FILE, _MOST_FILES) or 1
         in_order = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-        folder = f"{scratch_folder(spark, 'sorted')}/rows"
-        stored = overwrite_parquet(in_order.withColumn(_FILE, F.spark_partition_id()), folder, options=_LAYOUT)
-        sizes = sorted(stored.groupBy(_FILE, "_metadata.file_name").count().collect())
-        files = [(number, f"{folder}/{name}") for number, name, _ in sizes]
-        return cls(spark, stored.schema, files, [0, *accumulate(size for *_, size in sizes)])
+        index = F.monotonically_increasing_id() % 2**_INDEX_BITS
+        placed = in_order.withColumns({_INDEX: index, _RANGE: F.spark_partition_id()})
+        root, levels = f"{scratch_folder(spark, 'sorted')}/rows", [_RANGE, split_by] if split_by else [_RANGE]
+        with default_settings(spark, _WRITER_SETTINGS):
+            placed.write.partitionBy(*levels).options(**_LAYOUT).parquet(root)
+        folders = [f"{root}/{_RANGE}={number}" for number in range(tasks)]
+        files = "*/part-*" if split_by else "part-*"
+        sizes = run_concurrently(spark, lambda folder: rows_in_files(spark, f"{folder}/{files}"), folders)
+        filled = {folder: size for folder, size in zip(enumerate(folders), sizes, strict=True) if size}
+        return cls(spark, placed.schema, root, list(filled), [0, *accumulate(filled.values())])
 
     @property
     def count(self) -> int:
@@ -63,11 +79,11 @@ class SortedRows:
         Only the files that hold them are opened.
         """
         held = slice(bisect_right(self.starts, start) - 1, bisect_left(self.starts, min(stop, self.count)))
-        numbers, paths = zip(*self.files[held], strict=True)
+        numbers, paths = zip(*self.folders[held], strict=True)
         starts = ", ".join(f"{number}, {first}L" for number, first in zip(numbers, self.starts[held], strict=True))
-        position = F.expr(f"map({starts})[{_FILE}] + _metadata.row_index")
-        rows = self.spark.read.schema(self.schema).parquet(*paths).withColumn(POSITION, position)
-        return rows.where(F.col(POSITION).between(start, stop - 1)).drop(_FILE)
+        position = F.expr(f"map({starts})[{_RANGE}] + {_INDEX}")
+        rows = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths)
+        return rows.withColumn(POSITION, position).where(F.col(POSITION).between(start, stop - 1)).drop(_RANGE, _INDEX)
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
@@ -76,6 +76,18 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
 
 
+def rows_in_files(spark: SparkSession, pattern: str) -> int:
+    """The number of rows in the Parquet files that match a glob pattern, as their footers tell. This runs no job."""
+    file_system, location = _locate(spark, pattern)
+    readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    inputs = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    total = 0
+    for entry in file_system.globStatus(location) or []:
+        with closing(readers.open(inputs.fromStatus(entry, file_system.getConf()))) as reader:
+            total += reader.getRecordCount()
+    return total
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's estimate of a table's size, which for a scan is that of its files. This runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

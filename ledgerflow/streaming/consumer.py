@@ -38,6 +38,7 @@ from ledgerflow.streaming.runtime import (
 from ledgerflow.streaming.sinks import KeyedTable, WriteLog
 
 _LOG = logging.getLogger(__name__)
+_ACCEPTED = "_accepted"
 
 # This suits a trickle of payments. At most 256 batches share a commit, so raise it for volume.
 DEFAULT_MAX_MESSAGES = 10
@@ -129,13 +130,15 @@ def start_consumer(
     outcomes = outcome_counts()
 
     def store_batch(batch: MicroBatch) -> None:
-        began, counts = time.monotonic(), Observation()
+        began, rejects, accepted = time.monotonic(), Observation(), F.col(_ACCEPTED)
         writes = [
-            partial(store.upsert, batch.name, batch.rows.where(is_accepted())),
-            partial(store.rejected.put, batch.name, batch.rows.observe(counts, *outcomes).where(~is_accepted())),
+            partial(store.upsert, batch.name, batch.rows.where(accepted)),
+            partial(store.rejected.put, batch.name, batch.rows.where(~accepted).observe(rejects, *outcomes)),
         ]
         run_concurrently(batch.rows.sparkSession, lambda write: write(), writes)
-        committed = BatchReport(batch, counts.get, time.monotonic() - began)
+        failed = rejects.get
+        counts = failed | {"received": batch.size, "stored": batch.size - failed["received"]}
+        committed = BatchReport(batch._replace(rows=batch.rows.drop(_ACCEPTED)), counts, time.monotonic() - began)
         if after_commit:
             after_commit(committed)
         for report in committed.per_batch() if after_batch or _LOG.isEnabledFor(logging.INFO) else ():
@@ -145,7 +148,8 @@ def start_consumer(
 
     enriched = enrich(parse_messages(deliveries), tiers)
     slim = enriched.withColumn("body", F.when(~is_accepted(), F.col("body"))).drop("document")
-    return start_batches(slim, in_bounded_batches(store_batch, max_messages, side_by_side=True), checkpoint, interval)
+    handle = in_bounded_batches(store_batch, max_messages, side_by_side=True, split_by=_ACCEPTED)
+    return start_batches(slim.withColumn(_ACCEPTED, is_accepted()), handle, checkpoint, interval)
 
 
 def consume_queue(

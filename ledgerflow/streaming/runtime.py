@@ -13,7 +13,7 @@ from concurrent.futures import Future
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -53,11 +53,13 @@ class MicroBatch(NamedTuple):
     every batch under any other checkpoint. Writing under that name makes a repeat harmless.
 
     With more than one of ``parts``, it stands for that many bounded batches that run side by side.
+    ``size`` is the number of rows, which is known for batches from :func:`in_bounded_batches`.
     """
 
     number: int
     name: str
     rows: DataFrame
+    size: int | None = None
 
     @property
     def parts(self) -> int:
@@ -105,7 +107,7 @@ def drain(query: StreamingQuery) -> None:
 
 
 def in_bounded_batches(
-    handle: Callable[[MicroBatch], None], max_messages: int, *, side_by_side: bool = False
+    handle: Callable[[MicroBatch], None], max_messages: int, *, side_by_side: bool = False, split_by: str | None = None
 ) -> Callable[[MicroBatch], None]:
     """A handler that passes deliveries on to ``handle`` at most ``max_messages`` at a time, in the order of ``seq``.
 
@@ -115,6 +117,8 @@ def in_bounded_batches(
     Small batches leave the cluster idle if each waits for the jobs of the one before. ``side_by_side`` passes
     up to 256 waiting ones in one call, for ``handle`` to store in parallel and to commit together. They are
     cut without a sort where ``seq`` is found to count up in unbroken runs, as the publisher's does.
+
+    If ``handle`` parts the rows by a boolean column, name it in ``split_by``, and neither side reads the other's files.
     """
     if max_messages < 1:
         raise ValueError("a batch must have room for one message")
@@ -126,29 +130,37 @@ def in_bounded_batches(
 
     def handle_in_parts(batch: MicroBatch) -> None:
         with cached(batch.rows):
-            count = batch.rows.count()
+            count = _count_while_caching(batch.rows)
             if count <= max_messages:
                 if count:
-                    handle(batch)
+                    handle(batch._replace(size=count))
                 return
             suits_cache = together > 1 and _SMALL_BACKLOG <= count <= _MOST_COMMITS_FROM_CACHE * together * max_messages
             if suits_cache and (in_order := NumberedRows.find(batch.rows, "seq")):
                 work_off(batch, in_order)
                 return
-            backlog = SortedRows.store(batch.rows, ["seq", F.xxhash64("message_id")], count)
+            backlog = SortedRows.store(batch.rows, ["seq", F.xxhash64("message_id")], count, split_by)
         work_off(batch, backlog)
 
     return handle_in_parts
 
 
+def _count_while_caching(rows: DataFrame) -> int:
+    """Fill the cache and count in one stage. ``count()`` would fill it, scan it and then shuffle the counts."""
+    seen = Observation()
+    rows.observe(seen, F.count("*").alias("count")).select().write.format("noop").mode("append").save()
+    return seen.get["count"]
+
+
 def _cut(batch: MicroBatch, backlog: NumberedRows | SortedRows, size: int, together: int) -> Iterator[MicroBatch]:
     parts = math.ceil(backlog.count / size)
     for first in range(0, parts, together):
         count = min(together, parts - first)
-        rows = backlog.between(first * size, (first + count) * size)
+        start, stop = first * size, min((first + count) * size, backlog.count)
+        rows = backlog.between(start, stop)
         part = [F.expr(f"int({POSITION} DIV {size} - {first})").alias(PART)] if count > 1 else []
         name = joint_name(f"{batch.name}-{first:010d}", count)
-        yield MicroBatch(batch.number, name, rows.select(*batch.rows.columns, *part))
+        yield MicroBatch(batch.number, name, rows.select(*batch.rows.columns, *part), stop - start)
 
 
 class LiveView(ABC):
